@@ -1,0 +1,15 @@
+"""Folders of plain debug log files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_log_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """One row per non-empty file below ``folder``, with its URI as ``log_file`` and its ``debug_log``.
+
+    Files are read whole, so that lines can be numbered without a shuffle. Bytes that are not UTF-8 become
+    replacement characters. With ``streaming``, files are picked up as they arrive.
+    """
+    reader = spark.readStream if streaming else spark.read
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("log_file"), F.make_valid_utf8("value").alias("debug_log"))
