@@ -1,0 +1,17 @@
+WITH pulled AS (
+    SELECT site, url, 'https://' || site || '.localhost' AS local_url
+    FROM {{install_urls}}
+    WHERE env = 'stage' AND regexp_full_match(site, '[A-Za-z0-9-]+')
+      AND site IN (SELECT site FROM installs WHERE env = 'local')
+      AND site IN (SELECT site FROM installs WHERE env = 'stage' AND reachable)
+)
+SELECT site, id, 'staging' AS origin, post_date,
+       replace(post_title, url, local_url) AS post_title,
+       replace(post_content, url, local_url) AS post_content,
+       replace(guid, url, local_url) AS guid
+FROM wp_posts JOIN pulled USING (site)
+WHERE env = 'stage'
+UNION ALL
+SELECT site, id, 'kept', post_date, post_title, post_content, guid
+FROM wp_posts ANTI JOIN pulled USING (site)
+WHERE env = 'local'
