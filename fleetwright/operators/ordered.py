@@ -24,14 +24,15 @@ def _before(keys: Sequence[str], order: Order):
 
 
 def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups with the number of their slice."""
+    """The rows of ordinary groups, and those of hot groups with a column that names and orders their slice."""
     hot = HotKeys(rows, keys)
     if not hot:
         return rows, None
     marked = hot.mark(rows)
     ranged = marked.where(F.col(PIECES) > 1).drop(PIECES).repartitionByRange(hot.total_pieces, *keys, *order)
     # The ranges come from a sample. Writing the slices down makes every later reader see the same ones.
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    numbered = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = numbered.withColumn(_SLICE, F.struct(_SLICE, *keys))
     return marked.where(F.col(PIECES) == 1).drop(PIECES), sliced
 
 
@@ -41,12 +42,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     if sliced is None:
         return numbered
-    slice_keys = [*keys, _SLICE]
     rows_before = or_zero(F.sum("count").over(_before(keys, [_SLICE])))
-    offsets = sliced.groupBy(slice_keys).count().select(*slice_keys, rows_before.alias(_EARLIER))
-    position = F.col(_EARLIER) + F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
-    continued = Lookup(offsets, slice_keys).join(sliced).withColumn(name, position.cast("int"))
-    return numbered.unionByName(continued.drop(_EARLIER))
+    offsets = sliced.groupBy(*keys, _SLICE).count().select(_SLICE, rows_before.alias(_EARLIER))
+    position = F.col(_EARLIER) + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    continued = sliced.join(offsets, _SLICE).withColumn(name, position.cast("int"))
+    return numbered.unionByName(continued.drop(_SLICE, _EARLIER))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
@@ -74,16 +74,15 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     carried = ordinary.withColumn(name, latest.over(_before(keys, order)))
     if sliced is None:
         return carried
-    slice_keys = [*keys, _SLICE]
     last_value = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
     inherited = (
-        sliced.groupBy(slice_keys)
+        sliced.groupBy(*keys, _SLICE)
         .agg(last_value.alias(value))
-        .select(*slice_keys, latest.over(_before(keys, [_SLICE])).alias(_EARLIER))
+        .select(_SLICE, latest.over(_before(keys, [_SLICE])).alias(_EARLIER))
     )
-    within = sliced.withColumn(name, latest.over(_before(slice_keys, order)))
-    continued = Lookup(inherited, slice_keys).join(within, identity=order)
-    return carried.unionByName(continued.withColumn(name, F.coalesce(name, _EARLIER)).drop(_EARLIER))
+    within = sliced.withColumn(name, latest.over(_before([_SLICE], order)))
+    continued = within.join(inherited, _SLICE).withColumn(name, F.coalesce(name, _EARLIER))
+    return carried.unionByName(continued.drop(_SLICE, _EARLIER))
 
 
 def as_of_join(
