@@ -15,8 +15,8 @@ _LEVEL = _STAMP + " PHP ([^:]*):"
 # What differs between two reports of one fault, and what stands for it in the fault's signature.
 _PLACE = r"(?s) in (?:/|[A-Za-z]:\\).*?(?: on line |:)[0-9]+\s*\z"
 _VARIABLE_PARTS = {
-    r"\b[a-z]+://[^\s'\")]+": "<url>",
-    r"(?<![\w>])/[^\s'\"():]+": "<path>",
+    r"\b[a-z]+://[^ \t'\")]+": "<url>",
+    r"(?<![\w>])/[^ \t'\"():]+": "<path>",
     r"\b0x[0-9a-fA-F]+|[0-9]+(?:\.[0-9]+)?": "<n>",
     r"\s+": " ",
 }

@@ -94,7 +94,7 @@ def valid_site_name(name: Column) -> Column:
 
 def slug(title: Column) -> Column:
     """Lower-case ASCII letters and digits, with one hyphen for each inner run of anything else."""
-    return ascii_lower(F.btrim(F.regexp_replace(title, "[^a-zA-Z0-9]+", "-"), F.lit("-")))
+    return ascii_lower(F.btrim(F.regexp_replace(title, r"\P{Alnum}+", "-"), F.lit("-")))
 
 
 def branch_name(kind: str, ticket: Column, title: Column) -> Column:

@@ -97,7 +97,7 @@ STANDARD_RULES = (
 )
 
 _FIELDS = "|".join(map(re.escape, (PATH, EXTENSION, COOKIE)))
-_TERM = rf'\(({_FIELDS}) (contains|eq) "([^"\\]*)"\)'
+_TERM = rf'\((?:{_FIELDS}) (?:contains|eq) "[^"\\]*"\)'
 _EXPRESSION = rf"^{_TERM}(?: or {_TERM})*+\z"
 
 
@@ -150,8 +150,8 @@ def _prepared_rules(body: Column) -> Column:
     """The captured rules that can match, each with its terms picked apart once for all requests."""
 
     def term(text: Column) -> Column:
-        parts = enumerate(("field", "operator", "text"), 1)
-        return F.struct(*(F.regexp_extract(text, _TERM, group).alias(name) for group, name in parts))
+        words = F.split(F.substr(text, F.lit(2), F.length(text) - 3), " ", 3)
+        return F.struct(words[0].alias("field"), words[1].alias("operator"), F.substr(words[2], F.lit(2)).alias("text"))
 
     def prepared(rule: Column, at: Column) -> Column:
         terms = F.transform(F.regexp_extract_all(rule["expression"], F.lit(_TERM), 0), term)
@@ -197,7 +197,7 @@ def evaluate_captured_rules(requests: DataFrame, checks: DataFrame) -> DataFrame
 
     matched = last_where(F.col("in_force.rules"), lambda rule: F.exists(rule["terms"], is_met))
     return (
-        as_of_join(events.distinct(), versions, ["zone_name"], "at", "id", "in_force")
+        as_of_join(events, versions, ["zone_name"], "at", "id", "in_force")
         .select(F.col("id").alias("request_id"), F.col("in_force.id").alias("check_id"), matched.alias("rule"))
         .select("request_id", "check_id", "rule.rule_no", "rule.cacheable", "rule.edge_ttl")
     )

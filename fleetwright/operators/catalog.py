@@ -48,6 +48,7 @@ BULKY_PLUGIN_TABLES = (
 )
 
 _TABLE = list(TABLES["table_stats"].key)
+_LARGEST_FIRST = ("size_unknown", "negated_bytes", "table_name")
 
 
 def _is_base_table() -> Column:
@@ -63,11 +64,8 @@ def _known_bytes() -> Column:
 
 
 def _with_bytes(stats: DataFrame) -> DataFrame:
-    return stats.withColumn("total_bytes", F.col("data_length") + F.col("index_length"))
-
-
-def _largest_first() -> list[Column]:
-    return [F.desc_nulls_last("total_bytes"), F.asc("table_name")]
+    size = F.col("data_length") + F.col("index_length")
+    return stats.withColumns({"total_bytes": size, "size_unknown": size.isNull(), "negated_bytes": -size})
 
 
 def table_safety(name: Column, prefix: Column) -> Column:
@@ -88,7 +86,7 @@ def database_bytes(stats: DataFrame) -> DataFrame:
 
 def largest(stats: DataFrame, count: int) -> DataFrame:
     """The ``count`` largest tables and views of each install."""
-    ranked = top_rows(_with_bytes(stats), INSTALL, _largest_first(), count, "size_rank")
+    ranked = top_rows(_with_bytes(stats), INSTALL, _LARGEST_FIRST, count, "size_rank")
     megabytes = size_mb(F.col("total_bytes")).alias("size_mb")
     return ranked.select(*INSTALL, "size_rank", "table_name", "total_bytes", megabytes)
 
@@ -103,7 +101,7 @@ def _classify(tables: DataFrame, installs: DataFrame, how: str) -> DataFrame:
 def numbered_tables(stats: DataFrame, installs: DataFrame) -> DataFrame:
     """Every base table with its ``safety``, ``size_mb`` and ``table_no``, counted from the install's largest."""
     tables = _with_bytes(stats.where(_is_base_table()))
-    return _classify(number_rows(tables, INSTALL, _largest_first(), "table_no"), installs, "left")
+    return _classify(number_rows(tables, INSTALL, _LARGEST_FIRST, "table_no"), installs, "left")
 
 
 def select_tables(stats: DataFrame, installs: DataFrame, selection: str) -> DataFrame:
@@ -117,7 +115,7 @@ def select_tables(stats: DataFrame, installs: DataFrame, selection: str) -> Data
         return _classify(tables, installs, "inner").where(F.col("safety") == SAFE)
     items = selection.replace(" ", "").split(",")
     numbers = sorted({int(item) for item in items if item.isdecimal() and int(item) < 2**31})
-    leading = top_rows(tables, INSTALL, _largest_first(), max(numbers, default=0), "table_no")
+    leading = top_rows(tables, INSTALL, _LARGEST_FIRST, max(numbers, default=0), "table_no")
     return _classify(leading.where(F.col("table_no").isin(numbers)), installs, "inner")
 
 

@@ -16,6 +16,7 @@ from fleetwright.operators.skew import Lookup, membership
 from fleetwright.operators.tables import with_totals
 from fleetwright.settings import Settings
 from fleetwright.sources.schemas import INSTALL, TABLES
+from fleetwright.sources.storage import materialize
 
 # How cache items, editor marks and plugin leftovers are named.
 TRANSIENT = "_transient_"
@@ -50,7 +51,7 @@ class Rule:
 
 
 def cleanup_rules(settings: Settings) -> dict[str, Rule]:
-    """Every rule by name. ``orphaned_postmeta`` reads ``has_post``, which a join with the posts supplies."""
+    """Every rule by name. ``orphaned_postmeta`` reads ``is_orphan``, which :func:`mark_orphans` adds."""
 
     def text(column: str) -> Column:
         return ascii_lower(F.col(column)) if settings.ignore_case else F.col(column)
@@ -64,7 +65,7 @@ def cleanup_rules(settings: Settings) -> dict[str, Rule]:
     abandoned = (text("post_status") == "auto-draft") & (F.col("post_date") < moment(settings.stale_before))
     return {
         "expired_transients": Rule("wp_options", begins(text("option_name"), TRANSIENT_TIMEOUT) & expired),
-        _ORPHANS: Rule("wp_postmeta", F.col("has_post").isNull()),
+        _ORPHANS: Rule("wp_postmeta", F.col("is_orphan")),
         "auto_drafts": Rule("wp_posts", abandoned),
         "edit_locks": Rule("wp_postmeta", key == EDIT_LOCK),
         "stale_edit_locks": Rule("wp_postmeta", (key == EDIT_LOCK) & stale),
@@ -94,9 +95,20 @@ def _by_table(rules: Mapping[str, Rule]) -> dict[str, dict[str, Column]]:
     return grouped
 
 
-def existing_posts(posts: DataFrame) -> Lookup:
-    """A lookup that tells metadata rows, in ``has_post``, whether their post is among ``posts``."""
-    return membership(posts.withColumnRenamed("id", "post_id"), POST, "has_post")
+def post_keys(posts: DataFrame) -> DataFrame:
+    """The posts as metadata rows name them: by install and ``post_id``."""
+    return posts.select(*INSTALL, F.col("id").alias("post_id"))
+
+
+def mark_orphans(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add ``is_orphan``: whether a row's ``post_id`` is null or names no post of its install.
+
+    The missing posts are found on the key columns alone. They are far fewer than the posts that exist, so
+    the metadata values can stay where they are long after a list of all posts has outgrown a broadcast.
+    """
+    missing = materialize(postmeta.select(*POST).distinct().join(post_keys(posts), list(POST), "left_anti"))
+    marked = membership(missing, POST, "is_orphan").join(postmeta, "left", identity=["meta_id"])
+    return marked.withColumn("is_orphan", F.col("post_id").isNull() | holds(F.col("is_orphan")))
 
 
 def meta_rows_per_post(postmeta: DataFrame) -> DataFrame:
@@ -125,7 +137,8 @@ def count_postmeta(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[st
     )
     orphans = total(F.when(conditions[_ORPHANS], F.col("_rows")))
     return (
-        per_post.join(existing_posts(posts).table, list(POST), "left")
+        per_post.join(post_keys(posts).withColumn("is_orphan", F.lit(False)), list(POST), "left")
+        .fillna({"is_orphan": True})
         .groupBy(*INSTALL)
         .agg(orphans.alias(_ORPHANS), *(F.sum(name).alias(name) for name in own))
     )
@@ -156,9 +169,8 @@ def remove_matches(
     cleaned = {}
     for table, conditions in _by_table(rules).items():
         rows, key = tables[table], TABLES[table].key
-        marked = chosen.join(rows, "left", identity=key)
-        if _ORPHANS in conditions:
-            marked = existing_posts(tables["wp_posts"]).join(marked, "left", identity=key)
+        marked = mark_orphans(rows, tables["wp_posts"]) if _ORPHANS in conditions else rows
+        marked = chosen.join(marked, "left", identity=key)
         doomed = holds(F.col("chosen") & any_of(conditions.values()))
         kept = marked.where(~doomed)
         if table == "wp_options":

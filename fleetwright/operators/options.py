@@ -31,4 +31,4 @@ def set_option(options: DataFrame, installs: DataFrame, name: str, value: str) -
             F.lit("yes").alias("autoload"),
         )
     )
-    return updated.unionByName(added)
+    return updated.unionByName(added, allowMissingColumns=True)

@@ -6,62 +6,97 @@ is handled on its own, and a small summary of the earlier slices joins them up.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import or_zero
 from fleetwright.operators.skew import PIECES, HotKeys, Lookup
 from fleetwright.sources.storage import materialize
 
-Order = Sequence[Column | str]
-
+_GROUP = "_group"
 _SLICE = "_slice"
+_LAST_SLICE = "_last_slice"
 _EARLIER = "_earlier"
+_SAMPLES_PER_SLICE = 20
 
 
-def _before(keys: Sequence[str], order: Order):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups with a column that names and orders their slice."""
-    hot = HotKeys(rows, keys)
-    if not hot:
-        return rows, None
-    marked = hot.mark(rows)
-    ranged = marked.where(F.col(PIECES) > 1).drop(PIECES).repartitionByRange(hot.total_pieces, *keys, *order)
-    # The ranges come from a sample. Writing the slices down makes every later reader see the same ones.
-    numbered = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    sliced = numbered.withColumn(_SLICE, F.struct(_SLICE, *keys))
-    return marked.where(F.col(PIECES) == 1).drop(PIECES), sliced
-
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add the column ``name``, which numbers each group's rows from 1 in the given order."""
-    ordinary, sliced = _slice_hot_groups(rows, keys, order)
-    numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    if sliced is None:
-        return numbered
-    rows_before = or_zero(F.sum("count").over(_before(keys, [_SLICE])))
-    offsets = sliced.groupBy(*keys, _SLICE).count().select(_SLICE, rows_before.alias(_EARLIER))
-    position = F.col(_EARLIER) + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
-    continued = sliced.join(offsets, _SLICE).withColumn(name, position.cast("int"))
-    return numbered.unionByName(continued.drop(_SLICE, _EARLIER))
 
+class Slices:
+    """Where to cut the hot groups of ``rows`` along the ascending columns ``order``.
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``name``."""
-    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Spark keeps only the best rows of each group in every task before the shuffle, so no group is hot.
-        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    else:
-        numbered = number_rows(rows, keys, order, name)
-    return numbered.where(F.col(name) <= count)
-
+    The cuts come from a sample, which decides only how even the slices are and never a result. They are
+    written down, so that every pass over the rows, and every retried task, cuts at the same places.
+    """
 
-def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The first row of each group."""
-    return top_rows(rows, keys, order, 1, "_position").drop("_position")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self.keys, self.order = list(keys), list(order)
+        self._hot = HotKeys(rows, keys)
+        if not self._hot:
+            return
+        spacing = min(_SAMPLES_PER_SLICE, self._hot.rows_per_piece)
+        sample = self._hot.mark(rows.select(*keys, *order).sample(spacing / self._hot.rows_per_piece, seed=0))
+        cuts = F.filter(F.sort_array(F.collect_list(F.struct(*order))), lambda _, at: at % spacing == spacing - 1)
+        per_group = sample.where(F.col(PIECES) > 1).groupBy(F.struct(*keys).alias(_GROUP)).agg(cuts.alias("_cuts"))
+        self._cuts = Lookup(materialize(per_group), [_GROUP])
+        self._most_cuts = self._cuts.table.agg(F.max(F.size("_cuts"))).first()[0] or 0
+
+    def __bool__(self) -> bool:
+        return bool(self._hot)
+
+    @property
+    def window(self) -> WindowSpec:
+        """Each slice in order or, without hot groups, each group."""
+        return Window.partitionBy([_GROUP, _SLICE] if self else self.keys).orderBy(self.order)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, found by a binary search of the cuts. An ordinary group is all slice 0."""
+        place = F.col(_SLICE)
+        grouped = rows.withColumns({_GROUP: F.struct(*self.keys), _SLICE: F.lit(0)})
+        sliced = self._cuts.join(grouped, "left", identity=self.order)
+        for step in reversed([2**power for power in range(self._most_cuts.bit_length())]):
+            is_beyond = F.get("_cuts", place + (step - 1)) <= F.struct(*self.order)
+            sliced = sliced.withColumn(_SLICE, place + F.when(is_beyond, step).otherwise(0))
+        return sliced.withColumn(_LAST_SLICE, F.array_size("_cuts")).drop("_cuts")
+
+    def assign_hot(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`assign`, for the rows of hot groups only."""
+        return self.assign(rows).where(F.col(_LAST_SLICE).isNotNull())
+
+    def continued(self, rows: DataFrame, summary: DataFrame, name: str, combined: Column) -> DataFrame:
+        """Set ``name`` to ``combined``, which sees what ``summary`` says about the slices before a row's own."""
+        earlier = Lookup(materialize(summary), [_GROUP, _SLICE]).join(rows, "left", identity=self.order)
+        return earlier.withColumn(name, combined).drop(_GROUP, _SLICE, _LAST_SLICE, _EARLIER)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers each group's rows from 1 along the ascending columns ``order``."""
+    slices = Slices(rows, keys, order)
+    position = F.row_number().over(slices.window)
+    if not slices:
+        return rows.withColumn(name, position)
+    rows_before = F.sum("count").over(_preceding(Window.partitionBy(_GROUP).orderBy(_SLICE))).alias(_EARLIER)
+    offsets = slices.assign_hot(rows).groupBy(_GROUP, _SLICE).count().select(_GROUP, _SLICE, rows_before)
+    within = slices.assign(rows).withColumn(name, position)
+    return slices.continued(within, offsets, name, (or_zero(_EARLIER) + F.col(name)).cast("int"))
+
+
+def _carry(rows: DataFrame, slices: Slices, value: str, name: str) -> DataFrame:
+    latest = F.last(value, ignorenulls=True).over(_preceding(slices.window))
+    if not slices:
+        return rows.withColumn(name, latest)
+    # A slice's last value is inherited by every later slice up to the next one that has a value itself.
+    heirs_end = F.coalesce(F.lead(_SLICE).over(Window.partitionBy(_GROUP).orderBy(_SLICE)), _LAST_SLICE)
+    inherited = (
+        slices.assign_hot(rows.where(F.col(value).isNotNull()))
+        .groupBy(_GROUP, _SLICE, _LAST_SLICE)
+        .agg(F.max_by(value, F.struct(*slices.order)).alias(_EARLIER))
+        .withColumn("_heirs", F.array_remove(F.sequence(_SLICE, heirs_end), F.col(_SLICE)))
+        .select(_GROUP, F.explode("_heirs").alias(_SLICE), _EARLIER)
+    )
+    return slices.continued(slices.assign(rows).withColumn(name, latest), inherited, name, F.coalesce(name, _EARLIER))
 
 
 def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -69,47 +104,51 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
 
     ``order`` lists ascending columns, which must set each row that has a value apart from all others.
     """
-    ordinary, sliced = _slice_hot_groups(rows, keys, order)
-    latest = F.last(value, ignorenulls=True)
-    carried = ordinary.withColumn(name, latest.over(_before(keys, order)))
-    if sliced is None:
-        return carried
-    last_value = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    inherited = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(last_value.alias(value))
-        .select(_SLICE, latest.over(_before(keys, [_SLICE])).alias(_EARLIER))
-    )
-    within = sliced.withColumn(name, latest.over(_before([_SLICE], order)))
-    continued = within.join(inherited, _SLICE).withColumn(name, F.coalesce(name, _EARLIER))
-    return carried.unionByName(continued.drop(_SLICE, _EARLIER))
+    return _carry(rows, Slices(rows, keys, order), value, name)
 
 
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, tiebreak: str, name: str
 ) -> DataFrame:
-    """Give each event the latest version of its key at or before its time, as the struct column ``name``.
+    """Give each distinct event the latest version of its key at or before its time, as the struct ``name``.
 
     Both inputs have the columns ``keys``, ``time`` and ``tiebreak``. Among versions of the same time the
     highest ``tiebreak`` wins. Events and versions are sorted into one timeline, so no event is ever paired
     with more than one version.
     """
-    shared = [*keys, time, tiebreak]
-    details = [column for column in versions.columns if column not in keys]
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
-        versions.select(*shared, F.lit(False).alias("_is_event"), F.struct(*details).alias("_version")),
-        allowMissingColumns=True,
-    )
-    carried = carry_forward(timeline, keys, [time, "_is_event", tiebreak], "_version", name)
+    details = F.struct(*(column for column in versions.columns if column not in keys)).alias("_version")
+    changes = versions.select(*keys, time, tiebreak, F.lit(False).alias("_is_event"), details)
+
+    def timeline(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_is_event", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+
+    # Repeats hardly move the cuts, and leaving them in spares the passes that find the cuts a shuffle.
+    slices = Slices(timeline(events), keys, [time, "_is_event", tiebreak])
+    carried = _carry(timeline(events.distinct()), slices, "_version", name)
     return carried.where("_is_event").drop("_is_event", "_version")
 
 
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each group along the ascending columns ``order``, numbered in ``name``."""
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark keeps only the best rows of each group in every task before the shuffle, so no group is hot.
+        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        numbered = number_rows(rows, keys, order, name)
+    return numbered.where(F.col(name) <= count)
+
+
+def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group. Only one row per group leaves each task."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+
+
 def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add the column ``name``: 1 plus the number of rows with a higher ``count``, so ties share a rank.
 
     Only the distinct counts are sorted together. Counts that add up to n take under sqrt(2n) + 1 values.
     """
-    higher = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     levels = rows.groupBy(count).agg(F.count("*").alias("_rows"))
-    ranks = levels.select(count, (or_zero(F.sum("_rows").over(higher)) + 1).alias(name))
-    return Lookup(ranks, [count]).join(rows)
+    higher = or_zero(F.sum("_rows").over(_preceding(Window.orderBy(F.desc(count)))))
+    return Lookup(levels.select(count, (higher + 1).alias(name)), [count]).join(rows)

@@ -13,6 +13,8 @@ from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import union_all
 from fleetwright.sources.schemas import INSTALL, TABLES
 
+URL_CELLS = "url_cells"
+
 
 def _how_many(conditions: list[Column]) -> Column:
     return sum(holds(condition).cast("long") for condition in conditions)
@@ -32,16 +34,6 @@ class Replacements:
     def _attach(self, table: str, rows: DataFrame, how: str = "inner") -> DataFrame:
         return self._lookup.join(rows, how, identity=TABLES[table].key)
 
-    def measure(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Per site, its rows in all tables (``rows_copied``) and the cells with the old text (``url_cells``)."""
-        rows = union_all(
-            self._attach(table, rows).select(
-                "site", _how_many([cell.contains(self._old) for cell in _text_cells(table)]).alias("cells")
-            )
-            for table, rows in tables.items()
-        )
-        return rows.groupBy("site").agg(F.count("*").alias("rows_copied"), F.sum("cells").alias("url_cells"))
-
     def report(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Per site, table and column with a match, the ``cells`` that hold the old text and its ``hits``."""
 
@@ -65,17 +57,19 @@ class Replacements:
         """The tables with the text replaced and serialized values kept well-formed.
 
         Columns named in ``plain`` are always treated as plain text. Columns that identify a row never change.
+        Each row gains ``url_cells``, the number of its cells that held the old text.
         """
 
         def rewritten(table: str) -> dict[str, Column]:
-            return {
+            found = _how_many([cell.contains(self._old) for cell in _text_cells(table)])
+            return {URL_CELLS: found} | {
                 column: (F.replace if column in plain else replace_safely)(F.col(column), self._old, self._new)
                 for column in TABLES[table].text_columns
                 if column not in TABLES[table].key
             }
 
         return {
-            table: self._attach(table, rows).withColumns(rewritten(table)).select(rows.columns)
+            table: self._attach(table, rows).withColumns(rewritten(table)).select(*rows.columns, URL_CELLS)
             for table, rows in tables.items()
         }
 

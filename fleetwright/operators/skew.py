@@ -4,18 +4,22 @@ Aggregations need no help, because Spark combines a hot key's rows before the sh
 every row does: all rows of a hot key would meet in one task.
 """
 
-import re
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Session settings: the rows beyond which a key is hot, and the measured size up to which a table is broadcast.
 HOT_KEY_ROWS = "spark.fleetwright.hotKeyRows"
+BROADCAST_BYTES = "spark.fleetwright.broadcastBytes"
+_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_BYTES: 48 * 1024**2}
+
 PIECE = "_piece"
 PIECES = "_pieces"
 
-_DEFAULT_HOT_KEY_ROWS = 100_000
 # The bound on the list of hot keys. A key beyond it holds under 1/10,000 of the rows and stays in one piece.
 _MAX_HOT_KEYS = 10_000
 _PIECES_PER_PARTITION = 4
@@ -24,8 +28,12 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_CELL = 8
 
 
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
 class HotKeys:
-    """The keys that hold more than ``spark.fleetwright.hotKeyRows`` rows, and how many pieces each needs.
+    """The keys with too many rows for one task, and the number of pieces that each is to be split into.
 
     Finding them takes one counting pass over the key columns. Keys are kept as 64-bit fingerprints, so the
     list is small whatever their length and null is a key like any other. If two fingerprints coincide, an
@@ -33,31 +41,27 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._spark = rows.sparkSession
         self._fingerprint = F.xxhash64(*keys)
-        limit = int(self._spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        most_pieces = _PIECES_PER_PARTITION * int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        self._found = (
-            rows.groupBy(self._fingerprint.alias(_FINGERPRINT))
-            .count()
-            .where(F.col("count") > limit)
-            .orderBy(F.desc("count"), _FINGERPRINT)
-            .limit(_MAX_HOT_KEYS)
-            .select(_FINGERPRINT, F.least(F.ceil(F.col("count") / limit), F.lit(most_pieces)).alias(PIECES))
-            .toArrow()
-        )
-        self.total_pieces = min(sum(self._found[PIECES].to_pylist()), most_pieces)
+        limit = _setting(rows, HOT_KEY_ROWS)
+        counted = rows.groupBy(self._fingerprint.alias(_FINGERPRINT)).count().where(F.col("count") > limit)
+        counts = dict(counted.orderBy(F.desc("count"), _FINGERPRINT).limit(_MAX_HOT_KEYS).collect())
+        # More pieces than a few per shuffle partition would not spread the rows any better.
+        useful_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.rows_per_piece = max(limit, sum(counts.values()) // useful_pieces)
+        self._pieces = {
+            key: math.ceil(count / self.rows_per_piece) for key, count in counts.items() if count > self.rows_per_piece
+        }
 
     def __bool__(self) -> bool:
-        return self.total_pieces > 0
+        return bool(self._pieces)
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the number of pieces of each row's key, which is 1 unless the key is hot."""
         if not self:
             return rows.withColumn(PIECES, F.lit(1).cast("long"))
-        found = F.broadcast(self._spark.createDataFrame(self._found))
-        marked = rows.join(found, self._fingerprint == F.col(_FINGERPRINT), "left")
-        return marked.drop(_FINGERPRINT).fillna({PIECES: 1})
+        listed = pa.table({_FINGERPRINT: list(self._pieces), PIECES: list(self._pieces.values())})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+        return rows.join(hot, self._fingerprint == F.col(_FINGERPRINT), "left").drop(_FINGERPRINT).fillna({PIECES: 1})
 
     def split(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Give each row one piece of its key, by a hash of ``identity`` so that a retried task agrees."""
@@ -68,17 +72,12 @@ class HotKeys:
         return self.mark(rows).withColumn(PIECE, F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1)))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 class Lookup:
     """The "one" side of a many-to-one join: a table with one row, or a handful, per key.
 
-    Its size is measured once. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the
-    "many" side is not shuffled at all. Beyond that both sides are shuffled, with the hot keys salted.
+    Its size is measured once. Within ``spark.fleetwright.broadcastBytes`` it is broadcast and the "many" side
+    is not shuffled at all. Beyond that, or if the session has broadcast joins switched off, both sides are
+    shuffled with the hot keys salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -87,13 +86,12 @@ class Lookup:
 
     @cached_property
     def fits_broadcast(self) -> bool:
-        """Whether the table's measured size is within the session's broadcast threshold."""
-        limit = _broadcast_limit(self.table.sparkSession)
-        if limit <= 0:
+        """Whether the table's measured size allows a broadcast."""
+        if self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
             return False
         cells = [F.col(name).cast("string") for name in self.table.columns]
-        row_bytes = F.octet_length(F.concat_ws("", *cells)) + _BYTES_PER_ROW + _BYTES_PER_CELL * len(cells)
-        return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+        row_bytes = F.octet_length(F.concat_ws("", *cells)) + (_BYTES_PER_ROW + _BYTES_PER_CELL * len(cells))
+        return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= _setting(self.table, BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, how: str = "inner", identity: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

@@ -20,7 +20,7 @@ _SHRINKAGE = 5.0
 
 def _request_tokens() -> Column:
     """What is known about a request before it is answered. Missing parts leave their token out."""
-    cookie_names = F.regexp_extract_all(F.coalesce("cookie", F.lit("")), F.lit(r"(?:^|;)\s*([^=;\s]+)="))
+    cookie_names = F.regexp_extract_all(F.coalesce("cookie", F.lit("")), F.lit(r"(?:^|;)\s*([^=; ]+)="))
     described = F.array(
         joined("zone:", F.col("zone_name")),
         joined("method:", F.col("method")),

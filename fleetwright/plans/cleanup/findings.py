@@ -116,13 +116,12 @@ def plugin_meta_bloat(spark: SparkSession, source: Source) -> DataFrame:
 def orphaned_postmeta(spark: SparkSession, source: Source, *, dry_run: bool = False) -> DataFrame:
     """Remove the metadata whose post is gone from every install, and return the removed rows."""
     fleet = Fleet(spark, source)
-    posts = cleanup.existing_posts(fleet.table("wp_posts"))
     postmeta = fleet.table("wp_postmeta")
-    marked = posts.join(postmeta.withColumn("value_bytes", _bytes_of("meta_value")), "left", identity=["meta_id"])
+    marked = cleanup.mark_orphans(postmeta.withColumn("value_bytes", _bytes_of("meta_value")), fleet.table("wp_posts"))
     if not dry_run:
         with fleet.run("orphaned_postmeta") as run:
-            run.stage({"wp_postmeta": marked.where("has_post").select(postmeta.columns)})
-    return marked.where(F.col("has_post").isNull()).select(*INSTALL, "meta_id", "post_id", "meta_key", "value_bytes")
+            run.stage({"wp_postmeta": marked.where(~F.col("is_orphan")).select(postmeta.columns)})
+    return marked.where("is_orphan").select(*INSTALL, "meta_id", "post_id", "meta_key", "value_bytes")
 
 
 def action_queue_status(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,7 +16,7 @@ from fleetwright.operators.options import set_option
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import with_totals
-from fleetwright.plans.databases.replacement import replace_databases
+from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, PROD, STAGE
 from fleetwright.sources.schemas import TABLES
 from fleetwright.sources.workspace import Fleet, Source
@@ -77,27 +77,23 @@ def _deploy(fleet: Fleet, candidates: DataFrame, deployment: _Deployment, site:
     wanted = fleet.table("file_listings", LOCAL).where(deployment.copies_file).distinct()
     removed = extensions.installed_among(F.col("extensions"), sorted(fleet.settings.unshipped_plugins))
     with fleet.run("first_deploy", env=deployment.env, site=site) as run:
-        sites = run.save("sites", candidates)
-        urls = Replacements(sites, deployment.old, deployment.new)
+        sites = run.save("sites", with_totals(candidates, ["site"], rows_per_site(local)))
         files = run.save("transfers", Lookup(sites.select("site"), ["site"]).keep(wanted))
-        sizes = files.groupBy("site").agg(F.count("*").alias("files_copied"), total("size").alias("bytes_copied"))
-        plugins = sites.select("site", removed.alias("plugins_removed"))
-        expected = report = run.save("report", with_totals(plugins, ["site"], urls.measure(local), sizes))
-
+        incoming = Replacements(sites, deployment.old, deployment.new).apply(local)
         if deployment.hidden_from_search:
-            present = local["wp_options"].where(F.col("option_name") == "blog_public").groupBy("site").count()
-            with_option = F.col("rows_copied") + 1 - F.col("count")
-            expected = with_totals(report, ["site"], present).withColumn("rows_copied", with_option)
-            local["wp_options"] = set_option(local["wp_options"], sites, "blog_public", "0")
-        replace_databases(
+            incoming["wp_options"] = set_option(incoming["wp_options"], sites, "blog_public", "0")
+        _, figures = replace_databases(
             run,
             deployment.env,
-            urls.apply(local),
-            expected,
+            fleet.databases(deployment.env),
+            incoming,
+            sites,
             file_listings=_listing_after(fleet, files, deployment.env),
             installs=_installs_after(fleet, sites, deployment),
         )
-    return report
+        sizes = files.groupBy("site").agg(F.count("*").alias("files_copied"), total("size").alias("bytes_copied"))
+        plugins = sites.select("site", removed.alias("plugins_removed"))
+        return run.save("report", with_totals(plugins, ["site"], figures, sizes))
 
 
 def first_deploy_staging(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.numbers import or_zero
 from fleetwright.functions.text import holds, joined
 from fleetwright.operators.installs import of_site
+from fleetwright.operators.rewrite import URL_CELLS
 from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import for_each_table, row_counts, with_totals
 from fleetwright.plans.databases.replacement import replace_databases
@@ -105,13 +106,13 @@ def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env:
         accepted = F.col("status") == dumps.IMPORTED
         figures = {name: F.when(accepted, F.col(name)).otherwise(0) for name in counts.columns[1:]}
         report = run.save("report", judged.withColumns(figures))
-        imported = report.where(accepted).select("site", F.col("rows_imported").alias("rows_copied"))
+        imported = report.where(accepted).select("site", F.col("rows_imported").alias("rows_expected"))
 
-        run.back_up(DATABASE_TABLES, env)
+        backup = run.back_up(DATABASE_TABLES, env)
         sites = Lookup(imported.select("site"), ["site"])
         incoming = {
-            name: sites.keep(dumps.dumped_table(records, name, env), identity=TABLES[name].key)
+            name: sites.keep(dumps.dumped_table(records, name, env), TABLES[name].key).withColumn(URL_CELLS, F.lit(0))
             for name in DATABASE_TABLES
         }
-        replace_databases(run, env, incoming, imported)
+        replace_databases(run, env, backup, incoming, imported)
     return report

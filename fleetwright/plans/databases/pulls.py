@@ -11,8 +11,7 @@ from fleetwright.operators.installs import of_site, update_installs, with_connec
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.operators.skew import membership
-from fleetwright.operators.tables import union_all
-from fleetwright.plans.databases.replacement import replace_databases
+from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, PROD, STAGE, remote_env
 from fleetwright.sources.schemas import DATABASE_TABLES, TABLES
 from fleetwright.sources.workspace import Fleet, Source, Tables
@@ -21,21 +20,21 @@ PULLED = "pulled"
 
 
 def _validate(fleet: Fleet, remote: str, site: str | None) -> DataFrame:
-    """Each local install's ``status`` and, where it is to be pulled, the ``source_url``."""
+    """Each local install's ``status``, ``rows_expected`` and, where it is to be pulled, the ``source_url``."""
     tables = fleet.databases(remote)
-    exported = union_all(rows.select("site", F.lit(True).alias("has_rows")) for rows in tables.values())
     status = (
         F.when(~valid_site_name(F.col("site")), "invalid_name")
         .when(~F.col("connected"), "unreachable")
-        .when(F.col("has_rows").isNull(), "empty_export")
+        .when(F.col("rows_expected").isNull(), "empty_export")
         .when(F.col("url").isNull(), "no_url")
         .otherwise(PULLED)
     )
+    source_url = F.when(status == PULLED, F.col("url"))
     return (
         with_connection(of_site(fleet.table("installs"), site), remote)
-        .join(exported.distinct(), "site", "left")
+        .join(rows_per_site(tables), "site", "left")
         .join(site_urls(tables["wp_options"]).drop("env"), "site", "left")
-        .select("site", status.alias("status"), F.when(status == PULLED, F.col("url")).alias("source_url"))
+        .select("site", status.alias("status"), source_url.alias("source_url"), "rows_expected")
     )
 
 
@@ -51,19 +50,19 @@ def _pull(fleet: Fleet, remote: str, site: str | None) -> tuple[DataFrame, Table
     tables = fleet.databases(remote)
     with fleet.run("pull_database", remote=remote, site=site) as run:
         checked = run.save("validation", _validate(fleet, remote, site))
-        accepted = checked.where(F.col("status") == PULLED)
-        urls = Replacements(accepted, F.col("source_url"), site_url(F.col("site"), fleet.settings.local_domain))
-        admins = pick_admins(accepted, tables["wp_users"], login=None)
-        figures = urls.measure(tables).join(admins.select("site", F.col("user_id").alias("admin_id")), "site")
-        report = run.save("report", checked.join(figures, "site", "left"))
-        pulled = report.where(F.col("status") == PULLED)
-
-        run.back_up([*DATABASE_TABLES, "installs"], LOCAL)
+        pulled = checked.where(F.col("status") == PULLED)
+        backup = run.back_up([*DATABASE_TABLES, "installs"], LOCAL)
+
+        urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), fleet.settings.local_domain))
         # Posts hold prose and HTML, so a pull rewrites them as plain text.
         incoming = urls.apply(tables, plain=TABLES["wp_posts"].text_columns)
-        masked = pulled.withColumnRenamed("admin_id", "user_id")
-        incoming["wp_users"] = mask_users(incoming["wp_users"], masked, fleet.settings.mask_token)
-        written = replace_databases(run, LOCAL, incoming, pulled, installs=_with_local_plugins(fleet, pulled))
+        admins = pick_admins(pulled, tables["wp_users"], login=None)
+        incoming["wp_users"] = mask_users(incoming["wp_users"], admins, fleet.settings.mask_token)
+        installs = _with_local_plugins(fleet, pulled)
+        written, figures = replace_databases(run, LOCAL, backup, incoming, pulled, installs=installs)
+
+        figures = figures.join(admins.select("site", F.col("user_id").alias("admin_id")), "site")
+        report = run.save("report", checked.drop("rows_expected").join(figures, "site", "left"))
     return report, written
 
 

@@ -13,8 +13,8 @@ from fleetwright.operators.options import set_option, site_urls
 from fleetwright.operators.posts import listed_post_counts
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.operators.skew import Lookup
-from fleetwright.operators.tables import union_all, with_totals
-from fleetwright.plans.databases.replacement import replace_databases
+from fleetwright.operators.tables import with_totals
+from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, STAGE
 from fleetwright.sources.schemas import DATABASE_TABLES
 from fleetwright.sources.workspace import Fleet, Source
@@ -67,20 +67,20 @@ def push_staging_db(
     fleet = Fleet(spark, source)
     settings, name = fleet.settings, F.col("site")
     local = fleet.databases(LOCAL)
-    with_options = local["wp_options"].select("site", "env").distinct()
-    local["wp_options"] = set_option(local["wp_options"], with_options, "blog_public", "0")
-    local_rows = union_all(rows.select("site") for rows in local.values())
-    sizes = local_rows.groupBy("site").agg(F.count("*").alias("rows_copied"))
     staging = fleet.table("installs", STAGE)
     answering = of_site(staging, site).where("reachable").select("site")
+    with_options = local["wp_options"].select("site", "env").distinct()
 
     with fleet.run("push_staging_db", site=site) as run:
-        pushed = run.save("report", answering.join(with_options, "site", "left_semi").join(sizes, "site"))
-        run.back_up([*DATABASE_TABLES, "installs"], STAGE)
+        pushed = run.save("sites", answering.join(with_options, "site").join(rows_per_site(local), "site"))
+        backup = run.back_up([*DATABASE_TABLES, "installs"], STAGE)
+
         urls = Replacements(pushed, site_url(name, settings.local_domain), site_url(name, settings.staging_domain))
+        incoming = urls.apply(local)
+        incoming["wp_options"] = set_option(incoming["wp_options"], pushed, "blog_public", "0")
         stopped = with_plugin_status(F.col("extensions"), text_list(settings.unshipped_plugins), "inactive")
         installs = update_installs(staging, pushed, extensions=stopped)
-        written = replace_databases(run, STAGE, urls.apply(local), pushed, installs=installs)
+        written, _ = replace_databases(run, STAGE, backup, incoming, pushed, installs=installs)
 
     options = Lookup(pushed.select("site"), ["site"]).keep(written["wp_options"], identity=["option_name"])
     return options.select("site", "option_name", "option_value")

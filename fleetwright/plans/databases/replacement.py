@@ -3,30 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.operators.rewrite import URL_CELLS
 from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import union_all, with_totals
 from fleetwright.sources.schemas import TABLES
 from fleetwright.sources.workspace import Fleet, Run, Source, Tables, VerificationError
 
 
-def replace_databases(run: Run, env: str, incoming: Tables, sites: DataFrame, **also: DataFrame) -> Tables:
-    """Stage the tables of ``env`` with the rows of ``sites`` replaced by ``incoming``; other sites stay.
+def rows_per_site(tables: Tables) -> DataFrame:
+    """``rows_expected``: how many rows each site has in all of one environment's ``tables``."""
+    rows = union_all(table.select("site") for table in tables.values())
+    return rows.groupBy("site").agg(F.count("*").alias("rows_expected"))
 
-    ``sites`` has ``site`` and ``rows_copied``. Unless each has exactly that many rows in the written tables,
-    the run fails and nothing is published. ``also`` names further tables of ``env`` to stage alongside.
+
+def replace_databases(
+    run: Run, env: str, current: Tables, incoming: Tables, sites: DataFrame, **also: DataFrame
+) -> tuple[Tables, DataFrame]:
+    """Stage the ``current`` tables of ``env`` with the rows of ``sites`` replaced by ``incoming``.
+
+    Each copied row of ``incoming`` has ``url_cells``. That column is written along, outside the table's
+    declared schema, so that a narrow read of the files gives the figures without a second pass over all text.
+    Unless every site shows its ``rows_expected`` there, the run fails and nothing is published.
+
+    ``also`` names further tables of ``env`` to stage. Returns the written tables, and each site's
+    ``rows_copied`` and ``url_cells``.
     """
     replaced = Lookup(sites.select("site"), ["site"])
     merged = {}
     for name, rows in incoming.items():
-        kept = replaced.drop(run.fleet.table(name, env), identity=TABLES[name].key)
-        merged[name] = kept.unionByName(rows.withColumn("env", F.lit(env)))
+        kept = replaced.drop(current[name], identity=TABLES[name].key)
+        merged[name] = kept.unionByName(rows.withColumn("env", F.lit(env)), allowMissingColumns=True)
     written = run.stage(merged | also, env)
 
-    arrived = union_all(written[name].select("site") for name in incoming).groupBy("site").count()
-    compared = with_totals(sites.select("site", "rows_copied"), ["site"], arrived)
-    if wrong := compared.where(F.col("count") != F.col("rows_copied")).first():
-        raise VerificationError(f"{wrong.site}: expected {wrong.rows_copied} rows, found {wrong['count']}")
-    return written
+    copied = union_all(written[name].select("site", URL_CELLS) for name in incoming)
+    totals = copied.groupBy("site").agg(F.count(URL_CELLS).alias("rows_copied"), F.sum(URL_CELLS).alias(URL_CELLS))
+    figures = run.save("verification", with_totals(sites.select("site", "rows_expected"), ["site"], totals))
+    if wrong := figures.where(F.col("rows_copied") != F.col("rows_expected")).first():
+        raise VerificationError(f"{wrong.site}: expected {wrong.rows_expected} rows, found {wrong.rows_copied}")
+    return {name: rows.drop(URL_CELLS) for name, rows in written.items()}, figures.drop("rows_expected")
 
 
 def restore_backup(spark: SparkSession, source: Source, *, version: int) -> DataFrame:

@@ -7,7 +7,7 @@ from fleetwright.functions import paths
 from fleetwright.functions.numbers import total
 from fleetwright.functions.text import holds, joined
 from fleetwright.operators import files
-from fleetwright.operators.cleanup import existing_posts
+from fleetwright.operators.cleanup import POST, post_keys
 from fleetwright.operators.skew import Lookup
 from fleetwright.settings import PROD
 from fleetwright.sources.file_trees import list_files
@@ -68,7 +68,7 @@ def missing_upload_files(spark: SparkSession, source: Source) -> DataFrame:
         .where((F.col("meta_key") == "_wp_attached_file") & (F.col("meta_value") != ""))
         .select(*INSTALL, "meta_id", "post_id", joined(paths.UPLOADS, F.col("meta_value")).alias("path"))
     )
-    attached = existing_posts(fleet.table("wp_posts").where(F.col("post_type") == "attachment")).keep(named)
+    attached = Lookup(post_keys(fleet.table("wp_posts").where(F.col("post_type") == "attachment")), POST).keep(named)
     uploads = files.uploads(fleet.table("file_listings"))
     holders = uploads.groupBy("site", "path").agg(F.collect_set("env").alias("holders"))
     remedy = (
