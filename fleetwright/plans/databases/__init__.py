@@ -15,6 +15,7 @@ from fleetwright.plans.databases.replacement import restore_backup
 from fleetwright.plans.databases.urls import (
     damaged_serialized_values,
     foreign_url_leftovers,
+    search_replace,
     search_replace_report,
     search_replace_serialized,
 )
@@ -37,6 +38,7 @@ __all__ = [
     "push_staging_preview",
     "reset_admin_password",
     "restore_backup",
+    "search_replace",
     "search_replace_report",
     "search_replace_serialized",
     "table_row_counts",

@@ -7,11 +7,13 @@ from fleetwright.functions.lists import or_empty
 from fleetwright.functions.numbers import or_zero
 from fleetwright.functions.serialized import is_well_formed
 from fleetwright.functions.urls import site_url
+from fleetwright.operators.installs import of_site
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.rewrite import Replacements, foreign_urls
-from fleetwright.operators.tables import union_all
-from fleetwright.settings import PROD
-from fleetwright.sources.schemas import INSTALL
+from fleetwright.operators.tables import union_all, with_totals
+from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
+from fleetwright.settings import LOCAL, PROD
+from fleetwright.sources.schemas import DATABASE_TABLES, INSTALL
 from fleetwright.sources.workspace import Fleet, Source
 
 # The tables that hold serialized values: their id, name and value columns.
@@ -46,6 +48,33 @@ def search_replace_serialized(spark: SparkSession, source: Source) -> DataFrame:
     return written.where("rewritten").select("site", "meta_id", "serialized", F.col("meta_value").alias("new_value"))
 
 
+def search_replace(
+    spark: SparkSession,
+    source: Source,
+    *,
+    old: str,
+    new: str,
+    env: str = LOCAL,
+    site: str | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Replace any literal text in all tables of an environment's installs, keeping serialized values whole.
+
+    The environment is backed up first. The result counts the cells and hits per site, table and column.
+    """
+    if not old:
+        raise ValueError("the text to search for must not be empty")
+    fleet = Fleet(spark, source)
+    sites = of_site(fleet.table("installs", env), site).select("site")
+    texts = Replacements(sites, F.lit(old), F.lit(new))
+    if not dry_run:
+        with fleet.run("search_replace", old=old, new=new, env=env, site=site) as run:
+            backup = run.back_up(DATABASE_TABLES, env)
+            expected = with_totals(sites, ["site"], rows_per_site(backup))
+            replace_databases(run, env, backup, texts.apply(backup), expected)
+    return texts.report(fleet.databases(env))
+
+
 def damaged_serialized_values(spark: SparkSession, source: Source) -> DataFrame:
     """Find serialized values with wrong lengths or counts, quarantine them and total them per table."""
     fleet = Fleet(spark, source)

@@ -179,7 +179,7 @@ class _OddFleet:
             "post_status": self.pick(["publish", "publish", "trash", "auto-draft", "Auto-Draft"]),
             "post_date": self.pick([*_TIMES, None]),
             "post_modified": self.pick([*_TIMES, None]),
-            "post_title": self.pick(["Same", "Same", "Same", " İ--Ünï K 9 ", "—", "", self.url(**install)]),
+            "post_title": self.pick(["Same", "Same", "Same", " İ--Ünï \u212a 9 ", "—", "", self.url(**install)]),
             "post_content": self.pick([self.url(**install)] * 3 + [self.text(install), videos, "playerXclips.example"]),
             "guid": self.url(**install),
         }
