@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetwright.functions.documents import is_json_object
-from fleetwright.functions.lists import first_where, or_empty
+from fleetwright.functions.lists import first_with, or_empty
 from fleetwright.functions.text import holds, text_list
 
 SWITCHED_ON = ("active", "active-network")
@@ -20,8 +20,8 @@ def _is_pending(element: Column) -> Column:
     return element["update_state"] == "available"
 
 
-def _is_plugin_among(element: Column, names: Column) -> Column:
-    return holds((element["kind"] == "plugin") & F.array_contains(names, element["name"]))
+def _is_plugin_among(element: Column, names: Iterable[str]) -> Column:
+    return holds(element["name"].isin(list(names)) & (element["kind"] == "plugin"))
 
 
 def plugins(extensions: Column) -> Column:
@@ -73,17 +73,21 @@ def version_numbers(version: Column) -> Column:
     return F.when(numeric, F.split(version, r"\.").try_cast("array<int>"))
 
 
-def with_plugin_status(extensions: Column, names: Column, status: str) -> Column:
-    """The list with the named plugins, where installed, set to ``status``."""
+def with_plugins_switched(extensions: Column, off: Iterable[str], on: Iterable[str] = ()) -> Column:
+    """The list with the installed plugins in ``off`` inactive, and those in ``on`` active unless already on."""
 
     def switch(element: Column) -> Column:
-        switched = element.withField("status", F.lit(status))
-        return F.when(_is_plugin_among(element, names), switched).otherwise(element)
+        starts = _is_plugin_among(element, on) & ~holds(element["status"].isin(*SWITCHED_ON))
+        return (
+            F.when(starts, element.withField("status", F.lit("active")))
+            .when(_is_plugin_among(element, off), element.withField("status", F.lit("inactive")))
+            .otherwise(element)
+        )
 
     return F.transform(extensions, switch)
 
 
-def without_plugins(extensions: Column, names: Column) -> Column:
+def without_plugins(extensions: Column, names: Iterable[str]) -> Column:
     """The list without the named plugins."""
     return F.filter(extensions, lambda element: ~_is_plugin_among(element, names))
 
@@ -110,17 +114,15 @@ def constant_list(constants: Mapping[str, str]) -> Column:
 
 def constant_value(config: Column, name: Column) -> Column:
     """The value that takes effect for a constant, which is that of its first definition."""
-    return first_where(config, lambda element: element["name"] == name)["value"]
+    return first_with(config, "name", name)["value"]
 
 
 def with_constants(config: Column, targets: Mapping[str, str]) -> Column:
     """``config`` with the targets updated in place or appended, and every other constant kept."""
     wanted = constant_list(targets)
-    defined = _names(config)
-    updated = F.transform(
-        config, lambda old: F.coalesce(first_where(wanted, lambda new: new["name"] == old["name"]), old)
-    )
-    return F.concat(or_empty(updated), F.filter(wanted, lambda new: ~F.array_contains(defined, new["name"])))
+    updated = F.transform(config, lambda old: F.coalesce(first_with(wanted, "name", old["name"]), old))
+    undefined = F.array_except(text_list(targets), _names(config))
+    return F.concat(or_empty(updated), F.transform(undefined, lambda name: first_with(wanted, "name", name)))
 
 
 def alias_target(aliases: Column, name: str) -> Column:

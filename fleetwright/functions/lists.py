@@ -16,23 +16,30 @@ def first_where(items: Column, test: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(items, test), 0)
 
 
+def at_first_match(items: Column, keys: Column, key: Column) -> Column:
+    """The element of ``items`` at the place where ``keys`` first holds ``key``; null if it never does."""
+    return F.get(items, F.array_position(keys, key).cast("int") - 1)
+
+
+def first_with(items: Column, field: str, value: Column) -> Column:
+    """The first element whose ``field`` equals ``value``. Unlike a test by lambda, this is compiled."""
+    return at_first_match(items, items[field], value)
+
+
 def last_where(items: Column, test: Callable[[Column], Column]) -> Column:
     """The last element that passes ``test``; null if there is none."""
     return F.try_element_at(F.filter(items, test), F.lit(-1))
 
 
 def using(value: Column, build: Callable[[Column], Column]) -> Column:
-    """``build(value)`` with ``value`` computed once, even where ``build`` uses it for each list element."""
+    """``build(value)`` with ``value`` computed once, however often ``build`` uses it."""
     return F.transform(F.array(value), build)[0]
 
 
 def first_of_each(items: Column, field: str) -> Column:
     """The first element for each non-null value of ``field``, in list order."""
 
-    def firsts(elements: Column) -> Column:
-        return using(
-            elements[field],
-            lambda keys: F.filter(elements, lambda item, at: F.array_position(keys, item[field]) == at + 1),
-        )
+    def firsts(elements: Column, keys: Column) -> Column:
+        return F.transform(F.array_distinct(F.array_compact(keys)), lambda key: at_first_match(elements, keys, key))
 
-    return using(items, firsts)
+    return using(items, lambda elements: using(elements[field], lambda keys: firsts(elements, keys)))

@@ -104,9 +104,10 @@ def branch_name(kind: str, ticket: Column, title: Column) -> Column:
 
 def escape(text: Column, letters: Mapping[str, str]) -> Column:
     """Double the backslashes and write each character in ``letters`` as a backslash and its letter."""
-    for character, letter in {"\\": "\\", **letters}.items():
-        text = F.replace(text, F.lit(character), F.lit("\\" + letter))
-    return text
+    letters, escaped = {"\\": "\\", **letters}, text
+    for character, letter in letters.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit("\\" + letter))
+    return F.when(contains_any(text, letters), escaped).otherwise(text)
 
 
 def unescape(text: Column, letters: Mapping[str, str]) -> Column:

@@ -9,21 +9,24 @@ _ADMIN_ROLE = "administrator"
 _FIRST_USER_ID = 1
 
 
-def pick_admins(sites: DataFrame, users: DataFrame, login: str | None = _ADMIN_LOGIN) -> DataFrame:
-    """For each site, the ``user_id`` of its admin and the rule that it was ``picked_by``.
+def pick_admins(
+    sites: DataFrame, users: DataFrame, login: str | None = _ADMIN_LOGIN, user_id: int | None = None
+) -> DataFrame:
+    """Add to each site the ``user_id`` of its admin and the rule that it was ``picked_by``.
 
-    That is the lowest id with this ``login`` (pass None to skip this step), else the lowest id of an
-    administrator, else 1. ``users`` holds one environment.
+    That is the given ``user_id``, else the lowest id with this ``login`` (pass None to skip this step), else
+    the lowest id of an administrator, else 1. ``users`` holds one environment.
     """
-    candidates = users.groupBy("site").agg(
-        F.min(F.when(F.col("user_login") == login, F.col("id"))).alias("by_login"),
-        F.min(F.when(F.col("user_role") == _ADMIN_ROLE, F.col("id"))).alias("by_role"),
+    has_login, has_role = F.col("user_login") == login, F.col("user_role") == _ADMIN_ROLE
+    candidates = (
+        users.where(has_login | has_role)
+        .groupBy("site")
+        .agg(F.min(F.when(has_login, F.col("id"))).alias("login"), F.min(F.when(has_role, F.col("id"))).alias("role"))
     )
-    rule = F.when(F.col("by_login").isNotNull(), "login").when(F.col("by_role").isNotNull(), "role")
+    picks = {"id": F.lit(user_id), "login": F.col("login"), "role": F.col("role"), "default": F.lit(_FIRST_USER_ID)}
+    rule = F.coalesce(*(F.when(pick.isNotNull(), name) for name, pick in picks.items()))
     return sites.join(candidates, "site", "left").select(
-        "site",
-        F.coalesce("by_login", "by_role", F.lit(_FIRST_USER_ID)).alias("user_id"),
-        rule.otherwise("default").alias("picked_by"),
+        *sites.columns, F.coalesce(*picks.values()).alias("user_id"), rule.alias("picked_by")
     )
 
 

@@ -137,7 +137,7 @@ def drop_plan(selected: DataFrame, allow_danger: bool) -> DataFrame:
 
 def without_tables(stats: DataFrame, dropped: DataFrame) -> DataFrame:
     """The catalog without the dropped tables. One that is already gone is no error."""
-    return stats.join(dropped.select(_TABLE), _TABLE, "left_anti")
+    return Lookup(dropped.select(_TABLE), _TABLE).drop(stats, identity=_TABLE)
 
 
 def base_table_counts(stats: DataFrame, name: str) -> DataFrame:
@@ -168,4 +168,4 @@ def after_truncation(stats: DataFrame, plan: DataFrame) -> DataFrame:
     """The catalog with the plan's tables still listed, at zero rows and bytes."""
     emptied = plan.where(F.col("outcome") == "truncated").select(*_TABLE, F.lit(0).alias("zero"))
     figures = {name: F.coalesce("zero", name) for name in ("table_rows", "data_length", "index_length")}
-    return stats.join(emptied, _TABLE, "left").withColumns(figures).select(stats.columns)
+    return Lookup(emptied, _TABLE).join(stats, "left", identity=_TABLE).withColumns(figures).select(stats.columns)

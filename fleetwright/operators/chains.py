@@ -1,7 +1,8 @@
 """Following chains of links, such as redirects or post parents, to their end.
 
-Every pass lets each unfinished node jump to where its target already points. The distance covered doubles, so
-a chain of length n takes about log2(n) passes. There is no limit on length, and circles end the work too.
+Every pass lets each unfinished node jump to where its target already points. The distance covered at least
+doubles, so a chain of length n takes at most about log2(n) passes. There is no limit on length, and circles end
+the work too.
 """
 
 from collections.abc import Sequence
@@ -9,39 +10,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.numbers import or_zero
-from fleetwright.operators.skew import Lookup
-from fleetwright.sources.storage import materialize
+from fleetwright.functions.numbers import or_zero, total
+from fleetwright.operators.skew import Lookup, row_bytes
+from fleetwright.sources.storage import materialize_measured
 
+# Once the nodes are broadcast, further jumps in the same pass cost no shuffle.
+_JUMPS_PER_BROADCAST = 3
 
-def _settle(state: DataFrame) -> tuple[DataFrame, int]:
-    """Write one pass down and count its unfinished nodes."""
-    written = materialize(state)
-    return written, written.where(~F.col("ended")).count()
+
+def _jump(state: DataFrame, nodes: Lookup, keep_dead_ends: bool) -> DataFrame:
+    """Move each unfinished node on by what its target has covered. A target that is no node is a dead end."""
+    ahead = F.when(~F.col("ended"), F.col("ahead"))
+    joined = nodes.join(state, "left", identity=["node"])
+    moved = {
+        "target": F.coalesce(ahead["target"], "target"),
+        "hops": F.col("hops") + or_zero(ahead["hops"]),
+        "ended": F.coalesce(ahead["ended"], F.lit(True)),
+    }
+    kept = joined if keep_dead_ends else joined.where(F.col("ended") | F.col("ahead").isNotNull())
+    return kept.withColumns(moved).drop("ahead")
 
 
 def _jump_to_ends(state: DataFrame, keys: Sequence[str], keep_dead_ends: bool) -> DataFrame:
-    latest, unfinished = _settle(state)
-    earlier = latest.limit(0)
-    while unfinished:
-        ahead = F.struct("target", "hops", "ended").alias("ahead")
-        nodes = earlier.unionByName(latest).select(*keys, F.col("node").alias("target"), ahead)
-        jumped = Lookup(nodes, [*keys, "target"]).join(
-            latest.where(~F.col("ended")), "left" if keep_dead_ends else "inner", identity=["node"]
-        )
-        earlier = earlier.unionByName(latest.where("ended"))
-        latest, remaining = _settle(
-            jumped.select(
-                *keys,
-                "node",
-                F.coalesce("ahead.target", "target").alias("target"),
-                (F.col("hops") + or_zero("ahead.hops")).alias("hops"),
-                F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
-            )
+    ended, size = F.col("ended"), row_bytes(state)
+    finished, finished_bytes, unfinished = state.limit(0), 0, None
+    while True:
+        state, measured = materialize_measured(
+            state, unfinished=F.count_if(~ended), bytes=total(size), finished_bytes=total(F.when(ended, size))
         )
+        known = finished.unionByName(state)
         # A chain with an end loses at least one unfinished node per pass. What is left runs in circles.
-        unfinished = remaining if remaining < unfinished else 0
-    return earlier.unionByName(latest)
+        if measured["unfinished"] in (0, unfinished):
+            return known
+        steps = known.select(*keys, F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("ahead"))
+        nodes = Lookup(steps, [*keys, "target"], size=finished_bytes + measured["bytes"])
+        finished, state = finished.unionByName(state.where(ended)), state.where(~ended)
+        finished_bytes, unfinished = finished_bytes + measured["finished_bytes"], measured["unfinished"]
+        for _ in range(_JUMPS_PER_BROADCAST if nodes.fits_broadcast else 1):
+            state = _jump(state, nodes, keep_dead_ends)
 
 
 def _first_hop(links: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.numbers import total
+from fleetwright.functions.numbers import or_zero
 from fleetwright.functions.text import any_of, ascii_lower, holds, joined, leading_whole_number
 from fleetwright.functions.times import epoch_seconds, moment
 from fleetwright.operators.skew import Lookup, membership
@@ -100,13 +100,17 @@ def post_keys(posts: DataFrame) -> DataFrame:
     return posts.select(*INSTALL, F.col("id").alias("post_id"))
 
 
-def mark_orphans(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add ``is_orphan``: whether a row's ``post_id`` is null or names no post of its install.
+def missing_posts(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
+    """The posts that metadata rows name and that their install does not have."""
+    return postmeta.select(*POST).distinct().join(post_keys(posts), list(POST), "left_anti")
 
-    The missing posts are found on the key columns alone. They are far fewer than the posts that exist, so
-    the metadata values can stay where they are long after a list of all posts has outgrown a broadcast.
+
+def mark_orphans(postmeta: DataFrame, missing: DataFrame) -> DataFrame:
+    """Add ``is_orphan``: whether a row's ``post_id`` is null or names one of the ``missing`` posts.
+
+    Missing posts are found on the key columns alone. They are far fewer than the posts that exist, so the
+    metadata values can stay where they are long after a list of all posts has outgrown a broadcast.
     """
-    missing = materialize(postmeta.select(*POST).distinct().join(post_keys(posts), list(POST), "left_anti"))
     marked = membership(missing, POST, "is_orphan").join(postmeta, "left", identity=["meta_id"])
     return marked.withColumn("is_orphan", F.col("post_id").isNull() | holds(F.col("is_orphan")))
 
@@ -126,55 +130,60 @@ def transient_value_name(timeout_name: Column) -> Column:
     return joined(TRANSIENT, transient_key(timeout_name))
 
 
-def count_postmeta(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """Per install, the metadata rows that meet each condition, of which one is ``orphaned_postmeta``.
+def _count_per_post(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """For each post that metadata names, ``is_orphan`` and the rows that meet each condition.
 
-    The rows are counted per post before they meet the posts, so only one row per post is shuffled.
+    The rows are counted before they meet the posts, so only one row per post is shuffled.
     """
-    own = [name for name in conditions if name != _ORPHANS]
-    per_post = postmeta.groupBy(*POST).agg(
-        F.count("*").alias("_rows"), *(F.count_if(conditions[name]).alias(name) for name in own)
-    )
-    orphans = total(F.when(conditions[_ORPHANS], F.col("_rows")))
+    own = (F.count_if(condition).alias(name) for name, condition in conditions.items() if name != _ORPHANS)
     return (
-        per_post.join(post_keys(posts).withColumn("is_orphan", F.lit(False)), list(POST), "left")
+        postmeta.groupBy(*POST)
+        .agg(F.count("*").alias("_rows"), *own)
+        .join(post_keys(posts).withColumn("is_orphan", F.lit(False)), list(POST), "left")
         .fillna({"is_orphan": True})
-        .groupBy(*INSTALL)
-        .agg(orphans.alias(_ORPHANS), *(F.sum(name).alias(name) for name in own))
+        .withColumn(_ORPHANS, or_zero(F.when(conditions.get(_ORPHANS, F.lit(False)), F.col("_rows"))))
     )
 
 
-def count_matches(tables: Mapping[str, DataFrame], installs: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """For each install, one count per rule. All rules of a table are counted in one pass over it."""
-
-    def count(table: str, conditions: dict[str, Column]) -> DataFrame:
-        if _ORPHANS in conditions:
-            return count_postmeta(tables[table], tables["wp_posts"], conditions)
-        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-        return tables[table].groupBy(*INSTALL).agg(*counts)
+class Cleanup:
+    """A set of ``rules``, applied to the ``tables`` of a database.
 
-    counts = (count(table, conditions) for table, conditions in _by_table(rules).items())
-    return with_totals(installs.select(*INSTALL), INSTALL, *counts).select(*INSTALL, *rules)
-
-
-def remove_matches(
-    tables: Mapping[str, DataFrame], installs: DataFrame, rules: Mapping[str, Rule]
-) -> dict[str, DataFrame]:
-    """The tables that the rules concern, without the matching rows of the given distinct installs.
-
-    Every rule is judged on the input, so the metadata of a draft removed here goes in the next clean-up.
-    An expired timeout takes the option with its value along.
+    Every rule is tested on the input, so the metadata of a draft removed now goes in the next clean-up. With
+    ``shared``, the pass that matches metadata with posts is made once for both counting and cleaning.
     """
-    chosen = membership(installs, INSTALL, "chosen")
-    cleaned = {}
-    for table, conditions in _by_table(rules).items():
-        rows, key = tables[table], TABLES[table].key
-        marked = mark_orphans(rows, tables["wp_posts"]) if _ORPHANS in conditions else rows
-        marked = chosen.join(marked, "left", identity=key)
-        doomed = holds(F.col("chosen") & any_of(conditions.values()))
-        kept = marked.where(~doomed)
-        if table == "wp_options":
-            value_name = transient_value_name(F.col("option_name")).alias("option_name")
-            kept = kept.join(marked.where(doomed).select(*INSTALL, value_name), list(key), "left_anti")
-        cleaned[table] = kept.select(rows.columns)
-    return cleaned
+
+    def __init__(self, tables: Mapping[str, DataFrame], rules: Mapping[str, Rule], shared: bool = False) -> None:
+        self._tables, self._names, self._conditions = tables, list(rules), _by_table(rules)
+        per_post = _count_per_post(tables["wp_postmeta"], tables["wp_posts"], self._conditions.get("wp_postmeta", {}))
+        self._per_post = materialize(per_post) if shared else per_post
+
+    def counts(self, installs: DataFrame) -> DataFrame:
+        """``installs`` with one count per rule. All rules of a table are counted in one pass over it."""
+
+        def count(table: str, conditions: dict[str, Column]) -> DataFrame:
+            if table == "wp_postmeta":
+                return self._per_post.groupBy(*INSTALL).agg(*(F.sum(name).alias(name) for name in conditions))
+            counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+            return self._tables[table].groupBy(*INSTALL).agg(*counts)
+
+        counts = (count(table, conditions) for table, conditions in self._conditions.items())
+        return with_totals(installs, INSTALL, *counts).select(*installs.columns, *self._names)
+
+    def cleaned(self, sites: Lookup) -> dict[str, DataFrame]:
+        """What is left of the ``sites``' rows in each table that the rules concern.
+
+        An expired timeout takes the option with its value along.
+        """
+        cleaned = {}
+        for table, conditions in self._conditions.items():
+            key = TABLES[table].key
+            rows = sites.keep(self._tables[table], identity=key)
+            if _ORPHANS in conditions:
+                rows = mark_orphans(rows, self._per_post.where("is_orphan"))
+            doomed = holds(any_of(conditions.values()))
+            kept = rows.where(~doomed)
+            if table == "wp_options":
+                value_name = transient_value_name(F.col("option_name")).alias("option_name")
+                kept = Lookup(self._tables[table].where(doomed).select(*INSTALL, value_name), key).drop(kept, key)
+            cleaned[table] = kept.select(self._tables[table].columns)
+        return cleaned

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions import paths
 from fleetwright.functions.numbers import or_zero, total
 from fleetwright.functions.text import starts_with_any
-from fleetwright.operators.skew import Lookup
+from fleetwright.operators.skew import site_set
 from fleetwright.operators.tables import upsert
 from fleetwright.sources.schemas import INSTALL, TABLES
 
@@ -71,7 +71,7 @@ def sync_plan(source: DataFrame, target: DataFrame, sites: DataFrame) -> DataFra
         .otherwise(CHANGED)
     )
     return (
-        Lookup(sites.select("site"), ["site"])
+        site_set(sites)
         .keep(paired, identity=["path"])
         .withColumn("state", state)
         .withColumn("bytes_to_send", or_zero(F.when(needs_transfer(), F.col("size"))))
@@ -85,7 +85,7 @@ def transfer_list(plan: DataFrame) -> DataFrame:
 
 
 def after_transfers(listing: DataFrame, transfers: DataFrame, env: str) -> DataFrame:
-    """The listing of ``env`` once the files have arrived. Nothing is ever deleted."""
+    """A listing of ``env``, without repeats, once the files have arrived. Nothing is ever deleted."""
     arrived = transfers.withColumn("env", F.lit(env)).select(listing.columns)
     return upsert(listing, arrived, TABLES["file_listings"].key)
 

@@ -36,11 +36,6 @@ def in_env(rows: DataFrame, env: str) -> DataFrame:
     return rows.where(F.col("env") == env)
 
 
-def of_site(rows: DataFrame, site: str | None) -> DataFrame:
-    """The rows of one site, or all rows if ``site`` is None."""
-    return rows if site is None else rows.where(F.col("site") == site)
-
-
 def with_connection(installs: DataFrame, remote: str) -> DataFrame:
     """The local installs, with ``has_remote`` and ``connected`` describing the site's ``remote`` install."""
     answers = in_env(installs, remote).select("site", F.col("reachable").eqNullSafe(True).alias("connected"))
@@ -53,13 +48,6 @@ def connected_sites(installs: DataFrame, remote: str) -> DataFrame:
     return with_connection(installs, remote).where("connected").select("site")
 
 
-def update_installs(installs: DataFrame, sites: DataFrame, **changes: Column) -> DataFrame:
-    """One environment's installs, with ``changes`` applied to those of the given distinct sites."""
-    marked = installs.join(sites.select("site", F.lit(True).alias("_chosen")), "site", "left")
-    changed = {name: F.when(F.col("_chosen"), new).otherwise(F.col(name)) for name, new in changes.items()}
-    return marked.withColumns(changed).drop("_chosen")
-
-
 def constant_drift(installs: DataFrame, targets: Mapping[str, str]) -> DataFrame:
     """For each install and target constant, its current value and whether that has to change."""
     name = F.col("name")
@@ -80,32 +68,19 @@ def constant_drift(installs: DataFrame, targets: Mapping[str, str]) -> DataFrame
     )
 
 
-def _switches(off: Iterable[str], on: Iterable[str]) -> tuple[Column, Column]:
-    running = extensions.plugin_names(F.col("extensions"), *extensions.SWITCHED_ON)
-    return F.array_intersect(text_list(off), running), F.array_except(text_list(on), running)
-
-
 def plugin_changes(installs: DataFrame, off: Iterable[str], on: Iterable[str]) -> DataFrame:
     """One row for each plugin that is on but listed in ``off``, or not on but listed in ``on``."""
-
-    def as_steps(names: Column, action: str) -> Column:
-        return F.transform(names, lambda name: F.struct(name.alias("plugin"), F.lit(action).alias("action")))
-
-    to_stop, to_start = _switches(off, on)
-    steps = F.concat(as_steps(to_stop, "deactivate"), as_steps(to_start, "activate"))
-    listed = extensions.plugin_names(F.col("extensions"))
-    return (
-        installs.withColumn("listed", listed)
-        .select("site", "listed", F.inline(steps))
-        .select("site", "plugin", "action", F.array_contains("listed", F.col("plugin")).alias("installed"))
+    listed, running, plugin = F.col("listed"), F.col("running"), F.col("plugin")
+    changing = F.concat(F.array_intersect(text_list(off), running), F.array_except(text_list(on), running))
+    action = F.when(F.array_contains(running, plugin), "deactivate").otherwise("activate")
+    names = installs.select(
+        "site",
+        extensions.plugin_names(F.col("extensions")).alias("listed"),
+        extensions.plugin_names(F.col("extensions"), *extensions.SWITCHED_ON).alias("running"),
+    )
+    return names.withColumn("plugin", F.explode(changing)).select(
+        "site", plugin, action.alias("action"), F.array_contains(listed, plugin).alias("installed")
     )
-
-
-def after_plugin_changes(off: Iterable[str], on: Iterable[str]) -> Column:
-    """An install's ``extensions`` once :func:`plugin_changes` has been carried out."""
-    to_stop, to_start = _switches(off, on)
-    stopped = extensions.with_plugin_status(F.col("extensions"), to_stop, "inactive")
-    return extensions.with_plugin_status(stopped, to_start, "active")
 
 
 def version_spread(installs: DataFrame) -> DataFrame:

@@ -14,11 +14,17 @@ def site_urls(options: DataFrame, name: str = "url") -> DataFrame:
     return options.where(known).select(*INSTALL, F.col("option_value").alias(name))
 
 
-def set_option(options: DataFrame, installs: DataFrame, name: str, value: str) -> DataFrame:
-    """Set an option wherever it exists, and add it under the next free id to the ``installs`` that lack it."""
+def set_option(
+    options: DataFrame, installs: DataFrame, name: str, value: str, stored: DataFrame | None = None
+) -> DataFrame:
+    """Set an option wherever it exists, and add it under the next free id to the ``installs`` that lack it.
+
+    If ``options`` are costly to compute, ``stored`` names a plain table with the same names and ids.
+    """
     is_option = F.col("option_name") == name
     updated = options.withColumn("option_value", F.when(is_option, value).otherwise(F.col("option_value")))
-    found = options.groupBy(*INSTALL).agg(F.bool_or(is_option).alias("present"), F.max("option_id").alias("last"))
+    per_install = (options if stored is None else stored).groupBy(*INSTALL)
+    found = per_install.agg(F.bool_or(is_option).alias("present"), F.max("option_id").alias("last"))
     added = (
         installs.select(*INSTALL)
         .join(found, list(INSTALL), "left")
@@ -32,3 +38,8 @@ def set_option(options: DataFrame, installs: DataFrame, name: str, value: str) -
         )
     )
     return updated.unionByName(added, allowMissingColumns=True)
+
+
+def hide_from_search(options: DataFrame, installs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``options`` asking search engines to stay away from the ``installs``."""
+    return set_option(options, installs, "blog_public", "0", stored)

@@ -154,7 +154,7 @@ def proxy_server(endpoint: Column) -> Column:
     return _definition(_PROXY_COMMAND, text_list(_PROXY_ARGUMENTS), endpoint.alias("WP_API_URL"), *credentials)
 
 
-def judge_requests(requests: DataFrame, registries: DataFrame, order: list[str]) -> DataFrame:
+def settle_requests(requests: DataFrame, registries: DataFrame, order: list[str]) -> DataFrame:
     """Give each request to register a ``name`` with an ``operator_id`` its ``outcome``.
 
     A request that comes with a ``refusal`` keeps that. Otherwise the outcome is ``unreadable`` without a
@@ -171,8 +171,8 @@ def judge_requests(requests: DataFrame, registries: DataFrame, order: list[str])
         .otherwise("added")
     )
     refused = F.col("refusal").isNotNull()
-    judged = readable.join(requests.where(~refused), "left", identity=order).join(taken, wanted, "left")
-    return judged.select(*requests.columns, outcome.alias("outcome")).unionByName(
+    matched = readable.join(requests.where(~refused), "left", identity=order).join(taken, wanted, "left")
+    return matched.select(*requests.columns, outcome.alias("outcome")).unionByName(
         requests.where(refused).withColumn("outcome", F.col("refusal"))
     )
 

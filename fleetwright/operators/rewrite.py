@@ -25,14 +25,14 @@ def _text_cells(table: str) -> list[Column]:
 
 
 class Replacements:
-    """One literal replacement per site. Sites without one are left out of every result."""
+    """One literal replacement for each of ``sites``. Other sites are left out of every result."""
 
     def __init__(self, sites: DataFrame, old: Column, new: Column) -> None:
-        self._lookup = Lookup(sites.select("site", old.alias("_old"), new.alias("_new")), ["site"])
+        self.sites = Lookup(sites.select("site", old.alias("_old"), new.alias("_new")), ["site"])
         self._old, self._new = F.col("_old"), F.col("_new")
 
     def _attach(self, table: str, rows: DataFrame, how: str = "inner") -> DataFrame:
-        return self._lookup.join(rows, how, identity=TABLES[table].key)
+        return self.sites.join(rows, how, identity=TABLES[table].key)
 
     def report(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Per site, table and column with a match, the ``cells`` that hold the old text and its ``hits``."""

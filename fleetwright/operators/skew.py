@@ -6,11 +6,14 @@ every row does: all rows of a hot key would meet in one task.
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType
+
+from fleetwright.functions.numbers import or_zero, total
+from fleetwright.sources.storage import materialize_measured
 
 # Session settings: the rows beyond which a key is hot, and the measured size up to which a table is broadcast.
 HOT_KEY_ROWS = "spark.fleetwright.hotKeyRows"
@@ -23,6 +26,8 @@ PIECES = "_pieces"
 # The bound on the list of hot keys. A key beyond it holds under 1/10,000 of the rows and stays in one piece.
 _MAX_HOT_KEYS = 10_000
 _PIECES_PER_PARTITION = 4
+# A key that is just hot shows up this often in the sample, which puts its count within about a tenth.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
 _FINGERPRINT = "_fingerprint"
 _BYTES_PER_ROW = 16
 _BYTES_PER_CELL = 8
@@ -35,16 +40,18 @@ def _setting(rows: DataFrame, name: str) -> int:
 class HotKeys:
     """The keys with too many rows for one task, and the number of pieces that each is to be split into.
 
-    Finding them takes one counting pass over the key columns. Keys are kept as 64-bit fingerprints, so the
-    list is small whatever their length and null is a key like any other. If two fingerprints coincide, an
-    ordinary key is merely split as well.
+    They are counted in a sample of the key columns, which decides how the work is shared and never a result.
+    Keys are kept as 64-bit fingerprints, so the list is small whatever their length and null is a key like
+    any other. If two fingerprints coincide, an ordinary key is merely split as well.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._fingerprint = F.xxhash64(*keys)
         limit = _setting(rows, HOT_KEY_ROWS)
-        counted = rows.groupBy(self._fingerprint.alias(_FINGERPRINT)).count().where(F.col("count") > limit)
-        counts = dict(counted.orderBy(F.desc("count"), _FINGERPRINT).limit(_MAX_HOT_KEYS).collect())
+        share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        sample = rows.select(*keys).sample(share, seed=0).groupBy(self._fingerprint.alias(_FINGERPRINT))
+        counted = sample.agg(F.floor(F.count("*") / share).alias("rows")).where(F.col("rows") > limit)
+        counts = dict(counted.orderBy(F.desc("rows"), _FINGERPRINT).limit(_MAX_HOT_KEYS).collect())
         # More pieces than a few per shuffle partition would not spread the rows any better.
         useful_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.rows_per_piece = max(limit, sum(counts.values()) // useful_pieces)
@@ -72,40 +79,44 @@ class HotKeys:
         return self.mark(rows).withColumn(PIECE, F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1)))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of these rows takes."""
+    fixed_width = (BooleanType, NumericType, TimestampNTZType)
+    varying = (F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, fixed_width))
+    overhead = F.lit(_BYTES_PER_ROW + _BYTES_PER_CELL * len(rows.columns)).cast("long")
+    return sum((or_zero(F.octet_length(cell)) for cell in varying), overhead)
+
+
 class Lookup:
     """The "one" side of a many-to-one join: a table with one row, or a handful, per key.
 
-    Its size is measured once. Within ``spark.fleetwright.broadcastBytes`` it is broadcast and the "many" side
-    is not shuffled at all. Beyond that, or if the session has broadcast joins switched off, both sides are
-    shuffled with the hot keys salted.
+    The table is computed once, into a checkpoint, and measured on the way; a caller that has done so already
+    passes its ``size`` in bytes. Within ``spark.fleetwright.broadcastBytes`` it is broadcast and the "many"
+    side is not shuffled at all. Beyond that, or if the session has broadcast joins switched off, both sides
+    are shuffled with the hot keys salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = table
-        self.keys = list(keys)
-
-    @cached_property
-    def fits_broadcast(self) -> bool:
-        """Whether the table's measured size allows a broadcast."""
-        if self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-            return False
-        cells = [F.col(name).cast("string") for name in self.table.columns]
-        row_bytes = F.octet_length(F.concat_ws("", *cells)) + (_BYTES_PER_ROW + _BYTES_PER_CELL * len(cells))
-        return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= _setting(self.table, BROADCAST_BYTES)
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None) -> None:
+        if size is None:
+            table, measured = materialize_measured(table, size=total(row_bytes(table)))
+            size = measured["size"]
+        may_broadcast = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.table, self.keys = table, list(keys)
+        self.fits_broadcast = may_broadcast and size <= _setting(table, BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, how: str = "inner", identity: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         ``identity`` names columns that tell the rows of one key apart; by default all columns do.
         """
+        table = self.table.select(self.keys) if how in ("left_semi", "left_anti") else self.table
         if self.fits_broadcast:
-            joined = rows.join(F.broadcast(self.table), self.keys, how)
+            joined = rows.join(F.broadcast(table), self.keys, how)
         elif hot := HotKeys(rows, self.keys):
             salted = hot.split(rows, identity or rows.columns).drop(PIECES)
-            copies = hot.replicate(self.table).drop(PIECES)
-            joined = salted.join(copies, [*self.keys, PIECE], how).drop(PIECE)
+            joined = salted.join(hot.replicate(table).drop(PIECES), [*self.keys, PIECE], how).drop(PIECE)
         else:
-            joined = rows.join(self.table, self.keys, how)
+            joined = rows.join(table, self.keys, how)
         return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
     def keep(self, rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
@@ -116,6 +127,15 @@ class Lookup:
         """The rows whose key is null or not in the table."""
         return self.join(rows, "left_anti", identity)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`keep` where that takes no shuffle, and else all rows. It only ever saves work."""
+        return self.keep(rows) if self.fits_broadcast else rows
+
+
+def site_set(rows: DataFrame) -> Lookup:
+    """The sites of ``rows``, which name each site once, as a lookup for keeping or dropping their rows."""
+    return Lookup(rows.select("site"), ["site"])
+
 
 def membership(members: DataFrame, keys: Sequence[str], flag: str) -> Lookup:
     """A lookup whose left join sets ``flag`` to true for these distinct keys, and to null for others."""

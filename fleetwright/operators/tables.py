@@ -34,6 +34,6 @@ def for_each_table(rows: DataFrame, tables: Iterable[str]) -> DataFrame:
 
 
 def upsert(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows``, each key once, with ``changes`` put in place of the same keys or added."""
-    untouched = rows.dropDuplicates(list(keys)).join(changes.select(*keys), list(keys), "left_anti")
+    """``rows`` with ``changes`` put in place of the same keys or added. Both have each key once."""
+    untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
     return untouched.unionByName(changes).select(rows.columns)

@@ -33,10 +33,10 @@ def cache_header_test(spark: SparkSession, source: Source) -> DataFrame:
             F.bool_or(step.startswith("asset")).alias("asset_tested"),
         )
     )
-    judged = checks.where("page_tested").select(
+    verdicts = checks.where("page_tested").select(
         "check_id",
         *PROBE_STEPS,
         http.page_verdict(F.col("page_1"), F.col("page_2")).alias("page_verdict"),
         http.asset_verdict(F.col("asset_tested"), F.col("asset_1"), F.col("asset_2")).alias("asset_verdict"),
     )
-    return judged.withColumn("has_issue", http.has_caching_issue(F.col("page_verdict"), F.col("asset_verdict")))
+    return verdicts.withColumn("has_issue", http.has_caching_issue(F.col("page_verdict"), F.col("asset_verdict")))

@@ -6,7 +6,7 @@ WITH latest AS (
 ), targets AS (
     SELECT zone_name, standard.key AS setting_id, standard.value AS target
     FROM (SELECT zone_name, unnest({{standard_settings}}) AS standard FROM latest)
-), judged AS (
+), decided AS (
     SELECT zone_name, setting_id, setting_value AS old_value, target,
            CASE WHEN target IS NULL THEN 'untouched'
                 WHEN check_id IS NULL THEN 'inserted'
@@ -17,4 +17,4 @@ WITH latest AS (
     FULL JOIN targets USING (zone_name, setting_id)
 )
 SELECT zone_name, setting_id, old_value, if(action IN ('inserted', 'updated'), target, old_value) AS new_value, action
-FROM judged
+FROM decided

@@ -113,11 +113,14 @@ def plugin_meta_bloat(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def orphaned_postmeta(spark: SparkSession, source: Source, *, dry_run: bool = False) -> DataFrame:
+def orphaned_postmeta(
+    spark: SparkSession, source: Source, *, site: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Remove the metadata whose post is gone from every install, and return the removed rows."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     postmeta = fleet.table("wp_postmeta")
-    marked = cleanup.mark_orphans(postmeta.withColumn("value_bytes", _bytes_of("meta_value")), fleet.table("wp_posts"))
+    missing = cleanup.missing_posts(postmeta, fleet.table("wp_posts"))
+    marked = cleanup.mark_orphans(postmeta.withColumn("value_bytes", _bytes_of("meta_value")), missing)
     if not dry_run:
         with fleet.run("orphaned_postmeta") as run:
             run.stage({"wp_postmeta": marked.where(~F.col("is_orphan")).select(postmeta.columns)})

@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.extensions import with_constants
+from fleetwright.functions.extensions import with_constants, with_plugins_switched
 from fleetwright.operators import catalog
-from fleetwright.operators.cleanup import FULL_RULES, choose_rules, count_matches, remove_matches
-from fleetwright.operators.installs import (
-    after_plugin_changes,
-    constant_drift,
-    development_constants,
-    of_site,
-    plugin_changes,
-    update_installs,
-)
+from fleetwright.operators.cleanup import FULL_RULES, Cleanup, choose_rules
+from fleetwright.operators.installs import constant_drift, development_constants, plugin_changes
+from fleetwright.operators.skew import Lookup, site_set
 from fleetwright.operators.tables import for_each_table, row_counts, with_totals
 from fleetwright.settings import LOCAL
-from fleetwright.sources.workspace import Fleet, Source, Tables
+from fleetwright.sources.schemas import INSTALL
+from fleetwright.sources.workspace import Fleet, Run, Source, Tables
 
 _CLEANED_TABLES = ("wp_actions", "wp_posts", "wp_options", "wp_postmeta")
 _PREVIEWED_RULES = (
@@ -39,9 +34,10 @@ def db_optimise_preview(spark: SparkSession, source: Source, *, site: str | None
 
     This overview counts edit locks of any age. :func:`cleanup_rule_counts` has the clean-up's exact rules.
     """
-    fleet = Fleet(spark, source)
-    installs = of_site(fleet.table("installs", LOCAL), site)
-    counts = count_matches(fleet.databases(LOCAL), installs, choose_rules(fleet.settings, _PREVIEWED_RULES))
+    fleet = Fleet(spark, source, site)
+    installs = fleet.table("installs", LOCAL)
+    rules = choose_rules(fleet.settings, _PREVIEWED_RULES)
+    counts = Cleanup(fleet.databases(LOCAL), rules).counts(installs.select(*INSTALL))
     log_tables = catalog.named_tables(fleet.table("table_stats", LOCAL), installs, _PREVIEWED_TABLES.values())
     log_rows = log_tables.groupBy("site").agg(
         *(
@@ -55,9 +51,9 @@ def db_optimise_preview(spark: SparkSession, source: Source, *, site: str | None
 
 def cleanup_rule_counts(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Count, in every install, the rows that match each rule that the full clean-up really applies."""
-    fleet = Fleet(spark, source)
-    installs = of_site(fleet.table("installs"), site)
-    return count_matches(fleet.databases(), installs, choose_rules(fleet.settings, FULL_RULES))
+    fleet = Fleet(spark, source, site)
+    installs = fleet.table("installs").select(*INSTALL)
+    return Cleanup(fleet.databases(), choose_rules(fleet.settings, FULL_RULES)).counts(installs)
 
 
 def _before_and_after(installs: DataFrame, before: Tables, after: Tables) -> DataFrame:
@@ -71,22 +67,21 @@ def _before_and_after(installs: DataFrame, before: Tables, after: Tables) -> Dat
     return counted.withColumn("rows_saved", F.when(saved > 0, saved))
 
 
-def _set_up_for_development(fleet: Fleet, installs: DataFrame, skip_plugins: bool) -> tuple[Tables, Tables]:
+def _set_up_for_development(run: Run, sites: Lookup, skip_plugins: bool) -> tuple[Tables, Tables]:
     """The new catalog and install rows, and the accounts of what changes in them."""
-    settings = fleet.settings
-    stats = fleet.table("table_stats", LOCAL)
+    settings = run.fleet.settings
+    stats, installs = run.fleet.table("table_stats", LOCAL), run.fleet.table("installs", LOCAL)
+    truncated = run.save("truncated_tables", catalog.truncation_plan(stats, installs))
     constants = development_constants(settings)
     changes = {"config": with_constants(F.col("config"), constants)}
-    accounts = {
-        "truncated_tables": catalog.truncation_plan(stats, installs),
-        "constants": constant_drift(installs, constants),
-    }
+    accounts = {"constants": constant_drift(installs, constants)}
     if not skip_plugins:
-        changes["extensions"] = after_plugin_changes(settings.heavy_plugins, settings.profiling_plugins)
-        accounts["plugin_changes"] = plugin_changes(installs, settings.heavy_plugins, settings.profiling_plugins)
+        switched = settings.heavy_plugins, settings.profiling_plugins
+        changes["extensions"] = with_plugins_switched(F.col("extensions"), *switched)
+        accounts["plugin_changes"] = plugin_changes(installs, *switched)
     tables = {
-        "table_stats": catalog.after_truncation(stats, accounts["truncated_tables"]),
-        "installs": update_installs(fleet.table("installs", LOCAL), installs, **changes),
+        "table_stats": catalog.after_truncation(sites.keep(stats, identity=["table_name"]), truncated),
+        "installs": installs.withColumns(changes),
     }
     return tables, accounts
 
@@ -100,16 +95,16 @@ def db_optimise(
     unless ``skip_plugins`` is set, switches off heavy plugins. Its run folder lists these changes and each
     install's five largest tables. A ``dry_run`` gives the same counts and writes nothing.
     """
-    fleet = Fleet(spark, source)
-    installs = of_site(fleet.table("installs", LOCAL), site)
-    before = fleet.tables(_CLEANED_TABLES, LOCAL)
-    cleaned = remove_matches(before, installs, choose_rules(fleet.settings, FULL_RULES))
+    fleet = Fleet(spark, source, site)
+    installs, before = fleet.table("installs", LOCAL), fleet.tables(_CLEANED_TABLES, LOCAL)
+    sites = site_set(installs)
+    cleaned = Cleanup(before, choose_rules(fleet.settings, FULL_RULES)).cleaned(sites)
     if dry_run:
         return _before_and_after(installs, before, cleaned)
 
-    adjusted, accounts = _set_up_for_development(fleet, installs, skip_plugins)
-    with fleet.run("db_optimise", site=site, skip_plugins=skip_plugins) as run:
-        written = run.stage(cleaned | adjusted, LOCAL)
-        accounts["largest_tables"] = catalog.largest(of_site(written["table_stats"], site), _TABLES_REPORTED)
+    with fleet.run("db_optimise", skip_plugins=skip_plugins) as run:
+        adjusted, accounts = _set_up_for_development(run, sites, skip_plugins)
+        written = run.stage(cleaned | adjusted, LOCAL, sites)
+        accounts["largest_tables"] = catalog.largest(written["table_stats"], _TABLES_REPORTED)
         accounts["report"] = _before_and_after(installs, before, written)
         return run.save_all(accounts)["report"]

@@ -9,5 +9,5 @@ SELECT site, env,
        count(*) FILTER (fixed_keys) AS leftover_keys,
        (SELECT count(*) FROM wp_actions a
         WHERE a.site = i.site AND a.env = i.env AND status = 'failed') AS failed_actions
-FROM installs i LEFT JOIN {{judged_postmeta}} USING (site, env)
+FROM installs i LEFT JOIN {{marked_postmeta}} USING (site, env)
 GROUP BY site, env

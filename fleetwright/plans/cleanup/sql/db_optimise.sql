@@ -8,7 +8,7 @@ removed AS (
         SELECT site, env, unnest([option_name, '_transient_' || transient_key]) AS option_name FROM expired
     ) USING (site, env, option_name)
     UNION ALL
-    SELECT site, env, 'wp_postmeta' FROM {{judged_postmeta}}
+    SELECT site, env, 'wp_postmeta' FROM {{marked_postmeta}}
     WHERE orphaned OR stale AND meta_key IN ('_edit_lock', '_edit_last') OR transient OR seo OR fixed_keys
 )
 SELECT site, table_name, row_count AS rows_before, row_count - coalesce(rows_saved, 0) AS rows_after, rows_saved

@@ -8,7 +8,6 @@ from fleetwright.functions.numbers import MEGABYTES, or_zero, shorten, thousands
 from fleetwright.functions.text import joined, or_default
 from fleetwright.functions.times import iso_utc
 from fleetwright.operators import catalog
-from fleetwright.operators.installs import of_site
 from fleetwright.operators.tables import with_totals
 from fleetwright.settings import LOCAL
 from fleetwright.sources.delimited import tsv_lines
@@ -26,8 +25,8 @@ def table_safety_listing(spark: SparkSession, source: Source, *, site: str | Non
 
     The numbers are those that a selection for :func:`drop_safe_tables` refers to.
     """
-    fleet = Fleet(spark, source)
-    return catalog.numbered_tables(of_site(fleet.table("table_stats"), site), fleet.table("installs")).select(
+    fleet = Fleet(spark, source, site)
+    return catalog.numbered_tables(fleet.table("table_stats"), fleet.table("installs")).select(
         *INSTALL,
         "table_name",
         "table_no",
@@ -43,8 +42,8 @@ def drop_tables_preview(
     spark: SparkSession, source: Source, *, selection: str = "1, 3,3,5,99", site: str | None = None
 ) -> DataFrame:
     """Summarise a selection of local tables before dropping it: how many per safety level, and their size."""
-    fleet = Fleet(spark, source)
-    installs = of_site(fleet.table("installs", LOCAL), site)
+    fleet = Fleet(spark, source, site)
+    installs = fleet.table("installs", LOCAL)
     selected = catalog.select_tables(fleet.table("table_stats", LOCAL), installs, selection)
     return with_totals(installs.select(*INSTALL), INSTALL, catalog.selection_summary(selected)).drop("env")
 
@@ -63,12 +62,12 @@ def drop_safe_tables(
     ``selection`` is ``safe``, for every table classed so, or list numbers such as ``1,3``. Core tables are
     refused unless ``allow_danger`` is set. The run's folder holds the plan and a log of the dropped tables.
     """
-    fleet = Fleet(spark, source)
-    stats, installs = fleet.table("table_stats", LOCAL), of_site(fleet.table("installs", LOCAL), site)
+    fleet = Fleet(spark, source, site)
+    stats, installs = fleet.table("table_stats", LOCAL), fleet.table("installs", LOCAL)
     plan = catalog.drop_plan(catalog.select_tables(stats, installs, selection), allow_danger)
     is_dropped = F.col("outcome") == "dropped"
     if not dry_run:
-        with fleet.run("drop_tables", selection=selection, site=site, allow_danger=allow_danger) as run:
+        with fleet.run("drop_tables", selection=selection, allow_danger=allow_danger) as run:
             run.back_up(["table_stats"], LOCAL)
             plan = run.save("plan", plan)
             run.stage({"table_stats": catalog.without_tables(stats, plan.where(is_dropped))}, LOCAL)
@@ -96,9 +95,9 @@ def drop_safe_tables(
 
 def truncate_plugin_tables(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Empty five bulky plugin tables in every local database's catalog; a missing one is no error."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     stats = fleet.table("table_stats", LOCAL)
-    with fleet.run("truncate_plugin_tables", site=site) as run:
-        plan = run.save("report", catalog.truncation_plan(stats, of_site(fleet.table("installs", LOCAL), site)))
+    with fleet.run("truncate_plugin_tables") as run:
+        plan = run.save("report", catalog.truncation_plan(stats, fleet.table("installs", LOCAL)))
         run.stage({"table_stats": catalog.after_truncation(stats, plan)}, LOCAL)
     return plan.drop("env")

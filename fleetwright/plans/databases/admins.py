@@ -4,28 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.operators.accounts import mask_users, pick_admins
-from fleetwright.operators.installs import of_site
 from fleetwright.settings import LOCAL
 from fleetwright.sources.workspace import Fleet, Source
 
 
 def reset_admin_password(
-    spark: SparkSession, source: Source, *, site: str | None = None, login: str = "admin"
+    spark: SparkSession, source: Source, *, site: str | None = None, login: str = "admin", user_id: int | None = None
 ) -> DataFrame:
     """Replace the secret of each local site's admin with the mask token, and report who was picked.
 
-    The admin is the user with this login, else the first administrator, else user 1. No secret appears in
-    the result.
+    Unless a ``user_id`` is given, the admin is the user with this ``login``, else the first administrator,
+    else user 1. No secret appears in the result.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     users = fleet.table("wp_users", LOCAL)
     logins = users.select("site", F.col("id").alias("user_id"), "user_login")
     picked = (
-        pick_admins(of_site(fleet.table("installs", LOCAL), site), users, login)
+        pick_admins(fleet.table("installs", LOCAL).select("site"), users, login, user_id)
         .join(logins, ["site", "user_id"], "left")
         .withColumn("updated", F.col("user_login").isNotNull())
     )
-    with fleet.run("reset_admin_password", site=site, login=login) as run:
+    with fleet.run("reset_admin_password", login=login, user_id=user_id) as run:
         report = run.save("report", picked)
         run.stage({"wp_users": mask_users(users, report, fleet.settings.mask_token)}, LOCAL)
     return report

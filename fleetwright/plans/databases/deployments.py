@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import extensions, paths
 from fleetwright.functions.numbers import total
-from fleetwright.functions.text import after_prefix, blank_to_null, holds, joined, starts_with_any, text_list
+from fleetwright.functions.text import after_prefix, blank_to_null, holds, joined, starts_with_any
 from fleetwright.functions.urls import site_host, site_url
 from fleetwright.operators.files import after_transfers
-from fleetwright.operators.installs import of_site, with_connection
-from fleetwright.operators.options import set_option
+from fleetwright.operators.installs import with_connection
+from fleetwright.operators.options import hide_from_search
 from fleetwright.operators.rewrite import Replacements
-from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import with_totals
 from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, PROD, STAGE
@@ -47,11 +46,11 @@ class _Deployment:
     hidden_from_search: bool
 
 
-def _without_install(fleet: Fleet, env: str, site: str | None) -> DataFrame:
-    return with_connection(of_site(fleet.table("installs"), site), env).where(~F.col("has_remote"))
+def _without_install(fleet: Fleet, env: str) -> DataFrame:
+    return with_connection(fleet.table("installs"), env).where(~F.col("has_remote"))
 
 
-def _installs_after(fleet: Fleet, sites: DataFrame, deployment: _Deployment) -> DataFrame:
+def _new_installs(fleet: Fleet, sites: DataFrame, deployment: _Deployment) -> DataFrame:
     changes = {
         "env": F.lit(deployment.env),
         "reachable": F.lit(None).cast("boolean"),
@@ -59,72 +58,81 @@ def _installs_after(fleet: Fleet, sites: DataFrame, deployment: _Deployment) ->
         "subsite_urls": F.transform("subsite_urls", lambda url: F.replace(url, deployment.old, deployment.new)),
         "aliases": F.lit(None).cast("string"),
         "config": extensions.constant_list(deployment.constants),
-        "extensions": extensions.without_plugins(F.col("extensions"), text_list(fleet.settings.unshipped_plugins)),
+        "extensions": extensions.without_plugins(F.col("extensions"), fleet.settings.unshipped_plugins),
     }
-    created = sites.withColumns(changes).select(*TABLES["installs"].columns)
-    return fleet.table("installs", deployment.env).unionByName(created)
+    return sites.withColumns(changes).select(*TABLES["installs"].columns)
 
 
-def _listing_after(fleet: Fleet, copied: DataFrame, env: str) -> DataFrame:
+def _without_unshipped_plugins(fleet: Fleet, files: DataFrame) -> DataFrame:
     plugin = F.substring_index(after_prefix(F.col("path"), paths.PLUGINS), "/", 1)
-    staying = copied.where(~holds(plugin.isin(list(fleet.settings.unshipped_plugins))))
-    return after_transfers(fleet.table("file_listings", env), staying, env)
+    return files.where(~holds(plugin.isin(list(fleet.settings.unshipped_plugins))))
 
 
-def _deploy(fleet: Fleet, candidates: DataFrame, deployment: _Deployment, site: str | None) -> DataFrame:
+def _deploy(fleet: Fleet, candidates: DataFrame, deployment: _Deployment, **options: str | None) -> DataFrame:
     """Deploy the local installs in ``candidates`` and return the figures of each."""
-    local = fleet.databases(LOCAL)
+    env, local = deployment.env, fleet.databases(LOCAL)
     wanted = fleet.table("file_listings", LOCAL).where(deployment.copies_file).distinct()
     removed = extensions.installed_among(F.col("extensions"), sorted(fleet.settings.unshipped_plugins))
-    with fleet.run("first_deploy", env=deployment.env, site=site) as run:
+    with fleet.run("first_deploy", env=env, **options) as run:
         sites = run.save("sites", with_totals(candidates, ["site"], rows_per_site(local)))
-        files = run.save("transfers", Lookup(sites.select("site"), ["site"]).keep(wanted))
-        incoming = Replacements(sites, deployment.old, deployment.new).apply(local)
+        urls = Replacements(sites, deployment.old, deployment.new)
+        incoming = urls.apply(local)
         if deployment.hidden_from_search:
-            incoming["wp_options"] = set_option(incoming["wp_options"], sites, "blog_public", "0")
-        _, figures = replace_databases(
-            run,
-            deployment.env,
-            fleet.databases(deployment.env),
-            incoming,
-            sites,
-            file_listings=_listing_after(fleet, files, deployment.env),
-            installs=_installs_after(fleet, sites, deployment),
-        )
+            incoming["wp_options"] = hide_from_search(incoming["wp_options"], sites, local["wp_options"])
+
+        files = run.save("transfers", urls.sites.keep(wanted, identity=["path"]))
+        left_over = urls.sites.keep(fleet.table("file_listings", env).distinct(), identity=["path"])
+        listing = after_transfers(left_over, _without_unshipped_plugins(fleet, files), env)
         sizes = files.groupBy("site").agg(F.count("*").alias("files_copied"), total("size").alias("bytes_copied"))
-        plugins = sites.select("site", removed.alias("plugins_removed"))
-        return run.save("report", with_totals(plugins, ["site"], figures, sizes))
+
+        expected = with_totals(sites.select("site", "rows_expected", removed.alias("plugins_removed")), ["site"], sizes)
+        installs = _new_installs(fleet, sites, deployment)
+        return replace_databases(run, env, urls.sites, incoming, expected, file_listings=listing, installs=installs)[1]
+
+
+def _for_one_site(name: str, value: str | None, site: str | None) -> None:
+    if value is not None and site is None:
+        raise ValueError(f"{name} applies to a single site, so it needs site")
 
 
-def first_deploy_staging(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
+def first_deploy_staging(
+    spark: SparkSession, source: Source, *, site: str | None = None, subdomain: str | None = None
+) -> DataFrame:
     """Create the first staging copy of each site that lacks one, and report what was copied.
 
     The copy gets the local database with its host rewritten, the uploads, themes and plugins, and staging
     constants. It is hidden from search engines, and development plugins are removed from it after copying.
+    Its host is the site's name below the staging domain, unless one ``site`` is given another ``subdomain``.
     """
-    fleet = Fleet(spark, source)
-    settings, name, path = fleet.settings, F.col("site"), F.col("path")
+    _for_one_site("subdomain", subdomain, site)
+    fleet = Fleet(spark, source, site)
+    settings, path = fleet.settings, F.col("path")
+    name = F.lit(subdomain) if subdomain else F.col("site")
     is_code = starts_with_any(path, (paths.THEMES, paths.MUST_USE_PLUGINS, paths.PLUGINS))
     deployment = _Deployment(
         env=STAGE,
-        old=site_host(name, settings.local_domain),
+        old=site_host(F.col("site"), settings.local_domain),
         new=site_host(name, settings.staging_domain),
         url=site_url(name, settings.staging_domain),
         copies_file=path.startswith(paths.UPLOADS) | (is_code & ~paths.has_segment(path, settings.deploy_excludes)),
         constants=_STAGING_CONSTANTS,
         hidden_from_search=True,
     )
-    report = _deploy(fleet, _without_install(fleet, STAGE, site), deployment, site)
+    report = _deploy(fleet, _without_install(fleet, STAGE), deployment, subdomain=subdomain)
     return report.select("site", deployment.new.alias("target_host"), *_FIGURES)
 
 
-def first_deploy_production(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
+def first_deploy_production(
+    spark: SparkSession, source: Source, *, site: str | None = None, domain: str | None = None
+) -> DataFrame:
     """Create the first production copy of each site that lacks one, under its live domain.
 
     The copy gets the local database with its URL rewritten, the whole content folder and production
-    constants. A site without a live domain is reported as ``no_domain`` and left alone.
+    constants. A site without a live domain is reported as ``no_domain`` and left alone. For one ``site``, a
+    ``domain`` takes the place of the recorded one.
     """
-    fleet = Fleet(spark, source)
+    _for_one_site("domain", domain, site)
+    fleet = Fleet(spark, source, site)
     path = F.col("path")
     live_url = joined("https://", blank_to_null(F.col("live_domain")))
     deployment = _Deployment(
@@ -136,7 +144,7 @@ def first_deploy_production(spark: SparkSession, source: Source, *, site: str |
         constants=_SERVER_CONSTANTS,
         hidden_from_search=False,
     )
-    candidates = _without_install(fleet, PROD, site)
-    report = _deploy(fleet, candidates.where(live_url.isNotNull()), deployment, site)
+    candidates = _without_install(fleet, PROD).withColumn("live_domain", F.coalesce(F.lit(domain), "live_domain"))
+    report = _deploy(fleet, candidates.where(live_url.isNotNull()), deployment, domain=domain)
     status = F.when(live_url.isNull(), "no_domain").otherwise("deployed").alias("status")
     return candidates.join(report, "site", "left").select("site", status, live_url.alias("live_url"), *_FIGURES)

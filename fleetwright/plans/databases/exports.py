@@ -7,31 +7,29 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import or_zero
 from fleetwright.functions.text import holds, joined
-from fleetwright.operators.installs import of_site
 from fleetwright.operators.rewrite import URL_CELLS
-from fleetwright.operators.skew import Lookup
+from fleetwright.operators.skew import site_set
 from fleetwright.operators.tables import for_each_table, row_counts, with_totals
 from fleetwright.plans.databases.replacement import replace_databases
 from fleetwright.settings import LOCAL, PROD
 from fleetwright.sources import dumps, storage
 from fleetwright.sources.file_trees import write_files
 from fleetwright.sources.schemas import DATABASE_TABLES, TABLES
-from fleetwright.sources.workspace import Fleet, Run, Source, Tables, VerificationError
+from fleetwright.sources.workspace import Fleet, Run, Source, Tables, VerificationError, of_sites
 
 EXPORTED = "exported"
 
 
-def _plan_export(run: Run, env: str, site: str | None) -> tuple[DataFrame, Tables]:
+def _plan_export(run: Run, env: str) -> tuple[DataFrame, Tables]:
     """Per install and table the ``status`` and ``rows_expected``, and the rows to export."""
     tables = run.fleet.databases(env)
     per_table = F.map_from_entries(F.collect_list(F.struct("table_name", "rows")))
     counts = row_counts(tables, ["site"], "rows").groupBy("site").agg(per_table.alias("rows"))
     status = F.when(~holds(F.col("reachable")), "unreachable").when(F.col("rows").isNull(), "empty").otherwise(EXPORTED)
     expected = or_zero(F.when(status == EXPORTED, F.try_element_at("rows", F.col("table_name"))))
-    parts = for_each_table(of_site(run.fleet.table("installs", env), site).join(counts, "site", "left"), tables)
+    parts = for_each_table(run.fleet.table("installs", env).join(counts, "site", "left"), tables)
     plan = run.save("plan", parts.select("site", "table_name", status.alias("status"), expected.alias("rows_expected")))
-    sites = Lookup(plan.where(F.col("status") == EXPORTED).select("site").distinct(), ["site"])
-    return plan, {name: sites.keep(rows, identity=TABLES[name].key) for name, rows in tables.items()}
+    return plan, of_sites(tables, site_set(plan.where(F.col("status") == EXPORTED).select("site").distinct()))
 
 
 def _manifests(fleet: Fleet, day: date) -> str:
@@ -45,11 +43,11 @@ def export_production_db(spark: SparkSession, source: Source, *, site: str | Non
     The manifest is written last and nothing is overwritten. An export that was stopped, or that found a
     site empty, therefore never takes the place of a finished one.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     day = fleet.settings.as_of.date()
     below = f"export-{day}/"
-    with fleet.run("export_production_db", site=site) as run:
-        plan, tables = _plan_export(run, PROD, site)
+    with fleet.run("export_production_db") as run:
+        plan, tables = _plan_export(run, PROD)
         written = run.save_all({name: rows.sortWithinPartitions("site") for name, rows in tables.items()}, below)
         read_back = row_counts(written, ["site"], "rows_written")
         verified = run.save("verification", with_totals(plan, ["site", "table_name"], read_back))
@@ -70,7 +68,8 @@ def read_export(spark: SparkSession, source: Source, site: str, day: date) -> Ta
     if not latest:
         raise FileNotFoundError(f"no finished export of {site} on {day}")
     folders = {name: storage.finished_output(spark, latest.folder + name) for name in DATABASE_TABLES}
-    return {name: of_site(spark.read.schema(TABLES[name].ddl).parquet(path), site) for name, path in folders.items()}
+    exported = {name: spark.read.schema(TABLES[name].ddl).parquet(path) for name, path in folders.items()}
+    return {name: rows.where(F.col("site") == site) for name, rows in exported.items()}
 
 
 def export_sql_dumps(spark: SparkSession, source: Source, *, env: str = PROD, site: str | None = None) -> DataFrame:
@@ -78,10 +77,9 @@ def export_sql_dumps(spark: SparkSession, source: Source, *, env: str = PROD, si
 
     The dumps lie in ``dumps`` in the run's folder. Unreachable and empty installs get none.
     """
-    fleet = Fleet(spark, source)
-    with fleet.run("export_sql_dumps", env=env, site=site) as run:
-        plan, tables = _plan_export(run, env, site)
-        sites = plan.groupBy("site", "status").agg(F.sum("rows_expected").alias("statements"))
+    with Fleet(spark, source, site).run("export_sql_dumps", env=env) as run:
+        plan, tables = _plan_export(run, env)
+        sites = plan.groupBy("site", "status").agg(F.sum("rows_expected").alias("rows_dumped"))
         pieces = dumps.dump_pieces(tables, sites.where(F.col("status") == EXPORTED))
         folder = storage.produce_once(spark, f"{run.folder}/dumps", lambda path: write_files(pieces, path))
         files = dumps.dump_files(spark, folder)
@@ -93,7 +91,7 @@ def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env:
     """Load the sites' SQL dumps over their databases in one environment, and report per site.
 
     A dump that is empty, cut off or malformed is refused as a whole, and that site's data stays. The
-    environment is backed up first, and the backup is restored if the import fails.
+    other sites are backed up first, and the backup is restored if the import fails.
     """
     fleet = Fleet(spark, source)
     with fleet.run("import_sql_dumps", dump_dir=dump_dir, env=env) as run:
@@ -102,17 +100,15 @@ def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env:
             F.count("table_name").alias("rows_imported"),
             *(F.count_if(F.col("table_name") == name).alias(name) for name in DATABASE_TABLES),
         )
-        judged = dumps.judge_dumps(dumps.dump_files(spark, dump_dir), records).join(counts, "site", "left")
+        checked = dumps.check_dumps(dumps.dump_files(spark, dump_dir), records).join(counts, "site", "left")
         accepted = F.col("status") == dumps.IMPORTED
         figures = {name: F.when(accepted, F.col(name)).otherwise(0) for name in counts.columns[1:]}
-        report = run.save("report", judged.withColumns(figures))
+        report = run.save("validation", checked.withColumns(figures))
         imported = report.where(accepted).select("site", F.col("rows_imported").alias("rows_expected"))
 
-        backup = run.back_up(DATABASE_TABLES, env)
-        sites = Lookup(imported.select("site"), ["site"])
-        incoming = {
-            name: sites.keep(dumps.dumped_table(records, name, env), TABLES[name].key).withColumn(URL_CELLS, F.lit(0))
-            for name in DATABASE_TABLES
-        }
-        replace_databases(run, env, backup, incoming, imported)
+        sites = site_set(imported)
+        run.back_up(DATABASE_TABLES, env, sites)
+        dumped = {name: dumps.dumped_table(records, name, env) for name in DATABASE_TABLES}
+        incoming = {name: rows.withColumn(URL_CELLS, F.lit(0)) for name, rows in of_sites(dumped, sites).items()}
+        replace_databases(run, env, sites, incoming, imported)
     return report

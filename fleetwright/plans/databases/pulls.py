@@ -3,67 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.extensions import with_plugin_status
-from fleetwright.functions.text import text_list, valid_site_name
+from fleetwright.functions.extensions import with_plugins_switched
+from fleetwright.functions.text import valid_site_name
 from fleetwright.functions.urls import site_url
 from fleetwright.operators.accounts import mask_users, pick_admins
-from fleetwright.operators.installs import of_site, update_installs, with_connection
+from fleetwright.operators.installs import with_connection
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.operators.skew import membership
 from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, PROD, STAGE, remote_env
 from fleetwright.sources.schemas import DATABASE_TABLES, TABLES
-from fleetwright.sources.workspace import Fleet, Source, Tables
+from fleetwright.sources.workspace import Fleet, Source
 
 PULLED = "pulled"
+_FIGURES = ("source_url", "rows_copied", "url_cells", "admin_id")
 
 
-def _validate(fleet: Fleet, remote: str, site: str | None) -> DataFrame:
-    """Each local install's ``status``, ``rows_expected`` and, where it is to be pulled, the ``source_url``."""
-    tables = fleet.databases(remote)
+def _validate(fleet: Fleet, remote: str) -> DataFrame:
+    """Each local install's ``status``, the ``rows_expected`` to arrive, its ``source_url`` and ``admin_id``."""
+    tables, installs = fleet.databases(remote), fleet.table("installs")
     status = (
         F.when(~valid_site_name(F.col("site")), "invalid_name")
         .when(~F.col("connected"), "unreachable")
         .when(F.col("rows_expected").isNull(), "empty_export")
-        .when(F.col("url").isNull(), "no_url")
+        .when(F.col("source_url").isNull(), "no_url")
         .otherwise(PULLED)
     )
-    source_url = F.when(status == PULLED, F.col("url"))
+    arriving = F.when(status == PULLED, F.col("rows_expected")).otherwise(0).alias("rows_expected")
     return (
-        with_connection(of_site(fleet.table("installs"), site), remote)
+        with_connection(installs, remote)
         .join(rows_per_site(tables), "site", "left")
-        .join(site_urls(tables["wp_options"]).drop("env"), "site", "left")
-        .select("site", status.alias("status"), source_url.alias("source_url"), "rows_expected")
+        .join(site_urls(tables["wp_options"], "source_url").drop("env"), "site", "left")
+        .transform(pick_admins, tables["wp_users"], login=None)
+        .select("site", status.alias("status"), arriving, "source_url", F.col("user_id").alias("admin_id"))
     )
 
 
-def _with_local_plugins(fleet: Fleet, sites: DataFrame) -> DataFrame:
-    settings = fleet.settings
-    stopped = with_plugin_status(F.col("extensions"), text_list(settings.production_only_plugins), "inactive")
-    started = with_plugin_status(stopped, text_list(settings.development_plugins), "active")
-    return update_installs(fleet.table("installs", LOCAL), sites, extensions=started)
+def _pull(fleet: Fleet, remote: str) -> DataFrame:
+    """Carry out a pull and return its report."""
+    settings, is_pulled = fleet.settings, F.col("status") == PULLED
+    with fleet.run("pull_database", remote=remote) as run:
+        checked = run.save("validation", _validate(fleet, remote))
+        pulled = checked.where(is_pulled)
+        urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), settings.local_domain))
+        backup = run.back_up([*DATABASE_TABLES, "installs"], LOCAL, urls.sites)
 
-
-def _pull(fleet: Fleet, remote: str, site: str | None) -> tuple[DataFrame, Tables]:
-    """Carry out a pull and return its report and the local tables as written."""
-    tables = fleet.databases(remote)
-    with fleet.run("pull_database", remote=remote, site=site) as run:
-        checked = run.save("validation", _validate(fleet, remote, site))
-        pulled = checked.where(F.col("status") == PULLED)
-        backup = run.back_up([*DATABASE_TABLES, "installs"], LOCAL)
-
-        urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), fleet.settings.local_domain))
         # Posts hold prose and HTML, so a pull rewrites them as plain text.
-        incoming = urls.apply(tables, plain=TABLES["wp_posts"].text_columns)
-        admins = pick_admins(pulled, tables["wp_users"], login=None)
-        incoming["wp_users"] = mask_users(incoming["wp_users"], admins, fleet.settings.mask_token)
-        installs = _with_local_plugins(fleet, pulled)
-        written, figures = replace_databases(run, LOCAL, backup, incoming, pulled, installs=installs)
-
-        figures = figures.join(admins.select("site", F.col("user_id").alias("admin_id")), "site")
-        report = run.save("report", checked.drop("rows_expected").join(figures, "site", "left"))
-    return report, written
+        incoming = urls.apply(fleet.databases(remote), plain=TABLES["wp_posts"].text_columns)
+        admins = pulled.withColumnRenamed("admin_id", "user_id")
+        incoming["wp_users"] = mask_users(incoming["wp_users"], admins, settings.mask_token)
+        off, on = settings.production_only_plugins, settings.development_plugins
+        installs = backup["installs"].withColumn("extensions", with_plugins_switched(F.col("extensions"), off, on))
+        _, report = replace_databases(run, LOCAL, urls.sites, incoming, checked, installs=installs)
+    return report.select("site", "status", *(F.when(is_pulled, F.col(name)).alias(name) for name in _FIGURES))
 
 
 def pull_database(spark: SparkSession, source: Source, *, remote: str = PROD, site: str | None = None) -> DataFrame:
@@ -74,7 +67,7 @@ def pull_database(spark: SparkSession, source: Source, *, remote: str = PROD, si
     the remote URL to the local one, masks the first administrator's secret and switches plugins for
     development. If it fails, the backup is restored.
     """
-    return _pull(Fleet(spark, source), remote_env(remote), site)[0]
+    return _pull(Fleet(spark, source, site), remote_env(remote))
 
 
 def pull_production_db(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
@@ -84,8 +77,8 @@ def pull_production_db(spark: SparkSession, source: Source, *, site: str | None
 
 def pull_staging_db(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Pull from staging and return the local posts as written, each marked as from ``staging`` or ``kept``."""
-    report, written = _pull(Fleet(spark, source), STAGE, site)
-    pulled = membership(report.where(F.col("status") == PULLED), ["site"], "pulled")
+    fleet = Fleet(spark, source, site)
+    pulled = membership(_pull(fleet, STAGE).where(F.col("status") == PULLED), ["site"], "pulled")
     origin = F.when(F.col("pulled"), "staging").otherwise("kept").alias("origin")
-    posts = pulled.join(written["wp_posts"], "left", identity=["id"])
+    posts = pulled.join(fleet.reopened().table("wp_posts", LOCAL), "left", identity=["id"])
     return posts.select("site", "id", origin, "post_date", "post_title", "post_content", "guid")

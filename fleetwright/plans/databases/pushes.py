@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.extensions import count_active_plugins, with_plugin_status
+from fleetwright.functions.extensions import count_active_plugins, with_plugins_switched
 from fleetwright.functions.numbers import size_mb, transfer_seconds
-from fleetwright.functions.text import text_list
 from fleetwright.functions.urls import site_url
 from fleetwright.operators.catalog import database_bytes
-from fleetwright.operators.installs import of_site, update_installs, with_connection
-from fleetwright.operators.options import set_option, site_urls
+from fleetwright.operators.installs import with_connection
+from fleetwright.operators.options import hide_from_search, site_urls
 from fleetwright.operators.posts import listed_post_counts
 from fleetwright.operators.rewrite import Replacements
-from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import with_totals
 from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, STAGE
@@ -22,7 +20,7 @@ from fleetwright.sources.workspace import Fleet, Source
 
 def push_staging_preview(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Show what a push would overwrite: URLs, database sizes, posts, active plugins and transfer time."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
 
     def figures(env: str) -> list[DataFrame]:
         sizes = database_bytes(fleet.table("table_stats", env))
@@ -32,7 +30,7 @@ def push_staging_preview(spark: SparkSession, source: Source, *, site: str | Non
             posts.select("site", F.col("posts").alias(f"{env}_posts")),
         ]
 
-    installs = with_connection(of_site(fleet.table("installs"), site), STAGE)
+    installs = with_connection(fleet.table("installs"), STAGE)
     urls = site_urls(fleet.table("wp_options", LOCAL)).drop("env")
     connected, local_mb = F.col("connected"), size_mb(F.col("local_bytes"))
     return (
@@ -64,23 +62,20 @@ def push_staging_db(
     """
     if dry_run:
         return push_staging_preview(spark, source, site=site)
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     settings, name = fleet.settings, F.col("site")
     local = fleet.databases(LOCAL)
-    staging = fleet.table("installs", STAGE)
-    answering = of_site(staging, site).where("reachable").select("site")
+    answering = fleet.table("installs", STAGE).where("reachable").select("site")
     with_options = local["wp_options"].select("site", "env").distinct()
 
-    with fleet.run("push_staging_db", site=site) as run:
+    with fleet.run("push_staging_db") as run:
         pushed = run.save("sites", answering.join(with_options, "site").join(rows_per_site(local), "site"))
-        backup = run.back_up([*DATABASE_TABLES, "installs"], STAGE)
-
         urls = Replacements(pushed, site_url(name, settings.local_domain), site_url(name, settings.staging_domain))
-        incoming = urls.apply(local)
-        incoming["wp_options"] = set_option(incoming["wp_options"], pushed, "blog_public", "0")
-        stopped = with_plugin_status(F.col("extensions"), text_list(settings.unshipped_plugins), "inactive")
-        installs = update_installs(staging, pushed, extensions=stopped)
-        written, _ = replace_databases(run, STAGE, backup, incoming, pushed, installs=installs)
+        backup = run.back_up([*DATABASE_TABLES, "installs"], STAGE, urls.sites)
 
-    options = Lookup(pushed.select("site"), ["site"]).keep(written["wp_options"], identity=["option_name"])
-    return options.select("site", "option_name", "option_value")
+        incoming = urls.apply(local)
+        incoming["wp_options"] = hide_from_search(incoming["wp_options"], pushed, local["wp_options"])
+        stopped = with_plugins_switched(F.col("extensions"), off=settings.unshipped_plugins)
+        installs = backup["installs"].withColumn("extensions", stopped)
+        written, _ = replace_databases(run, STAGE, urls.sites, incoming, pushed, installs=installs)
+    return written["wp_options"].select("site", "option_name", "option_value")

@@ -17,40 +17,37 @@ def rows_per_site(tables: Tables) -> DataFrame:
 
 
 def replace_databases(
-    run: Run, env: str, current: Tables, incoming: Tables, sites: DataFrame, **also: DataFrame
+    run: Run, env: str, sites: Lookup, incoming: Tables, expected: DataFrame, **also: DataFrame
 ) -> tuple[Tables, DataFrame]:
-    """Stage the ``current`` tables of ``env`` with the rows of ``sites`` replaced by ``incoming``.
+    """Stage ``incoming`` as the databases of ``sites`` in ``env``, and verify what was written.
 
     Each copied row of ``incoming`` has ``url_cells``. That column is written along, outside the table's
     declared schema, so that a narrow read of the files gives the figures without a second pass over all text.
-    Unless every site shows its ``rows_expected`` there, the run fails and nothing is published.
+    Unless every site of ``expected`` shows its ``rows_expected`` there, the run fails and publishes nothing new.
 
-    ``also`` names further tables of ``env`` to stage. Returns the written tables, and each site's
-    ``rows_copied`` and ``url_cells``.
+    ``also`` holds further tables of the same installs. Returns the written tables and the run's ``report``,
+    which is ``expected`` with each site's ``rows_copied`` and ``url_cells``.
     """
-    replaced = Lookup(sites.select("site"), ["site"])
-    merged = {}
-    for name, rows in incoming.items():
-        kept = replaced.drop(current[name], identity=TABLES[name].key)
-        merged[name] = kept.unionByName(rows.withColumn("env", F.lit(env)), allowMissingColumns=True)
-    written = run.stage(merged | also, env)
+    moved = {name: rows.withColumn("env", F.lit(env)) for name, rows in incoming.items()}
+    written = run.stage(moved | also, env, sites)
 
     copied = union_all(written[name].select("site", URL_CELLS) for name in incoming)
     totals = copied.groupBy("site").agg(F.count(URL_CELLS).alias("rows_copied"), F.sum(URL_CELLS).alias(URL_CELLS))
-    figures = run.save("verification", with_totals(sites.select("site", "rows_expected"), ["site"], totals))
-    if wrong := figures.where(F.col("rows_copied") != F.col("rows_expected")).first():
+    report = run.save("report", with_totals(expected, ["site"], totals))
+    if wrong := report.where(F.col("rows_copied") != F.col("rows_expected")).first():
         raise VerificationError(f"{wrong.site}: expected {wrong.rows_expected} rows, found {wrong.rows_copied}")
-    return {name: rows.drop(URL_CELLS) for name, rows in written.items()}, figures.drop("rows_expected")
+    return {name: rows.drop(URL_CELLS) for name, rows in written.items()}, report
 
 
 def restore_backup(spark: SparkSession, source: Source, *, version: int) -> DataFrame:
-    """Undo a pull, push, import or table drop by putting back the backup that it took.
+    """Undo a pull, push, import, replacement or table drop by putting back the backup that it took.
 
-    ``version`` is the version that the job published. Later changes to the same tables are undone with it.
+    ``version`` is the version that the job published. Later changes to the same tables of the same installs
+    are undone with it.
     """
-    restored = Fleet(spark, source).restore(version)
-    fleet = Fleet(spark, source)
     return union_all(
-        fleet.table(name, env).select(F.lit(name), F.lit(env), F.count("*")).toDF("table_name", "env", "rows_restored")
-        for name, env in restored
+        spark.read.schema(TABLES[name].ddl)
+        .parquet(*part.folders)
+        .select(F.lit(name).alias("table_name"), F.lit(part.env).alias("env"), F.count("*").alias("rows_restored"))
+        for name, part in Fleet(spark, source).restore(version).items()
     )

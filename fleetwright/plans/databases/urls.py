@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.lists import or_empty
 from fleetwright.functions.numbers import or_zero
-from fleetwright.functions.serialized import is_well_formed
+from fleetwright.functions.serialized import is_well_formed, starts_like_text_or_list
 from fleetwright.functions.urls import site_url
-from fleetwright.operators.installs import of_site
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.rewrite import Replacements, foreign_urls
 from fleetwright.operators.tables import union_all, with_totals
@@ -60,18 +59,18 @@ def search_replace(
 ) -> DataFrame:
     """Replace any literal text in all tables of an environment's installs, keeping serialized values whole.
 
-    The environment is backed up first. The result counts the cells and hits per site, table and column.
+    The installs are backed up first. The result counts the cells and hits per site, table and column.
     """
     if not old:
         raise ValueError("the text to search for must not be empty")
-    fleet = Fleet(spark, source)
-    sites = of_site(fleet.table("installs", env), site).select("site")
+    fleet = Fleet(spark, source, site)
+    sites = fleet.table("installs", env).select("site")
     texts = Replacements(sites, F.lit(old), F.lit(new))
     if not dry_run:
-        with fleet.run("search_replace", old=old, new=new, env=env, site=site) as run:
-            backup = run.back_up(DATABASE_TABLES, env)
+        with fleet.run("search_replace", old=old, new=new, env=env) as run:
+            backup = run.back_up(DATABASE_TABLES, env, texts.sites)
             expected = with_totals(sites, ["site"], rows_per_site(backup))
-            replace_databases(run, env, backup, texts.apply(backup), expected)
+            replace_databases(run, env, texts.sites, texts.apply(backup), expected)
     return texts.report(fleet.databases(env))
 
 
@@ -83,7 +82,7 @@ def damaged_serialized_values(spark: SparkSession, source: Source) -> DataFrame:
         fleet.table(name).select(*INSTALL, F.lit(name), *columns).toDF(*table, "row_id", "name", "value")
         for name, columns in _VALUE_COLUMNS.items()
     )
-    candidates = values.where(F.col("value").rlike("^[as]:[0-9]"))
+    candidates = values.where(starts_like_text_or_list(F.col("value")))
     with fleet.run("damaged_serialized_values") as run:
         quarantined = run.save("quarantine", candidates.where(~is_well_formed("value")))
     damage = quarantined.groupBy(table).agg(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fleetwright.functions.extensions import plugin_names
 from fleetwright.functions.text import text_list
 from fleetwright.operators import diagnosis
-from fleetwright.operators.installs import of_site
 from fleetwright.operators.ordered import rank_by_count
 from fleetwright.settings import LOCAL
 from fleetwright.sources.storage import materialize
@@ -15,11 +14,11 @@ from fleetwright.sources.workspace import Fleet, Source
 
 def diagnosis_candidates(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """List, in order, the active plugins that a diagnosis tries on each local site, less the skip list."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     skipped = text_list(["", *fleet.settings.diagnosis_skip_list])
     candidates = F.array_except(plugin_names(F.col("extensions"), "active"), skipped)
     return (
-        of_site(fleet.table("installs", LOCAL), site)
+        fleet.table("installs", LOCAL)
         .select("site", F.posexplode(candidates).alias("at", "plugin"))
         .select("site", "plugin", (F.col("at") + 1).alias("test_order"))
     )
@@ -31,16 +30,13 @@ def plugin_diagnosis(spark: SparkSession, source: Source, *, site: str | None =
     A plugin is a culprit if the site answered without a fatal line once it was off. A timestamped report in
     the run's folder holds the ``outcomes``, each run's ``culprits`` and the first fatal lines as ``evidence``.
     """
-    fleet = Fleet(spark, source)
-    trials = of_site(fleet.table("diag_trials"), site)
-    outcomes = diagnosis.trial_outcomes(trials)
-    report = {
-        "outcomes": outcomes.select(*diagnosis.TRIAL, "site", "plugin", "fatal_lines", "outcome"),
-        "culprits": diagnosis.run_verdicts(diagnosis.distinct_trials(trials)),
-        "evidence": diagnosis.quoted_fatal_lines(trials),
-    }
-    with fleet.run("plugin_diagnosis", site=site) as run:
-        return run.save_all(report, f"report-{fleet.settings.stamp}/")["outcomes"]
+    fleet = Fleet(spark, source, site)
+    trials, below = fleet.table("diag_trials"), f"report-{fleet.settings.stamp}/"
+    report = {"outcomes": diagnosis.trial_outcomes(trials), "evidence": diagnosis.quoted_fatal_lines(trials)}
+    with fleet.run("plugin_diagnosis") as run:
+        outcomes = run.save_all(report, below)["outcomes"]
+        run.save(f"{below}culprits", diagnosis.run_verdicts(outcomes))
+    return outcomes.select(*diagnosis.TRIAL, "site", "plugin", "fatal_lines", "outcome")
 
 
 def culprit_plugin_ranking(spark: SparkSession, source: Source) -> DataFrame:

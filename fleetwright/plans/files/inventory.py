@@ -21,12 +21,9 @@ _PERCENTILE_ACCURACY = 2000
 
 def folder_listing(spark: SparkSession, source: Source, *, folder: str, site: str, env: str) -> DataFrame:
     """List an install's real folder, make that its file listing, and return it."""
-    fleet = Fleet(spark, source)
     found = list_files(spark, folder).select(F.lit(site).alias("site"), F.lit(env).alias("env"), "*")
-    others = fleet.table("file_listings", env).where(F.col("site") != site)
-    with fleet.run("folder_listing", folder=folder, site=site, env=env) as run:
-        run.stage({"file_listings": others.unionByName(found)}, env)
-    return found
+    with Fleet(spark, source, site).run("folder_listing", folder=folder, env=env) as run:
+        return run.stage({"file_listings": found}, env)["file_listings"]
 
 
 def folder_sizes(spark: SparkSession, source: Source) -> DataFrame:

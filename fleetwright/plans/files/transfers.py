@@ -13,9 +13,11 @@ from fleetwright.functions import paths
 from fleetwright.functions.text import after_prefix, joined, starts_with_any
 from fleetwright.functions.times import moment, recent_months
 from fleetwright.operators import files
-from fleetwright.operators.installs import connected_sites, of_site, with_connection
+from fleetwright.operators.installs import connected_sites, with_connection
+from fleetwright.operators.skew import site_set
 from fleetwright.operators.tables import with_totals
 from fleetwright.settings import LOCAL, PROD, STAGE, Settings, remote_env
+from fleetwright.sources.storage import materialize
 from fleetwright.sources.workspace import Fleet, Run, Source
 
 _STATES = (files.NEW, files.CHANGED, files.SAME, files.EXTRA)
@@ -24,8 +26,9 @@ _STATES = (files.NEW, files.CHANGED, files.SAME, files.EXTRA)
 def _transfer(run: Run, plan: DataFrame, target: str) -> DataFrame:
     """Write the plan's transfer list, merge it into the target's listing and return the list."""
     transfers = run.save("transfers", files.transfer_list(plan))
-    listing = run.fleet.table("file_listings", target)
-    run.stage({"file_listings": files.after_transfers(listing, transfers, target)}, target)
+    receiving = site_set(transfers.select("site").distinct())
+    listing = receiving.keep(run.fleet.table("file_listings", target).distinct(), identity=["path"])
+    run.stage({"file_listings": files.after_transfers(listing, transfers, target)}, target, receiving)
     return transfers
 
 
@@ -41,20 +44,19 @@ def _in_period(period: str, settings: Settings) -> Column:
     return periods[period]
 
 
-def _pull(
-    fleet: Fleet, remote: str, period: str, excludes: tuple[str, ...] | None, site: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """Pull uploads and return the comparison of both sides and the transfer list."""
+def _plan_pull(
+    fleet: Fleet, remote: str, period: str, excludes: tuple[str, ...] | None = None
+) -> tuple[Run, DataFrame]:
+    """The run for a pull of uploads, and the comparison of both sides that it is to carry out."""
     remote = remote_env(remote)
     excludes = fleet.settings.upload_excludes if excludes is None else excludes
     wanted = _in_period(period, fleet.settings) & ~paths.name_matches_any(F.col("path"), excludes)
     plan = files.sync_plan(
         files.uploads(fleet.table("file_listings", remote)).where(wanted),
         files.uploads(fleet.table("file_listings", LOCAL)),
-        connected_sites(of_site(fleet.table("installs"), site), remote),
+        connected_sites(fleet.table("installs"), remote),
     )
-    with fleet.run("pull_uploads", remote=remote, period=period, excludes=excludes, site=site) as run:
-        return plan, _transfer(run, plan, LOCAL)
+    return fleet.run("pull_uploads", remote=remote, period=period, excludes=excludes), plan
 
 
 def pull_uploads(
@@ -72,7 +74,10 @@ def pull_uploads(
     folders). ``excludes`` are patterns for file names and default to those of the settings. Each file's
     action is new, changed, same or kept; the remote copy wins even over a newer local one.
     """
-    plan, _ = _pull(Fleet(spark, source), remote, period, excludes, site)
+    run, plan = _plan_pull(Fleet(spark, source, site), remote, period, excludes)
+    with run:
+        plan = materialize(plan)
+        _transfer(run, plan, LOCAL)
     kept = F.col("state") == files.EXTRA
     return plan.select(
         "site",
@@ -85,14 +90,19 @@ def pull_uploads(
 
 def pull_uploads_week(spark: SparkSession, source: Source, *, remote: str = PROD, site: str | None = None) -> DataFrame:
     """Fetch the uploads changed in the last seven days, and return those that had to be transferred."""
-    return _pull(Fleet(spark, source), remote, "week", None, site)[1]
+    run, plan = _plan_pull(Fleet(spark, source, site), remote, "week")
+    with run:
+        return _transfer(run, plan, LOCAL)
 
 
 def pull_uploads_latest(
     spark: SparkSession, source: Source, *, remote: str = STAGE, site: str | None = None
 ) -> DataFrame:
     """Fetch this and last month's upload folders, and return the files that had to be transferred."""
-    _, transfers = _pull(Fleet(spark, source), remote, "latest", None, site)
+    run, plan = _plan_pull(Fleet(spark, source, site), remote, "latest")
+    with run:
+        # A test on the path alone is pushed down to both listings, so other months are not compared at all.
+        transfers = _transfer(run, plan.where(_in_period("latest", run.fleet.settings)), LOCAL)
     month = F.substring_index(after_prefix(F.col("path"), paths.UPLOADS), "/", 2)
     return transfers.select("site", "path", month.alias("upload_month"), "action", "size", "mtime")
 
@@ -109,11 +119,12 @@ def push_uploads(
     target = remote_env(target)
     if target == PROD and not confirm_production:
         raise ValueError("pushing uploads to production overwrites live files and needs confirm_production")
-    fleet = Fleet(spark, source)
-    installs = with_connection(of_site(fleet.table("installs"), site), target)
+    fleet = Fleet(spark, source, site)
+    installs = with_connection(fleet.table("installs"), target)
     local = files.uploads(fleet.table("file_listings", LOCAL))
     plan = files.sync_plan(local, files.uploads(fleet.table("file_listings", target)), installs.where("connected"))
-    with fleet.run("push_uploads", target=target, site=site) as run:
+    with fleet.run("push_uploads", target=target) as run:
+        plan = materialize(plan)
         _transfer(run, plan, target)
 
     figures = plan.groupBy("site").agg(
@@ -128,26 +139,31 @@ def push_uploads(
     )
 
 
-def deploy_theme(spark: SparkSession, source: Source, *, target: str = STAGE, site: str | None = None) -> DataFrame:
-    """Deploy the shippable files of each site's theme to staging or production, and return the transfers."""
+def deploy_theme(
+    spark: SparkSession, source: Source, *, target: str = STAGE, site: str | None = None, theme: str | None = None
+) -> DataFrame:
+    """Deploy the shippable files of each site's theme to staging or production, and return the transfers.
+
+    The theme's folder is named after the site, unless another ``theme`` is given.
+    """
     target = remote_env(target)
-    fleet = Fleet(spark, source)
-    in_themes = F.col("path").startswith(paths.THEMES)
-    theme_path = after_prefix(F.col("path"), joined(paths.THEMES, F.col("site"), "/"))
+    fleet = Fleet(spark, source, site)
+    theme_path = after_prefix(F.col("path"), joined(paths.THEMES, theme or F.col("site"), "/"))
+    shipped = F.col("path").startswith(paths.THEMES) & files.is_shipped(theme_path)
     plan = files.sync_plan(
-        fleet.table("file_listings", LOCAL).where(in_themes & files.is_shipped(theme_path)),
-        fleet.table("file_listings", target).where(in_themes),
-        connected_sites(of_site(fleet.table("installs"), site), target),
+        fleet.table("file_listings", LOCAL).where(shipped),
+        fleet.table("file_listings", target).where(shipped),
+        connected_sites(fleet.table("installs"), target),
     )
-    with fleet.run("deploy_theme", target=target, site=site) as run:
+    with fleet.run("deploy_theme", target=target, theme=theme) as run:
         transfers = _transfer(run, plan, target)
     return transfers.select("site", theme_path.alias("theme_path"), "action", "size", "mtime")
 
 
 def file_sync_plan(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Compare all files of production and staging, path by path, as a dry run for a sync."""
-    fleet = Fleet(spark, source)
-    sites = of_site(fleet.table("installs", PROD), site).join(fleet.table("installs", STAGE), "site", "left_semi")
+    fleet = Fleet(spark, source, site)
+    sites = fleet.table("installs", PROD).join(fleet.table("installs", STAGE), "site", "left_semi")
     plan = files.sync_plan(fleet.table("file_listings", PROD), fleet.table("file_listings", STAGE), sites)
     sizes = F.col("size").alias("prod_size"), F.col("target_size").alias("stage_size")
     return plan.select("site", "path", "state", *sizes, "bytes_to_send")

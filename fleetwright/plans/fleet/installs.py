@@ -65,9 +65,9 @@ def remote_plugin_install_plan(spark: SparkSession, source: Source, *, alias: st
     )
 
 
-def config_drift(spark: SparkSession, source: Source, *, dry_run: bool = False) -> DataFrame:
+def config_drift(spark: SparkSession, source: Source, *, site: str | None = None, dry_run: bool = False) -> DataFrame:
     """Set the development constants in every local install, and show each one's previous and target value."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     local, targets = fleet.table("installs", LOCAL), installs.development_constants(fleet.settings)
     if not dry_run:
         corrected = local.withColumn("config", extensions.with_constants(F.col("config"), targets))
@@ -95,16 +95,14 @@ def fleet_health_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """
     fleet = Fleet(spark, source)
     rules = cleanup.cleanup_rules(fleet.settings)
+    counted = {name: rules[name] for name in ("orphaned_postmeta", "failed_actions")}
+    counted["meta_rows"] = cleanup.Rule("wp_postmeta", F.lit(True))
     pending = extensions.count_all_pending(F.col("extensions")).alias("pending_updates")
-    metadata = {"orphaned_postmeta": rules["orphaned_postmeta"].matches, "meta_rows": F.lit(True)}
-    failed = fleet.table("wp_actions").where(rules["failed_actions"].matches)
     files = uploads(fleet.table("file_listings")).select(*INSTALL, "path", "size").distinct()
     hidden = F.count_if((F.col("option_name") == "blog_public") & (F.col("option_value") == "0")).alias("hidden")
     measured = with_totals(
-        fleet.table("installs").select(*INSTALL, pending),
+        cleanup.Cleanup(fleet.databases(), counted).counts(fleet.table("installs").select(*INSTALL, pending)),
         INSTALL,
-        cleanup.count_postmeta(fleet.table("wp_postmeta"), fleet.table("wp_posts"), metadata),
-        failed.groupBy(*INSTALL).agg(F.count("*").alias("failed_actions")),
         database_bytes(fleet.table("table_stats")),
         files.groupBy(*INSTALL).agg(total("size").alias("upload_bytes")),
         fleet.table("wp_options").groupBy(*INSTALL).agg(F.count("*").alias("options"), hidden),

@@ -11,7 +11,6 @@ from fleetwright.functions.lists import or_empty
 from fleetwright.functions.text import joined
 from fleetwright.functions.urls import endpoint_url, host_slug
 from fleetwright.operators import registry
-from fleetwright.operators.installs import of_site
 from fleetwright.operators.tables import with_totals
 from fleetwright.settings import LOCAL, PROD, STAGE
 from fleetwright.sources.workspace import Fleet, Run, Source
@@ -19,10 +18,10 @@ from fleetwright.sources.workspace import Fleet, Run, Source
 
 def _register(run: Run, requests: DataFrame, order: list[str], definition: Column) -> DataFrame:
     registries = run.fleet.table("registries")
-    judged = run.save("report", registry.judge_requests(requests, registries, order).drop("refusal"))
-    added = judged.where(F.col("outcome") == "added").withColumn("definition", definition)
+    report = run.save("report", registry.settle_requests(requests, registries, order).drop("refusal"))
+    added = report.where(F.col("outcome") == "added").withColumn("definition", definition)
     run.stage({"registries": registry.with_servers(registries, added)})
-    return judged
+    return report
 
 
 def register_local_sites(
@@ -40,19 +39,19 @@ def register_local_sites(
     """
     if (subsite_url is None) != (not suffix):
         raise ValueError("subsite_url and suffix must be given together")
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     url, is_main = F.col("url"), F.col("subsite_no") == 0
     addresses = F.concat(F.array(F.lit(None).cast("string")), or_empty(F.col("subsite_urls")))
     slug = F.when(url == subsite_url, suffix).otherwise(host_slug(url))
     name = joined(registry.ENTRY_PREFIX, F.col("site"), F.when(is_main, "").otherwise(joined("-", slug)))
     requests = (
-        of_site(fleet.table("installs", LOCAL), site)
+        fleet.table("installs", LOCAL)
         .select("site", "operator_id", F.posexplode(addresses).alias("subsite_no", "url"))
         .select("site", "subsite_no", "operator_id", url, name.alias("name"))
         .withColumn("refusal", F.when(F.col("name").isNull(), "no_slug"))
     )
     definition = registry.local_server(joined(f"{fleet.settings.sites_root}/", F.col("site")), url)
-    with fleet.run("register_local_sites", site=site, subsite_url=subsite_url, suffix=suffix) as run:
+    with fleet.run("register_local_sites", subsite_url=subsite_url, suffix=suffix) as run:
         return _register(run, requests, ["site", "subsite_no"], definition)
 
 
@@ -61,10 +60,10 @@ def register_remote_sites(spark: SparkSession, source: Source, *, site: str | No
 
     The entries refer to credentials by the names of environment variables, so the job handles no password.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     ending = F.when(F.col("env") == PROD, "-live").otherwise("-staging")
     requests = (
-        of_site(fleet.table("installs"), site)
+        fleet.table("installs")
         .where(F.col("env").isin(PROD, STAGE))
         .select(
             "site",
@@ -75,7 +74,7 @@ def register_remote_sites(spark: SparkSession, source: Source, *, site: str | No
         )
         .withColumn("refusal", F.when(F.col("endpoint").isNull(), "no_url"))
     )
-    with fleet.run("register_remote_sites", site=site) as run:
+    with fleet.run("register_remote_sites") as run:
         return _register(run, requests, ["site", "env"], registry.proxy_server(F.col("endpoint")))
 
 

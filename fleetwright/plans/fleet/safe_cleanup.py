@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.text import holds, text_list
 from fleetwright.operators import registry
-from fleetwright.operators.cleanup import SAFE_RULES, choose_rules, count_matches, remove_matches
-from fleetwright.operators.skew import Lookup
+from fleetwright.operators.cleanup import SAFE_RULES, Cleanup, choose_rules
+from fleetwright.operators.skew import Lookup, site_set
 from fleetwright.operators.tables import with_totals
 from fleetwright.plans.fleet.runner import Operation, chosen_entries, run_operation
 from fleetwright.settings import LOCAL
+from fleetwright.sources.schemas import INSTALL
 from fleetwright.sources.workspace import Fleet, Run, Source
 
 _TABLES = ("wp_options", "wp_postmeta", "wp_posts")
@@ -17,15 +18,35 @@ _TABLES = ("wp_options", "wp_postmeta", "wp_posts")
 _DETAILS = dict(zip(SAFE_RULES, ("transients_expired", "orphaned_postmeta", "auto_drafts", "edit_locks")))
 
 
-def _removable_rows(fleet: Fleet, installs: DataFrame) -> DataFrame:
-    rules = choose_rules(fleet.settings, SAFE_RULES)
-    counts = count_matches(fleet.tables(_TABLES, LOCAL), installs.where("reachable"), rules)
-    return counts.drop("env").withColumnsRenamed(_DETAILS)
+def _safe_cleanup(fleet: Fleet, installs: DataFrame, shared: bool) -> Cleanup:
+    """The safe rules over the local tables, narrowed to those of ``installs`` that answer."""
+    answering = site_set(installs.where("reachable"))
+    tables = {name: answering.narrow(rows) for name, rows in fleet.tables(_TABLES, LOCAL).items()}
+    return Cleanup(tables, choose_rules(fleet.settings, SAFE_RULES), shared)
 
 
-def _clean(run: Run, installs: DataFrame) -> None:
-    rules = choose_rules(run.fleet.settings, SAFE_RULES)
-    run.stage(remove_matches(run.fleet.tables(_TABLES, LOCAL), installs, rules), LOCAL)
+def _removable_rows(cleanup: Cleanup, installs: DataFrame) -> DataFrame:
+    """Each install's counts under their names in the report; zeros where it is not ``reachable``."""
+    counts = (F.when(F.col("reachable"), F.col(rule)).otherwise(0).alias(name) for rule, name in _DETAILS.items())
+    return cleanup.counts(installs.select(*INSTALL, "reachable")).select("site", "reachable", *counts)
+
+
+def _operation(dry_run: bool) -> Operation:
+    cleanup: Cleanup
+
+    def inspect(fleet: Fleet, installs: DataFrame) -> DataFrame:
+        nonlocal cleanup
+        cleanup = _safe_cleanup(fleet, installs, shared=not dry_run)
+        reachable = holds(F.col("reachable"))
+        details = F.struct(*_DETAILS.values(), (reachable & F.lit(not dry_run)).alias("db_optimised"))
+        errors = F.when(reachable, text_list()).otherwise(text_list(["database not reachable"]))
+        return _removable_rows(cleanup, installs).select("site", details.alias("details"), errors.alias("errors"))
+
+    def apply(run: Run, installs: DataFrame) -> None:
+        sites = site_set(installs)
+        run.stage(cleanup.cleaned(sites), LOCAL, sites)
+
+    return Operation("wp_fleet_db_optimise", inspect, apply)
 
 
 def fleet_db_optimise(
@@ -36,16 +57,7 @@ def fleet_db_optimise(
     ``only`` and ``exclude`` are patterns for entry names. The result has each entry's status and counts or,
     with ``json``, one report document per operator.
     """
-
-    def inspect(fleet: Fleet, installs: DataFrame) -> DataFrame:
-        reachable = holds(F.col("reachable"))
-        details = F.struct(*_DETAILS.values(), (reachable & F.lit(not dry_run)).alias("db_optimised"))
-        errors = F.when(reachable, text_list()).otherwise(text_list(["database not reachable"]))
-        counted = with_totals(installs.select("site", "reachable"), ["site"], _removable_rows(fleet, installs))
-        return counted.select("site", details.alias("details"), errors.alias("errors"))
-
-    operation = Operation("wp_fleet_db_optimise", inspect, _clean)
-    results, documents = run_operation(Fleet(spark, source), operation, dry_run, only, exclude)
+    results, documents = run_operation(Fleet(spark, source), _operation(dry_run), dry_run, only, exclude)
     return documents if json else results.select(*registry.ENTRY, "status", "details.*")
 
 
@@ -56,7 +68,8 @@ def fleet_db_optimise_dry_run(spark: SparkSession, source: Source, *, only: str
     """
     fleet = Fleet(spark, source)
     visits = chosen_entries(fleet, only, exclude).groupBy("operator_id", "site").agg(F.count("*").alias("entries"))
-    removable = Lookup(_removable_rows(fleet, fleet.table("installs", LOCAL)), ["site"])
+    cleanup = Cleanup(fleet.tables(_TABLES, LOCAL), choose_rules(fleet.settings, SAFE_RULES))
+    removable = Lookup(_removable_rows(cleanup, fleet.table("installs", LOCAL)), ["site"])
     located = F.col("site").isNotNull()
     totals = (
         removable.join(visits, "left")

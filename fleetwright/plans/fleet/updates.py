@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions import extensions
 from fleetwright.functions.text import text_list
 from fleetwright.operators import registry, reports
-from fleetwright.operators.installs import update_installs
+from fleetwright.operators.skew import site_set
 from fleetwright.plans.fleet.runner import Operation, chosen_entries, entry_results, run_operation, write_reports
 from fleetwright.settings import LOCAL
 from fleetwright.sources.workspace import Fleet, Run, Source
@@ -28,7 +28,7 @@ def _pending_updates(fleet: Fleet, installs: DataFrame) -> DataFrame:
 
 def _apply_updates(run: Run, installs: DataFrame) -> None:
     updated = extensions.with_updates_applied(F.col("extensions"))
-    run.stage({"installs": update_installs(run.fleet.table("installs", LOCAL), installs, extensions=updated)}, LOCAL)
+    run.stage({"installs": installs.withColumn("extensions", updated)}, LOCAL, site_set(installs))
 
 
 UPDATE = Operation("wp_fleet_update", _pending_updates, _apply_updates)

@@ -5,8 +5,10 @@ A folder holds ``<site>.sql`` for each site, with the name URL-encoded. A large
 file is whole if it has the closing comment that the dump tool writes last.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,43 +26,67 @@ _TRAILER = "-- Dump completed"
 # How MySQL writes special characters inside a string, and a date that was never set.
 _ESCAPES = {"'": "'", '"': '"', "\n": "n", "\r": "r", "\0": "0", "\x1a": "Z"}
 _ZERO_DATE = "0000-00-00 00:00:00"
+# A statement takes no further row once it has this size, which keeps it well within MySQL's packet limit.
+_STATEMENT_BYTES = 1024**2
 
 _VALUE = r"'(?:[^'\\]++|\\.)*+'|NULL|[+-]?[0-9][0-9.eE+-]*+"
 _ROW = rf"\((?:{_VALUE})(?:, ?(?:{_VALUE}))*+\)"
 _INSERT = r"^INSERT INTO `([^`]+)` (?:\(([^)]*)\) )?VALUES "
-_WHOLE_INSERT = rf"(?s){_INSERT}{_ROW}(?:, ?{_ROW})*+;\z"
+# Finds the rows of a statement one after the other. Whatever breaks that sequence comes out as an empty row.
+_NEXT_ROW = rf"(?s)\G(?:({_ROW})(?:, ?(?=\()|;\z)|.+)"
 _OWN_TABLE = rf"^INSERT INTO `[A-Za-z0-9]+_({'|'.join(MYSQL_NAMES.values())})`"
 _FILE_NAME = r"^((?:[^@%/]|%[0-9A-Fa-f]{2})+?)(?:@([0-9]{1,9})of([0-9]{1,9}))?\.sql\z"
 
 
 def _literal(column: str, kind: str) -> Column:
     text = F.col(column).cast("string")
-    written = text if kind in ("BIGINT", "INT") else joined("'", escape(text, _ESCAPES), "'")
-    return F.coalesce(written, F.lit("NULL"))
+    if kind == "STRING":
+        # Double quotes fill serialized values and HTML, and need no escape between single quotes.
+        text = escape(text, {character: letter for character, letter in _ESCAPES.items() if character != '"'})
+    return F.coalesce(text if kind in ("BIGINT", "INT") else joined("'", text, "'"), F.lit("NULL"))
 
 
-def _insert(table: str) -> Column:
-    columns = TABLES[table].own_columns
-    names = ", ".join(f"`{name}`" for name in columns)
-    values = F.concat_ws(",", *(_literal(name, kind) for name, kind in columns.items()))
-    return joined(f"INSERT INTO `wp_{MYSQL_NAMES[table]}` ({names}) VALUES (", values, ");\n")
+def _row_text(table: str) -> Column:
+    values = (_literal(name, kind) for name, kind in TABLES[table].own_columns.items())
+    return joined("(", F.concat_ws(",", *values), ")")
+
+
+def _statement_head(table: str) -> str:
+    names = ", ".join(f"`{name}`" for name in TABLES[table].own_columns)
+    return f"INSERT INTO `wp_{MYSQL_NAMES[table]}` ({names}) VALUES "
+
+
+def _join_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ``text`` of each batch's rows that agree in all other columns, a statement's worth at a time."""
+    for batch in batches:
+        keys = batch.schema.names[:-1]
+        statement = pc.divide(pc.cumulative_sum(pc.binary_length(batch["text"]).cast(pa.int64())), _STATEMENT_BYTES)
+        rows = pa.table(batch).append_column("statement", statement)
+        grouped = rows.group_by([*keys, "statement"], use_threads=False).aggregate([("text", "list")])
+        texts = pc.binary_join(grouped["text_list"], pa.scalar(",", batch["text"].type))
+        yield from grouped.select(keys).append_column("text", texts).to_batches()
 
 
 def dump_pieces(tables: Mapping[str, DataFrame], sites: DataFrame) -> DataFrame:
     """The dump files of one environment as pieces for ``write_files``, each with its ``site``.
 
-    ``sites`` lists the sites that have rows in ``tables``. A hot site is split into parts.
+    ``sites`` lists the sites that have rows in ``tables``. A hot site is split into parts. Rows are gathered
+    into statements where they are read, so the shuffle moves and sorts few, large records.
     """
-    inserts = union_all(
-        rows.select("site", F.lit(1).alias("position"), _insert(table).alias("text"))
-        for table, rows in tables.items()
+    hot = HotKeys(union_all(rows.select("site") for rows in tables.values()), ["site"])
+    rows = union_all(
+        hot.split(rows, TABLES[table].key).select(
+            "site", PIECE, PIECES, F.lit(position).alias("position"), _row_text(table).alias("text")
+        )
+        for position, (table, rows) in enumerate(tables.items(), 1)
     )
+    head = F.element_at(text_list(map(_statement_head, tables)), F.col("position"))
+    statements = rows.mapInArrow(_join_rows, rows.schema).withColumn("text", joined(head, F.col("text"), ";\n"))
     frame = F.array(
         F.struct(F.lit(0).alias("position"), F.lit(_HEADER).alias("text")),
-        F.struct(F.lit(2).alias("position"), F.lit(_TRAILER + "\n").alias("text")),
+        F.struct(F.lit(len(tables) + 1).alias("position"), F.lit(_TRAILER + "\n").alias("text")),
     )
-    hot = HotKeys(inserts, ["site"])
-    pieces = hot.split(inserts, ["text"]).unionByName(hot.replicate(sites.select("site", F.inline(frame))))
+    pieces = statements.unionByName(hot.replicate(sites.select("site", F.inline(frame))))
     part = F.when(F.col(PIECES) > 1, F.format_string("@%dof%d", F.col(PIECE) + 1, PIECES)).otherwise("")
     return pieces.select("site", dump_file_name(F.col("site"), part).alias("path"), "position", "text")
 
@@ -105,25 +131,25 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """
     line = F.col("value")
     # Spark reports file names as parts of a URI, with one more layer of percent signs than they have on disk.
-    file = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    file = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     known = F.map_from_arrays(text_list(MYSQL_NAMES.values()), text_list(MYSQL_NAMES))
     listed = F.replace(F.regexp_extract(line, _INSERT, 2), F.lit("`ID`"), F.lit("`id`"))
-    rows = F.regexp_extract_all(F.regexp_replace(line, _INSERT, ""), F.lit(f"(?s){_ROW}"), 0)
+    rows = F.regexp_extract_all(F.regexp_replace(line, _INSERT, ""), F.lit(_NEXT_ROW))
 
     def decoded(value: Column) -> Column:
         inner = F.substr(value, F.lit(2), F.length(value) - 2)
         return F.when(value.startswith("'"), unescape(inner, _ESCAPES)).when(value != "NULL", value)
 
-    statements = (
-        spark.read.text(folder, pathGlobFilter="*.sql")
-        .where(line.startswith(_TRAILER) | line.rlike(_OWN_TABLE))
-        .select(
-            _site_of(file).alias("site"),
-            file.alias("file"),
-            F.try_element_at(known, F.regexp_extract(line, _OWN_TABLE, 1)).alias("table_name"),
-            F.when(listed != "", F.regexp_extract_all(listed, F.lit("`([^`]+)`"))).alias("names"),
-            F.when(line.rlike(_WHOLE_INSERT), rows).alias("rows"),
-        )
+    lines = spark.read.text(folder, pathGlobFilter="*.sql").where(line.startswith(_TRAILER) | line.rlike(_OWN_TABLE))
+    # Files are many and of very different sizes, and parsing a statement costs far more than moving it.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = lines.select("_metadata.file_name", line).repartition(tasks, "file_name", line)
+    statements = spread.select(
+        _site_of(file).alias("site"),
+        file.alias("file"),
+        F.try_element_at(known, F.regexp_extract(line, _OWN_TABLE, 1)).alias("table_name"),
+        F.when(listed != "", F.regexp_extract_all(listed, F.lit("`([^`]+)`"))).alias("names"),
+        rows.alias("rows"),
     )
     cells = statements.withColumn("row", F.explode_outer("rows")).withColumn(
         "values", F.transform(F.regexp_extract_all("row", F.lit(f"(?s){_VALUE}"), 0), decoded)
@@ -140,7 +166,7 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def judge_dumps(files: DataFrame, records: DataFrame) -> DataFrame:
+def check_dumps(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each site's ``status``: whether its dump can be ``imported`` or is ``empty``, ``cut_off`` or ``malformed``.
 
     A dump is also malformed if it inserts the same key twice, which a database would refuse.

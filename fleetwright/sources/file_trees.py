@@ -76,13 +76,14 @@ def list_files(spark: SparkSession, root: str, folders_per_visit: int = 64) -> D
     files = None
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     while True:
-        listed = storage.materialize(folders.mapInArrow(visit, _ENTRY_DDL))
+        visited = folders.mapInArrow(visit, _ENTRY_DDL)
+        listed, measured = storage.materialize_measured(visited, unopened=F.count_if("is_folder"))
         found = listed.where(~F.col("is_folder")).drop("is_folder")
         files = found if files is None else files.unionByName(found)
-        unopened = listed.where("is_folder").select("path")
-        if not (count := unopened.count()):
+        if not measured["unopened"]:
             return files
-        folders = unopened.repartition(min(count, spark.sparkContext.defaultParallelism), "path")
+        tasks = min(measured["unopened"], spark.sparkContext.defaultParallelism)
+        folders = listed.where("is_folder").select("path").repartition(tasks, "path")
 
 
 def write_files(pieces: DataFrame, root: str) -> None:

@@ -8,10 +8,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _MARKER = "/_SUCCESS"
 _MAX_PARALLEL_ACTIONS = 8
@@ -77,13 +77,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder, removed when the application ends."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once and cut their lineage with a checkpoint in the shared folder."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also returning aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return saved, observation.get
 
 
 def finished_outputs(spark: SparkSession, pattern: str) -> dict[str, str]:
@@ -108,9 +113,9 @@ def produce_once(spark: SparkSession, folder: str, write: Callable[[str], object
     return attempt
 
 
-def write_once(rows: DataFrame, folder: str, file_format: str = "parquet") -> str:
+def write_once(rows: DataFrame, folder: str, file_format: str = "parquet", *partition_by: str) -> str:
     """Write ``rows`` as the output ``folder`` unless that was done before; return where the files lie."""
-    return produce_once(rows.sparkSession, folder, rows.write.format(file_format).save)
+    return produce_once(rows.sparkSession, folder, rows.write.format(file_format).partitionBy(*partition_by).save)
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

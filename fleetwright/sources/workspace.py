@@ -1,14 +1,13 @@
 """The fleet's tables, and the runs that change them.
 
-The snapshot in ``data_dir`` is never touched. A job writes its backups, reports and new tables into a run
-folder below ``work_dir`` and, as its last step, publishes a small version file that says where the current
-tables lie::
+The snapshot in ``data_dir`` is never touched. A job writes its backups, reports and new rows into a run folder
+below ``work_dir`` and, as its last step, publishes a small version file that says where the current rows lie::
 
     <work_dir>/runs/<version>-<job>-<time>-<options>/{backup-<time>,tables,...}
     <work_dir>/versions/<version>.json
 
-Readers therefore see all of a job's changes or none. A job that changes one environment writes only that
-environment's rows.
+Readers therefore see all of a job's changes or none. A job backs up and writes only the installs that it
+changes, so working on one site does not cost what the whole fleet would.
 """
 
 import hashlib
@@ -16,23 +15,23 @@ import json
 import logging
 import os
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.operators.skew import Lookup, site_set
 from fleetwright.settings import Settings
 from fleetwright.sources import storage
 from fleetwright.sources.schemas import DATABASE_TABLES, MAINTAINED_TABLES, TABLES
 
 _log = logging.getLogger(__name__)
 
-# Stands for the rows of every environment that has no location of its own.
-_OTHER_ENVS = "*"
+# Each change to some sites costs readers one broadcast join. After this many, the table is written whole again.
+_MAX_PARTIAL_CHANGES = 8
 
 Tables = dict[str, DataFrame]
-_Locations = dict[str, dict[str, str]]
 
 
 class VerificationError(RuntimeError):
@@ -61,37 +60,68 @@ class Workspace:
 Source = Workspace | str | os.PathLike
 
 
+@dataclass(frozen=True)
+class Change:
+    """Written rows that take the place of part of a table.
+
+    That part is the environment ``env`` of the sites listed in the folder ``sites``. None stands for all.
+    """
+
+    folders: list[str]
+    env: str | None = None
+    sites: str | None = None
+
+    def covers(self, env: str | None) -> bool:
+        """Whether nothing older is left of this environment."""
+        return self.sites is None and self.env in (None, env)
+
+    def touches(self, env: str | None) -> bool:
+        """Whether a reader of this environment has to take the change into account."""
+        return env is None or self.env in (None, env)
+
+
+def of_sites(tables: Mapping[str, DataFrame], sites: Lookup | None) -> Tables:
+    """Each table's rows of the given sites, or all of them for None."""
+    return {name: rows if sites is None else sites.keep(rows, TABLES[name].key) for name, rows in tables.items()}
+
+
 class Fleet:
-    """The tables of a workspace, as they are at the moment of opening."""
+    """The tables of a workspace as they are at the moment of opening, for all sites or for one ``site``."""
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, source: Source, site: str | None = None) -> None:
+        self.spark, self.site = spark, site
         self.workspace = source if isinstance(source, Workspace) else Workspace(os.fspath(source))
         self.settings = self.workspace.settings
         published = storage.find(spark, f"{self.work_dir}/versions/*.json") if self.workspace.work_dir else []
-        latest = json.loads(storage.read_note(spark, published[-1])) if published else {}
-        self.version: int = latest.get("version", 0)
-        self._locations: _Locations = latest.get("tables", {})
+        latest = json.loads(storage.read_note(spark, published[-1])) if published else {"version": 0, "tables": {}}
+        self.version: int = latest["version"]
+        self._changes = {name: [Change(**change) for change in changes] for name, changes in latest["tables"].items()}
+        self._site_lists: dict[str, Lookup] = {}
 
     @cached_property
     def work_dir(self) -> str:
         """The folder that receives everything written for this fleet."""
         return self.workspace.work_dir or storage.fresh_folder(self.spark, "work")
 
-    def table(self, name: str, env: str | None = None) -> DataFrame:
+    def reopened(self) -> "Fleet":
+        """The same fleet with everything that has been published since."""
+        return Fleet(self.spark, Workspace(self.workspace.data_dir, self.work_dir, self.settings), self.site)
+
+    def table(self, name: str, env: str | None = None, every_site: bool = False) -> DataFrame:
         """The current rows of a table, of all environments or of one."""
-        locations = dict(self._locations.get(name, {}))
-        if name in MAINTAINED_TABLES and not locations:
-            columns = [F.lit(None).cast(kind).alias(column) for column, kind in TABLES[name].columns.items()]
-            return self.spark.range(0).select(columns)
         read = self.spark.read.schema(TABLES[name].ddl).parquet
-        rest = locations.pop(_OTHER_ENVS, f"{self.workspace.data_dir}/{name}.parquet")
+        changes = self.changes(name, env)
+        if changes and changes[0].covers(env):
+            rows = read(*changes.pop(0).folders)
+        else:
+            rows = read() if name in MAINTAINED_TABLES else read(f"{self.workspace.data_dir}/{name}.parquet")
+        for change in changes:
+            rows = self._without(change, rows, name).unionByName(read(*change.folders))
         if env is not None:
-            return read(locations.get(env, rest)).where(F.col("env") == env)
-        if not locations:
-            return read(rest)
-        others = read(rest).where(~F.col("env").isin(*locations))
-        return reduce(DataFrame.unionByName, map(read, locations.values()), others)
+            rows = rows.where(F.col("env") == env)
+        if self.site is not None and not every_site and "site" in rows.columns:
+            rows = rows.where(F.col("site") == self.site)
+        return rows
 
     def tables(self, names: Iterable[str], env: str | None = None) -> Tables:
         """Several tables by name."""
@@ -101,6 +131,11 @@ class Fleet:
         """The five tables that make up the installs' databases."""
         return self.tables(DATABASE_TABLES, env)
 
+    def changes(self, name: str, env: str | None = None) -> list[Change]:
+        """The published changes that still shape a table, or one environment of it, oldest first."""
+        changes = [change for change in self._changes.get(name, []) if change.touches(env)]
+        return changes[max((at for at, change in enumerate(changes) if change.covers(env)), default=0) :]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A snapshot table as a stream that picks up the files added to it."""
         reader = self.spark.readStream.schema(TABLES[name].ddl)
@@ -111,35 +146,42 @@ class Fleet:
 
     def run(self, job: str, **options: object) -> "Run":
         """Start a run of ``job``, or resume the one that was stopped with the same input and options."""
-        identity = repr((self.workspace.data_dir, self.settings, sorted(options.items())))
+        identity = repr((self.workspace.data_dir, self.settings, self.site, sorted(options.items())))
         digest = hashlib.sha256(identity.encode()).hexdigest()[:12]
         return Run(self, f"{self.version:06d}-{job}-{self.settings.stamp}-{digest}")
 
-    def restore(self, version: int) -> list[tuple[str, str]]:
-        """Make the backup taken by the job that published ``version`` current again.
-
-        Returns the table and environment of each part that was put back.
-        """
+    def restore(self, version: int) -> dict[str, Change]:
+        """Make the backup taken by the job that published ``version`` current again, and return its parts."""
         if not 1 <= version <= self.version:
             raise ValueError(f"there is no version {version}")
-        backup = json.loads(storage.read_note(self.spark, self._version_file(version)))["backup"]
-        if not backup:
+        noted = json.loads(storage.read_note(self.spark, self._version_file(version)))["backup"]
+        if not noted:
             raise ValueError(f"the job behind version {version} took no backup")
+        backup = {name: Change(**change) for name, change in noted.items()}
         self.publish(f"restore the backup of version {version}", backup)
-        return [(name, env) for name, parts in backup.items() for env in parts]
+        return backup
 
-    def publish(self, reason: str, changes: _Locations, backup: _Locations | None = None) -> None:
-        """Make the given table locations current, all in one step."""
-        tables = dict(self._locations)
-        for name, parts in changes.items():
-            tables[name] = parts if _OTHER_ENVS in parts else tables.get(name, {}) | parts
+    def publish(self, reason: str, changes: Mapping[str, Change], backup: Mapping[str, Change] | None = None) -> None:
+        """Make one change to each of the named tables current, all in one step."""
+        tables = dict(self._changes)
+        for name, change in changes.items():
+            tables[name] = [older for older in tables.get(name, []) if not change.covers(older.env)] + [change]
         version = self.version + 1
         note = {"version": version, "reason": reason, "tables": tables, "backup": backup or {}}
         try:
-            storage.create_note(self.spark, self._version_file(version), json.dumps(note, indent=2))
+            storage.create_note(self.spark, self._version_file(version), json.dumps(note, indent=2, default=asdict))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"version {version} was published by another job") from error
 
+    def _without(self, change: Change, rows: DataFrame, name: str) -> DataFrame:
+        if change.sites is None:
+            return rows.where(F.col("env") != change.env)
+        if change.sites not in self._site_lists:
+            sites = self.spark.read.schema("site STRING").parquet(change.sites)
+            replaced = sites.withColumn("env", F.lit(change.env)) if change.env else sites
+            self._site_lists[change.sites] = Lookup(replaced, replaced.columns)
+        return self._site_lists[change.sites].drop(rows, TABLES[name].key)
+
     def _version_file(self, version: int) -> str:
         return f"{self.work_dir}/versions/{version:06d}.json"
 
@@ -156,8 +198,8 @@ class Run:
         self.fleet = fleet
         self.name = name
         self.folder = f"{fleet.work_dir}/runs/{name}"
-        self._staged: _Locations = {}
-        self._backup: _Locations = {}
+        self._staged: dict[str, Change] = {}
+        self._backup: dict[str, Change] = {}
 
     def __enter__(self) -> "Run":
         _log.info("writing to %s", self.folder)
@@ -171,9 +213,9 @@ class Run:
             _log.warning("%s failed; restoring the tables as they were before it", self.name)
             self.fleet.publish(f"restore after the failure of {self.name}", self._backup)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write one output of the run and return it as read back."""
-        return self._read(storage.write_once(rows, f"{self.folder}/{name}"), rows)
+        return self._read(storage.write_once(rows, f"{self.folder}/{name}", "parquet", *partition_by), rows)
 
     def save_all(self, outputs: Mapping[str, DataFrame], below: str = "") -> Tables:
         """Write independent outputs side by side and return them as read back."""
@@ -183,23 +225,51 @@ class Run:
         """Write a single text column as plain files and return their folder."""
         return storage.write_once(lines, f"{self.folder}/{name}", "text")
 
-    def back_up(self, names: Iterable[str], env: str) -> Tables:
-        """Write a timestamped copy of one environment's tables and return it as read back."""
-        tables = self.fleet.tables(names, env)
-        paths = self._write(tables, f"backup-{self.fleet.settings.stamp}/")
-        self._backup |= {name: {env: path} for name, path in paths.items()}
-        return {name: self._read(path, tables[name]) for name, path in paths.items()}
+    def back_up(self, names: Iterable[str], env: str, sites: Lookup | None = None) -> Tables:
+        """Write a timestamped copy of the ``sites``' rows in one environment, and return it as read back."""
+        tables = of_sites(self.fleet.tables(names, env), sites)
+        changes = self._write_changes(tables, f"backup-{self.fleet.settings.stamp}/", env, self._scope(sites))
+        self._backup |= changes
+        return {name: self._read(changes[name].folders[0], rows) for name, rows in tables.items()}
 
-    def stage(self, tables: Mapping[str, DataFrame], env: str | None = None) -> Tables:
-        """Write the rows that replace these tables, or one environment of them, when the run ends."""
-        paths = self._write(tables, "tables/")
-        self._staged |= {name: {env or _OTHER_ENVS: path} for name, path in paths.items()}
-        return {name: self._read(path, tables[name]) for name, path in paths.items()}
+    def stage(self, tables: Mapping[str, DataFrame], env: str | None = None, sites: Lookup | None = None) -> Tables:
+        """Write the rows that replace those of the ``sites`` in ``env`` when the run ends; return them as read back.
+
+        Without ``sites`` they replace the rows of all sites that the fleet was opened for. Other sites' rows
+        stay where they are, unless leaving out the replaced ones would become costly for readers.
+        """
+        sites = self._scope(sites)
+        changes = self._write_changes(tables, "tables/", env, sites)
+        if sites is not None:
+            others = {
+                name: sites.drop(self.fleet.table(name, env, every_site=True), TABLES[name].key)
+                for name in tables
+                if not sites.fits_broadcast or self._is_fragmented(name, env)
+            }
+            for name, folder in self._write(others, "unchanged/").items():
+                changes[name] = Change([*changes[name].folders, folder], env)
+        self._staged |= changes
+        return {name: self._read(changes[name].folders[0], rows) for name, rows in tables.items()}
+
+    def _is_fragmented(self, name: str, env: str | None) -> bool:
+        return sum(change.sites is not None for change in self.fleet.changes(name, env)) >= _MAX_PARTIAL_CHANGES
+
+    def _scope(self, sites: Lookup | None) -> Lookup | None:
+        if sites is not None or self.fleet.site is None:
+            return sites
+        return site_set(self.fleet.spark.range(1, numPartitions=1).select(F.lit(self.fleet.site).alias("site")))
+
+    def _write_changes(
+        self, tables: Mapping[str, DataFrame], below: str, env: str | None, sites: Lookup | None
+    ) -> dict[str, Change]:
+        site_list = f"sites-of-{next(iter(tables))}"
+        listed = {} if sites is None else {site_list: sites.table.select("site")}
+        folders = self._write({**tables, **listed}, below)
+        return {name: Change([folders[name]], env, folders.get(site_list)) for name in tables}
 
     def _write(self, outputs: Mapping[str, DataFrame], below: str) -> dict[str, str]:
         writes = {
-            name: partial(storage.write_once, rows, f"{self.folder}/{below}{name}")
-            for name, rows in outputs.items()
+            name: partial(storage.write_once, rows, f"{self.folder}/{below}{name}") for name, rows in outputs.items()
         }
         return storage.in_parallel(self.fleet.spark, writes)
 
