@@ -107,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.work_dir:
             _log.info("to resume after a stop, repeat this with --as-of %s", workspace.settings.as_of.isoformat())
         result = arguments.command(build_session(), workspace, **options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
     _deliver(result, arguments)
     return int(arguments.command in _SIGNAL_FAILED_SITES and any_site_failed(result))

@@ -8,21 +8,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetwright.functions.lists import using
 from fleetwright.functions.text import holds, joined
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "fleetwright_end_of_document"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one whole JSON object; false for null.
+def is_json_object(text: Column, flag: str | None = None) -> Column:
+    """Whether ``text`` is exactly one whole JSON object and, if named, its member ``flag`` is true.
 
     Spark's parser stops at the end of the first value and ignores what follows. Here the text is parsed as
     the first element of a list, whose second element is reached only if nothing is missing or left over.
     """
-    listed = joined("[", text, f',{{"{_END}":true}}]')
-    marks = F.from_json(listed, f"ARRAY<STRUCT<{_END}: BOOLEAN>>", _STRICT)[_END]
-    return holds(text.rlike(r"^\s*\{") & (F.array_position(marks, True) == 2))
+
+    def is_whole(items: Column) -> Column:
+        whole = F.array_position(items[_END], True) == 2
+        return whole & F.get(items, 0)[flag] if flag else whole
+
+    members = ", ".join(f"{name}: BOOLEAN" for name in (_END, flag) if name)
+    listed = F.from_json(joined("[", text, f',{{"{_END}":true}}]'), f"ARRAY<STRUCT<{members}>>", _STRICT)
+    return holds(text.rlike(r"^\s*\{") & using(listed, is_whole))
 
 
 class _Verbatim(str):

@@ -24,7 +24,9 @@ _VARIABLE_PARTS = {
 
 def log_lines(log: Column) -> Column:
     """The lines of a log without their LF or CRLF; null for a null or empty log."""
-    return F.when(log != "", F.split(F.regexp_replace(log, r"\r?\n\z", ""), r"\r?\n"))
+    last_line_end = F.when(log.endswith("\r\n"), 2).when(log.endswith("\n"), 1).otherwise(0)
+    lines = F.replace(F.left(log, F.length(log) - last_line_end), F.lit("\r\n"), F.lit("\n"))
+    return F.when(log != "", F.split(lines, "\n"))
 
 
 def has_fatal(text: Column) -> Column:
@@ -58,15 +60,19 @@ def logged_at(line: Column) -> Column:
 
 def log_level(line: Column) -> Column:
     """The level named after a stamp, such as ``Warning``; null if the line has none."""
-    return F.when(line.rlike(_LEVEL), F.regexp_extract(line, _LEVEL, 1))
+    return F.get(F.regexp_extract_all(line, F.lit(_LEVEL)), 0)
 
 
-def fault_signature(line: Column, site: Column) -> Column:
-    """The message of a fatal line with its time, place, site name, URLs, paths and numbers taken out."""
-    message = F.regexp_extract(line, f"(?s){FATAL}:?(.*)", 1)
+def fatal_message(line: Column) -> Column:
+    """What a fatal line says after its time and level."""
+    return F.regexp_extract(line, f"(?s){FATAL}:?(.*)", 1)
+
+
+def fault_signature(message: Column, site: Column) -> Column:
+    """A fatal line's message with its place, site name, URLs, paths and numbers taken out."""
+    names_site = (site != "") & message.contains(site)
     message = F.regexp_replace(message, _PLACE, "")
     whole_name = joined(r"(?<!\w)", F.regexp_replace(site, r"\p{Punct}", r"\\$0"), r"(?!\w)")
-    names_site = (site != "") & line.contains(site)
     message = F.regexp_replace(message, F.when(names_site, whole_name).otherwise("(?!)"), F.lit("<site>"))
     for pattern, stand_in in _VARIABLE_PARTS.items():
         message = F.regexp_replace(message, pattern, stand_in)

@@ -1,5 +1,7 @@
 """Sums, sizes and their display."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ def total(number: Column | str) -> Column:
 
 
 def _in_units(size: Column, unit: str) -> Column:
-    # Decimals rather than doubles, so that ties fall the same way at every size.
-    return size.cast("decimal(24,4)") / _UNITS[unit]
+    # Decimals make ties fall the same way at every size. A power of two has an exact reciprocal, and
+    # multiplying by it is much cheaper than a decimal division.
+    return size.cast("decimal(19,0)") * F.lit(1 / Decimal(_UNITS[unit]))
 
 
 def size_mb(size: Column) -> Column:

@@ -25,6 +25,11 @@ def text_list(values: Iterable[str] = ()) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
 
 
+def text_map(values: Mapping[str, str]) -> Column:
+    """A constant map from strings to strings."""
+    return F.map_from_arrays(text_list(values), text_list(values.values()))
+
+
 def blank_to_null(text: Column) -> Column:
     """``text``, or null if it is empty."""
     return F.when(text != "", text)

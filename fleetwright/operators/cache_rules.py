@@ -183,7 +183,6 @@ def evaluate_captured_rules(requests: DataFrame, checks: DataFrame) -> DataFrame
         F.col("requested_at").alias("at"),
         F.col("request_id").alias("id"),
         fields[PATH].alias("path"),
-        fields[EXTENSION].alias("extension"),
         fields[COOKIE].alias("cookie"),
     )
 
@@ -198,6 +197,7 @@ def evaluate_captured_rules(requests: DataFrame, checks: DataFrame) -> DataFrame
     matched = last_where(F.col("in_force.rules"), lambda rule: F.exists(rule["terms"], is_met))
     return (
         as_of_join(events, versions, ["zone_name"], "at", "id", "in_force")
+        .withColumn("extension", fields[EXTENSION])
         .select(F.col("id").alias("request_id"), F.col("in_force.id").alias("check_id"), matched.alias("rule"))
         .select("request_id", "check_id", "rule.rule_no", "rule.cacheable", "rule.edge_ttl")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import or_zero, total
 from fleetwright.functions.text import text_list
-from fleetwright.sources.storage import materialize
+from fleetwright.sources.storage import materialize_measured
 
 TOKENS = "tokens"
 
@@ -30,14 +30,15 @@ def train(examples: DataFrame, label: str, shrinkage: float) -> PipelineModel:
         text_list().alias(TOKENS), F.col("id").cast("double").alias("label")
     )
     labelled = examples.select(TOKENS, F.col(label).cast("double").alias("label")).unionByName(neutral)
-    weighted = materialize(labelled.groupBy(TOKENS, "label").agg(F.count("*").alias("weight")))
+    merged = labelled.groupBy(TOKENS, "label").agg(F.count("*").alias("weight"))
+    weighted, measured = materialize_measured(merged, examples=F.sum("weight"))
     hashing = HashingTF(inputCol=TOKENS, outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
     regression = LogisticRegression(
         weightCol="weight",
         probabilityCol="chances",
         family="binomial",
         standardization=False,
-        regParam=shrinkage / weighted.agg(F.sum("weight")).first()[0],
+        regParam=shrinkage / measured["examples"],
         maxIter=_MAX_ITERATIONS,
         tol=1e-4,
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import logs
 from fleetwright.functions.text import holds, text_list
+from fleetwright.operators.repeats import once
 from fleetwright.operators.skew import membership
 
 TRIAL = ["run_id", "trial_no"]
@@ -24,10 +25,10 @@ def is_valid_test() -> Column:
     return holds(~is_baseline() & F.col("plugin").isNotNull() & F.col("deactivated") & F.col("request_ok"))
 
 
-def distinct_trials(trials: DataFrame) -> DataFrame:
+def distinct_trials(trials: DataFrame, repeats_within: str | None = None) -> DataFrame:
     """Each trial once, with its number of ``fatal_lines``. The logs are dropped before the shuffle."""
     counted = trials.withColumn("fatal_lines", logs.count_fatal_lines(F.col("debug_log")))
-    return counted.drop("debug_log").distinct()
+    return once(counted.drop("debug_log"), TRIAL, repeats_within)
 
 
 def _baseline_outcome() -> Column:
@@ -94,14 +95,12 @@ def line_fields(line: Column) -> list[Column]:
     ]
 
 
-def all_fatal_lines(trials: DataFrame) -> DataFrame:
-    """Every fatal line of every trial once, from a batch or a stream."""
-    return (
-        trials.where(F.col("debug_log").contains(logs.FATAL))
-        .dropDuplicates(TRIAL)
-        .select(*TRIAL, "site", "started_at", F.inline(logs.fatal_lines(F.col("debug_log"))))
-        .select(*TRIAL, "line_no", "site", "started_at", "line")
-    )
+def all_fatal_lines(trials: DataFrame, repeats_within: str | None = None) -> DataFrame:
+    """Every fatal line of every trial once, from a batch or a stream. Other lines are never shuffled."""
+    failing = trials.where(F.col("debug_log").contains(logs.FATAL))
+    quoted = failing.select(*TRIAL, "site", "started_at", logs.fatal_lines(F.col("debug_log")).alias("lines"))
+    lines = once(quoted, TRIAL, repeats_within).select("*", F.inline_outer("lines"))
+    return lines.select(*TRIAL, "line_no", "site", "started_at", "line")
 
 
 def quoted_fatal_lines(trials: DataFrame) -> DataFrame:

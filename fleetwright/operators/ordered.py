@@ -49,7 +49,7 @@ class Slices:
     @property
     def window(self) -> WindowSpec:
         """Each slice in order or, without hot groups, each group."""
-        return Window.partitionBy([_GROUP, _SLICE] if self else self.keys).orderBy(self.order)
+        return Window.partitionBy([*self.keys, _SLICE] if self else self.keys).orderBy(self.order)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, found by a binary search of the cuts. An ordinary group is all slice 0."""

@@ -1,10 +1,11 @@
-"""Pairing the first and second request of a cache test. Works on batches and on streams."""
+"""Pairing the first and second request of a cache test, and telling what they show."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.http import header_status
+from fleetwright.functions import http
 from fleetwright.functions.text import holds
+from fleetwright.operators.repeats import once
 
 PROBE_STEPS = ("page_1", "page_2", "asset_1", "asset_2")
 
@@ -12,11 +13,28 @@ PROBE_STEPS = ("page_1", "page_2", "asset_1", "asset_2")
 def probe_statuses(captures: DataFrame) -> DataFrame:
     """The captured probes with their header ``status`` in place of the headers."""
     return captures.where(F.col("step").isin(*PROBE_STEPS)).select(
-        "check_id", "step", "captured_at", header_status(F.col("body")).alias("status")
+        "check_id", "step", "captured_at", http.header_status(F.col("body")).alias("status")
     )
 
 
-def complete_pairs(captures: DataFrame) -> DataFrame:
+def caching_verdicts(captures: DataFrame) -> DataFrame:
+    """For each check that requested a page, its four statuses, the two verdicts and ``has_issue``."""
+    step = F.col("step")
+    checks = probe_statuses(captures).groupBy("check_id").agg(
+        *(F.max(F.when(step == name, F.col("status"))).alias(name) for name in PROBE_STEPS),
+        F.bool_or(step.startswith("page")).alias("page_tested"),
+        F.bool_or(step.startswith("asset")).alias("asset_tested"),
+    )
+    verdicts = checks.where("page_tested").select(
+        "check_id",
+        *PROBE_STEPS,
+        http.page_verdict(F.col("page_1"), F.col("page_2")).alias("page_verdict"),
+        http.asset_verdict(F.col("asset_tested"), F.col("asset_1"), F.col("asset_2")).alias("asset_verdict"),
+    )
+    return verdicts.withColumn("has_issue", http.has_caching_issue(F.col("page_verdict"), F.col("asset_verdict")))
+
+
+def complete_pairs(captures: DataFrame, repeats_within: str | None = None) -> DataFrame:
     """One row per check and ``kind`` with both requests, and whether the second found the cache ``warmed``.
 
     Repeats are dropped before the pairing. In a stream in update mode a pair therefore appears exactly once,
@@ -25,8 +43,7 @@ def complete_pairs(captures: DataFrame) -> DataFrame:
     step, status = F.col("step"), F.col("status")
     first, second = F.col("first_status"), F.col("second_status")
     return (
-        probe_statuses(captures)
-        .dropDuplicates(["check_id", "step"])
+        once(probe_statuses(captures), ["check_id", "step"], repeats_within)
         .groupBy("check_id", F.substring_index(step, "_", 1).alias("kind"))
         .agg(
             F.max(F.when(step.endswith("_1"), status)).alias("first_status"),

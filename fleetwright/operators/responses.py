@@ -16,21 +16,16 @@ _RULE = f"""STRUCT<
     expression: STRING, description: STRING, action: STRING,
     action_parameters: STRUCT<cache: BOOLEAN, edge_ttl: {_LIFETIME}, browser_ttl: {_LIFETIME}>
 >"""
+_MINIFY_PARTS = ("css", "html", "js")
+_PARTS = f"STRUCT<{', '.join(f'{name}: STRING' for name in _MINIFY_PARTS)}>"
 RESULT_SCHEMAS = {
     "zones": "ARRAY<STRUCT<id: STRING, name: STRING>>",
-    "settings": "ARRAY<STRUCT<id: STRING, value: VARIANT, editable: BOOLEAN>>",
+    "settings": f"ARRAY<STRUCT<id: STRING, value: STRING, parts: {_PARTS}, editable: BOOLEAN>>",
     "tiered": "STRUCT<id: STRING, value: STRING>",
     "rulesets": "ARRAY<STRUCT<id: STRING, phase: STRING>>",
     "rules": f"STRUCT<id: STRING, rules: ARRAY<{_RULE}>>",
 }
 _ENVELOPE = "success BOOLEAN, errors ARRAY<STRUCT<message: STRING>>, result VARIANT"
-_MINIFY_PARTS = ("css", "html", "js")
-
-
-def of_zone(rows: DataFrame, zone_name: str | None) -> DataFrame:
-    """The rows of one zone, or of all named zones if ``zone_name`` is None."""
-    zone = F.col("zone_name")
-    return rows.where(zone.isNotNull() if zone_name is None else zone == zone_name)
 
 
 def checks(captures: DataFrame, step: str, *other_steps: str) -> DataFrame:
@@ -57,7 +52,7 @@ def checks(captures: DataFrame, step: str, *other_steps: str) -> DataFrame:
 
 def is_successful(body: Column) -> Column:
     """Whether ``body`` is one whole JSON object that reports success. A cut-off body never is."""
-    return holds(F.from_json(body, "success BOOLEAN")["success"]) & is_json_object(body)
+    return is_json_object(body, flag="success")
 
 
 def successful(captures: DataFrame, step: str) -> DataFrame:
@@ -80,21 +75,23 @@ def result(body: Column, step: str) -> Column:
     return F.from_json(body, f"result {RESULT_SCHEMAS[step]}")["result"]
 
 
-def _value_text(value: Column) -> Column:
-    parts = F.try_variant_get(value, "$", f"STRUCT<{', '.join(f'{name}: STRING' for name in _MINIFY_PARTS)}>")
+def _value_text(setting: Column) -> Column:
+    parts = setting["parts"]
     spelled = (joined(f"{name}=", F.coalesce(parts[name], F.lit("null"))) for name in _MINIFY_PARTS)
-    return F.when(parts.isNotNull(), F.concat_ws(" ", *spelled)).otherwise(value.cast("string"))
+    return F.when(parts.isNotNull(), F.concat_ws(" ", *spelled)).otherwise(setting["value"])
 
 
 def setting_values(body: Column) -> Column:
     """The first element per id of a successful settings body, as ``setting_id``, ``value`` and ``editable``."""
-    # Quoting numbers before parsing keeps them as written, so that TLS version 1.0 does not turn into 1.
-    quoted = F.regexp_replace(body, r'("value"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    # A value has one of three types. Numbers are quoted, which keeps TLS version 1.0 from turning into 1, and
+    # objects get a member name of their own, so that one declared schema fits all.
+    typed = F.regexp_replace(body, r'("value"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    typed = F.regexp_replace(typed, r'"value"(?=\s*:\s*\{)', '"parts"')
     values = F.transform(
-        first_of_each(result(quoted, "settings"), "id"),
+        first_of_each(result(typed, "settings"), "id"),
         lambda setting: F.struct(
             setting["id"].alias("setting_id"),
-            _value_text(setting["value"]).alias("value"),
+            _value_text(setting).alias("value"),
             setting["editable"].alias("editable"),
         ),
     )
@@ -112,14 +109,13 @@ def cache_ruleset_id(body: Column) -> Column:
 
 
 def unwrap(captures: DataFrame) -> DataFrame:
-    """Every API response once, with ``readable``, ``ok``, ``error_message`` and ``result_count``."""
+    """The captured API responses with ``readable``, ``ok``, ``error_message`` and ``result_count``."""
     envelope, ok = F.col("envelope"), F.col("ok")
     items = F.try_variant_get(envelope["result"], "$", "ARRAY<VARIANT>")
     has_result = holds(~F.is_variant_null(envelope["result"]) & envelope["result"].isNotNull())
     message = F.coalesce(F.get(envelope["errors"], 0)["message"], F.lit("Unknown error"))
     return (
         captures.where(F.col("step").isin(*RESULT_SCHEMAS))
-        .dropDuplicates(["check_id", "step"])
         .withColumn("readable", is_json_object(F.col("body")))
         .withColumn("envelope", F.when(F.col("readable"), F.from_json("body", _ENVELOPE)))
         .withColumn("ok", holds(envelope["success"]))

@@ -5,8 +5,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwright.functions.paths import base_name
 from fleetwright.functions.serialized import replace_if_serialized, replace_safely
-from fleetwright.functions.text import holds, occurrences
+from fleetwright.functions.text import any_of, holds, occurrences
 from fleetwright.functions.urls import json_escaped
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.skew import Lookup
@@ -95,11 +96,12 @@ def foreign_urls(tables: Mapping[str, DataFrame]) -> DataFrame:
     urls = site_urls(tables["wp_options"], "other_url").select(
         "site", F.col("env").alias("other_env"), "other_url", owners.alias("owners")
     )
-    lookup = Lookup(urls.withColumn("escaped_url", json_escaped(F.col("other_url"))), ["site"])
-    url, escaped = F.col("other_url"), F.col("escaped_url")
+    url, escaped, ending = F.col("other_url"), F.col("escaped_url"), F.col("ending")
+    # Both spellings share the URL's last segment, so one search rules out nearly every row.
+    lookup = Lookup(urls.withColumns({"escaped_url": json_escaped(url), "ending": base_name(url)}), ["site"])
     found = union_all(
         lookup.join(rows, identity=TABLES[table].key)
-        .where(~F.array_contains("owners", F.col("env")))
+        .where(~F.array_contains("owners", F.col("env")) & any_of(cell.contains(ending) for cell in _text_cells(table)))
         .select(
             *INSTALL,
             "other_env",

@@ -1,14 +1,16 @@
 """Auditing, correcting and tracing the settings of CDN zones."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.lists import first_where
-from fleetwright.functions.text import holds, text_list
+from fleetwright.functions.lists import first_with
+from fleetwright.functions.text import holds, text_list, text_map
 from fleetwright.operators import responses
 from fleetwright.operators.ordered import carry_forward
+from fleetwright.sources.storage import materialize
 
 OK, WARN, FAIL = "OK", "WARN", "FAIL"
 
@@ -29,6 +31,8 @@ STANDARD_SETTINGS = {
     "min_tls_version": "1.2",
     "minify": "css=off html=off js=off",
 }
+# The standards that the API takes as something other than text.
+_TYPED_STANDARDS = {"browser_cache_ttl": 0, "minify": {"css": "off", "html": "off", "js": "off"}}
 # Tiered caching has an endpoint of its own, and the cache ruleset is not a setting at all.
 TIERED_CACHING, TIERED_STANDARD = "tiered_caching", "on"
 CACHE_RULESET = "cache_ruleset"
@@ -36,8 +40,14 @@ CACHE_RULESET = "cache_ruleset"
 _ADVISORY = ("0rtt", CACHE_RULESET)
 
 
+def request_bodies() -> dict[str, str]:
+    """For each standard setting, the JSON body of the call that sets it."""
+    values = STANDARD_SETTINGS | _TYPED_STANDARDS | {TIERED_CACHING: TIERED_STANDARD}
+    return {setting_id: json.dumps({"value": value}) for setting_id, value in values.items()}
+
+
 def _setting(values: str, setting_id: Column) -> Column:
-    return first_where(F.col(values), lambda setting: setting["setting_id"] == setting_id)
+    return first_with(F.col(values), "setting_id", setting_id)
 
 
 def _finding(setting_id: Column | str, actual: Column, expected: Column | str) -> Column:
@@ -88,7 +98,7 @@ def merge_standards(checks: DataFrame, standards: Mapping[str, str] = STANDARD_S
     A setting that the zone may not edit is ``refused`` and keeps its value; the others change regardless.
     """
     setting_id, found, action = F.col("setting_id"), F.col("found"), F.col("action")
-    target = F.try_element_at(F.map_from_arrays(text_list(standards), text_list(standards.values())), setting_id)
+    target = F.try_element_at(text_map(standards), setting_id)
     chosen = (
         F.when(target.isNull(), "untouched")
         .when(found.isNull(), "inserted")
@@ -113,9 +123,8 @@ def merge_standards(checks: DataFrame, standards: Mapping[str, str] = STANDARD_S
 
 def setting_changes(checks: DataFrame) -> DataFrame:
     """The settings whose value differs between a zone's successful ``settings`` body and the one before."""
-    timeline = checks.select(
-        "zone_name", "captured_at", "check_id", responses.setting_values(F.col("settings")).alias("values")
-    )
+    values = responses.setting_values(F.col("settings")).alias("values")
+    timeline = materialize(checks.select("zone_name", "captured_at", "check_id", values))
     paired = carry_forward(timeline, ["zone_name"], ["captured_at", "check_id"], "values", "previous")
     compared = F.transform(
         F.array_union("previous.setting_id", "values.setting_id"),
@@ -126,4 +135,5 @@ def setting_changes(checks: DataFrame) -> DataFrame:
         ),
     )
     changes = F.filter(compared, lambda setting: ~setting["old_value"].eqNullSafe(setting["new_value"]))
-    return paired.select("check_id", "zone_name", F.col("captured_at").alias("changed_at"), F.inline(changes))
+    differing = paired.where(F.col("previous") != F.col("values"))
+    return differing.select("check_id", "zone_name", F.col("captured_at").alias("changed_at"), F.inline(changes))

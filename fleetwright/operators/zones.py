@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.operators import responses
 from fleetwright.operators.skew import Lookup
+from fleetwright.sources.storage import materialize
 
 _TYPED = ["operator_id", "live_domain"]
 
@@ -21,6 +22,22 @@ def listed_zones(captures: DataFrame) -> DataFrame:
     )
 
 
+def captures_of(captures: DataFrame, domain: str | None) -> DataFrame:
+    """The captures of all named zones or, given a ``domain``, of the one zone that it means.
+
+    That is the zone of exactly this name, else the first listed zone whose name contains the text.
+    """
+    name = F.col("zone_name")
+    if domain is None:
+        return captures.where(name.isNotNull())
+    if captures.where(name == domain).isEmpty():
+        listed = listed_zones(captures).where(name.contains(domain)).orderBy(name != domain, "zone")
+        if not (found := domain and listed.first()):
+            raise ValueError(f"no zone's name contains {domain!r}")
+        domain = found.zone_name
+    return captures.where(name == domain)
+
+
 def match_zones(installs: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``match_kind``, ``zone_id`` and ``zone_name`` for each install's ``live_domain``.
 
@@ -28,9 +45,10 @@ def match_zones(installs: DataFrame, zones: DataFrame) -> DataFrame:
     every domain against every zone of its operator, each zone name is cut into its pieces of the lengths
     that were typed, and the pieces are joined on equality. Names are short, so the work is linear.
     """
+    zones = materialize(zones)
     typed = installs.where(F.col("live_domain") != "").select(_TYPED).distinct()
-    exact = zones.withColumn("live_domain", F.col("zone_name")).join(typed, _TYPED, "left_semi")
-    fragments = typed.join(exact, _TYPED, "left_anti")
+    named = zones.withColumn("live_domain", F.col("zone_name"))
+    fragments = materialize(typed.join(named, _TYPED, "left_anti"))
 
     lengths = fragments.groupBy("operator_id").agg(F.collect_set(F.length("live_domain")).alias("lengths"))
     name, length = F.col("zone_name"), F.col("length")
@@ -46,6 +64,6 @@ def match_zones(installs: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.min("zone").alias("zone"), F.min_by(name, "zone").alias("zone_name"))
     )
 
-    matches = exact.unionByName(partial).select(*_TYPED, F.col("zone.id").alias("zone_id"), "zone_name")
+    matches = named.unionByName(partial).select(*_TYPED, F.col("zone.id").alias("zone_id"), "zone_name")
     kind = F.when(name == F.col("live_domain"), "exact").when(name.isNotNull(), "partial").otherwise("none")
     return Lookup(matches, _TYPED).join(installs, "left", identity=["site"]).withColumn("match_kind", kind)

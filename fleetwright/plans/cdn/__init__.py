@@ -6,10 +6,11 @@ from fleetwright.plans.cdn.audits import (
     cdn_audit,
     cdn_audit_settings,
     cdn_setting_changes,
+    cdn_zone_check,
     resolve_zone,
 )
 from fleetwright.plans.cdn.cache_tests import cache_header_test, cache_probe_pairs, static_asset_urls
-from fleetwright.plans.cdn.hit_model import cache_hit_model
+from fleetwright.plans.cdn.hit_model import cache_hit_model, unexpected_cache_misses
 from fleetwright.plans.cdn.optimise import cdn_optimise, cdn_ruleset_upsert
 from fleetwright.plans.cdn.traffic import (
     approx_cached_urls,
@@ -35,8 +36,10 @@ __all__ = [
     "cdn_optimise",
     "cdn_ruleset_upsert",
     "cdn_setting_changes",
+    "cdn_zone_check",
     "redirect_chains",
     "resolve_zone",
     "static_asset_urls",
+    "unexpected_cache_misses",
     "zone_rule_evaluation",
 ]

@@ -4,19 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.lists import or_empty
-from fleetwright.operators import responses, zone_settings, zones
+from fleetwright.operators import probes, responses, zone_settings, zones
+from fleetwright.operators.tables import with_totals
 from fleetwright.settings import PROD
 from fleetwright.sources.workspace import Fleet, Source
 
 
+def _captures(fleet: Fleet, domain: str | None) -> DataFrame:
+    captures = fleet.table("cdn_captures")
+    return captures if domain is None else zones.captures_of(captures, domain)
+
+
 def cdn_api_results(spark: SparkSession, source: Source) -> DataFrame:
     """Unwrap every recorded API response into success or error, and quarantine the unreadable bodies."""
     fleet = Fleet(spark, source)
     captures = fleet.table("cdn_captures")
     unwrapped = responses.unwrap(captures)
     with fleet.run("cdn_api_results") as run:
-        run.save("quarantine", unwrapped.where(~F.col("readable")).select(captures.columns))
-    return unwrapped.select("check_id", "step", "readable", "ok", "error_message", "result_count")
+        run.save("quarantine", unwrapped.where(~F.col("readable")).select(captures.columns).distinct())
+    return unwrapped.select("check_id", "step", "readable", "ok", "error_message", "result_count").distinct()
 
 
 def cdn_audit(spark: SparkSession, source: Source, *, domain: str | None = None) -> DataFrame:
@@ -26,13 +32,30 @@ def cdn_audit(spark: SparkSession, source: Source, *, domain: str | None = None)
     ruleset only gets a warning. Actual and expected values are written as ``findings`` in the run's folder.
     """
     fleet = Fleet(spark, source)
-    checks = responses.checks(fleet.table("cdn_captures"), "settings", "tiered", "rulesets")
-    latest = responses.latest_per_zone(responses.of_zone(checks, domain))
+    checks = responses.checks(_captures(fleet, domain), "settings", "tiered", "rulesets")
+    latest = responses.latest_per_zone(checks.where(F.col("zone_name").isNotNull()))
     with fleet.run("cdn_audit", domain=domain) as run:
         findings = run.save("findings", zone_settings.audit(latest, with_ruleset=True))
     return zone_settings.audit_verdicts(findings)
 
 
+def cdn_zone_check(spark: SparkSession, source: Source, *, domain: str | None = None) -> DataFrame:
+    """Sum up each zone's latest check in one line: its audit, its number of cache rules and its cache test.
+
+    ``caching`` is ``working``, ``potential issues`` or, if the check requested no page, ``not tested``.
+    """
+    rules = cache_rule_inventory(spark, source, domain=domain).select("check_id", "rule_count")
+    tests = probes.caching_verdicts(_captures(Fleet(spark, source), domain))
+    has_issue = F.col("has_issue")
+    caching = F.when(has_issue, "potential issues").when(~has_issue, "working").otherwise("not tested")
+    audits = cdn_audit(spark, source, domain=domain)
+    return (
+        with_totals(audits, ["check_id"], rules)
+        .join(tests, "check_id", "left")
+        .select(*audits.columns, "rule_count", "page_verdict", "asset_verdict", caching.alias("caching"))
+    )
+
+
 def cdn_audit_settings(spark: SparkSession, source: Source) -> DataFrame:
     """Show every standard setting of every check with its actual value, expected value and verdict."""
     return zone_settings.audit(responses.checks(Fleet(spark, source).table("cdn_captures"), "settings", "tiered"))
@@ -40,12 +63,12 @@ def cdn_audit_settings(spark: SparkSession, source: Source) -> DataFrame:
 
 def cdn_setting_changes(spark: SparkSession, source: Source, *, domain: str | None = None) -> DataFrame:
     """Trace how each zone's settings changed from one successful check to the next."""
-    checks = responses.successful(responses.of_zone(Fleet(spark, source).table("cdn_captures"), domain), "settings")
+    checks = responses.successful(zones.captures_of(Fleet(spark, source).table("cdn_captures"), domain), "settings")
     changes = zone_settings.setting_changes(checks)
     return changes.select("check_id", "setting_id", "zone_name", "changed_at", "old_value", "new_value")
 
 
-def cache_rule_inventory(spark: SparkSession, source: Source) -> DataFrame:
+def cache_rule_inventory(spark: SparkSession, source: Source, *, domain: str | None = None) -> DataFrame:
     """List the cache rules that each check found, in order, with a warning where there is no cache ruleset."""
 
     def summary(rule: Column) -> Column:
@@ -53,7 +76,7 @@ def cache_rule_inventory(spark: SparkSession, source: Source) -> DataFrame:
 
     listed = responses.result(responses.if_successful(F.col("rules")), "rules")["rules"]
     return (
-        responses.checks(Fleet(spark, source).table("cdn_captures"), "rulesets", "rules")
+        responses.checks(_captures(Fleet(spark, source), domain), "rulesets", "rules")
         .withColumn("ruleset_id", responses.cache_ruleset_id(responses.if_successful(F.col("rulesets"))))
         .withColumn("warning", F.col("ruleset_id").isNull())
         .withColumn("rules", or_empty(F.when(~F.col("warning"), F.transform(listed, summary))))

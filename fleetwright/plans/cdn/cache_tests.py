@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import http
 from fleetwright.functions.urls import absolute_url
-from fleetwright.operators.probes import PROBE_STEPS, complete_pairs, probe_statuses
+from fleetwright.operators.probes import caching_verdicts, complete_pairs
 from fleetwright.sources.workspace import Fleet, Source
 
 
@@ -23,20 +23,4 @@ def cache_probe_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 def cache_header_test(spark: SparkSession, source: Source) -> DataFrame:
     """Tell from two page requests and two asset requests whether caching works in each check."""
-    step = F.col("step")
-    checks = (
-        probe_statuses(Fleet(spark, source).table("cdn_captures"))
-        .groupBy("check_id")
-        .agg(
-            *(F.max(F.when(step == name, F.col("status"))).alias(name) for name in PROBE_STEPS),
-            F.bool_or(step.startswith("page")).alias("page_tested"),
-            F.bool_or(step.startswith("asset")).alias("asset_tested"),
-        )
-    )
-    verdicts = checks.where("page_tested").select(
-        "check_id",
-        *PROBE_STEPS,
-        http.page_verdict(F.col("page_1"), F.col("page_2")).alias("page_verdict"),
-        http.asset_verdict(F.col("asset_tested"), F.col("asset_1"), F.col("asset_2")).alias("asset_verdict"),
-    )
-    return verdicts.withColumn("has_issue", http.has_caching_issue(F.col("page_verdict"), F.col("asset_verdict")))
+    return caching_verdicts(Fleet(spark, source).table("cdn_captures"))

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.http import status_is
+from fleetwright.functions.numbers import total
 from fleetwright.functions.paths import extension
 from fleetwright.functions.text import ascii_lower, joined
 from fleetwright.functions.times import moment
 from fleetwright.operators import classifier
 from fleetwright.operators.cache_rules import winning_rule
-from fleetwright.plans.training import train_and_evaluate
+from fleetwright.plans.training import load_model, train_and_evaluate
 from fleetwright.sources.workspace import Fleet, Source
 
 _SHRINKAGE = 5.0
@@ -41,7 +42,7 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
 def cache_hit_model(spark: SparkSession, source: Source, *, held_out_days: int = 3) -> DataFrame:
     """Learn cache hits from the older requests, and score those of the last days against what happened.
 
-    The ``model``, for :func:`score_requests`, and its ``quality`` are written to the run's folder.
+    The ``model``, for :func:`unexpected_cache_misses`, and its ``quality`` are written to the run's folder.
     """
     fleet = Fleet(spark, source)
     held_out = F.col("requested_at") >= moment(fleet.settings.as_of - timedelta(days=held_out_days))
@@ -58,3 +59,20 @@ def cache_hit_model(spark: SparkSession, source: Source, *, held_out_days: int =
     )
     with fleet.run("cache_hit_model", held_out_days=held_out_days) as run:
         return train_and_evaluate(run, examples, "hit", "probability", _SHRINKAGE)
+
+
+def unexpected_cache_misses(spark: SparkSession, source: Source, *, min_probability: float = 0.8) -> DataFrame:
+    """Count, per zone and path, the requests that the saved model expected to be hits and that were not.
+
+    :func:`cache_hit_model` must have run in the same workspace.
+    """
+    status = F.col("cache_status")
+    missed = Fleet(spark, source).table("edge_requests").where(status.isNotNull() & ~status_is(status, "HIT"))
+    return (
+        score_requests(load_model(spark, source, "cache_hit_model"), missed)
+        .where(F.col("probability") >= min_probability)
+        .select("request_id", "zone_name", "path", "bytes_sent")
+        .distinct()
+        .groupBy("zone_name", "path")
+        .agg(F.count("*").alias("misses"), total("bytes_sent").alias("missed_bytes"))
+    )

@@ -8,19 +8,25 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.functions.text import joined, text_map
 from fleetwright.functions.times import moment
 from fleetwright.operators import responses
 from fleetwright.operators.cache_rules import STANDARD_RULES, rule_list
-from fleetwright.operators.zone_settings import TIERED_CACHING, TIERED_STANDARD, merge_standards
+from fleetwright.operators.zone_settings import TIERED_CACHING, TIERED_STANDARD, merge_standards, request_bodies
+from fleetwright.operators.zones import captures_of
 from fleetwright.sources.schemas import TABLES
 from fleetwright.sources.workspace import Fleet, Run, Source, VerificationError
 
 # What a request that creates the cache ruleset says about it. An update carries only the rules.
 _NEW_RULESET = {"name": "Performance Cache Rules", "kind": "zone", "phase": responses.CACHE_PHASE}
+# The endpoints of tiered caching and of the purge, and the request that empties a zone's whole cache.
+_TIERED_PATH = "argo/tiered_caching"
+_PURGE_PATH = "purge_cache"
+_PURGE_BODY = {"purge_everything": True}
 
 
 def _latest_successful(fleet: Fleet, step: str, domain: str | None) -> DataFrame:
-    captures = responses.of_zone(fleet.table("cdn_captures"), domain)
+    captures = captures_of(fleet.table("cdn_captures"), domain)
     return responses.latest_per_zone(responses.successful(captures, step))
 
 
@@ -36,11 +42,25 @@ def _with_tiered_caching(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("setting_id") != TIERED_CACHING).unionByName(tiered, allowMissingColumns=True)
 
 
-def cdn_optimise(spark: SparkSession, source: Source, *, domain: str | None = None) -> DataFrame:
+def _setting_requests(changes: DataFrame, purge: bool) -> DataFrame:
+    """The calls that make the changes, each with its ``path`` below the zone. Those of a later ``step`` go last."""
+    setting_id = F.col("setting_id")
+    path = F.when(setting_id == TIERED_CACHING, _TIERED_PATH).otherwise(joined("settings/", setting_id))
+    body = F.element_at(text_map(request_bodies()), setting_id)
+    patches = changes.where(F.col("action") != "refused").select("zone_name", F.lit(1), F.lit("PATCH"), path, body)
+    zones = changes.where((setting_id == TIERED_CACHING) & F.lit(purge))
+    purges = zones.select("zone_name", F.lit(2), F.lit("POST"), F.lit(_PURGE_PATH), F.lit(json.dumps(_PURGE_BODY)))
+    return patches.union(purges).toDF("zone_name", "step", "method", "path", "body")
+
+
+def cdn_optimise(
+    spark: SparkSession, source: Source, *, domain: str | None = None, keep_cache: bool = False
+) -> DataFrame:
     """Merge the standard settings into the latest known settings of one zone, or of all.
 
     A setting that a zone may not edit is refused without stopping the others. Tiered caching is recorded as
-    on. The merged table is read back and verified, and changes and refusals go to a timestamped log.
+    on. The merged table is read back and verified, and changes and refusals go to a timestamped log. The
+    calls to send are written as ``requests``; unless ``keep_cache`` is set, each zone's end with a full purge.
     """
     fleet = Fleet(spark, source)
     with fleet.run("cdn_optimise", domain=domain) as run:
@@ -50,7 +70,8 @@ def cdn_optimise(spark: SparkSession, source: Source, *, domain: str | None = No
         if lost := wanted.subtract(_replace_zones(run, "cdn_settings", wanted)).first():
             raise VerificationError(f"{lost.zone_name}: {lost.setting_id} was not stored as {lost.setting_value}")
         changes = final.where(~F.col("action").isin("untouched", "unchanged"))
-        run.save(f"change_log-{fleet.settings.stamp}", changes.withColumn("changed_at", moment(fleet.settings.as_of)))
+        log = changes.withColumn("changed_at", moment(fleet.settings.as_of))
+        run.save_all({f"change_log-{fleet.settings.stamp}": log, "requests": _setting_requests(changes, not keep_cache)})
     return report
 
 

@@ -67,7 +67,7 @@ def cache_rule_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 def zone_rule_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """Evaluate each zone's own cache rules, as last captured before each request, against its traffic."""
     fleet = Fleet(spark, source)
-    checks = responses.successful(responses.of_zone(fleet.table("cdn_captures"), None), "rules")
+    checks = responses.successful(fleet.table("cdn_captures").dropna(subset=["zone_name"]), "rules")
     return cache_rules.evaluate_captured_rules(fleet.table("edge_requests"), checks)
 
 

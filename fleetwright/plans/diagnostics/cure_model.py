@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions import logs
@@ -11,7 +11,8 @@ from fleetwright.functions.text import joined
 from fleetwright.functions.times import moment
 from fleetwright.operators import classifier, diagnosis
 from fleetwright.operators.skew import Lookup
-from fleetwright.plans.training import train_and_evaluate
+from fleetwright.plans.diagnostics.trials import diagnosis_candidates
+from fleetwright.plans.training import load_model, train_and_evaluate
 from fleetwright.sources.workspace import Fleet, Source
 
 _SHRINKAGE = 2.0
@@ -55,7 +56,7 @@ def score_candidates(model: PipelineModel, candidates: DataFrame, trials: DataFr
 def culprit_model(spark: SparkSession, source: Source, *, held_out_days: int = 14) -> DataFrame:
     """Learn cures from the older diagnoses, and score the trials of the last days against their outcome.
 
-    The ``model``, for :func:`score_candidates`, and its ``quality`` are written to the run's folder.
+    The ``model``, for :func:`next_diagnosis_trials`, and its ``quality`` are written to the run's folder.
     """
     fleet = Fleet(spark, source)
     trials = fleet.table("diag_trials")
@@ -65,3 +66,21 @@ def culprit_model(spark: SparkSession, source: Source, *, held_out_days: int = 1
     examples = _described(tests.distinct(), trials).withColumn("held_out", held_out).drop("run_started_at")
     with fleet.run("culprit_model", held_out_days=held_out_days) as run:
         return train_and_evaluate(run, examples, "cured", "score", _SHRINKAGE)
+
+
+def next_diagnosis_trials(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
+    """For each failing run without a culprit so far, order the plugins still to try, the likeliest cure first.
+
+    :func:`culprit_model` must have run in the same workspace.
+    """
+    trials = Fleet(spark, source, site).table("diag_trials")
+    verdicts = diagnosis.run_verdicts(diagnosis.distinct_trials(trials))
+    runs = trials.where(diagnosis.is_baseline()).select("run_id", "site").distinct()
+    unresolved = runs.join(verdicts.where(F.col("verdict") == "unresolved"), "run_id", "left_semi")
+    tried = trials.where(diagnosis.is_valid_test()).select("run_id", "plugin").distinct()
+    candidates = Lookup(diagnosis_candidates(spark, source, site=site), ["site"]).join(unresolved)
+    untried = candidates.join(tried, ["run_id", "plugin"], "left_anti")
+    # A run's candidates come from the plugin list of one install, so each window is small.
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("score"), "test_order"))
+    scored = score_candidates(load_model(spark, source, "culprit_model"), untried, trials)
+    return scored.select("run_id", "site", place.alias("test_order"), "plugin", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions import logs
 from fleetwright.operators import diagnosis
 from fleetwright.operators.ordered import first_row
-from fleetwright.sources.log_files import read_log_files
+from fleetwright.sources.log_files import read_log_lines
 from fleetwright.sources.storage import materialize
 from fleetwright.sources.workspace import Fleet, Source
 
@@ -17,7 +17,7 @@ def read_debug_logs(spark: SparkSession, source: Source, *, log_dir: str | None
     The logs are those of the recorded trials or, with ``log_dir``, the plain files below that folder.
     """
     if log_dir is not None:
-        return diagnosis.parse_logs(read_log_files(spark, log_dir), ["log_file"])
+        return read_log_lines(spark, log_dir).select("*", *diagnosis.line_fields(F.col("line")))
     trials = Fleet(spark, source).table("diag_trials").where(F.col("debug_log") != "")
     return diagnosis.parse_logs(trials.dropDuplicates(diagnosis.TRIAL), diagnosis.TRIAL)
 
@@ -34,20 +34,19 @@ def fatal_error_clusters(spark: SparkSession, source: Source) -> DataFrame:
     taken out. Each fault comes with its reach, when it was seen, its earliest line as an example, and the
     plugin or theme that it points to most often. ``fault_id`` stays the same from run to run.
     """
-    line = F.col("line")
+    message = F.col("message")
+    # A run repeats its few messages in trial after trial, so they are counted before they are taken apart.
     sightings = materialize(
         diagnosis.all_fatal_lines(Fleet(spark, source).table("diag_trials"))
-        .groupBy(
-            logs.fault_signature(line, F.col("site")).alias("signature"),
-            logs.failing_component(line).alias("component"),
-            "site",
-            "run_id",
-        )
+        .groupBy(logs.fatal_message(F.col("line")).alias("message"), "site", "run_id")
         .agg(
             F.count("*").alias("lines"),
             F.min(F.struct("started_at", "line")).alias("first"),
             F.max("started_at").alias("last_seen"),
         )
+        .withColumn("signature", logs.fault_signature(message, F.col("site")))
+        .withColumn("component", logs.failing_component(message))
+        .drop("message")
     )
     faults = sightings.groupBy("signature").agg(
         F.sum("lines").alias("fatal_lines"),

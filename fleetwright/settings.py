@@ -41,6 +41,10 @@ class Settings:
     ignore_case: bool = False
     disabled_rules: tuple[str, ...] = ()
 
+    # Streams. Without a limit, such as "7 days", on how long after its first delivery a row can come again,
+    # they remember every key for good.
+    repeats_within: str | None = None
+
     # File names that pulls leave behind, and path segments that deployments leave behind.
     upload_excludes: tuple[str, ...] = ("*.pdf", "*.docx", "*.zip")
     deploy_excludes: tuple[str, ...] = (".git", "node_modules", ".DS_Store")

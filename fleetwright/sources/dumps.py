@@ -24,7 +24,8 @@ IMPORTED, EMPTY, CUT_OFF, MALFORMED = "imported", "empty", "cut_off", "malformed
 _HEADER = "-- MySQL dump\nSET NAMES utf8mb4;\n"
 _TRAILER = "-- Dump completed"
 # How MySQL writes special characters inside a string, and a date that was never set.
-_ESCAPES = {"'": "'", '"': '"', "\n": "n", "\r": "r", "\0": "0", "\x1a": "Z"}
+_CONTROL_ESCAPES = {"\n": "n", "\r": "r", "\0": "0", "\x1a": "Z"}
+_ESCAPES = {"'": "'", '"': '"', **_CONTROL_ESCAPES}
 _ZERO_DATE = "0000-00-00 00:00:00"
 # A statement takes no further row once it has this size, which keeps it well within MySQL's packet limit.
 _STATEMENT_BYTES = 1024**2
@@ -41,8 +42,7 @@ _FILE_NAME = r"^((?:[^@%/]|%[0-9A-Fa-f]{2})+?)(?:@([0-9]{1,9})of([0-9]{1,9}))?\.
 def _literal(column: str, kind: str) -> Column:
     text = F.col(column).cast("string")
     if kind == "STRING":
-        # Double quotes fill serialized values and HTML, and need no escape between single quotes.
-        text = escape(text, {character: letter for character, letter in _ESCAPES.items() if character != '"'})
+        text = escape(text, {"'": "'"})
     return F.coalesce(text if kind in ("BIGINT", "INT") else joined("'", text, "'"), F.lit("NULL"))
 
 
@@ -57,13 +57,18 @@ def _statement_head(table: str) -> str:
 
 
 def _join_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ``text`` of each batch's rows that agree in all other columns, a statement's worth at a time."""
+    """Join the ``text`` of each batch's rows that agree in all other columns, a statement's worth at a time.
+
+    Control characters can stand only inside strings, so they are escaped here, once for the whole statement.
+    """
     for batch in batches:
         keys = batch.schema.names[:-1]
         statement = pc.divide(pc.cumulative_sum(pc.binary_length(batch["text"]).cast(pa.int64())), _STATEMENT_BYTES)
         rows = pa.table(batch).append_column("statement", statement)
         grouped = rows.group_by([*keys, "statement"], use_threads=False).aggregate([("text", "list")])
         texts = pc.binary_join(grouped["text_list"], pa.scalar(",", batch["text"].type))
+        for character, letter in _CONTROL_ESCAPES.items():
+            texts = pc.replace_substring(texts, character, "\\" + letter)
         yield from grouped.select(keys).append_column("text", texts).to_batches()
 
 

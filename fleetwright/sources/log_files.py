@@ -1,15 +1,45 @@
-"""Folders of plain debug log files."""
+"""Folders of plain debug log files. Bytes that are not UTF-8 become replacement characters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetwright.operators.skew import Lookup
+from fleetwright.sources.storage import materialize
 
-def read_log_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per non-empty file below ``folder``, with its URI as ``log_file`` and its ``debug_log``.
+_BLOCK = ["log_file", "block_start"]
 
-    Files are read whole, so that lines can be numbered without a shuffle. Bytes that are not UTF-8 become
-    replacement characters. With ``streaming``, files are picked up as they arrive.
+
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of the files below ``folder``, with the file's URI as ``log_file`` and its ``line_no``.
+
+    A large file is split between tasks. Each block counts its own lines, and only those counts are brought
+    together to tell where in the file the block's numbering starts.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = materialize(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("log_file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            "_metadata.file_size",
+            F.monotonically_increasing_id().alias("place"),
+            "value",
+        )
+    )
+    blocks = lines.groupBy(*_BLOCK, "file_size").agg(
+        F.count("*").alias("lines"), F.max("place").alias("last"), F.sum(F.octet_length("value") + 1).alias("bytes")
+    )
+    so_far = Window.partitionBy("log_file").orderBy("block_start")
+    # Counting a line end for every line gives one byte too many where the file's last line has none.
+    unended = F.when(F.sum("bytes").over(so_far) > F.col("file_size"), F.col("last")).alias("unended")
+    numbering = blocks.select(*_BLOCK, (F.sum("lines").over(so_far) - F.col("last")).alias("shift"), unended)
+
+    text = F.make_valid_utf8("value")
+    ends_in_crlf = text.endswith("\r") & ~F.col("place").eqNullSafe(F.col("unended"))
+    line = F.when(ends_in_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
+    numbered = Lookup(numbering, _BLOCK).join(lines, identity=["place"])
+    return numbered.select("log_file", (F.col("place") + F.col("shift")).alias("line_no"), line.alias("line"))
+
+
+def stream_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rotated log that arrives below ``folder``, with its URI as ``log_file`` and its ``debug_log``."""
+    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("log_file"), F.make_valid_utf8("value").alias("debug_log"))

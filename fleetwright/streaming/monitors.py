@@ -4,7 +4,8 @@ Each keeps its table and checkpoint in ``<work_dir>/streams/<name>``, takes in t
 since it last ran and returns the table. With an ``interval``, such as ``"1 minute"``, it keeps running.
 ``files_per_batch`` limits the size of a micro-batch.
 
-There are no watermarks: a row counts however late it comes, and a repeat is recognised however old it is.
+A row counts however late it comes. A repeat is recognised however old it is, unless the setting
+``repeats_within`` lets the streams forget the keys that arrived long ago.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from fleetwright.functions.numbers import total
 from fleetwright.functions.times import hour_start
 from fleetwright.operators import diagnosis, responses
 from fleetwright.operators.probes import complete_pairs
+from fleetwright.operators.repeats import once
 from fleetwright.sources.workspace import Fleet, Source
 from fleetwright.streaming.sinks import StreamTable, maintain
 
@@ -30,7 +32,7 @@ def stream_fatal_lines(
 ) -> DataFrame:
     """Watch the arriving debug logs and append every fatal line, once, to a table."""
     fleet = Fleet(spark, source)
-    lines = diagnosis.all_fatal_lines(fleet.stream("diag_trials", files_per_batch))
+    lines = diagnosis.all_fatal_lines(fleet.stream("diag_trials", files_per_batch), fleet.settings.repeats_within)
     return maintain(_table(fleet, "fatal_lines", lines), interval=interval)
 
 
@@ -39,8 +41,8 @@ def stream_diagnosis_outcomes(
 ) -> DataFrame:
     """Keep each diagnosis run's baseline, culprits and verdict current while its trials arrive."""
     fleet = Fleet(spark, source)
-    verdicts = diagnosis.run_verdicts(diagnosis.distinct_trials(fleet.stream("diag_trials", files_per_batch)))
-    return maintain(_table(fleet, "diagnosis_outcomes", verdicts, "run_id"), interval=interval)
+    trials = diagnosis.distinct_trials(fleet.stream("diag_trials", files_per_batch), fleet.settings.repeats_within)
+    return maintain(_table(fleet, "diagnosis_outcomes", diagnosis.run_verdicts(trials), "run_id"), interval=interval)
 
 
 def stream_probe_pairs(
@@ -48,7 +50,7 @@ def stream_probe_pairs(
 ) -> DataFrame:
     """Append each pair of cache probes once both halves have arrived, showing whether the cache warmed up."""
     fleet = Fleet(spark, source)
-    pairs = complete_pairs(fleet.stream("cdn_captures", files_per_batch))
+    pairs = complete_pairs(fleet.stream("cdn_captures", files_per_batch), fleet.settings.repeats_within)
     return maintain(_table(fleet, "probe_pairs", pairs), interval=interval)
 
 
@@ -64,16 +66,16 @@ def stream_cdn_settings_state(
     succeeded = responses.is_successful(F.col("body"))
     setting = ("zone_name", "setting_id")
     current = (
-        responses.of_zone(captures, None)
-        .where(succeeded)
+        captures.where(F.col("zone_name").isNotNull() & succeeded)
         .select("zone_name", "captured_at", "check_id", F.inline(responses.setting_values(F.col("body"))))
         .groupBy(*setting)
         .agg(F.max(F.struct("captured_at", "check_id", "value")).alias("latest"))
         .select(*setting, F.col("latest.value").alias("setting_value"), "latest.check_id", "latest.captured_at")
     )
+    refused = once(captures.where(~succeeded), ["check_id"], fleet.settings.repeats_within)
     return maintain(
         _table(fleet, "cdn_settings", current, *setting),
-        _table(fleet, "cdn_settings_quarantine", captures.where(~succeeded).dropDuplicates(["check_id"])),
+        _table(fleet, "cdn_settings_quarantine", refused),
         interval=interval,
     )
 
@@ -84,10 +86,11 @@ def stream_cache_status_hourly(
     """Maintain requests, hits and bytes per zone and hour, correcting the hours that late requests touch."""
     fleet = Fleet(spark, source)
     status = F.col("cache_status")
+    requests = fleet.stream("edge_requests", files_per_batch).select(
+        "request_id", "zone_name", hour_start(F.col("requested_at")).alias("hour_start"), status, "bytes_sent"
+    )
     hours = (
-        fleet.stream("edge_requests", files_per_batch)
-        .select("request_id", "zone_name", hour_start(F.col("requested_at")).alias("hour_start"), status, "bytes_sent")
-        .dropDuplicates(["request_id"])
+        once(requests, ["request_id"], fleet.settings.repeats_within)
         .groupBy("zone_name", "hour_start")
         .agg(
             F.count("*").alias("requests"),

@@ -13,12 +13,13 @@ from fleetwright.sources import storage
 
 _BATCH = "_batch"
 
-# No row may be dropped for being late, so state is never expired and belongs on disk rather than on the heap.
+# No row may be dropped for being late, so state lives long and belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

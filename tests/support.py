@@ -115,6 +115,11 @@ def output(spark: SparkSession, workspace: Workspace, name: str, file_format: st
     return spark.read.format(file_format).load(folder)
 
 
+def is_read_from(rows: DataFrame, folder_name: str) -> bool:
+    """Whether ``rows`` are read from files in a folder whose name starts so."""
+    return any(f"/{folder_name}" in path for path in rows.inputFiles())
+
+
 class Stopped(BaseException):
     """Stands for the end of the process, which no error handling gets to see."""
 

@@ -38,6 +38,18 @@ def test_an_audit_of_one_zone_writes_its_findings(spark, two_zones):
     assert findings["cache_ruleset"] == ("present", "present", "OK")
 
 
+def test_part_of_a_name_means_the_first_listed_zone_that_contains_it(spark, workspace):
+    names = ["www.shop.test", "shop.test"]
+    listing = {"step": "zones", "zone_name": None, "body": success([{"id": name, "name": name} for name in names])}
+    checks = [{"zone_name": name, "step": "settings", "body": success([])} for name in reversed(names)]
+    fleet = workspace(cdn_captures=[listing, *checks])
+    for typed, meant in {"shop": "www.shop.test", "shop.test": "shop.test"}.items():
+        assert as_dict(cdn.cdn_zone_check(spark, fleet, domain=typed), "zone_name", "caching") == {meant: "not tested"}
+    for typed in "blog", "":
+        with pytest.raises(ValueError, match="no zone"):
+            cdn.cdn_optimise(spark, fleet, domain=typed)
+
+
 def test_numbers_in_settings_stay_as_written(spark, workspace):
     body = '{"success": true, "result": [{"id": "min_tls_version", "value" : 1.20}, {"value": 0, "id": "ssl"}]}'
     findings = cdn.cdn_audit_settings(spark, workspace(cdn_captures=[{"step": "settings", "body": body}]))
@@ -65,6 +77,18 @@ def test_merged_settings_are_stored_zone_by_zone(spark, two_zones):
         assert (stored("a.test"), stored("b.test")) == (standard | {"ssl": "full", "own": None}, standard)
 
 
+@pytest.mark.parametrize("keep_cache", [False, True])
+def test_the_calls_to_send_leave_out_refused_settings_and_end_with_a_purge(spark, two_zones, keep_cache):
+    cdn.cdn_optimise(spark, two_zones, domain="a.test", keep_cache=keep_cache)
+    requests = output(spark, two_zones, "requests")
+    bodies = {path: json.loads(body) for path, body in as_dict(requests.where("step = 1"), "path", "body").items()}
+    assert len(bodies) == 14 and "settings/ssl" not in bodies
+    assert bodies["settings/http3"] == bodies["argo/tiered_caching"] == {"value": "on"}
+    assert bodies["settings/browser_cache_ttl"] == {"value": 0}
+    assert bodies["settings/minify"] == {"value": {"css": "off", "html": "off", "js": "off"}}
+    assert as_dict(requests.where("step = 2"), "path", "method") == ({} if keep_cache else {"purge_cache": "POST"})
+
+
 def test_only_new_rulesets_carry_name_kind_and_phase(spark, two_zones):
     cdn.cdn_ruleset_upsert(spark, two_zones)
     bodies = as_dict(output(spark, two_zones, "requests"), "method", "body")
@@ -129,6 +153,11 @@ def test_the_hit_model_beats_the_overall_rate_and_can_be_loaded(spark, sample_di
     unseen = score_requests(load_model(spark, fleet, "cache_hit_model"), Fleet(spark, odd_dir).table("edge_requests"))
     assert all(0 < row.probability < 1 for row in unseen.collect())
 
+    requests = score_requests(load_model(spark, fleet, "cache_hit_model"), Fleet(spark, fleet).table("edge_requests"))
+    missed = {row for row in requests.collect() if row.probability >= 0.8 and (row.cache_status or "HIT").upper() != "HIT"}
+    reported = cdn.unexpected_cache_misses(spark, fleet).collect()
+    assert missed and {row[:2]: row.misses for row in reported} == bag((row.zone_name, row.path) for row in missed)
+
 
 def test_the_hit_model_needs_no_training_data(spark, workspace):
     scored = cdn.cache_hit_model(spark, workspace(edge_requests=[{"cache_status": "HIT"}, {"cache_status": None}]))

@@ -9,7 +9,18 @@ from fleetwright import Fleet
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.plans import databases
 from fleetwright.sources.workspace import VerificationError
-from tests.support import as_dict, bag, interrupted_at, output, output_folders, plugin, replaced, serialize, snapshot_rows
+from tests.support import (
+    as_dict,
+    bag,
+    interrupted_at,
+    is_read_from,
+    output,
+    output_folders,
+    plugin,
+    replaced,
+    serialize,
+    snapshot_rows,
+)
 
 LIVE, LOCAL, STAGING = "https://shop.example", "https://shop.localhost", "https://shop.staging.example"
 
@@ -84,7 +95,7 @@ def test_a_pull_that_loses_rows_fails_and_restores_the_backup(spark, two_sites,
     with pytest.raises(VerificationError, match="shop: expected 7 rows, found 6"):
         databases.pull_staging_db(spark, two_sites)
     assert contents(spark, two_sites, "local") == contents(spark, two_sites.data_dir, "local")
-    assert "/backup-" in Fleet(spark, two_sites).table("wp_posts", "local").inputFiles()[0]
+    assert is_read_from(Fleet(spark, two_sites).table("wp_posts", "local"), "backup-")
 
 
 def test_pulling_twice_gives_the_same_posts(spark, two_sites):
@@ -104,13 +115,15 @@ def test_a_restarted_push_keeps_its_first_backup(spark, two_sites):
     before = contents(spark, two_sites.data_dir, "stage")
     assert contents(spark, two_sites, "stage") == before
     backups = output_folders(two_sites, "backup-*/*")
+    replaced_posts = contents(spark, two_sites, "stage", "shop")["wp_posts"]
 
     options = databases.push_staging_db(spark, two_sites)
     assert as_dict(options, "option_name", "option_value") == {"siteurl": STAGING, "blog_public": "0"}
     assert only_row(spark, two_sites, "wp_posts", "stage").post_content == f"<a href='{STAGING}/é'>local</a>"
     assert plugin_statuses(spark, two_sites, "stage")["wp-seopress"] == "inactive"
+    assert contents(spark, two_sites, "stage", "down") == contents(spark, two_sites.data_dir, "stage", "down")
     assert output_folders(two_sites, "backup-*/*") == backups
-    assert bag(output(spark, two_sites, "backup-*/wp_posts")) == before["wp_posts"]
+    assert bag(output(spark, two_sites, "backup-*/wp_posts")) == replaced_posts
 
 
 def test_pushed_options_match_the_plain_version(spark, odd_workspace):
@@ -164,6 +177,29 @@ def test_a_first_deployment_survives_a_stop_and_happens_once(
     assert contents(spark, fleet, env) == before
 
 
+@pytest.mark.parametrize(
+    ("deploy", "option", "env", "url"),
+    [
+        (databases.first_deploy_staging, {"subdomain": "preview"}, "stage", "https://preview.staging.example"),
+        (databases.first_deploy_production, {"domain": "www.shop.test"}, "prod", "https://www.shop.test"),
+    ],
+    ids=["staging", "production"],
+)
+def test_one_site_can_be_deployed_under_another_host(spark, workspace, deploy, option, env, url):
+    fleet = workspace(installs=[{"site": "shop"}, {"site": "other"}], **database("local", LOCAL))
+    with pytest.raises(ValueError, match="single site"):
+        deploy(spark, fleet, **option)
+    deploy(spark, fleet, site="shop", **option)
+    options = Fleet(spark, fleet).table("wp_options", env)
+    assert as_dict(options, "option_name", "option_value")["siteurl"] == url
+    assert as_dict(Fleet(spark, fleet).table("installs", env), "site", "remote_url") == {"shop": url}
+
+
+def test_a_secret_can_be_reset_by_user_id(spark, two_sites):
+    report = databases.reset_admin_password(spark, two_sites, site="down", user_id=7)
+    assert bag(report) == bag([("down", 7, "id", "someone", True)])
+
+
 def test_resetting_the_admin_changes_one_secret_and_shows_none(spark, two_sites):
     report = databases.reset_admin_password(spark, two_sites, site="shop")
     assert bag(report) == bag([("shop", 2, "login", "admin", True)])

@@ -10,9 +10,9 @@ from fleetwright.operators.diagnosis import parse_logs
 from fleetwright.plans import diagnostics
 from fleetwright.plans.diagnostics.cure_model import score_candidates
 from fleetwright.plans.training import load_model
-from fleetwright.sources.log_files import read_log_files
+from fleetwright.sources.log_files import read_log_lines, stream_log_files
 from fleetwright.streaming.sinks import StreamTable, maintain
-from tests.support import NOW, as_dict, bag, output, snapshot_rows
+from tests.support import NOW, as_dict, bag, output, plugin, session_settings, snapshot_rows
 
 
 def fatal(message, site="shop", component="plugins/forms", line=1):
@@ -49,11 +49,20 @@ def test_plain_log_files_parse_like_recorded_logs(spark, odd_dir, tmp_path):
 
     # These bytes are corrupted on purpose.
     (folder / "binary.log").write_bytes(b"\xff Fatal error")
-    lines = parse_logs(read_log_files(spark, str(folder), streaming=True), ["log_file"])
+    lines = parse_logs(stream_log_files(spark, str(folder)), ["log_file"])
     streamed = bag(maintain(StreamTable(lines, str(tmp_path / "table"))))
     assert [row[1:] for row in streamed - bag(from_files)] == [(1, "� Fatal error", None, None, True)]
 
 
+def test_a_large_log_file_is_split_between_tasks_and_numbered_throughout(spark, tmp_path):
+    lines = [f"é {number}" * (number % 7) for number in range(3000)] + ["unended\r"]
+    (tmp_path / "debug.log").write_bytes("\r\n".join(lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        read = read_log_lines(spark, str(tmp_path))
+    assert as_dict(read, "line_no", "line") == dict(enumerate(lines, 1))
+    assert read.rdd.getNumPartitions() > 10
+
+
 def test_faults_ignore_site_path_and_number(spark, workspace):
     logs = {
         "a": fatal("Table 'a.x' at /var/a has 12 rows", "a") * 2 + fatal("Class A exists", "a"),
@@ -109,6 +118,25 @@ def test_the_cure_model_ranks_as_well_as_reading_the_log(spark, sample_dir, tmp_
     assert bag(rescored) == bag(scored.select("run_id", "plugin", "score"))
 
 
+def test_the_plugin_that_the_baseline_blames_is_tried_next(spark, workspace):
+    worked = {"deactivated": True, "request_ok": True}
+
+    def run(number, days_ago, blamed, tried):
+        shared = worked | {"run_id": number, "started_at": NOW - timedelta(days=days_ago)}
+        log = fatal("Boom", component=f"plugins/{blamed}")
+        return [
+            shared | {"trial_no": at, "plugin": name, "debug_log": None if name == blamed else log}
+            for at, name in enumerate([None, *tried])
+        ]
+
+    history = [trial for number in range(30) for trial in run(number, 30, "abc"[number % 3], "abc")]
+    installs = [{"extensions": [plugin(name) for name in "abc"]}]
+    fleet = workspace(installs=installs, diag_trials=history + run(99, 0, blamed="c", tried="a"))
+    diagnostics.culprit_model(spark, fleet)
+    upcoming = diagnostics.next_diagnosis_trials(spark, fleet).drop("score")
+    assert bag(upcoming) == bag([(99, "shop", 1, "c"), (99, "shop", 2, "b")])
+
+
 def test_the_cure_model_copes_with_odd_trials(spark, odd_workspace):
     with pytest.raises(FileNotFoundError):
         load_model(spark, odd_workspace, "culprit_model")

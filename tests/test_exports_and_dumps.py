@@ -12,7 +12,7 @@ from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.plans import databases
 from fleetwright.plans.databases.exports import read_export
 from fleetwright.sources.mysql import MySqlInstall
-from tests.support import NOW, as_dict, bag, interrupted_at, output_folders, serialize, session_settings
+from tests.support import NOW, as_dict, bag, interrupted_at, is_read_from, output_folders, serialize, session_settings
 
 CLOSING = "-- Dump completed on 2025-01-15  0:00:00\n"
 
@@ -45,7 +45,7 @@ def test_dumps_make_an_exact_trip_there_and_back(spark, odd_workspace):
 
     (folder,) = output_folders(odd_workspace, "dumps")
     report = databases.import_sql_dumps(spark, odd_workspace, dump_dir=folder, env="stage")
-    assert as_dict(report, "site", "rows_imported") == as_dict(manifest, "site", "statements")
+    assert as_dict(report, "site", "rows_imported") == as_dict(manifest, "site", "rows_dumped")
     before, after = Fleet(spark, odd_workspace.data_dir), Fleet(spark, odd_workspace)
     dumped = F.col("site").isin(*files)
     for name, rows in after.databases("stage").items():
@@ -53,6 +53,14 @@ def test_dumps_make_an_exact_trip_there_and_back(spark, odd_workspace):
         assert bag(rows.drop("env")) == bag(expected.drop("env"))
 
 
+def test_a_dump_gathers_rows_into_statements_of_limited_size(spark, workspace):
+    fleet = workspace(installs=[{"reachable": True}], wp_postmeta=[{"meta_value": "x" * 100_000}] * 40)
+    databases.export_sql_dumps(spark, fleet, env="local")
+    (folder,) = output_folders(fleet, "dumps")
+    statements = [line for line in (Path(folder) / "shop.sql").read_text().split("\n") if line.startswith("INSERT")]
+    assert len(statements) == 4 and max(map(len, statements)) < 1_200_000
+
+
 @pytest.fixture
 def dump_dir(tmp_path):
     """Dumps as other tools write them. The broken ones are corrupted on purpose."""
@@ -72,6 +80,9 @@ def dump_dir(tmp_path):
         "mid-line": option[:-9],
         "half@1of2": option + CLOSING,
         "open-quote": option.replace("'new'", "'new") + CLOSING,
+        "no-semicolon": option.replace(";", "") + CLOSING,
+        "comma-last": option.replace(";", ",;") + CLOSING,
+        "no-values": option.replace("VALUES", "SET") + CLOSING,
         "too-few": option.replace(",'yes'", "") + CLOSING,
         "wrong-type": option.replace("(1,", "('one',") + CLOSING,
         "key-twice": option + option + CLOSING,
@@ -93,6 +104,7 @@ def test_broken_dumps_are_refused_site_by_site(spark, workspace, dump_dir):
         | dict.fromkeys(["zero-bytes", "no-rows"], "empty")
         | dict.fromkeys(["no-closing", "mid-line", "half"], "cut_off")
         | dict.fromkeys(["open-quote", "too-few", "wrong-type", "key-twice"], "malformed")
+        | dict.fromkeys(["no-semicolon", "comma-last", "no-values"], "malformed")
     )
     imported = Fleet(spark, fleet)
     assert bag(imported.table("wp_options").drop("env", "option_id")) == bag(
@@ -113,7 +125,7 @@ def test_a_failed_import_restores_the_backup(spark, workspace, dump_dir):
         databases.import_sql_dumps(spark, fleet, dump_dir=dump_dir)
     options = Fleet(spark, fleet).table("wp_options", "local")
     assert as_dict(options, "site", "option_name") == {"good": "old"}
-    assert "/backup-" in options.inputFiles()[0] and (Path(dump_dir) / "good.sql").exists()
+    assert is_read_from(options, "backup-") and (Path(dump_dir) / "good.sql").exists()
 
 
 def test_a_mysql_table_is_read_in_ranges_and_mapped_to_the_declared_columns(spark, monkeypatch):

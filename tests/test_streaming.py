@@ -1,14 +1,16 @@
 """Streams end with the batch result, however their input is ordered, split, repeated or interrupted."""
 
 import random
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fleetwright import Fleet, Workspace, streaming
+from fleetwright import Fleet, Settings, Workspace, streaming
 from fleetwright.definitions import sql_definition
+from fleetwright.operators.repeats import once
 from fleetwright.sources import storage
 from fleetwright.streaming.sinks import StreamTable, maintain
 from tests.support import as_dict, bag, snapshot_rows, sql_over, write_rows
@@ -48,6 +50,27 @@ def test_late_repeated_and_interrupted_input_gives_the_batch_result(spark, odd_d
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(("repeats_within", "requests"), [("1 hour", 2), ("1 millisecond", 3)])
+def test_a_limit_on_repeats_frees_their_state_and_loses_no_late_row(spark, tmp_path, repeats_within, requests):
+    fleet = Workspace(str(tmp_path), str(tmp_path / "work"), Settings(repeats_within=repeats_within))
+    first, very_late = {"request_id": 1}, {"request_id": 2, "requested_at": datetime(2001, 1, 1)}
+    for number, row in enumerate([first, very_late, first]):
+        write_rows(tmp_path / "edge_requests.parquet" / f"{number}.parquet", "edge_requests", [row])
+        hours = streaming.stream_cache_status_hourly(spark, fleet)
+    counts = as_dict(hours, "hour_start", "requests")
+    assert len(counts) == 2 and sum(counts.values()) == requests
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    flood = [{"request_id": 7}] * 20_000 + [{"request_id": 8}]
+    write_rows(tmp_path / "edge_requests.parquet" / "0.parquet", "edge_requests", flood)
+    table = StreamTable(once(Fleet(spark, tmp_path).stream("edge_requests"), ["request_id"]), str(tmp_path / "once"))
+    query = table.start()
+    query.awaitTermination()
+    assert bag(table.read().select("request_id")) == bag([(7,), (8,)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_unsuccessful_settings_responses_are_quarantined_once(spark, odd_workspace):
     streaming.stream_cdn_settings_state(spark, odd_workspace)
     quarantined = spark.read.parquet(f"{odd_workspace.work_dir}/streams/cdn_settings_quarantine/batches/*/*")

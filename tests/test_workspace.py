@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwright import Fleet, Settings
+from fleetwright.operators.skew import site_set
 from fleetwright.sources import storage
 from fleetwright.sources.workspace import ConcurrentChangeError
-from tests.support import as_dict, interrupted_at, output_folders
+from tests.support import as_dict, interrupted_at, output, output_folders
 
 
 @pytest.fixture
@@ -40,6 +41,53 @@ def test_jobs_build_on_each_other_and_leave_the_snapshot_alone(spark, three_inst
     assert set(prefixes(Fleet(spark, three_installs.data_dir)).values()) == {"old"}
 
 
+PLACES = [(site, env) for site in "abc" for env in ("prod", "local")]
+
+
+@pytest.fixture
+def three_sites(workspace):
+    return workspace(installs=[{"site": site, "env": env, "table_prefix": "old"} for site, env in PLACES])
+
+
+def prefixes_by_install(fleet, env=None):
+    rows = fleet.table("installs", env).collect()
+    assert len(rows) == len({(row.site, row.env) for row in rows})
+    return {(row.site, row.env): row.table_prefix for row in rows}
+
+
+def test_a_job_on_one_site_reads_backs_up_and_writes_only_that_site(spark, three_sites):
+    set_prefix(Fleet(spark, three_sites, "a"), "local", "new", back_up=True)
+    for name, prefix in {"backup-*/installs": "old", "tables/installs": "new"}.items():
+        assert as_dict(output(spark, three_sites, name), "site", "table_prefix") == {"a": prefix}
+
+    set_prefix(Fleet(spark, three_sites, "b"), "local", "later")
+    Fleet(spark, three_sites).restore(1)
+    assert prefixes_by_install(Fleet(spark, three_sites)) == dict.fromkeys(PLACES, "old") | {("b", "local"): "later"}
+
+
+def test_many_small_changes_are_folded_into_one(spark, three_sites, monkeypatch):
+    monkeypatch.setattr("fleetwright.sources.workspace._MAX_PARTIAL_CHANGES", 2)
+    expected = dict.fromkeys(PLACES, "old")
+    changed = [("a", "local"), ("b", None), ("a", "prod"), ("c", "local"), (None, "prod"), ("b", "prod"), ("c", None)]
+    for number, (site, env) in enumerate(changed):
+        set_prefix(Fleet(spark, three_sites, site), env, str(number))
+        expected |= {place: str(number) for place in PLACES if site in (None, place[0]) and env in (None, place[1])}
+        fleet = Fleet(spark, three_sites)
+        assert prefixes_by_install(fleet) == expected
+        assert prefixes_by_install(fleet, "local") | prefixes_by_install(fleet, "prod") == expected
+        assert sum(change.sites is not None for change in fleet.changes("installs", "local")) <= 2
+
+
+def test_readers_never_have_to_shuffle_for_a_long_list_of_changed_sites(spark, three_sites, at_scale):
+    fleet = Fleet(spark, three_sites)
+    changed = fleet.table("installs", "local").where("site <> 'c'")
+    with fleet.run("lose_one_and_change_one") as run:
+        left = changed.where("site = 'a'").withColumn("table_prefix", F.lit("new"))
+        run.stage({"installs": left}, "local", site_set(changed))
+    assert prefixes_by_install(fleet.reopened(), "local") == {("a", "local"): "new", ("c", "local"): "old"}
+    assert [change.sites for change in fleet.reopened().changes("installs")] == [None]
+
+
 def test_a_stopped_run_shows_nothing_and_resumes_with_its_finished_outputs(spark, three_installs):
     with interrupted_at("report"):
         set_prefix(Fleet(spark, three_installs), "local", "new", back_up=True)
