@@ -13,13 +13,14 @@ _STAMP = r"^\[[0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\]"
 _LEVEL = _STAMP + " PHP ([^:]*):"
 
 # What differs between two reports of one fault, and what stands for it in the fault's signature.
-_PLACE = r"(?s) in (?:/|[A-Za-z]:\\).*?(?: on line |:)[0-9]+\s*\z"
+_BEFORE_PLACE = r"(?s)^(?=.*(?: on line |:)[0-9]++\s*+\z)(.*?) in (?:/|[A-Za-z]:\\).*"
 _VARIABLE_PARTS = {
     r"\b[a-z]+://[^ \t'\")]+": "<url>",
     r"(?<![\w>])/[^ \t'\"():]+": "<path>",
     r"\b0x[0-9a-fA-F]+|[0-9]+(?:\.[0-9]+)?": "<n>",
     r"\s+": " ",
 }
+_NAMES = r"""(?<!\w)(?:"[^"]*+"|'[^']*+')|(?<![\w:\\])[\w:\\]++(?=\(\))"""
 
 
 def log_lines(log: Column) -> Column:
@@ -71,7 +72,7 @@ def fatal_message(line: Column) -> Column:
 def fault_signature(message: Column, site: Column) -> Column:
     """A fatal line's message with its place, site name, URLs, paths and numbers taken out."""
     names_site = (site != "") & message.contains(site)
-    message = F.regexp_replace(message, _PLACE, "")
+    message = F.regexp_replace(message, _BEFORE_PLACE, "$1")
     whole_name = joined(r"(?<!\w)", F.regexp_replace(site, r"\p{Punct}", r"\\$0"), r"(?!\w)")
     message = F.regexp_replace(message, F.when(names_site, whole_name).otherwise("(?!)"), F.lit("<site>"))
     for pattern, stand_in in _VARIABLE_PARTS.items():
@@ -79,6 +80,11 @@ def fault_signature(message: Column, site: Column) -> Column:
     return F.trim(message)
 
 
+def fault_family(signature: Column) -> Column:
+    """A signature without its quoted names and function names, which faults of one kind have in common."""
+    return F.regexp_replace(signature, _NAMES, "<name>")
+
+
 def plugins_named(text: Column) -> Column:
     """The distinct plugin folders in the paths that ``text`` mentions."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"/plugins(?=/([^/\n]+)/)")))

@@ -91,9 +91,9 @@ def largest(stats: DataFrame, count: int) -> DataFrame:
     return ranked.select(*INSTALL, "size_rank", "table_name", "total_bytes", megabytes)
 
 
-def _classify(tables: DataFrame, installs: DataFrame, how: str) -> DataFrame:
+def _classify(tables: DataFrame, installs: DataFrame, how: str, origin: DataFrame | None = None) -> DataFrame:
     prefixes = Lookup(installs.select(*INSTALL, "table_prefix"), INSTALL)
-    return prefixes.join(tables, how, identity=_TABLE).withColumns(
+    return prefixes.join(tables, how, identity=_TABLE, origin=origin).withColumns(
         {"safety": table_safety(F.col("table_name"), _prefix()), "size_mb": size_mb(or_zero("total_bytes"))}
     )
 
@@ -101,7 +101,7 @@ def _classify(tables: DataFrame, installs: DataFrame, how: str) -> DataFrame:
 def numbered_tables(stats: DataFrame, installs: DataFrame) -> DataFrame:
     """Every base table with its ``safety``, ``size_mb`` and ``table_no``, counted from the install's largest."""
     tables = _with_bytes(stats.where(_is_base_table()))
-    return _classify(number_rows(tables, INSTALL, _LARGEST_FIRST, "table_no"), installs, "left")
+    return _classify(number_rows(tables, INSTALL, _LARGEST_FIRST, "table_no"), installs, "left", origin=tables)
 
 
 def select_tables(stats: DataFrame, installs: DataFrame, selection: str) -> DataFrame:
@@ -116,7 +116,7 @@ def select_tables(stats: DataFrame, installs: DataFrame, selection: str) -> Data
     items = selection.replace(" ", "").split(",")
     numbers = sorted({int(item) for item in items if item.isdecimal() and int(item) < 2**31})
     leading = top_rows(tables, INSTALL, _LARGEST_FIRST, max(numbers, default=0), "table_no")
-    return _classify(leading.where(F.col("table_no").isin(numbers)), installs, "inner")
+    return _classify(leading.where(F.col("table_no").isin(numbers)), installs, "inner", origin=tables)
 
 
 def selection_summary(selected: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from fleetwright.sources.storage import materialize_measured
 
 # Once the nodes are broadcast, further jumps in the same pass cost no shuffle.
 _JUMPS_PER_BROADCAST = 3
+# Estimated sizes multiply with every join, until computing them takes longer than the work. A table resets them.
+_PASSES_PER_TABLE = 5
 
 
 def _jump(state: DataFrame, nodes: Lookup, keep_dead_ends: bool) -> DataFrame:
@@ -31,23 +33,26 @@ def _jump(state: DataFrame, nodes: Lookup, keep_dead_ends: bool) -> DataFrame:
     return kept.withColumns(moved).drop("ahead")
 
 
+def _one_pass(state: DataFrame, keys: Sequence[str], size: int, keep_dead_ends: bool) -> DataFrame:
+    steps = state.select(*keys, F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("ahead"))
+    nodes = Lookup(steps, [*keys, "target"], size)
+    if not nodes.fits_broadcast:
+        return _jump(state.where(~F.col("ended")), nodes, keep_dead_ends).unionByName(state.where("ended"))
+    for _ in range(_JUMPS_PER_BROADCAST):
+        state = _jump(state, nodes, keep_dead_ends)
+    return state
+
+
 def _jump_to_ends(state: DataFrame, keys: Sequence[str], keep_dead_ends: bool) -> DataFrame:
-    ended, size = F.col("ended"), row_bytes(state)
-    finished, finished_bytes, unfinished = state.limit(0), 0, None
+    figures = {"unfinished": F.count_if(~F.col("ended")), "size": total(row_bytes(state))}
+    passes, unfinished = 0, None
     while True:
-        state, measured = materialize_measured(
-            state, unfinished=F.count_if(~ended), bytes=total(size), finished_bytes=total(F.when(ended, size))
-        )
-        known = finished.unionByName(state)
+        passes += 1
+        state, measured = materialize_measured(state, as_table=passes % _PASSES_PER_TABLE == 0, **figures)
         # A chain with an end loses at least one unfinished node per pass. What is left runs in circles.
         if measured["unfinished"] in (0, unfinished):
-            return known
-        steps = known.select(*keys, F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("ahead"))
-        nodes = Lookup(steps, [*keys, "target"], size=finished_bytes + measured["bytes"])
-        finished, state = finished.unionByName(state.where(ended)), state.where(~ended)
-        finished_bytes, unfinished = finished_bytes + measured["finished_bytes"], measured["unfinished"]
-        for _ in range(_JUMPS_PER_BROADCAST if nodes.fits_broadcast else 1):
-            state = _jump(state, nodes, keep_dead_ends)
+            return state
+        state, unfinished = _one_pass(state, keys, measured["size"], keep_dead_ends), measured["unfinished"]
 
 
 def _first_hop(links: DataFrame, keys: Sequence[str]) -> DataFrame:

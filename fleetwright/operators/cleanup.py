@@ -105,13 +105,13 @@ def missing_posts(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
     return postmeta.select(*POST).distinct().join(post_keys(posts), list(POST), "left_anti")
 
 
-def mark_orphans(postmeta: DataFrame, missing: DataFrame) -> DataFrame:
+def mark_orphans(postmeta: DataFrame, missing: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add ``is_orphan``: whether a row's ``post_id`` is null or names one of the ``missing`` posts.
 
     Missing posts are found on the key columns alone. They are far fewer than the posts that exist, so the
     metadata values can stay where they are long after a list of all posts has outgrown a broadcast.
     """
-    marked = membership(missing, POST, "is_orphan").join(postmeta, "left", identity=["meta_id"])
+    marked = membership(missing, POST, "is_orphan").join(postmeta, "left", identity=["meta_id"], origin=origin)
     return marked.withColumn("is_orphan", F.col("post_id").isNull() | holds(F.col("is_orphan")))
 
 
@@ -176,14 +176,15 @@ class Cleanup:
         """
         cleaned = {}
         for table, conditions in self._conditions.items():
-            key = TABLES[table].key
-            rows = sites.keep(self._tables[table], identity=key)
+            stored, key = self._tables[table], TABLES[table].key
+            rows = sites.keep(stored, identity=key)
             if _ORPHANS in conditions:
-                rows = mark_orphans(rows, self._per_post.where("is_orphan"))
+                rows = mark_orphans(rows, self._per_post.where("is_orphan"), origin=stored)
             doomed = holds(any_of(conditions.values()))
             kept = rows.where(~doomed)
             if table == "wp_options":
                 value_name = transient_value_name(F.col("option_name")).alias("option_name")
-                kept = Lookup(self._tables[table].where(doomed).select(*INSTALL, value_name), key).drop(kept, key)
-            cleaned[table] = kept.select(self._tables[table].columns)
+                values = Lookup(stored.where(doomed).select(*INSTALL, value_name), key)
+                kept = values.drop(kept, identity=key, origin=stored)
+            cleaned[table] = kept.select(stored.columns)
         return cleaned

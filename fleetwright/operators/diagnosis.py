@@ -51,7 +51,7 @@ def trial_outcomes(trials: DataFrame) -> DataFrame:
         .when(F.col("fatal_lines") == 0, "culprit")
         .otherwise("still_failing")
     )
-    marked = healthy_runs.join(distinct_trials(trials), "left", identity=TRIAL)
+    marked = healthy_runs.join(distinct_trials(trials), "left", identity=TRIAL, origin=trials)
     return marked.withColumn("outcome", outcome).drop("healthy_run")
 
 

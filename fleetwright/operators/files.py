@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions import paths
 from fleetwright.functions.numbers import or_zero, total
 from fleetwright.functions.text import starts_with_any
-from fleetwright.operators.skew import site_set
+from fleetwright.operators.skew import Lookup, site_set
 from fleetwright.operators.tables import upsert
 from fleetwright.sources.schemas import INSTALL, TABLES
 
@@ -36,6 +36,11 @@ def uploads(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("path").startswith(paths.UPLOADS))
 
 
+def files_of(listing: DataFrame, sites: Lookup) -> DataFrame:
+    """The files of the given sites, each once. Repeats go first, because salting cannot spread equal rows."""
+    return sites.keep(listing.distinct(), identity=["path"], origin=listing)
+
+
 def is_shipped(theme_path: Column) -> Column:
     """Whether a file, named from the top of its theme, belongs on a server."""
     top_level_php = theme_path.endswith(".php") & ~theme_path.contains("/") & ~theme_path.startswith(".")
@@ -72,7 +77,7 @@ def sync_plan(source: DataFrame, target: DataFrame, sites: DataFrame) -> DataFra
     )
     return (
         site_set(sites)
-        .keep(paired, identity=["path"])
+        .keep(paired, identity=["path"], origin=both)
         .withColumn("state", state)
         .withColumn("bytes_to_send", or_zero(F.when(needs_transfer(), F.col("size"))))
         .drop("in_source", "in_target")

@@ -40,7 +40,7 @@ class Slices:
         sample = self._hot.mark(rows.select(*keys, *order).sample(spacing / self._hot.rows_per_piece, seed=0))
         cuts = F.filter(F.sort_array(F.collect_list(F.struct(*order))), lambda _, at: at % spacing == spacing - 1)
         per_group = sample.where(F.col(PIECES) > 1).groupBy(F.struct(*keys).alias(_GROUP)).agg(cuts.alias("_cuts"))
-        self._cuts = Lookup(per_group, [_GROUP])
+        self._cuts = Lookup(per_group, [_GROUP], bounded=True)
         self._most_cuts = self._cuts.table.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     def __bool__(self) -> bool:
@@ -67,7 +67,7 @@ class Slices:
 
     def continued(self, rows: DataFrame, summary: DataFrame, name: str, combined: Column) -> DataFrame:
         """Set ``name`` to ``combined``, which sees what ``summary`` says about the slices before a row's own."""
-        earlier = Lookup(summary, [_GROUP, _SLICE]).join(rows, "left", identity=self.order)
+        earlier = Lookup(summary, [_GROUP, _SLICE], bounded=True).join(rows, "left", identity=self.order)
         return earlier.withColumn(name, combined).drop(_GROUP, _SLICE, _LAST_SLICE, _EARLIER)
 
 

@@ -92,40 +92,44 @@ class Lookup:
 
     The table is computed once, into a checkpoint, and measured on the way; a caller that has done so already
     passes its ``size`` in bytes. Within ``spark.fleetwright.broadcastBytes`` it is broadcast and the "many"
-    side is not shuffled at all. Beyond that, or if the session has broadcast joins switched off, both sides
-    are shuffled with the hot keys salted.
+    side is not shuffled at all. Beyond that, both sides are shuffled with the hot keys salted. So they are if
+    the session has broadcast joins switched off, unless the number of rows is ``bounded`` whatever the data.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None, bounded: bool = False) -> None:
         if size is None:
             table, measured = materialize_measured(table, size=total(row_bytes(table)))
             size = measured["size"]
-        may_broadcast = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.table, self.keys = table, list(keys)
-        self.fits_broadcast = may_broadcast and size <= _setting(table, BROADCAST_BYTES)
+        self.fits_broadcast = size <= _setting(table, BROADCAST_BYTES) and (bounded or not switched_off)
 
-    def join(self, rows: DataFrame, how: str = "inner", identity: Sequence[str] | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "inner", identity: Sequence[str] = (), origin: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        ``identity`` names columns that tell the rows of one key apart; by default all columns do.
+        ``identity`` names columns that tell the rows of one key apart; by default all columns do. If ``rows``
+        are costly to compute, hot keys can be looked for in the plain table that is their ``origin``.
         """
         table = self.table.select(self.keys) if how in ("left_semi", "left_anti") else self.table
         if self.fits_broadcast:
             joined = rows.join(F.broadcast(table), self.keys, how)
-        elif hot := HotKeys(rows, self.keys):
+        elif hot := HotKeys(rows if origin is None else origin, self.keys):
             salted = hot.split(rows, identity or rows.columns).drop(PIECES)
             joined = salted.join(hot.replicate(table).drop(PIECES), [*self.keys, PIECE], how).drop(PIECE)
         else:
             joined = rows.join(table, self.keys, how)
-        return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+        in_order = list(dict.fromkeys(rows.columns + joined.columns))
+        return joined if joined.columns == in_order else joined.select(in_order)
 
-    def keep(self, rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame, identity: Sequence[str] = (), origin: DataFrame | None = None) -> DataFrame:
         """The rows whose key is in the table."""
-        return self.join(rows, "left_semi", identity)
+        return self.join(rows, "left_semi", identity, origin)
 
-    def drop(self, rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+    def drop(self, rows: DataFrame, identity: Sequence[str] = (), origin: DataFrame | None = None) -> DataFrame:
         """The rows whose key is null or not in the table."""
-        return self.join(rows, "left_anti", identity)
+        return self.join(rows, "left_anti", identity, origin)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`keep` where that takes no shuffle, and else all rows. It only ever saves work."""

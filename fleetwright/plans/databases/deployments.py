@@ -10,7 +10,7 @@ from fleetwright.functions import extensions, paths
 from fleetwright.functions.numbers import total
 from fleetwright.functions.text import after_prefix, blank_to_null, holds, joined, starts_with_any
 from fleetwright.functions.urls import site_host, site_url
-from fleetwright.operators.files import after_transfers
+from fleetwright.operators.files import after_transfers, files_of
 from fleetwright.operators.installs import with_connection
 from fleetwright.operators.options import hide_from_search
 from fleetwright.operators.rewrite import Replacements
@@ -71,7 +71,7 @@ def _without_unshipped_plugins(fleet: Fleet, files: DataFrame) -> DataFrame:
 def _deploy(fleet: Fleet, candidates: DataFrame, deployment: _Deployment, **options: str | None) -> DataFrame:
     """Deploy the local installs in ``candidates`` and return the figures of each."""
     env, local = deployment.env, fleet.databases(LOCAL)
-    wanted = fleet.table("file_listings", LOCAL).where(deployment.copies_file).distinct()
+    wanted = fleet.table("file_listings", LOCAL).where(deployment.copies_file)
     removed = extensions.installed_among(F.col("extensions"), sorted(fleet.settings.unshipped_plugins))
     with fleet.run("first_deploy", env=env, **options) as run:
         sites = run.save("sites", with_totals(candidates, ["site"], rows_per_site(local)))
@@ -80,8 +80,8 @@ def _deploy(fleet: Fleet, candidates: DataFrame, deployment: _Deployment, **opti
         if deployment.hidden_from_search:
             incoming["wp_options"] = hide_from_search(incoming["wp_options"], sites, local["wp_options"])
 
-        files = run.save("transfers", urls.sites.keep(wanted, identity=["path"]))
-        left_over = urls.sites.keep(fleet.table("file_listings", env).distinct(), identity=["path"])
+        files = run.save("transfers", files_of(wanted, urls.sites))
+        left_over = files_of(fleet.table("file_listings", env), urls.sites)
         listing = after_transfers(left_over, _without_unshipped_plugins(fleet, files), env)
         sizes = files.groupBy("site").agg(F.count("*").alias("files_copied"), total("size").alias("bytes_copied"))
 

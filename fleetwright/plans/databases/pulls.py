@@ -47,14 +47,15 @@ def _pull(fleet: Fleet, remote: str) -> DataFrame:
         checked = run.save("validation", _validate(fleet, remote))
         pulled = checked.where(is_pulled)
         urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), settings.local_domain))
-        backup = run.back_up([*DATABASE_TABLES, "installs"], LOCAL, urls.sites)
+        run.back_up([*DATABASE_TABLES, "installs"], LOCAL, urls.sites)
 
         # Posts hold prose and HTML, so a pull rewrites them as plain text.
         incoming = urls.apply(fleet.databases(remote), plain=TABLES["wp_posts"].text_columns)
         admins = pulled.withColumnRenamed("admin_id", "user_id")
         incoming["wp_users"] = mask_users(incoming["wp_users"], admins, settings.mask_token)
         off, on = settings.production_only_plugins, settings.development_plugins
-        installs = backup["installs"].withColumn("extensions", with_plugins_switched(F.col("extensions"), off, on))
+        switched = with_plugins_switched(F.col("extensions"), off, on)
+        installs = urls.sites.keep(fleet.table("installs", LOCAL)).withColumn("extensions", switched)
         _, report = replace_databases(run, LOCAL, urls.sites, incoming, checked, installs=installs)
     return report.select("site", "status", *(F.when(is_pulled, F.col(name)).alias(name) for name in _FIGURES))
 

@@ -71,11 +71,11 @@ def push_staging_db(
     with fleet.run("push_staging_db") as run:
         pushed = run.save("sites", answering.join(with_options, "site").join(rows_per_site(local), "site"))
         urls = Replacements(pushed, site_url(name, settings.local_domain), site_url(name, settings.staging_domain))
-        backup = run.back_up([*DATABASE_TABLES, "installs"], STAGE, urls.sites)
+        run.back_up([*DATABASE_TABLES, "installs"], STAGE, urls.sites)
 
         incoming = urls.apply(local)
         incoming["wp_options"] = hide_from_search(incoming["wp_options"], pushed, local["wp_options"])
         stopped = with_plugins_switched(F.col("extensions"), off=settings.unshipped_plugins)
-        installs = backup["installs"].withColumn("extensions", stopped)
+        installs = urls.sites.keep(fleet.table("installs", STAGE)).withColumn("extensions", stopped)
         written, _ = replace_databases(run, STAGE, urls.sites, incoming, pushed, installs=installs)
     return written["wp_options"].select("site", "option_name", "option_value")

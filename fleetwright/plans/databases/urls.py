@@ -64,14 +64,14 @@ def search_replace(
     if not old:
         raise ValueError("the text to search for must not be empty")
     fleet = Fleet(spark, source, site)
-    sites = fleet.table("installs", env).select("site")
+    sites, tables = fleet.table("installs", env).select("site"), fleet.databases(env)
     texts = Replacements(sites, F.lit(old), F.lit(new))
     if not dry_run:
         with fleet.run("search_replace", old=old, new=new, env=env) as run:
-            backup = run.back_up(DATABASE_TABLES, env, texts.sites)
-            expected = with_totals(sites, ["site"], rows_per_site(backup))
-            replace_databases(run, env, texts.sites, texts.apply(backup), expected)
-    return texts.report(fleet.databases(env))
+            run.back_up(DATABASE_TABLES, env, texts.sites)
+            expected = with_totals(sites, ["site"], rows_per_site(tables))
+            replace_databases(run, env, texts.sites, texts.apply(tables), expected)
+    return texts.report(tables)
 
 
 def damaged_serialized_values(spark: SparkSession, source: Source) -> DataFrame:

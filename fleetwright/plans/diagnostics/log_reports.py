@@ -32,7 +32,8 @@ def fatal_error_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
     Lines belong to one fault if their messages agree once times, site names, URLs, paths and numbers are
     taken out. Each fault comes with its reach, when it was seen, its earliest line as an example, and the
-    plugin or theme that it points to most often. ``fault_id`` stays the same from run to run.
+    plugin or theme that it points to most often. ``fault_id`` stays the same from run to run, and faults that
+    differ only in the names of functions or classes share a ``family``.
     """
     message = F.col("message")
     # A run repeats its few messages in trial after trial, so they are counted before they are taken apart.
@@ -59,4 +60,5 @@ def fatal_error_clusters(spark: SparkSession, source: Source) -> DataFrame:
     blamed = sightings.dropna(subset=["component"]).groupBy("signature", "component").agg(F.sum("lines").alias("lines"))
     usual = first_row(blamed, ["signature"], [F.desc("lines"), "component"]).drop("lines")
     fault_id = F.substring(F.sha2("signature", 256), 1, 16).alias("fault_id")
-    return faults.join(usual, "signature", "left").select(fault_id, "*")
+    family = logs.fault_family(F.col("signature")).alias("family")
+    return faults.join(usual, "signature", "left").select(fault_id, "*", family)

@@ -75,7 +75,7 @@ def missing_upload_files(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         Lookup(holders, ["site", "path"])
-        .join(attached, "left")
+        .join(attached, "left", origin=named)
         .where(~holds(F.array_contains("holders", F.col("env"))))
         .select(*named.columns, remedy.alias("remedy"))
     )

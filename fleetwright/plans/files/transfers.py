@@ -27,7 +27,7 @@ def _transfer(run: Run, plan: DataFrame, target: str) -> DataFrame:
     """Write the plan's transfer list, merge it into the target's listing and return the list."""
     transfers = run.save("transfers", files.transfer_list(plan))
     receiving = site_set(transfers.select("site").distinct())
-    listing = receiving.keep(run.fleet.table("file_listings", target).distinct(), identity=["path"])
+    listing = files.files_of(run.fleet.table("file_listings", target), receiving)
     run.stage({"file_listings": files.after_transfers(listing, transfers, target)}, target, receiving)
     return transfers
 

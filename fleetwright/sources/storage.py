@@ -76,19 +76,32 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/fleetwright/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a checkpoint in the shared folder."""
-    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, with a checkpoint or a table in the shared folder.
+
+    A checkpoint is cheaper but keeps the optimizer's guess at the size, while a table has its real size. The
+    table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    if as_table:
+        path = fresh_folder(spark, "scratch")
+        rows.write.parquet(path)
+        system, location = _locate(spark, path)
+        system.deleteOnExit(location)
+        return spark.read.schema(rows.schema).parquet(path)
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, as_table: bool = False, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates over all rows, taken in the same pass."""
     observation = Observation()
-    saved = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return saved, observation.get
+    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return materialize(observed, as_table), observation.get
 
 
 def finished_outputs(spark: SparkSession, pattern: str) -> dict[str, str]:

@@ -21,7 +21,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.operators.skew import Lookup, site_set
+from fleetwright.operators.skew import Lookup
 from fleetwright.settings import Settings
 from fleetwright.sources import storage
 from fleetwright.sources.schemas import DATABASE_TABLES, MAINTAINED_TABLES, TABLES
@@ -225,12 +225,14 @@ class Run:
         """Write a single text column as plain files and return their folder."""
         return storage.write_once(lines, f"{self.folder}/{name}", "text")
 
-    def back_up(self, names: Iterable[str], env: str, sites: Lookup | None = None) -> Tables:
-        """Write a timestamped copy of the ``sites``' rows in one environment, and return it as read back."""
+    def back_up(self, names: Iterable[str], env: str, sites: Lookup | None = None) -> None:
+        """Write a timestamped copy of the ``sites``' rows in one environment.
+
+        If picking out those rows would take a shuffle, copying the whole environment is cheaper.
+        """
+        sites = sites if sites is not None and sites.fits_broadcast else None
         tables = of_sites(self.fleet.tables(names, env), sites)
-        changes = self._write_changes(tables, f"backup-{self.fleet.settings.stamp}/", env, self._scope(sites))
-        self._backup |= changes
-        return {name: self._read(changes[name].folders[0], rows) for name, rows in tables.items()}
+        self._backup |= self._write_changes(tables, f"backup-{self.fleet.settings.stamp}/", env, self._scope(sites))
 
     def stage(self, tables: Mapping[str, DataFrame], env: str | None = None, sites: Lookup | None = None) -> Tables:
         """Write the rows that replace those of the ``sites`` in ``env`` when the run ends; return them as read back.
@@ -257,7 +259,8 @@ class Run:
     def _scope(self, sites: Lookup | None) -> Lookup | None:
         if sites is not None or self.fleet.site is None:
             return sites
-        return site_set(self.fleet.spark.range(1, numPartitions=1).select(F.lit(self.fleet.site).alias("site")))
+        only_site = self.fleet.spark.range(1, numPartitions=1).select(F.lit(self.fleet.site).alias("site"))
+        return Lookup(only_site, ["site"], size=len(self.fleet.site.encode()), bounded=True)
 
     def _write_changes(
         self, tables: Mapping[str, DataFrame], below: str, env: str | None, sites: Lookup | None

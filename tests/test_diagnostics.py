@@ -83,6 +83,19 @@ def test_faults_ignore_site_path_and_number(spark, workspace):
     )
 
 
+def test_faults_that_differ_only_in_names_share_a_family(spark, workspace):
+    messages = ['Class "A" exists', 'Class "B" exists', "Can't call a_b() or it's gone", r"Can't call A\B::c() or it's gone"]
+    fleet = workspace(diag_trials=[{"trial_no": 0, "debug_log": "".join(map(fatal, messages))}])
+    families = bag(diagnostics.fatal_error_clusters(spark, fleet).select("family"))
+    assert families == {("Class <name> exists",): 2, ("Can't call <name>() or it's gone",): 2}
+
+
+def test_a_huge_line_full_of_paths_is_taken_apart_whole(spark, workspace):
+    trial = {"trial_no": 0, "debug_log": "Fatal error: Boom" + " in /a x" * 100_000}
+    (fault,) = diagnostics.fatal_error_clusters(spark, workspace(diag_trials=[trial])).collect()
+    assert fault.signature == "Boom" + " in <path> x" * 100_000
+
+
 def test_every_fatal_line_belongs_to_one_fault(spark, odd_dir):
     logs = {(row["run_id"], row["trial_no"]): row["debug_log"] or "" for row in snapshot_rows(odd_dir, "diag_trials")}
     lines = [line for log in logs.values() for line in log.split("\n") if "Fatal error" in line]

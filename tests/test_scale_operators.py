@@ -118,6 +118,15 @@ def test_following_links_equals_walking_them(spark):
     assert bag(followed) == bag((*end, end[2] is None) for end in ends)
 
 
+def test_a_very_long_chain_takes_few_passes_and_keeps_its_plan_small(spark):
+    length = 20_000
+    links = spark.range(length).select(F.lit("a").alias("zone"), F.col("id").alias("node"))
+    followed = follow_links(links.withColumn("target", F.col("node") + 1), ["zone"])
+    assert bag(followed.select("target", F.col("node") + F.col("hops"))) == {(length, length): length}
+    estimated_bytes = followed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(estimated_bytes).bit_length() < 10_000
+
+
 def test_descendants_hang_from_the_nearest_root(spark, at_scale):
     links, roots = tangled_links(), {10, 35, 201, 350}
     rows = [("a", node, target, node in roots) for node, target in links.items()]
