@@ -5,6 +5,7 @@ Previews and real clean-ups work from the same rule objects, so what is counted
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from fleetwright.operators.skew import Lookup, membership
 from fleetwright.operators.tables import with_totals
 from fleetwright.settings import Settings
 from fleetwright.sources.schemas import INSTALL, TABLES
-from fleetwright.sources.storage import materialize
+from fleetwright.sources.storage import in_parallel, materialize
 
 # How cache items, editor marks and plugin leftovers are named.
 TRANSIENT = "_transient_"
@@ -170,21 +171,19 @@ class Cleanup:
         return with_totals(installs, INSTALL, *counts).select(*installs.columns, *self._names)
 
     def cleaned(self, sites: Lookup) -> dict[str, DataFrame]:
-        """What is left of the ``sites``' rows in each table that the rules concern.
-
-        An expired timeout takes the option with its value along.
-        """
-        cleaned = {}
-        for table, conditions in self._conditions.items():
-            stored, key = self._tables[table], TABLES[table].key
-            rows = sites.keep(stored, identity=key)
-            if _ORPHANS in conditions:
-                rows = mark_orphans(rows, self._per_post.where("is_orphan"), origin=stored)
-            doomed = holds(any_of(conditions.values()))
-            kept = rows.where(~doomed)
-            if table == "wp_options":
-                value_name = transient_value_name(F.col("option_name")).alias("option_name")
-                values = Lookup(stored.where(doomed).select(*INSTALL, value_name), key)
-                kept = values.drop(kept, identity=key, origin=stored)
-            cleaned[table] = kept.select(stored.columns)
-        return cleaned
+        """What is left of the ``sites``' rows in each table that the rules concern."""
+        steps = {table: partial(self._cleaned_table, table, sites) for table in self._conditions}
+        return in_parallel(sites.table.sparkSession, steps)
+
+    def _cleaned_table(self, table: str, sites: Lookup) -> DataFrame:
+        stored, conditions, key = self._tables[table], self._conditions[table], TABLES[table].key
+        rows = sites.keep(stored, identity=key)
+        if _ORPHANS in conditions:
+            rows = mark_orphans(rows, self._per_post.where("is_orphan"), origin=stored)
+        doomed = holds(any_of(conditions.values()))
+        kept = rows.where(~doomed)
+        if table == "wp_options":
+            # An expired timeout takes the option with its value along.
+            values = stored.where(doomed).withColumn("option_name", transient_value_name(F.col("option_name")))
+            kept = Lookup(values.select(*key), key).drop(kept, identity=key, origin=stored)
+        return kept.select(stored.columns)

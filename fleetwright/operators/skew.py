@@ -72,7 +72,8 @@ class HotKeys:
 
     def split(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Give each row one piece of its key, by a hash of ``identity`` so that a retried task agrees."""
-        return self.mark(rows).withColumn(PIECE, F.pmod(F.xxhash64(*identity), F.col(PIECES)))
+        piece = F.pmod(F.xxhash64(*identity), F.col(PIECES)) if self else F.lit(0).cast("long")
+        return self.mark(rows).withColumn(PIECE, piece)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every piece of its key."""

@@ -71,7 +71,8 @@ def cdn_optimise(
             raise VerificationError(f"{lost.zone_name}: {lost.setting_id} was not stored as {lost.setting_value}")
         changes = final.where(~F.col("action").isin("untouched", "unchanged"))
         log = changes.withColumn("changed_at", moment(fleet.settings.as_of))
-        run.save_all({f"change_log-{fleet.settings.stamp}": log, "requests": _setting_requests(changes, not keep_cache)})
+        requests = _setting_requests(changes, purge=not keep_cache)
+        run.save_all({f"change_log-{fleet.settings.stamp}": log, "requests": requests})
     return report
 
 

@@ -7,6 +7,7 @@ from fleetwright.functions.http import status_is
 from fleetwright.functions.numbers import total
 from fleetwright.operators import cache_rules, responses
 from fleetwright.operators.chains import follow_links
+from fleetwright.operators.skew import PIECE, HotKeys
 from fleetwright.sources.workspace import Fleet, Source
 
 _REDIRECT_CODES = (301, 302, 303, 307, 308)
@@ -92,16 +93,21 @@ def redirect_chains(spark: SparkSession, source: Source) -> DataFrame:
 def approx_cached_urls(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many distinct URLs each zone serves and caches, which a full purge makes it fetch again.
 
-    Sketches merge across tasks and ignore repeats, so neither URLs nor requests are shuffled.
+    Sketches merge across tasks and ignore repeats, so neither URLs nor requests are shuffled. The URLs of a
+    hot zone are shared out between several sketches, whose counts add up, so that no task merges them all.
     """
 
     def distinct_count(values: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(values, _SKETCH_BITS))
 
-    url = F.xxhash64("path", F.coalesce("query_string", F.lit("")))
-    return (
+    url = F.col("url")
+    requests = (
         _requests(spark, source)
         .where(F.col("path").isNotNull())
-        .groupBy("zone_name")
-        .agg(distinct_count(url).alias("urls"), distinct_count(F.when(F.col("hit"), url)).alias("cached_urls"))
+        .withColumn("url", F.xxhash64("path", F.coalesce("query_string", F.lit(""))))
     )
+    estimates = distinct_count(url).alias("urls"), distinct_count(F.when(F.col("hit"), url)).alias("cached_urls")
+    if not (hot := HotKeys(requests, ["zone_name"])):
+        return requests.groupBy("zone_name").agg(*estimates)
+    pieces = hot.split(requests, identity=["url"]).groupBy("zone_name", PIECE).agg(*estimates)
+    return pieces.groupBy("zone_name").agg(F.sum("urls").alias("urls"), F.sum("cached_urls").alias("cached_urls"))

@@ -27,9 +27,9 @@ def _bytes_of(column: str) -> Column:
     return or_zero(F.octet_length(column)).cast("long")
 
 
-def expired_transients(spark: SparkSession, source: Source) -> DataFrame:
+def expired_transients(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """List every expired cache item, with the bytes that its value holds (null if the value is gone)."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     options, name = fleet.table("wp_options"), F.col("option_name")
     values = options.where(name.startswith(cleanup.TRANSIENT)).select(
         *INSTALL, name.alias("value_name"), _bytes_of("option_value").alias("value_bytes")
@@ -48,20 +48,20 @@ def expired_transients(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stale_auto_drafts(spark: SparkSession, source: Source) -> DataFrame:
+def stale_auto_drafts(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """List the abandoned automatic drafts, with their age and the metadata that removing them would orphan."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     age = whole_days(F.col("post_date"), moment(fleet.settings.as_of)).alias("age_days")
     drafts = fleet.table("wp_posts").where(_matches(fleet, "auto_drafts")).select(*INSTALL, "id", "post_date", age)
     return with_totals(drafts, [*INSTALL, "id"], cleanup.meta_rows_per_post(fleet.table("wp_postmeta")))
 
 
-def cleanup_cascade(spark: SparkSession, source: Source) -> DataFrame:
+def cleanup_cascade(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Find every post left hanging, at any depth, when the stale automatic drafts are deleted.
 
     Each comes with the nearest such draft above it and with its number of metadata rows.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     links = fleet.table("wp_posts").select(
         *INSTALL,
         F.col("id").alias("node"),
@@ -74,9 +74,9 @@ def cleanup_cascade(spark: SparkSession, source: Source) -> DataFrame:
     return with_totals(hanging, [*INSTALL, "id"], cleanup.meta_rows_per_post(fleet.table("wp_postmeta")))
 
 
-def stale_edit_markers(spark: SparkSession, source: Source) -> DataFrame:
+def stale_edit_markers(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Compare, per install, all edit locks and last-editor marks with those that a clean-up removes."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     return (
         fleet.table("wp_postmeta")
         .where(F.col("meta_key").isin(cleanup.EDIT_LOCK, cleanup.EDIT_LAST))
@@ -90,13 +90,13 @@ def stale_edit_markers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def plugin_meta_bloat(spark: SparkSession, source: Source) -> DataFrame:
+def plugin_meta_bloat(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Measure plugin leftovers in post metadata per install and rule.
 
     ``loose_rows`` beyond ``strict_rows`` match only because an underscore in a pattern stands for any
     character. Where there are many, consider the setting ``strict_patterns``.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     loose = cleanup.cleanup_rules(replace(fleet.settings, strict_patterns=False))
     strict = cleanup.cleanup_rules(replace(fleet.settings, strict_patterns=True))
     # No key can match two of these rules.
@@ -127,9 +127,9 @@ def orphaned_postmeta(
     return marked.where("is_orphan").select(*INSTALL, "meta_id", "post_id", "meta_key", "value_bytes")
 
 
-def action_queue_status(spark: SparkSession, source: Source) -> DataFrame:
+def action_queue_status(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Report each install's job queue by status, marking the failed jobs that a clean-up deletes."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     return (
         fleet.table("wp_actions")
         .groupBy(*INSTALL, "status")
@@ -142,15 +142,14 @@ def action_queue_status(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def heavy_meta_keys(spark: SparkSession, source: Source, *, min_share: float = 0.005) -> DataFrame:
+def heavy_meta_keys(
+    spark: SparkSession, source: Source, *, site: str | None = None, min_share: float = 0.005
+) -> DataFrame:
     """Find the metadata keys that fill at least ``min_share`` of all rows, as candidates for new rules.
 
     The counts are exact. Keys repeat so much that counting within each task leaves little to shuffle.
     """
-    keys = Fleet(spark, source).table("wp_postmeta").where(F.col("meta_key").isNotNull())
-    return (
-        keys.groupBy("meta_key")
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", keys.select(F.count("*")).scalar())
-        .where(F.col("estimated_rows") >= F.col("total_rows") * Decimal(str(min_share)))
-    )
+    keys = Fleet(spark, source, site).table("wp_postmeta").where(F.col("meta_key").isNotNull())
+    counts = keys.groupBy("meta_key").agg(F.count("*").alias("estimated_rows"))
+    with_total = counts.withColumn("total_rows", counts.select(F.sum("estimated_rows")).scalar())
+    return with_total.where(F.col("estimated_rows") >= F.col("total_rows") * Decimal(str(min_share)))

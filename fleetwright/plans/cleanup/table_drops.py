@@ -15,9 +15,9 @@ from fleetwright.sources.schemas import INSTALL
 from fleetwright.sources.workspace import Fleet, Source
 
 
-def largest_tables(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
+def largest_tables(spark: SparkSession, source: Source, *, site: str | None = None, count: int = 5) -> DataFrame:
     """Show the largest tables of every install."""
-    return catalog.largest(Fleet(spark, source).table("table_stats"), count)
+    return catalog.largest(Fleet(spark, source, site).table("table_stats"), count)
 
 
 def table_safety_listing(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:

@@ -11,10 +11,15 @@ from fleetwright.sources.workspace import Fleet, Source
 
 
 def embedded_video_ids(
-    spark: SparkSession, source: Source, *, player: str = "player.clips.example/video/", env: str = PROD
+    spark: SparkSession,
+    source: Source,
+    *,
+    site: str | None = None,
+    player: str = "player.clips.example/video/",
+    env: str = PROD,
 ) -> DataFrame:
     """List the distinct videos embedded in each post, with the post's URL, as a download list."""
-    return embedded_ids(Fleet(spark, source).table("wp_posts", env), "post_content", player).select(
+    return embedded_ids(Fleet(spark, source, site).table("wp_posts", env), "post_content", player).select(
         "site",
         F.col("id").alias("post_id"),
         F.col("embedded_id").alias("video_id"),
@@ -23,8 +28,8 @@ def embedded_video_ids(
     )
 
 
-def title_slugs(spark: SparkSession, source: Source, *, kind: str = "feature") -> DataFrame:
+def title_slugs(spark: SparkSession, source: Source, *, site: str | None = None, kind: str = "feature") -> DataFrame:
     """Turn each post's title into a slug and a branch name, with the post's id as the ticket."""
     title = F.col("post_title")
     branch = branch_name(kind, F.col("id"), title).alias("branch_name")
-    return Fleet(spark, source).table("wp_posts").select(*INSTALL, "id", slug(title).alias("slug"), branch)
+    return Fleet(spark, source, site).table("wp_posts").select(*INSTALL, "id", slug(title).alias("slug"), branch)

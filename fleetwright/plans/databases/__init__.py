@@ -8,7 +8,8 @@ from fleetwright.plans.databases.comparisons import (
     table_row_counts,
 )
 from fleetwright.plans.databases.deployments import first_deploy_production, first_deploy_staging
-from fleetwright.plans.databases.exports import export_production_db, export_sql_dumps, import_sql_dumps
+from fleetwright.plans.databases.exports import export_production_db, export_sql_dumps
+from fleetwright.plans.databases.imports import import_mysql_database, import_sql_dumps
 from fleetwright.plans.databases.pulls import pull_database, pull_production_db, pull_staging_db
 from fleetwright.plans.databases.pushes import push_staging_db, push_staging_preview
 from fleetwright.plans.databases.replacement import restore_backup
@@ -30,6 +31,7 @@ __all__ = [
     "first_deploy_production",
     "first_deploy_staging",
     "foreign_url_leftovers",
+    "import_mysql_database",
     "import_sql_dumps",
     "pull_database",
     "pull_production_db",

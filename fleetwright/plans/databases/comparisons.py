@@ -25,16 +25,16 @@ def _with_active_plugins(installs: DataFrame) -> DataFrame:
     return installs.select(*INSTALL, count_active_plugins(F.col("extensions")).alias("active_plugins"))
 
 
-def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+def table_row_counts(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Count the rows of each of the five tables in every install, zeros included."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     tables = for_each_table(fleet.table("installs").select(*INSTALL), DATABASE_TABLES)
     return with_totals(tables, [*INSTALL, "table_name"], row_counts(fleet.databases(), INSTALL, "row_count"))
 
 
-def environment_summary(spark: SparkSession, source: Source) -> DataFrame:
+def environment_summary(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Total the installs, database size, posts and active plugins of each environment."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     measured = with_totals(
         _with_active_plugins(fleet.table("installs")),
         INSTALL,
@@ -50,13 +50,13 @@ def environment_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def compare_install_metrics(
-    spark: SparkSession, source: Source, *, before: str = PROD, after: str = LOCAL
+    spark: SparkSession, source: Source, *, site: str | None = None, before: str = PROD, after: str = LOCAL
 ) -> DataFrame:
     """Compare database size, metadata rows and active plugins between two environments of each site.
 
     A saving is shown only where a size or row count went down.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
 
     def both(name: str) -> DataFrame:
         return fleet.table(name).where(F.col("env").isin(before, after))
@@ -91,12 +91,12 @@ def _comparable(posts: DataFrame, side: str) -> DataFrame:
     return posts.select("site", "id", F.struct("post_status", "post_title", content, "post_modified").alias(side))
 
 
-def environment_post_drift(spark: SparkSession, source: Source) -> DataFrame:
+def environment_post_drift(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Show which posts a pull from production would add, overwrite or lose on each local site.
 
     Production posts are compared as they would arrive, with their URL already rewritten.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     paired = with_connection(fleet.table("installs"), PROD).where("has_remote").select("site")
     sites = Lookup(paired.join(site_urls(fleet.table("wp_options", PROD)).drop("env"), "site", "left"), ["site"])
     local_url = site_url(F.col("site"), fleet.settings.local_domain)

@@ -1,4 +1,4 @@
-"""Dated exports of site databases, and loading SQL dumps back in."""
+"""Dated exports of site databases, as Parquet or as SQL dumps."""
 
 from datetime import date
 
@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import or_zero
 from fleetwright.functions.text import holds, joined
-from fleetwright.operators.rewrite import URL_CELLS
 from fleetwright.operators.skew import site_set
 from fleetwright.operators.tables import for_each_table, row_counts, with_totals
-from fleetwright.plans.databases.replacement import replace_databases
-from fleetwright.settings import LOCAL, PROD
+from fleetwright.settings import PROD
 from fleetwright.sources import dumps, storage
 from fleetwright.sources.file_trees import write_files
 from fleetwright.sources.schemas import DATABASE_TABLES, TABLES
@@ -85,30 +83,3 @@ def export_sql_dumps(spark: SparkSession, source: Source, *, env: str = PROD, si
         files = dumps.dump_files(spark, folder)
         sizes = files.groupBy("site").agg(F.count("*").alias("files"), F.sum("size").alias("dump_bytes"))
         return run.save("manifest", with_totals(sites, ["site"], sizes))
-
-
-def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env: str = LOCAL) -> DataFrame:
-    """Load the sites' SQL dumps over their databases in one environment, and report per site.
-
-    A dump that is empty, cut off or malformed is refused as a whole, and that site's data stays. The
-    other sites are backed up first, and the backup is restored if the import fails.
-    """
-    fleet = Fleet(spark, source)
-    with fleet.run("import_sql_dumps", dump_dir=dump_dir, env=env) as run:
-        records = run.save("records", dumps.read_dumps(spark, dump_dir))
-        counts = records.groupBy("site").agg(
-            F.count("table_name").alias("rows_imported"),
-            *(F.count_if(F.col("table_name") == name).alias(name) for name in DATABASE_TABLES),
-        )
-        checked = dumps.check_dumps(dumps.dump_files(spark, dump_dir), records).join(counts, "site", "left")
-        accepted = F.col("status") == dumps.IMPORTED
-        figures = {name: F.when(accepted, F.col(name)).otherwise(0) for name in counts.columns[1:]}
-        report = run.save("validation", checked.withColumns(figures))
-        imported = report.where(accepted).select("site", F.col("rows_imported").alias("rows_expected"))
-
-        sites = site_set(imported)
-        run.back_up(DATABASE_TABLES, env, sites)
-        dumped = {name: dumps.dumped_table(records, name, env) for name in DATABASE_TABLES}
-        incoming = {name: rows.withColumn(URL_CELLS, F.lit(0)) for name, rows in of_sites(dumped, sites).items()}
-        replace_databases(run, env, sites, incoming, imported)
-    return report

@@ -27,19 +27,19 @@ def _production_to_local(fleet: Fleet) -> Replacements:
     return Replacements(site_urls(fleet.table("wp_options", PROD)), F.col("url"), local_url)
 
 
-def search_replace_report(spark: SparkSession, source: Source) -> DataFrame:
+def search_replace_report(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Count, for every text column of every production table, where a rewrite of the site's URL would strike."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     return _production_to_local(fleet).report(fleet.databases(PROD))
 
 
-def search_replace_serialized(spark: SparkSession, source: Source) -> DataFrame:
+def search_replace_serialized(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Rewrite the production URL to the local one in all post metadata, and return the changed values.
 
     The whole metadata table, unchanged rows included, is written to ``wp_postmeta`` in the run's folder. It
     is a copy for local use, so it does not take the place of the production rows.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     urls = _production_to_local(fleet)
     rewritten = urls.apply_marked("wp_postmeta", fleet.table("wp_postmeta"), "meta_value", F.col("env") == PROD)
     with fleet.run("search_replace_serialized") as run:
@@ -74,9 +74,9 @@ def search_replace(
     return texts.report(tables)
 
 
-def damaged_serialized_values(spark: SparkSession, source: Source) -> DataFrame:
+def damaged_serialized_values(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Find serialized values with wrong lengths or counts, quarantine them and total them per table."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     table = [*INSTALL, "table_name"]
     values = union_all(
         fleet.table(name).select(*INSTALL, F.lit(name), *columns).toDF(*table, "row_id", "name", "value")
@@ -96,6 +96,6 @@ def damaged_serialized_values(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def foreign_url_leftovers(spark: SparkSession, source: Source) -> DataFrame:
+def foreign_url_leftovers(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Find URLs of a site's other environments left in a database, also JSON-escaped ones that rewrites miss."""
-    return foreign_urls(Fleet(spark, source).databases())
+    return foreign_urls(Fleet(spark, source, site).databases())

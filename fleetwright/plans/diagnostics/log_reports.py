@@ -11,23 +11,25 @@ from fleetwright.sources.storage import materialize
 from fleetwright.sources.workspace import Fleet, Source
 
 
-def read_debug_logs(spark: SparkSession, source: Source, *, log_dir: str | None = None) -> DataFrame:
+def read_debug_logs(
+    spark: SparkSession, source: Source, *, site: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Turn raw debug logs into one typed row per line, keeping the lines that do not parse.
 
     The logs are those of the recorded trials or, with ``log_dir``, the plain files below that folder.
     """
     if log_dir is not None:
         return read_log_lines(spark, log_dir).select("*", *diagnosis.line_fields(F.col("line")))
-    trials = Fleet(spark, source).table("diag_trials").where(F.col("debug_log") != "")
+    trials = Fleet(spark, source, site).table("diag_trials").where(F.col("debug_log") != "")
     return diagnosis.parse_logs(trials.dropDuplicates(diagnosis.TRIAL), diagnosis.TRIAL)
 
 
-def first_fatal_lines(spark: SparkSession, source: Source) -> DataFrame:
+def first_fatal_lines(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Quote the first three fatal lines of every baseline, and the first two of every other trial."""
-    return diagnosis.quoted_fatal_lines(Fleet(spark, source).table("diag_trials"))
+    return diagnosis.quoted_fatal_lines(Fleet(spark, source, site).table("diag_trials"))
 
 
-def fatal_error_clusters(spark: SparkSession, source: Source) -> DataFrame:
+def fatal_error_clusters(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Group the fleet's fatal lines into recurring faults, so that one fix serves many sites.
 
     Lines belong to one fault if their messages agree once times, site names, URLs, paths and numbers are
@@ -38,7 +40,7 @@ def fatal_error_clusters(spark: SparkSession, source: Source) -> DataFrame:
     message = F.col("message")
     # A run repeats its few messages in trial after trial, so they are counted before they are taken apart.
     sightings = materialize(
-        diagnosis.all_fatal_lines(Fleet(spark, source).table("diag_trials"))
+        diagnosis.all_fatal_lines(Fleet(spark, source, site).table("diag_trials"))
         .groupBy(logs.fatal_message(F.col("line")).alias("message"), "site", "run_id")
         .agg(
             F.count("*").alias("lines"),

@@ -26,17 +26,19 @@ def folder_listing(spark: SparkSession, source: Source, *, folder: str, site: st
         return run.stage({"file_listings": found}, env)["file_listings"]
 
 
-def folder_sizes(spark: SparkSession, source: Source) -> DataFrame:
+def folder_sizes(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Total the files and bytes below every folder of every install."""
-    return files.folder_totals(Fleet(spark, source).table("file_listings"))
+    return files.folder_totals(Fleet(spark, source, site).table("file_listings"))
 
 
-def junk_file_sweep(spark: SparkSession, source: Source, *, name: str = ".DS_Store") -> DataFrame:
+def junk_file_sweep(
+    spark: SparkSession, source: Source, *, site: str | None = None, name: str = ".DS_Store"
+) -> DataFrame:
     """Remove desktop metadata files, at any depth, from every listing, and report what that frees.
 
     The files to delete are written as ``deletions`` in the run's folder.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     listing = fleet.table("file_listings").distinct()
     is_junk = paths.base_name(F.col("path")) == name
     with fleet.run("junk_file_sweep", name=name) as run:
@@ -53,13 +55,13 @@ def junk_file_sweep(spark: SparkSession, source: Source, *, name: str = ".DS_Sto
     )
 
 
-def missing_upload_files(spark: SparkSession, source: Source) -> DataFrame:
+def missing_upload_files(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Find attachments whose file is missing from their install.
 
     The remedy is ``pull`` if a pull from production brings the file, ``excluded`` if production has it but
     pulls skip its type, and else ``lost``.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     named = (
         fleet.table("wp_postmeta")
         .where((F.col("meta_key") == "_wp_attached_file") & (F.col("meta_value") != ""))
@@ -81,9 +83,9 @@ def missing_upload_files(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def upload_size_percentiles(spark: SparkSession, source: Source) -> DataFrame:
+def upload_size_percentiles(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Estimate the size distribution of uploads by file type, to choose exclude patterns and plan transfers."""
-    sized = files.uploads(Fleet(spark, source).table("file_listings")).where(F.col("size").isNotNull())
+    sized = files.uploads(Fleet(spark, source, site).table("file_listings")).where(F.col("size").isNotNull())
     estimates = F.percentile_approx("size", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
         sized.distinct()

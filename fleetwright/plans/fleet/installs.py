@@ -22,7 +22,7 @@ _HOST_SUFFIXES = {PROD: "-l", STAGE: "-s"}
 _AGENT_PLUGINS = ("wp-system-report", "mcp-adapter")
 
 
-def ssh_hosts(spark: SparkSession, source: Source) -> DataFrame:
+def ssh_hosts(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Work out the host that file transfers use for each site and target: its alias, or the convention."""
 
     def target(env: str) -> Column:
@@ -30,15 +30,17 @@ def ssh_hosts(spark: SparkSession, source: Source) -> DataFrame:
         usual = joined(F.col("site"), _HOST_SUFFIXES[env])
         return F.struct(F.lit(env).alias("target"), aliased.alias("aliased"), usual.alias("usual"))
 
-    local = Fleet(spark, source).table("installs", LOCAL)
+    local = Fleet(spark, source, site).table("installs", LOCAL)
     return local.select("site", F.inline(F.array(*map(target, _HOST_SUFFIXES)))).select(
         "site", "target", F.coalesce("aliased", "usual").alias("host"), F.col("aliased").isNotNull().alias("from_alias")
     )
 
 
-def remote_plugin_install_plan(spark: SparkSession, source: Source, *, alias: str = PROD) -> DataFrame:
+def remote_plugin_install_plan(
+    spark: SparkSession, source: Source, *, site: str | None = None, alias: str = PROD
+) -> DataFrame:
     """Resolve each site's alias and plan which of the two agent plugins must be installed behind it."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     answering = fleet.table("installs", remote_env(alias.removeprefix("@"))).where("reachable")
     remote = answering.select(
         "site",
@@ -76,9 +78,9 @@ def config_drift(spark: SparkSession, source: Source, *, site: str | None = None
     return installs.constant_drift(local, targets)
 
 
-def plugin_plan(spark: SparkSession, source: Source) -> DataFrame:
+def plugin_plan(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Plan which heavy plugins to switch off, and which development plugin on, in every local install."""
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     local = fleet.table("installs", LOCAL)
     return installs.plugin_changes(local, fleet.settings.heavy_plugins, fleet.settings.profiling_plugins)
 
@@ -88,12 +90,12 @@ def plugin_version_spread(spark: SparkSession, source: Source) -> DataFrame:
     return installs.version_spread(Fleet(spark, source).table("installs"))
 
 
-def fleet_health_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+def fleet_health_scorecard(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Give a dashboard one line per install: updates, dead metadata, failed jobs, sizes and visibility.
 
     ``source_present`` is false for an install without options, so that missing data is not taken for health.
     """
-    fleet = Fleet(spark, source)
+    fleet = Fleet(spark, source, site)
     rules = cleanup.cleanup_rules(fleet.settings)
     counted = {name: rules[name] for name in ("orphaned_postmeta", "failed_actions")}
     counted["meta_rows"] = cleanup.Rule("wp_postmeta", F.lit(True))

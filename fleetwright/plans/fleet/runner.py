@@ -13,6 +13,7 @@ from fleetwright.functions.text import text_list
 from fleetwright.operators import registry, reports
 from fleetwright.operators.skew import Lookup
 from fleetwright.settings import LOCAL
+from fleetwright.sources.storage import materialize
 from fleetwright.sources.workspace import Fleet, Run, VerificationError
 
 
@@ -86,11 +87,12 @@ def run_operation(
     """Run ``operation`` on the chosen entries; return the result per entry and the report per operator.
 
     An install that several entries lead to is worked on once. A site's failure is recorded and never stops
-    the others. A real run quarantines unreadable registries and writes the reports; a dry run writes nothing.
+    the others. A real run quarantines unreadable registries and writes the reports; a dry run changes nothing.
     """
     started = time.monotonic()
     entries = chosen_entries(fleet, only, exclude)
     if dry_run:
+        entries = materialize(entries)
         results = entry_results(entries, operation.inspect(fleet, _installs_of(fleet, entries)), dry_run)
         return results, _report_documents(fleet, results, operation.name, dry_run, fleet.settings.as_of)
 

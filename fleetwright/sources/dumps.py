@@ -13,16 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import or_zero
-from fleetwright.functions.text import any_of, escape, holds, joined, or_default, text_list, unescape
+from fleetwright.functions.text import any_of, escape, holds, joined, or_default, text_list, text_map, unescape
 from fleetwright.operators.skew import PIECE, PIECES, HotKeys
 from fleetwright.operators.tables import union_all
 from fleetwright.sources.file_trees import list_files
-from fleetwright.sources.schemas import INSTALL, MYSQL_NAMES, TABLES
+from fleetwright.sources.schemas import DEFAULT_PREFIX, INSTALL, MYSQL_NAMES, TABLES
 
 IMPORTED, EMPTY, CUT_OFF, MALFORMED = "imported", "empty", "cut_off", "malformed"
 
-_HEADER = "-- MySQL dump\nSET NAMES utf8mb4;\n"
+_HEADER = "-- MySQL dump\n/*!40101 SET NAMES utf8mb4 */;\n"
 _TRAILER = "-- Dump completed"
+# The column types that MySQL names differently, and the longest text that it can use as a key.
+_MYSQL_TYPES = {"STRING": "LONGTEXT", "TIMESTAMP_NTZ": "DATETIME(6)"}
+_MYSQL_KEY_TEXT = "VARCHAR(191)"
 # How MySQL writes special characters inside a string, and a date that was never set.
 _CONTROL_ESCAPES = {"\n": "n", "\r": "r", "\0": "0", "\x1a": "Z"}
 _ESCAPES = {"'": "'", '"': '"', **_CONTROL_ESCAPES}
@@ -53,7 +56,15 @@ def _row_text(table: str) -> Column:
 
 def _statement_head(table: str) -> str:
     names = ", ".join(f"`{name}`" for name in TABLES[table].own_columns)
-    return f"INSERT INTO `wp_{MYSQL_NAMES[table]}` ({names}) VALUES "
+    return f"INSERT INTO `{DEFAULT_PREFIX}{MYSQL_NAMES[table]}` ({names}) VALUES "
+
+
+def _table_definition(table: str) -> str:
+    key = TABLES[table].key[-1]
+    types = {name: _MYSQL_TYPES.get(kind, kind) for name, kind in TABLES[table].own_columns.items()}
+    types[key] = types[key].replace(_MYSQL_TYPES["STRING"], _MYSQL_KEY_TEXT) + " PRIMARY KEY"
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return f"CREATE TABLE IF NOT EXISTS `{DEFAULT_PREFIX}{MYSQL_NAMES[table]}` ({columns});\n"
 
 
 def _join_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +98,9 @@ def dump_pieces(tables: Mapping[str, DataFrame], sites: DataFrame) -> DataFrame:
     )
     head = F.element_at(text_list(map(_statement_head, tables)), F.col("position"))
     statements = rows.mapInArrow(_join_rows, rows.schema).withColumn("text", joined(head, F.col("text"), ";\n"))
+    header = _HEADER + "".join(map(_table_definition, tables))
     frame = F.array(
-        F.struct(F.lit(0).alias("position"), F.lit(_HEADER).alias("text")),
+        F.struct(F.lit(0).alias("position"), F.lit(header).alias("text")),
         F.struct(F.lit(len(tables) + 1).alias("position"), F.lit(_TRAILER + "\n").alias("text")),
     )
     pieces = statements.unionByName(hot.replicate(sites.select("site", F.inline(frame))))
@@ -137,7 +149,7 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     line = F.col("value")
     # Spark reports file names as parts of a URI, with one more layer of percent signs than they have on disk.
     file = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    known = F.map_from_arrays(text_list(MYSQL_NAMES.values()), text_list(MYSQL_NAMES))
+    known = text_map({own_name: table for table, own_name in MYSQL_NAMES.items()})
     listed = F.replace(F.regexp_extract(line, _INSERT, 2), F.lit("`ID`"), F.lit("`id`"))
     rows = F.regexp_extract_all(F.regexp_replace(line, _INSERT, ""), F.lit(_NEXT_ROW))
 

@@ -39,7 +39,8 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("log_file", (F.col("place") + F.col("shift")).alias("line_no"), line.alias("line"))
 
 
-def stream_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Each rotated log that arrives below ``folder``, with its URI as ``log_file`` and its ``debug_log``."""
-    files = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("log_file"), F.make_valid_utf8("value").alias("debug_log"))

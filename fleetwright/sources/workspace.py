@@ -240,7 +240,8 @@ class Run:
         Without ``sites`` they replace the rows of all sites that the fleet was opened for. Other sites' rows
         stay where they are, unless leaving out the replaced ones would become costly for readers.
         """
-        sites = self._scope(sites)
+        if all("site" in TABLES[name].columns for name in tables):
+            sites = self._scope(sites)
         changes = self._write_changes(tables, "tables/", env, sites)
         if sites is not None:
             others = {

@@ -17,6 +17,7 @@ from fleetwright.functions.times import hour_start
 from fleetwright.operators import diagnosis, responses
 from fleetwright.operators.probes import complete_pairs
 from fleetwright.operators.repeats import once
+from fleetwright.sources.log_files import stream_log_files
 from fleetwright.sources.workspace import Fleet, Source
 from fleetwright.streaming.sinks import StreamTable, maintain
 
@@ -28,10 +29,21 @@ def _table(fleet: Fleet, name: str, rows: DataFrame, *keys: str) -> StreamTable:
 
 
 def stream_fatal_lines(
-    spark: SparkSession, source: Source, *, files_per_batch: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    log_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Watch the arriving debug logs and append every fatal line, once, to a table."""
+    """Watch the arriving debug logs and append every fatal line, once, to a table.
+
+    The logs are those of the recorded trials or, with ``log_dir``, the plain files that arrive below that folder.
+    """
     fleet = Fleet(spark, source)
+    if log_dir is not None:
+        lines = diagnosis.parse_logs(stream_log_files(spark, log_dir, files_per_batch), ["log_file"])
+        return maintain(_table(fleet, "fatal_lines_in_files", lines.where("is_fatal")), interval=interval)
     lines = diagnosis.all_fatal_lines(fleet.stream("diag_trials", files_per_batch), fleet.settings.repeats_within)
     return maintain(_table(fleet, "fatal_lines", lines), interval=interval)
 

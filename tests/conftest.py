@@ -16,13 +16,16 @@ from tests.support import session_settings, write_snapshot
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session whose time zone is far from UTC and has daylight saving, which must change no result."""
+    """A local session that tries a task twice, as a cluster would.
+
+    Its time zone is far from UTC and has daylight saving, which must change no result.
+    """
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", config)
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

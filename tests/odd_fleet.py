@@ -34,7 +34,8 @@ _OPTION_NAMES = [
     *("😀transient_timeout_é", "_transient_é", "_transient_timeout_timeout_a", "_TRANSIENT_TIMEOUT_a"),
 ]
 _TABLE_NAMES = [
-    *("posts", "users", "links", "2_posts", "Posts", "actionscheduler_logs", "blog", "page_cache", "LOG", "é", "😀", "～"),
+    *("posts", "users", "links", "2_posts", "Posts", "actionscheduler_logs", "blog", "page_cache", "LOG"),
+    *("é", "😀", "～"),
     *("gravitysmtp_events", "ewwwio_images", "aiowps_events", "old_aiowps_events", "x" * 32, "x" * 33, "😀" * 40),
 ]
 _SIZES = [0, 1, 1023, 1152, 1408, 5242, 5243, 131072, 131072, 393216, 5 << 20, (1 << 30) + (1 << 27), 1 << 45, None]
@@ -71,7 +72,8 @@ _EXPRESSIONS = [
     '(http.request.uri.path eq "/") or (http.request.uri.path contains "this or that")',
     '(http.request.uri.path.extension eq "css") or (http.cookie contains "cart")',
     *('(http.cookie eq "")', '(http.request.uri.path contains "")', '(http.request.uri.path contains ") or (")'),
-    *('(http.request.uri.path eq "/")\n', '(http.host eq "a") or (http.cookie eq "")', '(http.cookie  eq "")', "", None),
+    *('(http.request.uri.path eq "/")\n', '(http.host eq "a") or (http.cookie eq "")', '(http.cookie  eq "")'),
+    *("", None),
 ]
 _ZONES = ["big.example", "big.example", "big.example", "www.big.example", "a.test", "Big.example", "é.test"]
 _SETTING_VALUES = ["on", "on", "off", "ON", "strict", "1.2", 1.2, 1.0, 0, "0", '{"css":"off"}', "", None]
@@ -83,28 +85,31 @@ class _OddFleet:
         self.random = random.Random(seed)
         self.pick = self.random.choice
 
+    def chance(self, share: float) -> bool:
+        return self.random.random() < share
+
     def some(self, values: list, most: int | None = None) -> list:
         return self.random.sample(values, self.random.randint(0, most or len(values)))
 
     def odd_list(self, make, most: int) -> list | None:
-        items = [None if self.random.random() < 0.1 else make() for _ in range(self.random.randint(0, most))]
-        return None if self.random.random() < 0.1 else items
+        items = [None if self.chance(0.1) else make() for _ in range(self.random.randint(0, most))]
+        return None if self.chance(0.1) else items
 
     def thinned(self, members: dict) -> dict:
         kept = self.random.sample(list(members.items()), len(members))
-        return {key: value if self.random.random() > 0.05 else None for key, value in kept if self.random.random() > 0.05}
+        return {key: None if self.chance(0.05) else value for key, value in kept if not self.chance(0.05)}
 
     def json_text(self, value: object) -> str | None:
         text = json.dumps(value, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False]))
         broken = [text[:-1], text + "}", text + " x", f"{text},{text}", f"[{text}]", "null", "<html>", "", None]
-        return self.pick(broken) if self.random.random() < 0.2 else self.pick([text, f" {text}\n"])
+        return self.pick(broken) if self.chance(0.2) else self.pick([text, f" {text}\n"])
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.choices(rows, k=len(rows) // 5)
         return self.random.sample(rows, len(rows))
 
     def installs(self, share: float = 0.8) -> list[dict]:
-        pairs = [(site, env) for site in _SITES for env in _ENVS if site == "big" or self.random.random() < share]
+        pairs = [(site, env) for site in _SITES for env in _ENVS if site == "big" or self.chance(share)]
         return [{"site": site, "env": env} for site, env in pairs]
 
     def url(self, site: str, env: str) -> str:
@@ -129,7 +134,8 @@ class _OddFleet:
 
     def install(self, install: dict) -> dict:
         hosts = ["me@host:22/www", "host/a:b", ":22", " host", ""]
-        aliases = {name: self.thinned({"ssh": self.pick(hosts), "path": self.pick(["www", "www", ""])}) for name in _ENVS}
+        paths = ["www", "www", ""]
+        aliases = {f"@{env}": self.thinned({"ssh": self.pick(hosts), "path": self.pick(paths)}) for env in _ENVS}
         subsites = ["https://b.a.localhost", "https://a.localhost/b/", "b/c", "x/y://z.w", "https:///b", "/b", ""]
         constants = ["WP_DEBUG", "wp_debug", "WP_POST_REVISIONS", "SAVEQUERIES", "OTHER", None]
         return install | {
@@ -139,7 +145,7 @@ class _OddFleet:
             "live_domain": self.pick([*_ZONES, "big", "example", "g.e", ".", "%", " a.test", "", None]),
             "remote_url": self.pick(["https://a", "https://a//", "https://a/wp-json/mcp/", "a/\n", "/", "", None]),
             "subsite_urls": self.odd_list(lambda: self.pick(subsites), 4),
-            "aliases": self.json_text(self.thinned({f"@{name}": aliases[name] for name in _ENVS} | {"@all": ["@prod"]})),
+            "aliases": self.json_text(self.thinned(aliases | {"@all": ["@prod"]})),
             "config": self.odd_list(lambda: {"name": self.pick(constants), "value": self.pick(["true", "", None])}, 6),
             "extensions": self.odd_list(self.extension, 20),
         }
@@ -154,7 +160,7 @@ class _OddFleet:
             "type": self.pick(["stdio", "http", "", "stdio-local", "http-proxy"]),
             "env": environment,
         }
-        return None if self.random.random() < 0.05 else self.thinned(server)
+        return None if self.chance(0.05) else self.thinned(server)
 
     def servers(self) -> dict:
         names = [f"wordpress-{site}{ending}" for site in _SITES for ending in ("", "-live", "-b")]
@@ -171,7 +177,8 @@ class _OddFleet:
         return {"operator_id": operator, "saved_at": self.pick(_TIMES), "document": text}
 
     def post(self, install: dict, number: int) -> dict:
-        videos = " ".join(f"player.clips.example/video/{tail}" for tail in self.some(["12", "9x", "009", "12", "", "٣"]))
+        tails = self.some(["12", "9x", "009", "12", "", "٣"])
+        videos = " ".join(f"player.clips.example/video/{tail}" for tail in tails)
         return install | {
             "id": number,
             "post_parent": self.pick([0, number, number - 1, number - 1, number - 1, number + 1, 999]),
@@ -233,11 +240,12 @@ class _OddFleet:
     def files(self, install: dict) -> list[dict]:
         theme = [f"wp-content/themes/{install['site']}/{name}" for name in _THEME_FILES]
         paths = self.some([*(f"wp-content/uploads/{name}" for name in _UPLOADS), *theme, *_OTHER_FILES])
-        times = [NOW] * 8 + [*_TIMES, None]
-        return [install | {"path": path, "size": self.pick([7, 7, 9, None]), "mtime": self.pick(times)} for path in paths]
+        sizes, times = [7, 7, 9, None], [NOW] * 8 + [*_TIMES, None]
+        return [install | {"path": path, "size": self.pick(sizes), "mtime": self.pick(times)} for path in paths]
 
     def trial(self, run: int, number: int) -> dict:
-        log = "".join(line + self.pick(["\n", "\r\n"]) for line in self.random.choices(_LOG_LINES, k=self.pick([1, 3, 12])))
+        lines = self.random.choices(_LOG_LINES, k=self.pick([1, 3, 12]))
+        log = "".join(line + self.pick(["\n", "\r\n"]) for line in lines)
         return {
             "run_id": run,
             "trial_no": number,
@@ -276,7 +284,7 @@ class _OddFleet:
         bodies = {step: self.response(result) for step, result in results.items()} | {"html": self.pick(_PAGES)}
         bodies |= {step: self.pick(_HEADERS) for step in ("page_1", "page_2", "asset_1", "asset_2")}
         shared = {"check_id": number, "operator_id": self.pick([1, 1, 2, 3]), "zone_name": self.pick([*_ZONES, None])}
-        steps = [step for step in bodies if self.random.random() < 0.8]
+        steps = [step for step in bodies if self.chance(0.8)]
         return [shared | {"step": step, "captured_at": self.pick(_TIMES), "body": bodies[step]} for step in steps]
 
     def request(self, number: int) -> dict:
@@ -295,10 +303,10 @@ class _OddFleet:
 
     def per_install(self, make, most: int) -> list[dict]:
         sizes = ((install, 4 * most if install["site"] == "big" else most) for install in self.installs())
-        return [make(install, number) for install, size in sizes for number in range(size) if self.random.random() < 0.8]
+        return [make(install, number) for install, size in sizes for number in range(size) if self.chance(0.8)]
 
     def tables(self) -> dict[str, list[dict]]:
-        trials = [self.trial(run, number) for run in range(30) for number in range(6) if self.random.random() < 0.8]
+        trials = [self.trial(run, number) for run in range(30) for number in range(6) if self.chance(0.8)]
         return {
             "installs": [self.install(install) for install in self.installs(0.75)],
             "registries": [self.registry(operator) for operator in range(1, 16)],
@@ -307,7 +315,9 @@ class _OddFleet:
             "wp_options": [option for install in self.installs(0.9) for option in self.options(install)],
             "wp_users": self.per_install(self.user, 4),
             "wp_actions": self.per_install(self.action, 4),
-            "table_stats": [self.table(install, name) for install in self.installs() for name in self.some(_TABLE_NAMES)],
+            "table_stats": [
+                self.table(install, name) for install in self.installs() for name in self.some(_TABLE_NAMES)
+            ],
             "file_listings": self.with_copies([file for install in self.installs(0.9) for file in self.files(install)]),
             "diag_trials": self.with_copies(trials),
             "cdn_captures": self.with_copies([capture for number in range(60) for capture in self.check(number)]),

@@ -8,11 +8,12 @@ import pytest
 
 from fleetwright import Fleet, Workspace
 from fleetwright.operators.cache_rules import STANDARD_RULES
+from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.operators.zone_settings import STANDARD_SETTINGS
 from fleetwright.plans import cdn
 from fleetwright.plans.cdn.hit_model import score_requests
 from fleetwright.plans.training import load_model
-from tests.support import NOW, as_dict, bag, output, snapshot_rows, sql_over, success
+from tests.support import NOW, as_dict, bag, output, session_settings, snapshot_rows, sql_over, success
 
 
 @pytest.fixture
@@ -103,7 +104,8 @@ def test_only_new_rulesets_carry_name_kind_and_phase(spark, two_zones):
 
 def test_the_standard_rules_mean_the_same_once_installed(spark, workspace, odd_dir):
     installed = success({"rules": [rule.as_request() for rule in STANDARD_RULES]})
-    requests = [row | {"zone_name": "shop.example", "requested_at": NOW} for row in snapshot_rows(odd_dir, "edge_requests")]
+    in_one_zone = {"zone_name": "shop.example", "requested_at": NOW}
+    requests = [row | in_one_zone for row in snapshot_rows(odd_dir, "edge_requests")]
     zone = workspace(cdn_captures=[{"step": "rules", "body": installed}], edge_requests=requests)
     compared = ["request_id", "rule_no", "edge_ttl"]
     evaluated, standard = cdn.zone_rule_evaluation(spark, zone), cdn.cache_policy(spark, zone)
@@ -118,7 +120,8 @@ def test_precedence_decides_between_overlapping_rules(spark, workspace):
         cdn.cache_policy(spark, image, precedence="best")
 
 
-def test_url_estimates_are_close_to_the_exact_counts(spark, workspace, odd_dir):
+@pytest.mark.parametrize("hot_key_rows", ["1000000", "10000"], ids=["whole zones", "split zones"])
+def test_url_estimates_are_close_to_the_exact_counts(spark, workspace, odd_dir, hot_key_rows):
     busy = [{"path": f"/{n // 3}", "query_string": f"{n % 2}", "cache_status": "hit"[: n % 4]} for n in range(90_000)]
     fleet = workspace(edge_requests=busy + snapshot_rows(odd_dir, "edge_requests") + [{"zone_name": "x", "path": ""}])
     urls, cached = defaultdict(set), defaultdict(set)
@@ -127,7 +130,8 @@ def test_url_estimates_are_close_to_the_exact_counts(spark, workspace, odd_dir):
             for seen in (urls, cached) if row["cache_status"] in ("HIT", "hit") else (urls,):
                 seen[row["zone_name"]].add((row["path"], row["query_string"] or ""))
 
-    rows = cdn.approx_cached_urls(spark, fleet).collect()
+    with session_settings(spark, {HOT_KEY_ROWS: hot_key_rows}):
+        rows = cdn.approx_cached_urls(spark, fleet).collect()
     assert sorted(row.zone_name for row in rows) == sorted(urls) and ("x", 1, 0) in rows
     for row in rows:
         assert row.urls == pytest.approx(len(urls[row.zone_name]), rel=0.02)
@@ -154,7 +158,8 @@ def test_the_hit_model_beats_the_overall_rate_and_can_be_loaded(spark, sample_di
     assert all(0 < row.probability < 1 for row in unseen.collect())
 
     requests = score_requests(load_model(spark, fleet, "cache_hit_model"), Fleet(spark, fleet).table("edge_requests"))
-    missed = {row for row in requests.collect() if row.probability >= 0.8 and (row.cache_status or "HIT").upper() != "HIT"}
+    likely_hits = {row for row in requests.collect() if row.probability >= 0.8}
+    missed = [row for row in likely_hits if row.cache_status is not None and row.cache_status.upper() != "HIT"]
     reported = cdn.unexpected_cache_misses(spark, fleet).collect()
     assert missed and {row[:2]: row.misses for row in reported} == bag((row.zone_name, row.path) for row in missed)
 

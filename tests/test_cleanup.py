@@ -78,9 +78,11 @@ def test_the_full_clean_up_of_one_site(spark, three_installs):
     assert left("wp_postmeta", "meta_key") == {None, "_SEOPRESS_keep", "keep until next time"}
     assert left("wp_options", "option_name") == {"_transient_timeout_keep", "_transient_keep"}
     assert left("wp_actions", "status") == {"keep"}
-    assert as_dict(output(spark, three_installs, "largest_tables"), "table_name", "total_bytes")["wp_ewwwio_images"] == 0
+    largest = as_dict(output(spark, three_installs, "largest_tables"), "table_name", "total_bytes")
+    assert largest["wp_ewwwio_images"] == 0
     install = in_shop(spark, three_installs, "installs").first()
-    assert install.config[:3] == [("WP_DEBUG", "true"), ("KEEP", "0"), ("WP_DEBUG", "true")] and len(install.config) == 11
+    assert install.config[:3] == [("WP_DEBUG", "true"), ("KEEP", "0"), ("WP_DEBUG", "true")]
+    assert len(install.config) == 11
     assert [item.status for item in install.extensions] == ["inactive", "active"]
     for table in cluttered():
         before, after = (Fleet(spark, source).table(table) for source in (three_installs.data_dir, three_installs))

@@ -60,10 +60,8 @@ def two_sites(workspace):
     plugins = [plugin("worker"), plugin("query-monitor", "inactive"), plugin("wp-seopress")]
     urls = {"prod": LIVE, "stage": STAGING, "local": LOCAL}
     places = [(site, env) for site in ("shop", "down") for env in urls]
-    return workspace(
-        installs=[{"site": site, "env": env, "reachable": site == "shop", "extensions": plugins} for site, env in places],
-        **together(*(database(env, urls[env], site) for site, env in places)),
-    )
+    installs = [{"site": site, "env": env, "reachable": site == "shop", "extensions": plugins} for site, env in places]
+    return workspace(installs=installs, **together(*(database(env, urls[env], site) for site, env in places)))
 
 
 def test_a_pull_rewrites_masks_and_switches_plugins_and_can_be_undone(spark, two_sites):
@@ -205,7 +203,8 @@ def test_resetting_the_admin_changes_one_secret_and_shows_none(spark, two_sites)
     assert bag(report) == bag([("shop", 2, "login", "admin", True)])
     before, after = (Fleet(spark, source).table("wp_users") for source in (two_sites.data_dir, two_sites))
     assert bag(after.drop("user_pass")) == bag(before.drop("user_pass"))
-    assert bag(after.exceptAll(before).select("site", "env", "id", "user_pass")) == bag([("shop", "local", 2, "masked")])
+    changed = after.exceptAll(before).select("site", "env", "id", "user_pass")
+    assert bag(changed) == bag([("shop", "local", 2, "masked")])
 
 
 def test_any_text_can_be_replaced_in_one_site(spark, two_sites):

@@ -5,7 +5,7 @@ from statistics import mean
 
 import pytest
 
-from fleetwright import Fleet, Workspace
+from fleetwright import Fleet, Workspace, streaming
 from fleetwright.operators.diagnosis import parse_logs
 from fleetwright.plans import diagnostics
 from fleetwright.plans.diagnostics.cure_model import score_candidates
@@ -52,6 +52,8 @@ def test_plain_log_files_parse_like_recorded_logs(spark, odd_dir, tmp_path):
     lines = parse_logs(stream_log_files(spark, str(folder)), ["log_file"])
     streamed = bag(maintain(StreamTable(lines, str(tmp_path / "table"))))
     assert [row[1:] for row in streamed - bag(from_files)] == [(1, "� Fatal error", None, None, True)]
+    watched = streaming.stream_fatal_lines(spark, odd_dir, log_dir=str(folder), files_per_batch=100)
+    assert bag(watched) == bag(row for row in streamed if row[-1])
 
 
 def test_a_large_log_file_is_split_between_tasks_and_numbered_throughout(spark, tmp_path):
@@ -84,7 +86,8 @@ def test_faults_ignore_site_path_and_number(spark, workspace):
 
 
 def test_faults_that_differ_only_in_names_share_a_family(spark, workspace):
-    messages = ['Class "A" exists', 'Class "B" exists', "Can't call a_b() or it's gone", r"Can't call A\B::c() or it's gone"]
+    messages = ['Class "A" exists', 'Class "B" exists']
+    messages += ["Can't call a_b() or it's gone", r"Can't call A\B::c() or it's gone"]
     fleet = workspace(diag_trials=[{"trial_no": 0, "debug_log": "".join(map(fatal, messages))}])
     families = bag(diagnostics.fatal_error_clusters(spark, fleet).select("family"))
     assert families == {("Class <name> exists",): 2, ("Can't call <name>() or it's gone",): 2}
@@ -99,7 +102,8 @@ def test_a_huge_line_full_of_paths_is_taken_apart_whole(spark, workspace):
 def test_every_fatal_line_belongs_to_one_fault(spark, odd_dir):
     logs = {(row["run_id"], row["trial_no"]): row["debug_log"] or "" for row in snapshot_rows(odd_dir, "diag_trials")}
     lines = [line for log in logs.values() for line in log.split("\n") if "Fatal error" in line]
-    assert sum(as_dict(diagnostics.fatal_error_clusters(spark, odd_dir), "fault_id", "fatal_lines").values()) == len(lines)
+    faults = diagnostics.fatal_error_clusters(spark, odd_dir)
+    assert sum(as_dict(faults, "fault_id", "fatal_lines").values()) == len(lines)
 
 
 def area_under_roc(scored):

@@ -1,5 +1,7 @@
 """Exports and SQL dumps give back exactly what went in, and broken ones never replace good data."""
 
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.plans import databases
 from fleetwright.plans.databases.exports import read_export
 from fleetwright.sources.mysql import MySqlInstall
+from fleetwright.sources.workspace import VerificationError
 from tests.support import NOW, as_dict, bag, interrupted_at, is_read_from, output_folders, serialize, session_settings
 
 CLOSING = "-- Dump completed on 2025-01-15  0:00:00\n"
@@ -53,12 +56,16 @@ def test_dumps_make_an_exact_trip_there_and_back(spark, odd_workspace):
         assert bag(rows.drop("env")) == bag(expected.drop("env"))
 
 
-def test_a_dump_gathers_rows_into_statements_of_limited_size(spark, workspace):
+def test_a_dump_has_statements_of_limited_size_and_loads_into_an_empty_database(spark, workspace):
     fleet = workspace(installs=[{"reachable": True}], wp_postmeta=[{"meta_value": "x" * 100_000}] * 40)
     databases.export_sql_dumps(spark, fleet, env="local")
     (folder,) = output_folders(fleet, "dumps")
-    statements = [line for line in (Path(folder) / "shop.sql").read_text().split("\n") if line.startswith("INSERT")]
+    script = (Path(folder) / "shop.sql").read_text()
+    statements = [line for line in script.split("\n") if line.startswith("INSERT")]
     assert len(statements) == 4 and max(map(len, statements)) < 1_200_000
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript(script)
+        assert database.execute("SELECT sum(length(meta_value)) FROM wp_postmeta").fetchall() == [(4_000_000,)]
 
 
 @pytest.fixture
@@ -149,10 +156,32 @@ def test_a_mysql_table_is_read_in_ranges_and_mapped_to_the_declared_columns(spar
 
     monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
     install = MySqlInstall("shop", "prod", "jdbc:mysql://db.example/shop", {"password": "made-up"}, prefix="x_")
-    users = install.table(spark, "wp_users", ids_per_task=10).select("site", "env", "id", "user_registered", "user_role")
+    users = install.table(spark, "wp_users", ids_per_task=10)
+    users = users.select("site", "env", "id", "user_registered", "user_role")
 
     assert bag(users) == bag([("shop", "prod", 3, NOW, "editor"), ("shop", "prod", 25, NOW, None)])
     assert requested[-1] == {"column": "id", "lowerBound": 3, "upperBound": 26, "numPartitions": 3}
     assert "made-up" not in repr(install)
     with pytest.raises(ValueError):
         MySqlInstall("shop", "prod", install.url, prefix="x; --")
+
+
+def test_a_refresh_from_mysql_replaces_one_install_unless_it_is_empty(spark, workspace, tmp_path, monkeypatch):
+    """The snapshot's production rows stand in for the server's. The login is made up."""
+    options = [{"site": site, "env": env, "option_name": env} for site in ("shop", "blog") for env in ("prod", "local")]
+    fleet = workspace(wp_options=options[:2] + options[3:])
+    (tmp_path / "login.toml").write_text('user = "kim"\npassword = "made-up"')
+
+    def served(install, session, name="table_stats"):
+        assert install.properties == {"user": "kim", "password": "made-up"}
+        return Fleet(session, fleet.data_dir, install.site).table(name, "prod").withColumn("env", F.lit(install.env))
+
+    monkeypatch.setattr(MySqlInstall, "table", served)
+    monkeypatch.setattr(MySqlInstall, "table_stats", served)
+    connection = {"url": "jdbc:mysql://db.example/x", "env": "local", "login_file": str(tmp_path / "login.toml")}
+    report = databases.import_mysql_database(spark, fleet, site="shop", **connection)
+    assert bag(report) == bag([("shop", "local", "wp_options", 1)])
+    with pytest.raises(VerificationError, match="empty"):
+        databases.import_mysql_database(spark, fleet, site="blog", **connection)
+    local = Fleet(spark, fleet).table("wp_options", "local")
+    assert as_dict(local, "site", "option_name") == {"shop": "prod", "blog": "local"}

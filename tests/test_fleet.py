@@ -136,7 +136,8 @@ def test_reports_of_another_shape_are_invalid(spark, registered):
 
 def test_a_python_operation_fails_site_by_site(spark, registered):
     def inspect(install):
-        return {"shop": {"nested": {"plugins": len(install["extensions"])}}, "blog": {"ratio": float("nan")}}[install["site"]]
+        details = {"shop": {"nested": {"plugins": len(install["extensions"])}}, "blog": {"ratio": float("nan")}}
+        return details[install["site"]]
 
     result = fleet.fleet_custom_operation(spark, registered, operation=inspect).where("scope = 'user'")
     assert as_dict(result.dropna(), "site", "status") == {"shop": "success", "blog": "failed", "down": "failed"}
@@ -196,6 +197,12 @@ def test_registering_adds_entries_and_keeps_everything_else(spark, registered):
     assert json.dumps(document) == json.dumps(DOCUMENT) and written[2] == CUT_OFF
 
 
+def test_one_site_can_be_registered_alone(spark, registered):
+    fleet.register_local_sites(spark, registered, site="unlisted")
+    servers = json.loads(documents(spark, registered)[1])["mcpServers"]
+    assert servers.keys() - DOCUMENT["mcpServers"].keys() == {"wordpress-unlisted"}
+
+
 def test_unregistering_removes_entries_and_keeps_everything_else(spark, registered):
     assert as_dict(fleet.unregister_dead_sites(spark, registered), "operator_id", "removed")[1] == ["wordpress-gone"]
     assert bag(fleet.unregister_dead_sites(spark, registered)) == bag([(1, True, [], 5, 1), (2, False, [], 0, 0)])

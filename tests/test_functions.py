@@ -19,7 +19,10 @@ TEXT_CASES = {
         {"1700000000:3": 1700000000, " \t-12.9": -12, "1e5": 1, ".5": 0, "junk": 0, "": 0, None: None},
     ),
     "slug": (text.slug, {"  Hello, World!": "hello-world", "Çà \u212a 9": "9", "--": "", "a-b": "a-b"}),
-    "branch name": (lambda title: text.branch_name("update", F.lit("T"), title), {"A b": "update/T-a-b", "": "update/T-"}),
+    "branch name": (
+        lambda title: text.branch_name("update", F.lit("T"), title),
+        {"A b": "update/T-a-b", "": "update/T-"},
+    ),
     "site name": (text.valid_site_name, {"a-B9": True, "a b": False, "a\n": False, "é": False, "": False}),
     "glob": (
         lambda name: text.matches_glob(name, "?_%.\\*"),
@@ -95,7 +98,10 @@ def test_the_month_before_january_is_in_the_year_before():
 
 def test_editing_a_registry_keeps_order_and_digits():
     document = '{"z": 1.10, "big": 1e999, "mcpServers": null, "projects": {"p": {"mcpServers": {"old": {}, "é": []}}}}'
-    edits = [{"folder": None, "name": "new", "definition": '{"a": "b"}'}, {"folder": "p", "name": "old", "definition": None}]
+    edits = [
+        {"folder": None, "name": "new", "definition": '{"a": "b"}'},
+        {"folder": "p", "name": "old", "definition": None},
+    ]
     edited = documents.edit_servers(document, edits)
     assert json.loads(edited, parse_float=str, object_pairs_hook=list) == [
         ("z", "1.10"),

@@ -131,5 +131,6 @@ def test_descendants_hang_from_the_nearest_root(spark, at_scale):
     links, roots = tangled_links(), {10, 35, 201, 350}
     rows = [("a", node, target, node in roots) for node, target in links.items()]
     ends = [("a", node, *walk(links, node, roots)) for node in links]
-    found = descendants(spark.createDataFrame(rows, "site STRING, node LONG, target LONG, top BOOLEAN"), ["site"], "top")
+    posts = spark.createDataFrame(rows, "site STRING, node LONG, target LONG, top BOOLEAN")
+    found = descendants(posts, ["site"], "top")
     assert bag(found) == bag(end for end in ends if end[2] in roots)

@@ -1,7 +1,9 @@
 """Every query that SQL can state gives the same rows in Spark as its definition does in DuckDB."""
 
 import pytest
+from pyspark import TaskContext
 
+from fleetwright import Fleet
 from fleetwright.cli import COMMANDS
 from fleetwright.definitions import has_sql_definition, sql_definition
 from tests.support import bag, sql_over, write_snapshot
@@ -13,7 +15,10 @@ WITH_HOT_KEY_HANDLING = [
     "cdn_setting_changes",
     "culprit_plugin_ranking",
     "db_optimise",
+    "drop_safe_tables",
     "environment_post_drift",
+    "first_deploy_staging",
+    "fleet_db_optimise",
     "fleet_db_optimise_dry_run",
     "foreign_url_leftovers",
     "missing_upload_files",
@@ -54,3 +59,26 @@ def test_with_hot_keys_and_no_broadcasts(spark, odd_dir, at_scale, name):
 @pytest.mark.parametrize("name", WITH_LOOPS_OR_STATE)
 def test_on_an_empty_fleet(spark, tmp_path, name):
     assert not compare_with_sql(spark, write_snapshot(tmp_path, {}), name)
+
+
+@pytest.mark.parametrize(
+    "name", ["cdn_setting_changes", "orphaned_postmeta", "redirect_chains", "table_safety_listing"]
+)
+def test_when_every_reading_task_is_lost_once(spark, odd_dir, at_scale, monkeypatch, name):
+    def lost_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    def unreliable(*arguments, reliable=Fleet.table, **options):
+        rows = reliable(*arguments, **options)
+        return rows.mapInArrow(lost_at_the_end_of_the_first_attempt, rows.schema)
+
+    monkeypatch.setattr(Fleet, "table", unreliable)
+    assert compare_with_sql(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", ["db_optimise", "fleet_health_scorecard", "junk_file_sweep", "missing_upload_files"])
+def test_one_site_alone_gets_the_rows_that_it_has_in_the_fleet(spark, odd_dir, name):
+    expected = sql_over(odd_dir).sql(f"SELECT * FROM ({sql_definition(name)}) WHERE site = 'big'").fetchall()
+    assert expected and bag(COMMANDS[name](spark, odd_dir, site="big")) == bag(expected)
