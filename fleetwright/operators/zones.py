@@ -11,12 +11,12 @@ _TYPED = ["operator_id", "live_domain"]
 
 
 def listed_zones(captures: DataFrame) -> DataFrame:
-    """Each operator's distinct ``zone_name``s, with the place and id of the first listing as ``zone``."""
+    """Each operator's distinct, non-empty ``zone_name``s, with the place and id of the first listing as ``zone``."""
     listed = responses.successful(captures, "zones").select(
         "operator_id", "check_id", F.posexplode(responses.result(F.col("zones"), "zones")).alias("place", "item")
     )
     return (
-        listed.where(F.col("item.name").isNotNull())
+        listed.where(F.col("item.name") != "")
         .groupBy("operator_id", F.col("item.name").alias("zone_name"))
         .agg(F.min(F.struct("check_id", "place", "item.id")).alias("zone"))
     )

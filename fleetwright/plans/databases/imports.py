@@ -25,16 +25,10 @@ def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env:
     """
     fleet = Fleet(spark, source)
     with fleet.run("import_sql_dumps", dump_dir=dump_dir, env=env) as run:
-        records = run.save("records", dumps.read_dumps(spark, dump_dir))
-        counts = records.groupBy("site").agg(
-            F.count("table_name").alias("rows_imported"),
-            *(F.count_if(F.col("table_name") == name).alias(name) for name in DATABASE_TABLES),
-        )
-        checked = dumps.check_dumps(dumps.dump_files(spark, dump_dir), records).join(counts, "site", "left")
-        accepted = F.col("status") == dumps.IMPORTED
-        figures = {name: F.when(accepted, F.col(name)).otherwise(0) for name in counts.columns[1:]}
-        report = run.save("validation", checked.withColumns(figures))
-        imported = report.where(accepted).select("site", F.col("rows_imported").alias("rows_expected"))
+        records = run.save("records", dumps.read_dumps(spark, dump_dir), "table_name")
+        report = run.save("validation", dumps.check_dumps(dumps.dump_files(spark, dump_dir), records))
+        accepted = report.where(F.col("status") == dumps.IMPORTED)
+        imported = accepted.select("site", F.col("rows_imported").alias("rows_expected"))
 
         sites = site_set(imported)
         run.back_up(DATABASE_TABLES, env, sites)

@@ -12,12 +12,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.functions.lists import using
 from fleetwright.functions.numbers import or_zero
-from fleetwright.functions.text import any_of, escape, holds, joined, or_default, text_list, text_map, unescape
+from fleetwright.functions.text import (
+    any_of,
+    ascii_lower,
+    blank_to_null,
+    escape,
+    holds,
+    joined,
+    occurrences,
+    or_default,
+    text_list,
+    text_map,
+    unescape,
+)
 from fleetwright.operators.skew import PIECE, PIECES, HotKeys
 from fleetwright.operators.tables import union_all
 from fleetwright.sources.file_trees import list_files
-from fleetwright.sources.schemas import DEFAULT_PREFIX, INSTALL, MYSQL_NAMES, TABLES
+from fleetwright.sources.schemas import DEFAULT_PREFIX, MYSQL_NAMES, TABLES
 
 IMPORTED, EMPTY, CUT_OFF, MALFORMED = "imported", "empty", "cut_off", "malformed"
 
@@ -35,9 +48,9 @@ _STATEMENT_BYTES = 1024**2
 
 _VALUE = r"'(?:[^'\\]++|\\.)*+'|NULL|[+-]?[0-9][0-9.eE+-]*+"
 _ROW = rf"\((?:{_VALUE})(?:, ?(?:{_VALUE}))*+\)"
-_INSERT = r"^INSERT INTO `([^`]+)` (?:\(([^)]*)\) )?VALUES "
+_INSERT = r"^INSERT INTO `[^`]+` (?:\(([^)]*)\) )?VALUES "
 # Finds the rows of a statement one after the other. Whatever breaks that sequence comes out as an empty row.
-_NEXT_ROW = rf"(?s)\G(?:({_ROW})(?:, ?(?=\()|;\z)|.+)"
+_NEXT_ROW = rf"(?s)\G(?:(?:{_INSERT}|, ?)({_ROW})(?:(?=,)|;\z)|.+)"
 _OWN_TABLE = rf"^INSERT INTO `[A-Za-z0-9]+_({'|'.join(MYSQL_NAMES.values())})`"
 _FILE_NAME = r"^((?:[^@%/]|%[0-9A-Fa-f]{2})+?)(?:@([0-9]{1,9})of([0-9]{1,9}))?\.sql\z"
 
@@ -126,77 +139,78 @@ def dump_files(spark: SparkSession, folder: str) -> DataFrame:
     return listed.select(file.alias("file"), _site_of(file).alias("site"), "size", parts.alias("parts"))
 
 
-def _record(table: str) -> tuple[Column, Column]:
-    """A row of ``table`` from its ``names`` and ``values``, and whether a value does not fit its column."""
-    fields, misfits = [], []
-    for at, (name, kind) in enumerate(TABLES[table].own_columns.items()):
-        place = F.coalesce((F.array_position("names", name) - 1).cast("int"), F.lit(at))
-        text = F.get("values", place)
-        value = text.try_cast(kind)
-        fields.append(value.alias(name))
-        misfits.append(value.isNull() if name in TABLES[table].key else value.isNull() & (text != _ZERO_DATE))
-    expected = F.coalesce(F.array_size("names"), F.lit(len(fields)))
-    return F.struct(*fields), holds(any_of(misfits)) | ~F.array_size("values").eqNullSafe(expected)
-
-
 def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """One record per inserted row, broken statement or closing comment of the dumps in ``folder``.
 
-    Besides ``site``, ``file``, ``table_name``, ``closing`` and ``malformed`` there is a struct column for each
-    of the five tables, set for that table's rows. Statements for other tables are passed over. Columns are
-    matched by name where a statement lists them, and else taken in the declared order.
+    A record has its ``site`` and ``file``, its ``table_name`` (null for a closing comment), the column ``names``
+    if its statement lists them, and its ``values`` as text. Statements for other tables are passed over.
     """
     line = F.col("value")
     # Spark reports file names as parts of a URI, with one more layer of percent signs than they have on disk.
     file = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     known = text_map({own_name: table for table, own_name in MYSQL_NAMES.items()})
-    listed = F.replace(F.regexp_extract(line, _INSERT, 2), F.lit("`ID`"), F.lit("`id`"))
-    rows = F.regexp_extract_all(F.regexp_replace(line, _INSERT, ""), F.lit(_NEXT_ROW))
+    names = ascii_lower(F.translate(F.regexp_extract(line, _INSERT, 1), "` ", ""))
 
     def decoded(value: Column) -> Column:
-        inner = F.substr(value, F.lit(2), F.length(value) - 2)
-        return F.when(value.startswith("'"), unescape(inner, _ESCAPES)).when(value != "NULL", value)
+        unquoted = using(F.substr(value, F.lit(2), F.length(value) - 2), lambda text: unescape(text, _ESCAPES))
+        return F.when(value.startswith("'"), unquoted).when(value != "NULL", value)
 
     lines = spark.read.text(folder, pathGlobFilter="*.sql").where(line.startswith(_TRAILER) | line.rlike(_OWN_TABLE))
     # Files are many and of very different sizes, and parsing a statement costs far more than moving it.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = lines.select("_metadata.file_name", line).repartition(tasks, "file_name", line)
-    statements = spread.select(
+    statements = lines.select("_metadata.file_name", line).repartition(tasks, "file_name", line)
+    described = statements.select(
         _site_of(file).alias("site"),
         file.alias("file"),
         F.try_element_at(known, F.regexp_extract(line, _OWN_TABLE, 1)).alias("table_name"),
-        F.when(listed != "", F.regexp_extract_all(listed, F.lit("`([^`]+)`"))).alias("names"),
-        rows.alias("rows"),
-    )
-    cells = statements.withColumn("row", F.explode_outer("rows")).withColumn(
-        "values", F.transform(F.regexp_extract_all("row", F.lit(f"(?s){_VALUE}"), 0), decoded)
-    )
-    records = {table: _record(table) for table in MYSQL_NAMES}
-    table_name = F.col("table_name")
-    return cells.select(
-        "site",
-        "file",
-        "table_name",
-        table_name.isNull().alias("closing"),
-        holds(any_of((table_name == table) & misfit for table, (_, misfit) in records.items())).alias("malformed"),
-        *(F.when(table_name == table, record).alias(table) for table, (record, _) in records.items()),
+        blank_to_null(names).alias("names"),
+        F.regexp_extract_all(line, F.lit(_NEXT_ROW), 2).alias("rows"),
     )
+    values = F.transform(F.regexp_extract_all("row", F.lit(f"(?s){_VALUE}"), 0), decoded)
+    return described.withColumn("row", F.explode_outer("rows")).withColumn("values", values).drop("rows", "row")
+
+
+def _typed_rows(records: DataFrame, table: str) -> DataFrame:
+    """The records of one table in its declared columns, and whether each is ``malformed``.
+
+    Columns are matched by name where a statement lists them, and else taken in the declared order.
+    """
+    names, columns = F.col("names"), TABLES[table].own_columns
+    fields, misfits = [], []
+    for at, (name, kind) in enumerate(columns.items()):
+        text = F.get("values", F.coalesce(F.find_in_set(F.lit(name), names) - 1, F.lit(at)))
+        value = text.try_cast(kind)
+        fields.append(value.alias(name))
+        if name in TABLES[table].key:
+            misfits.append(value.isNull())
+        elif kind != "STRING":
+            misfits.append(value.isNull() & (text != _ZERO_DATE))
+    expected = F.when(names.isNull(), len(columns)).otherwise(occurrences(names, F.lit(",")) + 1)
+    malformed = holds(any_of(misfits)) | ~F.array_size("values").eqNullSafe(expected)
+    return records.where(F.col("table_name") == table).select("site", *fields, malformed.alias("malformed"))
 
 
 def check_dumps(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Each site's ``status``: whether its dump can be ``imported`` or is ``empty``, ``cut_off`` or ``malformed``.
+    """Each site's ``status``, with the ``rows_imported`` that it allows, in all and per table.
 
-    A dump is also malformed if it inserts the same key twice, which a database would refuse.
+    A dump is ``imported`` unless it is ``empty``, ``cut_off`` or ``malformed``. It is also malformed if it
+    inserts the same key twice, which a database would refuse.
     """
-    row_key = F.coalesce(*(F.col(f"{table}.{TABLES[table].key[-1]}").cast("string") for table in MYSQL_NAMES))
-    closing = F.col("closing")
-    per_key = records.groupBy("site", "closing", "table_name", F.coalesce(row_key, "file")).agg(
-        (F.bool_or("malformed") | (F.count("*") > 1)).alias("broken")
+    broken = union_all(
+        _typed_rows(records, table)
+        .groupBy("site", TABLES[table].key[-1])
+        .agg((F.bool_or("malformed") | (F.count("*") > 1)).alias("broken"))
+        .where("broken")
+        .select("site", "broken")
+        for table in MYSQL_NAMES
+    )
+    table_name = F.col("table_name")
+    counts = {"rows_imported": F.count(table_name)} | {name: F.count_if(table_name == name) for name in MYSQL_NAMES}
+    per_file = records.groupBy("site", "file").agg(
+        F.bool_or(table_name.isNull()).alias("closed"), *(count.alias(name) for name, count in counts.items())
     )
-    content = per_key.groupBy("site").agg(
-        F.count_if(closing).alias("closed_files"),
-        F.count_if(~closing).alias("rows"),
-        F.bool_or(F.col("broken") & ~closing).alias("broken"),
+    content = per_file.groupBy("site").agg(
+        F.count_if("closed").alias("closed_files"), *(F.sum(name).alias(name) for name in counts)
     )
     offered = files.groupBy("site").agg(
         F.count("*").alias("files"), F.max("parts").alias("parts"), F.sum("size").alias("dump_bytes")
@@ -205,13 +219,14 @@ def check_dumps(files: DataFrame, records: DataFrame) -> DataFrame:
         F.when(F.col("dump_bytes") == 0, EMPTY)
         .when(or_zero("closed_files") < F.greatest("files", "parts"), CUT_OFF)
         .when(F.col("broken") | (F.col("files") > F.col("parts")), MALFORMED)
-        .when(F.col("rows") == 0, EMPTY)
+        .when(F.col("rows_imported") == 0, EMPTY)
         .otherwise(IMPORTED)
     )
-    return offered.join(content, "site", "left").select("site", status.alias("status"), "files", "dump_bytes")
+    allowed = (F.when(status == IMPORTED, F.col(name)).otherwise(0).alias(name) for name in counts)
+    sites = offered.join(content, "site", "left").join(broken.distinct(), "site", "left")
+    return sites.select("site", status.alias("status"), "files", "dump_bytes", *allowed)
 
 
 def dumped_table(records: DataFrame, table: str, env: str) -> DataFrame:
     """The rows of one table among the records, as rows of the environment ``env``."""
-    rows = records.where(F.col("table_name") == table).withColumn("env", F.lit(env))
-    return rows.select(*INSTALL, f"{table}.*")
+    return _typed_rows(records, table).withColumn("env", F.lit(env)).select(*TABLES[table].columns)

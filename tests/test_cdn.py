@@ -51,6 +51,12 @@ def test_part_of_a_name_means_the_first_listed_zone_that_contains_it(spark, work
             cdn.cdn_optimise(spark, fleet, domain=typed)
 
 
+def test_an_empty_domain_matches_not_even_a_zone_without_a_name(spark, workspace):
+    listing = {"step": "zones", "body": success([{"id": "a", "name": ""}, {"id": "b", "name": "b.test"}])}
+    fleet = workspace(installs=[{"env": "prod", "live_domain": ""}], cdn_captures=[listing])
+    assert bag(cdn.resolve_zone(spark, fleet)) == bag([("shop", "", "none", None, None)])
+
+
 def test_numbers_in_settings_stay_as_written(spark, workspace):
     body = '{"success": true, "result": [{"id": "min_tls_version", "value" : 1.20}, {"value": 0, "id": "ssl"}]}'
     findings = cdn.cdn_audit_settings(spark, workspace(cdn_captures=[{"step": "settings", "body": body}]))

@@ -1,5 +1,8 @@
 """Every query that SQL can state gives the same rows in Spark as its definition does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 from pyspark import TaskContext
 
@@ -41,14 +44,27 @@ def compare_with_sql(spark, data_dir, name):
     return rows
 
 
+@pytest.fixture(scope="module")
+def compared(spark, request):
+    """Gives the outcome of one comparison. Small queries leave most cores idle, so they all run side by side."""
+    selected = dict.fromkeys(item.callspec.id for item in request.session.items if "compared" in item.fixturenames)
+
+    @cache
+    def comparisons(data_dir):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(compare_with_sql, spark, data_dir, name) for name in selected}
+
+    return lambda data_dir, name: comparisons(data_dir)[name].result()
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_fleet(spark, sample_dir, name):
-    assert compare_with_sql(spark, sample_dir, name)
+def test_on_the_sample_fleet(compared, sample_dir, name):
+    assert compared(sample_dir, name)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_odd_fleet(spark, odd_dir, name):
-    assert compare_with_sql(spark, odd_dir, name)
+def test_on_the_odd_fleet(compared, odd_dir, name):
+    assert compared(odd_dir, name)
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_HANDLING)
