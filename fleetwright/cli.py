@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -28,6 +29,21 @@ COMMANDS: dict[str, Command] = {
     for name in package.__all__
 }
 
+# What the options that many commands share mean. A command's description explains its own.
+_OPTION_HELP = {
+    "site": "work on this site only",
+    "domain": "a domain; for CDN commands, the zone of this name or the first whose name contains it",
+    "env": "prod, stage or local",
+    "remote": "where to copy from: production or staging",
+    "target": "where to copy to: production or staging",
+    "dry_run": "show what would happen and change nothing",
+    "only": "glob pattern for the registered sites to include",
+    "exclude": "glob pattern for the registered sites to leave out",
+    "json": "give one JSON report per operator",
+    "interval": 'keep running and look for new files this often, such as "1 minute"',
+    "files_per_batch": "most files to take in at a time",
+}
+
 # These finish all sites first and then end with a non-zero status if any failed.
 _SIGNAL_FAILED_SITES = (fleet.fleet_update, fleet.fleet_db_optimise, fleet.fleet_custom_operation)
 
@@ -41,16 +57,19 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     flag = "--" + option.name.replace("_", "-")
     is_union = get_origin(option.annotation) in (Union, UnionType)
     kinds = get_args(option.annotation) if is_union else (option.annotation,)
+    notes = [_OPTION_HELP[option.name]] if option.name in _OPTION_HELP else []
     if bool in kinds:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help="; ".join(notes))
         return
+    if option.default and not callable(option.default):
+        notes.append("default: %(default)s")
     parser.add_argument(
         flag,
         type=next((kind for kind in (int, float) if kind in kinds), str),
         nargs="*" if tuple in map(get_origin, kinds) else None,
         required=option.default is option.empty,
         default=option.default,
-        help="default: %(default)s" if option.default and not callable(option.default) else None,
+        help="; ".join(notes),
     )
 
 
@@ -68,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetwright", description="Spark jobs for a fleet of WordPress sites.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for name, command in COMMANDS.items():
-        description = inspect.getdoc(command)
+        description = re.sub(r":\w+:|`", "", inspect.getdoc(command))
         subparser = commands.add_parser(
             name.replace("_", "-"), parents=[common], help=description.splitlines()[0], description=description
         )

@@ -16,13 +16,14 @@ SUCCESS, FAILED, SKIPPED, DRY_RUN = "success", "failed", "skipped", "dry-run"
 COUNTS = ("total", "succeeded", "failed", "skipped")
 
 # The shape that dashboards rely on. Only ``details`` differs between operations.
-REPORT_SCHEMA = """
+_SUMMARY = "summary STRUCT<total: BIGINT, succeeded: BIGINT, failed: BIGINT, skipped: BIGINT>"
+REPORT_SCHEMA = f"""
     operation STRING, started_at STRING, finished_at STRING, dry_run BOOLEAN,
     sites ARRAY<STRUCT<
         name: STRING, transport: STRING, path: STRING, url: STRING,
         status: STRING, details: VARIANT, errors: ARRAY<STRING>
     >>,
-    summary STRUCT<total: BIGINT, succeeded: BIGINT, failed: BIGINT, skipped: BIGINT>
+    {_SUMMARY}
 """
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -63,7 +64,7 @@ def summarise(results: DataFrame, operators: DataFrame) -> DataFrame:
 def build_reports(
     results: DataFrame, operators: DataFrame, operation: str, dry_run: bool, started: datetime, finished: datetime
 ) -> DataFrame:
-    """One JSON ``report`` per operator, also for one without entries, with its names and totals as columns."""
+    """One JSON ``report`` per operator, also for one without entries."""
 
     def reported(site: Column) -> Column:
         return (
@@ -82,12 +83,14 @@ def build_reports(
         F.transform("sites", reported).alias("sites"),
         F.struct(*COUNTS).alias("summary"),
     )
-    return _per_operator(results, operators, sites=site).select(
-        "operator_id",
-        F.to_json(report, KEEP_NULLS).alias("report"),
-        F.col("sites.name").alias("site_names"),
-        *COUNTS,
-    )
+    gathered = _per_operator(results, operators, sites=site)
+    return gathered.select("operator_id", F.to_json(report, KEEP_NULLS).alias("report"))
+
+
+def with_overview(documents: DataFrame) -> DataFrame:
+    """Add the ``site_names`` and the totals of each ``report`` as columns."""
+    parsed = documents.withColumn("parsed", F.from_json("report", f"sites ARRAY<STRUCT<name: STRING>>, {_SUMMARY}"))
+    return parsed.select(*documents.columns, F.col("parsed.sites.name").alias("site_names"), "parsed.summary.*")
 
 
 def is_valid_report(text: Column) -> Column:

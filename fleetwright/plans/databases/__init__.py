@@ -9,10 +9,10 @@ from fleetwright.plans.databases.comparisons import (
 )
 from fleetwright.plans.databases.deployments import first_deploy_production, first_deploy_staging
 from fleetwright.plans.databases.exports import export_production_db, export_sql_dumps
+from fleetwright.plans.databases.history import restore_backup, run_history
 from fleetwright.plans.databases.imports import import_mysql_database, import_sql_dumps
 from fleetwright.plans.databases.pulls import pull_database, pull_production_db, pull_staging_db
 from fleetwright.plans.databases.pushes import push_staging_db, push_staging_preview
-from fleetwright.plans.databases.replacement import restore_backup
 from fleetwright.plans.databases.urls import (
     damaged_serialized_values,
     foreign_url_leftovers,
@@ -40,6 +40,7 @@ __all__ = [
     "push_staging_preview",
     "reset_admin_password",
     "restore_backup",
+    "run_history",
     "search_replace",
     "search_replace_report",
     "search_replace_serialized",

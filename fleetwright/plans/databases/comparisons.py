@@ -49,31 +49,40 @@ def environment_summary(spark: SparkSession, source: Source, *, site: str | None
     )
 
 
+def _measures(fleet: Fleet, env: str, side: str) -> DataFrame:
+    measured = with_totals(
+        _with_active_plugins(fleet.table("installs", env)),
+        INSTALL,
+        database_bytes(fleet.table("table_stats", env)),
+        fleet.table("wp_postmeta", env).groupBy(*INSTALL).agg(F.count("*").alias("postmeta_rows")),
+    )
+    return measured.withColumn("side", F.lit(side))
+
+
 def compare_install_metrics(
-    spark: SparkSession, source: Source, *, site: str | None = None, before: str = PROD, after: str = LOCAL
+    spark: SparkSession,
+    source: Source,
+    *,
+    site: str | None = None,
+    before: str = PROD,
+    after: str = LOCAL,
+    before_version: int | None = None,
 ) -> DataFrame:
     """Compare database size, metadata rows and active plugins between two environments of each site.
 
-    A saving is shown only where a size or row count went down.
+    To see what a clean-up achieved, compare an environment with itself as it was in ``before_version``. A
+    saving is shown only where a size or row count went down.
     """
-    fleet = Fleet(spark, source, site)
-
-    def both(name: str) -> DataFrame:
-        return fleet.table(name).where(F.col("env").isin(before, after))
+    earlier, later = Fleet(spark, source, site, before_version), Fleet(spark, source, site)
+    measured = _measures(earlier, before, "before").unionByName(_measures(later, after, "after"))
 
     def sides(metric: str) -> Column:
         return F.struct(
             F.lit(metric).alias("metric"),
-            F.max(F.when(F.col("env") == before, F.col(metric))).alias("before_value"),
-            F.max(F.when(F.col("env") == after, F.col(metric))).alias("after_value"),
+            F.max(F.when(F.col("side") == "before", F.col(metric))).alias("before_value"),
+            F.max(F.when(F.col("side") == "after", F.col(metric))).alias("after_value"),
         )
 
-    measured = with_totals(
-        _with_active_plugins(both("installs")),
-        INSTALL,
-        database_bytes(both("table_stats")),
-        both("wp_postmeta").groupBy(*INSTALL).agg(F.count("*").alias("postmeta_rows")),
-    )
     metric, saved = F.col("metric"), F.col("saved")
     difference = F.col("before_value") - F.col("after_value")
     return (

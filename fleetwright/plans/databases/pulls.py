@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.extensions import with_plugins_switched
+from fleetwright.functions.extensions import with_plugins_switched, with_updates_applied
 from fleetwright.functions.text import valid_site_name
 from fleetwright.functions.urls import site_url
 from fleetwright.operators.accounts import mask_users, pick_admins
@@ -40,7 +40,7 @@ def _validate(fleet: Fleet, remote: str) -> DataFrame:
     )
 
 
-def _pull(fleet: Fleet, remote: str) -> DataFrame:
+def _pull(fleet: Fleet, remote: str, update: bool = False) -> DataFrame:
     """Carry out a pull and return its report."""
     settings, is_pulled = fleet.settings, F.col("status") == PULLED
     with fleet.run("pull_database", remote=remote) as run:
@@ -54,21 +54,25 @@ def _pull(fleet: Fleet, remote: str) -> DataFrame:
         admins = pulled.withColumnRenamed("admin_id", "user_id")
         incoming["wp_users"] = mask_users(incoming["wp_users"], admins, settings.mask_token)
         off, on = settings.production_only_plugins, settings.development_plugins
-        switched = with_plugins_switched(F.col("extensions"), off, on)
+        listed = with_updates_applied(F.col("extensions")) if update else F.col("extensions")
+        switched = with_plugins_switched(listed, off, on)
         installs = urls.sites.keep(fleet.table("installs", LOCAL)).withColumn("extensions", switched)
         _, report = replace_databases(run, LOCAL, urls.sites, incoming, checked, installs=installs)
     return report.select("site", "status", *(F.when(is_pulled, F.col(name)).alias(name) for name in _FIGURES))
 
 
-def pull_database(spark: SparkSession, source: Source, *, remote: str = PROD, site: str | None = None) -> DataFrame:
+def pull_database(
+    spark: SparkSession, source: Source, *, remote: str = PROD, site: str | None = None, update: bool = False
+) -> DataFrame:
     """Copy each site's production or staging database over its local one, and report per site.
 
     A site is pulled only if its name, the connection, the export and its URL all pass. Otherwise the report
     names the first check that failed, and its local data stays. The job backs up the local tables, rewrites
     the remote URL to the local one, masks the first administrator's secret and switches plugins for
-    development. If it fails, the backup is restored.
+    development. With ``update`` it also records the pending updates as applied. If it fails, the backup is
+    restored.
     """
-    return _pull(Fleet(spark, source, site), remote_env(remote))
+    return _pull(Fleet(spark, source, site), remote_env(remote), update)
 
 
 def pull_production_db(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:

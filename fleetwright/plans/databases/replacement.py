@@ -1,13 +1,12 @@
 """Replacing whole site databases, which pulls, pushes, imports and first deployments all end with."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.rewrite import URL_CELLS
 from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import union_all, with_totals
-from fleetwright.sources.schemas import TABLES
-from fleetwright.sources.workspace import Fleet, Run, Source, Tables, VerificationError
+from fleetwright.sources.workspace import Run, Tables, VerificationError
 
 
 def rows_per_site(tables: Tables) -> DataFrame:
@@ -37,17 +36,3 @@ def replace_databases(
     if wrong := report.where(F.col("rows_copied") != F.col("rows_expected")).first():
         raise VerificationError(f"{wrong.site}: expected {wrong.rows_expected} rows, found {wrong.rows_copied}")
     return {name: rows.drop(URL_CELLS) for name, rows in written.items()}, report
-
-
-def restore_backup(spark: SparkSession, source: Source, *, version: int) -> DataFrame:
-    """Undo a pull, push, import, replacement or table drop by putting back the backup that it took.
-
-    ``version`` is the version that the job published. Later changes to the same tables of the same installs
-    are undone with it.
-    """
-    return union_all(
-        spark.read.schema(TABLES[name].ddl)
-        .parquet(*part.folders)
-        .select(F.lit(name).alias("table_name"), F.lit(part.env).alias("env"), F.count("*").alias("rows_restored"))
-        for name, part in Fleet(spark, source).restore(version).items()
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fleetwright.functions.text import text_list
+from fleetwright.functions.text import joined, text_list
 from fleetwright.operators import registry, reports
 from fleetwright.operators.skew import Lookup
 from fleetwright.settings import LOCAL
@@ -73,12 +73,13 @@ def _report_documents(fleet: Fleet, results: DataFrame, name: str, dry_run: bool
 
 
 def write_reports(run: Run, documents: DataFrame) -> DataFrame:
-    """Write the reports as JSON lines, read those back and check them against the declared shape."""
-    documents = run.save("report_table", documents)
-    lines = run.fleet.spark.read.text(run.save_text("reports", documents.select("report")))
-    if not lines.where(~reports.is_valid_report(F.col("value"))).isEmpty():
+    """Write one JSON line per operator, read the reports back and check them against the declared shape."""
+    line = joined('{"operator_id":', F.col("operator_id").cast("string"), ',"report":', F.col("report"), "}")
+    folder = run.save_text("reports", documents.select(line))
+    written = run.fleet.spark.read.schema("operator_id BIGINT, report STRING").json(folder)
+    if not written.where(~reports.is_valid_report(F.col("report"))).isEmpty():
         raise VerificationError(f"a report of {run.name} does not have the declared shape")
-    return documents
+    return reports.with_overview(written)
 
 
 def run_operation(
@@ -94,7 +95,8 @@ def run_operation(
     if dry_run:
         entries = materialize(entries)
         results = entry_results(entries, operation.inspect(fleet, _installs_of(fleet, entries)), dry_run)
-        return results, _report_documents(fleet, results, operation.name, dry_run, fleet.settings.as_of)
+        documents = _report_documents(fleet, results, operation.name, dry_run, fleet.settings.as_of)
+        return results, reports.with_overview(documents)
 
     with fleet.run("fleet_operation", operation=operation.name, only=only, exclude=exclude) as run:
         quarantine = registry.unreadable(fleet.table("registries"))

@@ -3,7 +3,7 @@
 The snapshot in ``data_dir`` is never touched. A job writes its backups, reports and new rows into a run folder
 below ``work_dir`` and, as its last step, publishes a small version file that says where the current rows lie::
 
-    <work_dir>/runs/<version>-<job>-<time>-<options>/{backup-<time>,tables,...}
+    <work_dir>/runs/<version>-<job>-<time>-<options>-<n>/{backup-<time>,tables,...,run.json}
     <work_dir>/versions/<version>.json
 
 Readers therefore see all of a job's changes or none. A job backs up and writes only the installs that it
@@ -16,7 +16,10 @@ import logging
 import os
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 from functools import cached_property, partial
+from itertools import count
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ _log = logging.getLogger(__name__)
 # Each change to some sites costs readers one broadcast join. After this many, the table is written whole again.
 _MAX_PARTIAL_CHANGES = 8
 
+_RUN_NOTE = "run.json"
+_RUN_NOTE_DDL = "ended_at STRING, job STRING, site STRING, outcome STRING, version INT, has_backup BOOLEAN, run STRING"
+
 Tables = dict[str, DataFrame]
 
 
@@ -86,16 +92,24 @@ def of_sites(tables: Mapping[str, DataFrame], sites: Lookup | None) -> Tables:
 
 
 class Fleet:
-    """The tables of a workspace as they are at the moment of opening, for all sites or for one ``site``."""
+    """The tables of a workspace, for all sites or for one ``site``.
+
+    They are as at the moment of opening, or as of an earlier ``version``. Version 0 is the snapshot.
+    """
 
-    def __init__(self, spark: SparkSession, source: Source, site: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, site: str | None = None, version: int | None = None
+    ) -> None:
         self.spark, self.site = spark, site
         self.workspace = source if isinstance(source, Workspace) else Workspace(os.fspath(source))
         self.settings = self.workspace.settings
         published = storage.find(spark, f"{self.work_dir}/versions/*.json") if self.workspace.work_dir else []
-        latest = json.loads(storage.read_note(spark, published[-1])) if published else {"version": 0, "tables": {}}
-        self.version: int = latest["version"]
-        self._changes = {name: [Change(**change) for change in changes] for name, changes in latest["tables"].items()}
+        latest = max((int(PurePosixPath(path).stem) for path in published), default=0)
+        self.version = latest if version is None else version
+        if not 0 <= self.version <= latest:
+            raise ValueError(f"there is no version {version}")
+        tables = self._read_version(self.version)["tables"] if self.version else {}
+        self._changes = {name: [Change(**change) for change in changes] for name, changes in tables.items()}
         self._site_lists: dict[str, Lookup] = {}
 
     @cached_property
@@ -148,21 +162,29 @@ class Fleet:
         """Start a run of ``job``, or resume the one that was stopped with the same input and options."""
         identity = repr((self.workspace.data_dir, self.settings, self.site, sorted(options.items())))
         digest = hashlib.sha256(identity.encode()).hexdigest()[:12]
-        return Run(self, f"{self.version:06d}-{job}-{self.settings.stamp}-{digest}")
+        name = f"{self.version:06d}-{job}-{self.settings.stamp}-{digest}"
+        # A run that has ended is never resumed, because rows may have been added to the snapshot since.
+        ended = storage.find(self.spark, f"{self.work_dir}/runs/{name}-*/{_RUN_NOTE}")
+        return Run(self, job, f"{name}-{len(ended) + 1:03d}")
+
+    def history(self) -> DataFrame:
+        """One row for each run that has ended in this workspace."""
+        notes = storage.find(self.spark, f"{self.work_dir}/runs/*/{_RUN_NOTE}")
+        return self.spark.read.schema(_RUN_NOTE_DDL).json(notes)
 
     def restore(self, version: int) -> dict[str, Change]:
         """Make the backup taken by the job that published ``version`` current again, and return its parts."""
         if not 1 <= version <= self.version:
             raise ValueError(f"there is no version {version}")
-        noted = json.loads(storage.read_note(self.spark, self._version_file(version)))["backup"]
+        noted = self._read_version(version)["backup"]
         if not noted:
             raise ValueError(f"the job behind version {version} took no backup")
         backup = {name: Change(**change) for name, change in noted.items()}
         self.publish(f"restore the backup of version {version}", backup)
         return backup
 
-    def publish(self, reason: str, changes: Mapping[str, Change], backup: Mapping[str, Change] | None = None) -> None:
-        """Make one change to each of the named tables current, all in one step."""
+    def publish(self, reason: str, changes: Mapping[str, Change], backup: Mapping[str, Change] | None = None) -> int:
+        """Make one change to each of the named tables current, all in one step, and return the new version."""
         tables = dict(self._changes)
         for name, change in changes.items():
             tables[name] = [older for older in tables.get(name, []) if not change.covers(older.env)] + [change]
@@ -172,6 +194,8 @@ class Fleet:
             storage.create_note(self.spark, self._version_file(version), json.dumps(note, indent=2, default=asdict))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"version {version} was published by another job") from error
+        _log.info("published version %d", version)
+        return version
 
     def _without(self, change: Change, rows: DataFrame, name: str) -> DataFrame:
         if change.sites is None:
@@ -182,6 +206,9 @@ class Fleet:
             self._site_lists[change.sites] = Lookup(replaced, replaced.columns)
         return self._site_lists[change.sites].drop(rows, TABLES[name].key)
 
+    def _read_version(self, version: int) -> dict:
+        return json.loads(storage.read_note(self.spark, self._version_file(version)))
+
     def _version_file(self, version: int) -> str:
         return f"{self.work_dir}/versions/{version:06d}.json"
 
@@ -194,24 +221,25 @@ class Run:
     backup has them, and a restart reuses that backup and every other output that was finished.
     """
 
-    def __init__(self, fleet: Fleet, name: str) -> None:
-        self.fleet = fleet
-        self.name = name
+    def __init__(self, fleet: Fleet, job: str, name: str) -> None:
+        self.fleet, self.job, self.name = fleet, job, name
         self.folder = f"{fleet.work_dir}/runs/{name}"
         self._staged: dict[str, Change] = {}
         self._backup: dict[str, Change] = {}
+        self._site_list_numbers = count(1)
 
     def __enter__(self) -> "Run":
         _log.info("writing to %s", self.folder)
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
-        if error is None and self._staged:
-            self.fleet.publish(self.name, self._staged, self._backup)
-        elif isinstance(error, Exception) and (self._backup or isinstance(error, VerificationError)):
-            # A new version also keeps the next run from resuming with the outputs of this failed one.
+        if error is None:
+            self._end("finished", self.fleet.publish(self.name, self._staged, self._backup) if self._staged else None)
+        elif isinstance(error, Exception) and self._backup:
             _log.warning("%s failed; restoring the tables as they were before it", self.name)
-            self.fleet.publish(f"restore after the failure of {self.name}", self._backup)
+            self._end("restored", self.fleet.publish(f"restore after the failure of {self.name}", self._backup))
+        elif isinstance(error, VerificationError):
+            self._end("refused", None)
 
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write one output of the run and return it as read back."""
@@ -254,6 +282,18 @@ class Run:
         self._staged |= changes
         return {name: self._read(changes[name].folders[0], rows) for name, rows in tables.items()}
 
+    def _end(self, outcome: str, version: int | None) -> None:
+        note = {
+            "ended_at": datetime.now(UTC).isoformat(),
+            "job": self.job,
+            "site": self.fleet.site,
+            "outcome": outcome,
+            "version": version,
+            "has_backup": outcome == "finished" and bool(self._backup),
+            "run": self.name,
+        }
+        storage.create_note(self.fleet.spark, f"{self.folder}/{_RUN_NOTE}", json.dumps(note))
+
     def _is_fragmented(self, name: str, env: str | None) -> bool:
         return sum(change.sites is not None for change in self.fleet.changes(name, env)) >= _MAX_PARTIAL_CHANGES
 
@@ -266,7 +306,7 @@ class Run:
     def _write_changes(
         self, tables: Mapping[str, DataFrame], below: str, env: str | None, sites: Lookup | None
     ) -> dict[str, Change]:
-        site_list = f"sites-of-{next(iter(tables))}"
+        site_list = f"sites-{next(self._site_list_numbers)}"
         listed = {} if sites is None else {site_list: sites.table.select("site")}
         folders = self._write({**tables, **listed}, below)
         return {name: Change([folders[name]], env, folders.get(site_list)) for name in tables}

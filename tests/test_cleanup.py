@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from fleetwright import Fleet, Settings
-from fleetwright.plans import cleanup, fleet
+from fleetwright.plans import cleanup, databases, fleet
 from tests.support import NOW, as_dict, bag, interrupted_at, output, plugin
 
 LONG_AGO = NOW - timedelta(days=30)
@@ -94,6 +94,9 @@ def test_plugins_can_be_left_alone(spark, three_installs):
     cleanup.db_optimise(spark, three_installs, skip_plugins=True)
     assert fleet.plugin_plan(spark, three_installs).count() == 4
     assert fleet.config_drift(spark, three_installs, dry_run=True).where("changed").isEmpty()
+    achieved = databases.compare_install_metrics(spark, three_installs, site="shop", before="local", before_version=0)
+    savings = {"db_bytes": "3.00 MB", "postmeta_rows": "4", "active_plugins": None}
+    assert as_dict(achieved, "metric", "saved_text") == savings
 
 
 @pytest.mark.parametrize(

@@ -100,6 +100,15 @@ def test_pulling_twice_gives_the_same_posts(spark, two_sites):
     assert bag(databases.pull_staging_db(spark, two_sites)) == bag(databases.pull_staging_db(spark, two_sites))
 
 
+def test_a_pull_can_apply_the_pending_updates(spark, workspace):
+    pending = [plugin("forms", update_state="available", update_version="2.0")]
+    installs = [{"env": env, "reachable": True, "extensions": pending} for env in ("prod", "local")]
+    fleet = workspace(installs=installs, **database("prod", LIVE))
+    databases.pull_database(spark, fleet, update=True)
+    versions = {env: only_row(spark, fleet, "installs", env).extensions[0].version for env in ("prod", "local")}
+    assert versions == {"prod": "1.0", "local": "2.0"}
+
+
 def test_a_pull_takes_only_remote_environments(spark, two_sites):
     with pytest.raises(ValueError):
         databases.pull_database(spark, two_sites, remote="local")

@@ -57,7 +57,7 @@ def documents(spark, workspace):
 
 
 def written_reports(spark, workspace):
-    reports = [json.loads(row.value) for row in output(spark, workspace, "reports", "text").collect()]
+    reports = [json.loads(row.value)["report"] for row in output(spark, workspace, "reports", "text").collect()]
     return sorted(reports, key=lambda report: -report["summary"]["total"])
 
 
@@ -123,7 +123,8 @@ def test_report_documents_match_those_built_from_the_entries(spark, odd_workspac
             "summary": summary,
         }
         assert row[2:] == ([site["name"] for site in listed], *summary.values())
-    assert bag(output(spark, odd_workspace, "reports", "text")) == bag((row.report,) for row in rows)
+    lines = (f'{{"operator_id":{row.operator_id},"report":{row.report}}}' for row in rows)
+    assert bag(output(spark, odd_workspace, "reports", "text")) == bag(zip(lines))
 
 
 def test_reports_of_another_shape_are_invalid(spark, registered):

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetwright import Fleet, Settings
 from fleetwright.operators.skew import site_set
+from fleetwright.plans.databases import run_history
 from fleetwright.sources import storage
 from fleetwright.sources.workspace import ConcurrentChangeError
-from tests.support import as_dict, interrupted_at, output, output_folders
+from tests.support import as_dict, interrupted_at, output, output_folders, write_rows
 
 
 @pytest.fixture
@@ -110,6 +111,32 @@ def test_a_failed_run_restores_its_backup_and_is_not_resumed(spark, three_instal
     assert len(output_folders(three_installs, "tables/installs")) == 2
 
 
+def test_a_finished_run_is_not_resumed_when_more_rows_have_arrived(spark, three_installs):
+    def count_installs():
+        fleet = Fleet(spark, three_installs)
+        with fleet.run("count") as run:
+            return run.save("report", fleet.table("installs")).count()
+
+    assert count_installs() == 3
+    write_rows(Path(three_installs.data_dir) / "installs.parquet" / "more.parquet", "installs", [{"site": "new"}])
+    assert count_installs() == 4
+
+
+def test_the_history_names_the_versions_and_each_can_still_be_read(spark, three_installs):
+    assert run_history(spark, three_installs).isEmpty()
+    set_prefix(Fleet(spark, three_installs, "shop"), "local", "first", back_up=True)
+    with interrupted_at("report", OSError):
+        set_prefix(Fleet(spark, three_installs), "local", "lost", back_up=True)
+    set_prefix(Fleet(spark, three_installs), "local", "last")
+
+    listed = run_history(spark, three_installs).select("version", "site", "outcome", "has_backup").collect()
+    assert listed == [(3, None, "finished", False), (2, None, "restored", False), (1, "shop", "finished", True)]
+    seen = [prefixes(Fleet(spark, three_installs, version=version))["local"] for version in range(4)]
+    assert seen == ["old", "first", "first", "last"]
+    with pytest.raises(ValueError, match="no version 4"):
+        Fleet(spark, three_installs, version=4)
+
+
 def test_the_later_of_two_concurrent_jobs_is_refused(spark, three_installs):
     first, second = Fleet(spark, three_installs), Fleet(spark, three_installs)
     set_prefix(first, "local", "first")
