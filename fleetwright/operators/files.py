@@ -31,9 +31,14 @@ SHIPPED_FOLDERS = (
 SHIPPED_FILES = ("vendor/autoload.php",)
 
 
+def is_upload() -> Column:
+    """Whether a file lies below the uploads folder."""
+    return F.col("path").startswith(paths.UPLOADS)
+
+
 def uploads(listing: DataFrame) -> DataFrame:
     """The files below the uploads folder."""
-    return listing.where(F.col("path").startswith(paths.UPLOADS))
+    return listing.where(is_upload())
 
 
 def files_of(listing: DataFrame, sites: Lookup) -> DataFrame:

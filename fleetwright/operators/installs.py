@@ -2,15 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions import extensions
-from fleetwright.functions.lists import first_of_each
+from fleetwright.functions.lists import first_of_each, using
 from fleetwright.functions.numbers import total
-from fleetwright.functions.text import text_list
-from fleetwright.settings import LOCAL, Settings
+from fleetwright.functions.text import joined, text_list
+from fleetwright.functions.urls import ssh_host
+from fleetwright.settings import LOCAL, PROD, STAGE, Settings
 
+# What follows the site's name in the conventional host name of each target.
+_HOST_SUFFIXES = {PROD: "-l", STAGE: "-s"}
 # What a constant amounts to when an install does not define it.
 _UNSET_VALUES = {"DISABLE_WP_CRON": "false", "WP_DEBUG": "false", "WP_POST_REVISIONS": "unlimited"}
 _UNSET = "not set"
@@ -43,9 +46,13 @@ def with_connection(installs: DataFrame, remote: str) -> DataFrame:
     return paired.withColumn("has_remote", F.col("connected").isNotNull()).fillna({"connected": False})
 
 
-def connected_sites(installs: DataFrame, remote: str) -> DataFrame:
-    """The sites that have a local install and a ``remote`` one that answers."""
-    return with_connection(installs, remote).where("connected").select("site")
+def transfer_host(target: str) -> Column:
+    """For a local install, the ``host`` behind its alias for ``target``, or else the conventional one."""
+    aliased = ssh_host(extensions.alias_target(F.col("aliases"), target)["ssh"])
+    usual = joined(F.col("site"), _HOST_SUFFIXES[target])
+    return using(
+        aliased, lambda host: F.struct(F.coalesce(host, usual).alias("host"), host.isNotNull().alias("from_alias"))
+    )
 
 
 def constant_drift(installs: DataFrame, targets: Mapping[str, str]) -> DataFrame:

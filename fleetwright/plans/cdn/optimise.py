@@ -14,8 +14,9 @@ from fleetwright.operators import responses
 from fleetwright.operators.cache_rules import STANDARD_RULES, rule_list
 from fleetwright.operators.zone_settings import TIERED_CACHING, TIERED_STANDARD, merge_standards, request_bodies
 from fleetwright.operators.zones import captures_of
+from fleetwright.sources.runs import Run, VerificationError
 from fleetwright.sources.schemas import TABLES
-from fleetwright.sources.workspace import Fleet, Run, Source, VerificationError
+from fleetwright.sources.workspace import Fleet, Source
 
 # What a request that creates the cache ruleset says about it. An update carries only the rules.
 _NEW_RULESET = {"name": "Performance Cache Rules", "kind": "zone", "phase": responses.CACHE_PHASE}

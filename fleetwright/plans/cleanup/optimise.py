@@ -8,10 +8,11 @@ from fleetwright.operators import catalog
 from fleetwright.operators.cleanup import FULL_RULES, Cleanup, choose_rules
 from fleetwright.operators.installs import constant_drift, development_constants, plugin_changes
 from fleetwright.operators.skew import Lookup, site_set
-from fleetwright.operators.tables import for_each_table, row_counts, with_totals
+from fleetwright.operators.tables import Tables, for_each_table, row_counts, with_totals
 from fleetwright.settings import LOCAL
+from fleetwright.sources.runs import Run
 from fleetwright.sources.schemas import INSTALL
-from fleetwright.sources.workspace import Fleet, Run, Source, Tables
+from fleetwright.sources.workspace import Fleet, Source
 
 _CLEANED_TABLES = ("wp_actions", "wp_posts", "wp_options", "wp_postmeta")
 _PREVIEWED_RULES = (

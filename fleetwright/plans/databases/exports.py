@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fleetwright.functions.numbers import or_zero
 from fleetwright.functions.text import holds, joined
 from fleetwright.operators.skew import site_set
-from fleetwright.operators.tables import for_each_table, row_counts, with_totals
+from fleetwright.operators.tables import Tables, for_each_table, of_sites, row_counts, with_totals
 from fleetwright.settings import PROD
 from fleetwright.sources import dumps, storage
 from fleetwright.sources.file_trees import write_files
+from fleetwright.sources.runs import Run, VerificationError
 from fleetwright.sources.schemas import DATABASE_TABLES, TABLES
-from fleetwright.sources.workspace import Fleet, Run, Source, Tables, VerificationError, of_sites
+from fleetwright.sources.workspace import Fleet, Source
 
 EXPORTED = "exported"
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.operators.tables import union_all
+from fleetwright.sources.runs import ended_runs
 from fleetwright.sources.schemas import TABLES
 from fleetwright.sources.workspace import Fleet, Source
 
 
 def run_history(spark: SparkSession, source: Source) -> DataFrame:
     """List the workspace's ended runs, newest first, with the version each published and whether it has a backup."""
-    return Fleet(spark, source).history().orderBy(F.desc("ended_at"))
+    return ended_runs(spark, Fleet(spark, source).work_dir).orderBy(F.desc("ended_at"))
 
 
 def restore_backup(spark: SparkSession, source: Source, *, version: int) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from fleetwright.operators.rewrite import URL_CELLS
 from fleetwright.operators.skew import site_set
-from fleetwright.operators.tables import row_counts
+from fleetwright.operators.tables import of_sites, row_counts
 from fleetwright.plans.databases.replacement import replace_databases
 from fleetwright.settings import LOCAL
 from fleetwright.sources import dumps
 from fleetwright.sources.mysql import MySqlInstall
+from fleetwright.sources.runs import VerificationError
 from fleetwright.sources.schemas import DATABASE_TABLES, DEFAULT_PREFIX, INSTALL
-from fleetwright.sources.workspace import Fleet, Source, VerificationError, of_sites
+from fleetwright.sources.workspace import Fleet, Source
 
 
 def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env: str = LOCAL) -> DataFrame:

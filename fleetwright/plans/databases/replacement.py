@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.operators.rewrite import URL_CELLS
 from fleetwright.operators.skew import Lookup
-from fleetwright.operators.tables import union_all, with_totals
-from fleetwright.sources.workspace import Run, Tables, VerificationError
+from fleetwright.operators.tables import Tables, union_all, with_totals
+from fleetwright.sources.runs import Run, VerificationError
 
 
 def rows_per_site(tables: Tables) -> DataFrame:

@@ -1,9 +1,11 @@
 """Planning file transfers between environments and recording their effect on the listings.
 
-The jobs decide what has to move. They write that as ``transfers`` in the run's folder, for a copying tool to
-carry out. No transfer ever deletes a file.
+The jobs decide what has to move. For a copying tool to carry it out, the run's folder gets the ``transfers``
+and each site's ``connections``: its remote host and whether that answered. Nothing moves for a site whose
+remote install did not. No transfer ever deletes a file, and a ``dry_run`` writes nothing.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,23 +15,48 @@ from fleetwright.functions import paths
 from fleetwright.functions.text import after_prefix, joined, starts_with_any
 from fleetwright.functions.times import moment, recent_months
 from fleetwright.operators import files
-from fleetwright.operators.installs import connected_sites, with_connection
+from fleetwright.operators.installs import transfer_host, with_connection
 from fleetwright.operators.skew import site_set
 from fleetwright.operators.tables import with_totals
 from fleetwright.settings import LOCAL, PROD, STAGE, Settings, remote_env
 from fleetwright.sources.storage import materialize
-from fleetwright.sources.workspace import Fleet, Run, Source
+from fleetwright.sources.workspace import Fleet, Source
 
 _STATES = (files.NEW, files.CHANGED, files.SAME, files.EXTRA)
 
 
-def _transfer(run: Run, plan: DataFrame, target: str) -> DataFrame:
-    """Write the plan's transfer list, merge it into the target's listing and return the list."""
-    transfers = run.save("transfers", files.transfer_list(plan))
-    receiving = site_set(transfers.select("site").distinct())
-    listing = files.files_of(run.fleet.table("file_listings", target), receiving)
-    run.stage({"file_listings": files.after_transfers(listing, transfers, target)}, target, receiving)
-    return transfers
+@dataclass(frozen=True)
+class _Sync:
+    """A transfer from the environment ``sender`` to ``receiver``, one of which is the local one."""
+
+    fleet: Fleet
+    sender: str
+    receiver: str
+    dry_run: bool
+
+    @property
+    def connections(self) -> DataFrame:
+        remote = self.receiver if self.sender == LOCAL else self.sender
+        installs = with_connection(self.fleet.table("installs"), remote)
+        return installs.select("site", transfer_host(remote)["host"].alias("host"), "connected")
+
+    def plan(self, compared: Column, offered: Column | None = None) -> DataFrame:
+        """Compare the files of both sides that meet ``compared``; the sender's must also be ``offered``."""
+        sent, held = (self.fleet.table("file_listings", env).where(compared) for env in (self.sender, self.receiver))
+        sent = sent if offered is None else sent.where(offered)
+        return files.sync_plan(sent, held, self.connections.where("connected"))
+
+    def carry_out(self, plan: DataFrame, job: str, **options: object) -> DataFrame:
+        """Write the plan's transfer list, merge it into the receiver's listing and return the list."""
+        if self.dry_run:
+            return files.transfer_list(plan)
+        with self.fleet.run(job, sender=self.sender, receiver=self.receiver, **options) as run:
+            outputs = {"transfers": files.transfer_list(plan), "connections": self.connections}
+            transfers = run.save_all(outputs)["transfers"]
+            sites = site_set(transfers.select("site").distinct())
+            listing = files.files_of(self.fleet.table("file_listings", self.receiver), sites)
+            run.stage({"file_listings": files.after_transfers(listing, transfers, self.receiver)}, self.receiver, sites)
+        return transfers
 
 
 def _in_period(period: str, settings: Settings) -> Column:
@@ -44,19 +71,9 @@ def _in_period(period: str, settings: Settings) -> Column:
     return periods[period]
 
 
-def _plan_pull(
-    fleet: Fleet, remote: str, period: str, excludes: tuple[str, ...] | None = None
-) -> tuple[Run, DataFrame]:
-    """The run for a pull of uploads, and the comparison of both sides that it is to carry out."""
-    remote = remote_env(remote)
-    excludes = fleet.settings.upload_excludes if excludes is None else excludes
-    wanted = _in_period(period, fleet.settings) & ~paths.name_matches_any(F.col("path"), excludes)
-    plan = files.sync_plan(
-        files.uploads(fleet.table("file_listings", remote)).where(wanted),
-        files.uploads(fleet.table("file_listings", LOCAL)),
-        connected_sites(fleet.table("installs"), remote),
-    )
-    return fleet.run("pull_uploads", remote=remote, period=period, excludes=excludes), plan
+def _wanted_by_pull(settings: Settings, period: str, excludes: tuple[str, ...] | None = None) -> Column:
+    excluded = paths.name_matches_any(F.col("path"), settings.upload_excludes if excludes is None else excludes)
+    return _in_period(period, settings) & ~excluded
 
 
 def pull_uploads(
@@ -67,6 +84,7 @@ def pull_uploads(
     period: str = "all",
     excludes: tuple[str, ...] | None = None,
     site: str | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Merge the uploads of reachable remote installs into the local ones, and return the local uploads.
 
@@ -74,10 +92,9 @@ def pull_uploads(
     folders). ``excludes`` are patterns for file names and default to those of the settings. Each file's
     action is new, changed, same or kept; the remote copy wins even over a newer local one.
     """
-    run, plan = _plan_pull(Fleet(spark, source, site), remote, period, excludes)
-    with run:
-        plan = materialize(plan)
-        _transfer(run, plan, LOCAL)
+    sync = _Sync(Fleet(spark, source, site), remote_env(remote), LOCAL, dry_run)
+    plan = materialize(sync.plan(files.is_upload(), _wanted_by_pull(sync.fleet.settings, period, excludes)))
+    sync.carry_out(plan, "pull_uploads", period=period, excludes=excludes)
     kept = F.col("state") == files.EXTRA
     return plan.select(
         "site",
@@ -88,21 +105,22 @@ def pull_uploads(
     )
 
 
-def pull_uploads_week(spark: SparkSession, source: Source, *, remote: str = PROD, site: str | None = None) -> DataFrame:
+def pull_uploads_week(
+    spark: SparkSession, source: Source, *, remote: str = PROD, site: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Fetch the uploads changed in the last seven days, and return those that had to be transferred."""
-    run, plan = _plan_pull(Fleet(spark, source, site), remote, "week")
-    with run:
-        return _transfer(run, plan, LOCAL)
+    sync = _Sync(Fleet(spark, source, site), remote_env(remote), LOCAL, dry_run)
+    plan = sync.plan(files.is_upload(), _wanted_by_pull(sync.fleet.settings, "week"))
+    return sync.carry_out(plan, "pull_uploads", period="week")
 
 
 def pull_uploads_latest(
-    spark: SparkSession, source: Source, *, remote: str = STAGE, site: str | None = None
+    spark: SparkSession, source: Source, *, remote: str = STAGE, site: str | None = None, dry_run: bool = False
 ) -> DataFrame:
     """Fetch this and last month's upload folders, and return the files that had to be transferred."""
-    run, plan = _plan_pull(Fleet(spark, source, site), remote, "latest")
-    with run:
-        # A test on the path alone is pushed down to both listings, so other months are not compared at all.
-        transfers = _transfer(run, plan.where(_in_period("latest", run.fleet.settings)), LOCAL)
+    sync = _Sync(Fleet(spark, source, site), remote_env(remote), LOCAL, dry_run)
+    plan = sync.plan(_in_period("latest", sync.fleet.settings), _wanted_by_pull(sync.fleet.settings, "all"))
+    transfers = sync.carry_out(plan, "pull_uploads", period="latest")
     month = F.substring_index(after_prefix(F.col("path"), paths.UPLOADS), "/", 2)
     return transfers.select("site", "path", month.alias("upload_month"), "action", "size", "mtime")
 
@@ -114,25 +132,22 @@ def push_uploads(
     target: str = STAGE,
     site: str | None = None,
     confirm_production: bool = False,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Send all local uploads, of every type, to staging or production, and report the transfer per site."""
-    target = remote_env(target)
-    if target == PROD and not confirm_production:
+    sync = _Sync(Fleet(spark, source, site), LOCAL, remote_env(target), dry_run)
+    if sync.receiver == PROD and not (confirm_production or dry_run):
         raise ValueError("pushing uploads to production overwrites live files and needs confirm_production")
-    fleet = Fleet(spark, source, site)
-    installs = with_connection(fleet.table("installs"), target)
-    local = files.uploads(fleet.table("file_listings", LOCAL))
-    plan = files.sync_plan(local, files.uploads(fleet.table("file_listings", target)), installs.where("connected"))
-    with fleet.run("push_uploads", target=target) as run:
-        plan = materialize(plan)
-        _transfer(run, plan, target)
+    plan = materialize(sync.plan(files.is_upload()))
+    sync.carry_out(plan, "push_uploads")
 
     figures = plan.groupBy("site").agg(
         *(F.count_if(F.col("state") == state).alias(f"files_{state}") for state in _STATES),
         F.sum("bytes_to_send").alias("bytes_sent"),
     )
+    local_uploads = files.uploads(sync.fleet.table("file_listings", LOCAL)).groupBy("site").count()
     status = F.when(F.col("count") == 0, "no_uploads").when(~F.col("connected"), "unreachable").otherwise("pushed")
-    return with_totals(installs, ["site"], local.groupBy("site").count(), figures).select(
+    return with_totals(sync.connections, ["site"], local_uploads, figures).select(
         "site",
         status.alias("status"),
         *(F.when(status == "pushed", F.col(name)).alias(name) for name in figures.columns[1:]),
@@ -140,23 +155,22 @@ def push_uploads(
 
 
 def deploy_theme(
-    spark: SparkSession, source: Source, *, target: str = STAGE, site: str | None = None, theme: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str = STAGE,
+    site: str | None = None,
+    theme: str | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Deploy the shippable files of each site's theme to staging or production, and return the transfers.
 
     The theme's folder is named after the site, unless another ``theme`` is given.
     """
-    target = remote_env(target)
-    fleet = Fleet(spark, source, site)
+    sync = _Sync(Fleet(spark, source, site), LOCAL, remote_env(target), dry_run)
     theme_path = after_prefix(F.col("path"), joined(paths.THEMES, theme or F.col("site"), "/"))
-    shipped = F.col("path").startswith(paths.THEMES) & files.is_shipped(theme_path)
-    plan = files.sync_plan(
-        fleet.table("file_listings", LOCAL).where(shipped),
-        fleet.table("file_listings", target).where(shipped),
-        connected_sites(fleet.table("installs"), target),
-    )
-    with fleet.run("deploy_theme", target=target, theme=theme) as run:
-        transfers = _transfer(run, plan, target)
+    plan = sync.plan(F.col("path").startswith(paths.THEMES) & files.is_shipped(theme_path))
+    transfers = sync.carry_out(plan, "deploy_theme", theme=theme)
     return transfers.select("site", theme_path.alias("theme_path"), "action", "size", "mtime")
 
 

@@ -1,13 +1,12 @@
 """The state of the installs: their hosts, constants, plugins and overall health."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions import extensions
 from fleetwright.functions.documents import is_json_object
 from fleetwright.functions.numbers import total
-from fleetwright.functions.text import blank_to_null, holds, joined, text_list
-from fleetwright.functions.urls import ssh_host
+from fleetwright.functions.text import blank_to_null, holds, text_list
 from fleetwright.operators import cleanup, installs
 from fleetwright.operators.catalog import database_bytes
 from fleetwright.operators.files import uploads
@@ -16,24 +15,15 @@ from fleetwright.settings import LOCAL, PROD, STAGE, remote_env
 from fleetwright.sources.schemas import INSTALL
 from fleetwright.sources.workspace import Fleet, Source
 
-# What follows the site's name in the conventional host name of each target.
-_HOST_SUFFIXES = {PROD: "-l", STAGE: "-s"}
 # The plugins that let an agent query a site, in the order of installation.
 _AGENT_PLUGINS = ("wp-system-report", "mcp-adapter")
 
 
 def ssh_hosts(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Work out the host that file transfers use for each site and target: its alias, or the convention."""
-
-    def target(env: str) -> Column:
-        aliased = ssh_host(extensions.alias_target(F.col("aliases"), env)["ssh"])
-        usual = joined(F.col("site"), _HOST_SUFFIXES[env])
-        return F.struct(F.lit(env).alias("target"), aliased.alias("aliased"), usual.alias("usual"))
-
+    hosts = F.array(*(installs.transfer_host(env).withField("target", F.lit(env)) for env in (PROD, STAGE)))
     local = Fleet(spark, source, site).table("installs", LOCAL)
-    return local.select("site", F.inline(F.array(*map(target, _HOST_SUFFIXES)))).select(
-        "site", "target", F.coalesce("aliased", "usual").alias("host"), F.col("aliased").isNotNull().alias("from_alias")
-    )
+    return local.select("site", F.inline(hosts)).select("site", "target", "host", "from_alias")
 
 
 def remote_plugin_install_plan(

@@ -13,7 +13,8 @@ from fleetwright.functions.urls import endpoint_url, host_slug
 from fleetwright.operators import registry
 from fleetwright.operators.tables import with_totals
 from fleetwright.settings import LOCAL, PROD, STAGE
-from fleetwright.sources.workspace import Fleet, Run, Source
+from fleetwright.sources.runs import Run
+from fleetwright.sources.workspace import Fleet, Source
 
 
 def _register(run: Run, requests: DataFrame, order: list[str], definition: Column) -> DataFrame:

@@ -13,8 +13,9 @@ from fleetwright.functions.text import joined, text_list
 from fleetwright.operators import registry, reports
 from fleetwright.operators.skew import Lookup
 from fleetwright.settings import LOCAL
+from fleetwright.sources.runs import Run, VerificationError
 from fleetwright.sources.storage import materialize
-from fleetwright.sources.workspace import Fleet, Run, VerificationError
+from fleetwright.sources.workspace import Fleet
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,9 @@ from fleetwright.operators.skew import Lookup, site_set
 from fleetwright.operators.tables import with_totals
 from fleetwright.plans.fleet.runner import Operation, chosen_entries, run_operation
 from fleetwright.settings import LOCAL
+from fleetwright.sources.runs import Run
 from fleetwright.sources.schemas import INSTALL
-from fleetwright.sources.workspace import Fleet, Run, Source
+from fleetwright.sources.workspace import Fleet, Source
 
 _TABLES = ("wp_options", "wp_postmeta", "wp_posts")
 # What the report calls the count of each safe rule.

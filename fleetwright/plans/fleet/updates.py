@@ -9,7 +9,8 @@ from fleetwright.operators import registry, reports
 from fleetwright.operators.skew import site_set
 from fleetwright.plans.fleet.runner import Operation, chosen_entries, entry_results, run_operation, write_reports
 from fleetwright.settings import LOCAL
-from fleetwright.sources.workspace import Fleet, Run, Source
+from fleetwright.sources.runs import Run
+from fleetwright.sources.workspace import Fleet, Source
 
 # What an install that does not answer reports. No core update is tried, because none is known to be pending.
 _ERRORS = ("plugin update failed", "theme update failed")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.operators import classifier
 from fleetwright.sources import storage
-from fleetwright.sources.workspace import Fleet, Run, Source
+from fleetwright.sources.runs import Run
+from fleetwright.sources.workspace import Fleet, Source
 
 
 def train_and_evaluate(run: Run, examples: DataFrame, label: str, score: str, shrinkage: float) -> DataFrame:

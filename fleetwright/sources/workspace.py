@@ -1,52 +1,24 @@
-"""The fleet's tables, and the runs that change them.
+"""The fleet's tables: a snapshot that is never touched, with the changes that jobs have published since."""
 
-The snapshot in ``data_dir`` is never touched. A job writes its backups, reports and new rows into a run folder
-below ``work_dir`` and, as its last step, publishes a small version file that says where the current rows lie::
-
-    <work_dir>/runs/<version>-<job>-<time>-<options>-<n>/{backup-<time>,tables,...,run.json}
-    <work_dir>/versions/<version>.json
-
-Readers therefore see all of a job's changes or none. A job backs up and writes only the installs that it
-changes, so working on one site does not cost what the whole fleet would.
-"""
-
-import hashlib
-import json
 import logging
 import os
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
-from functools import cached_property, partial
-from itertools import count
-from pathlib import PurePosixPath
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.operators.skew import Lookup
+from fleetwright.operators.tables import Tables
 from fleetwright.settings import Settings
 from fleetwright.sources import storage
+from fleetwright.sources.runs import Run
 from fleetwright.sources.schemas import DATABASE_TABLES, MAINTAINED_TABLES, TABLES
+from fleetwright.sources.versions import Change, Version
 
 _log = logging.getLogger(__name__)
 
-# Each change to some sites costs readers one broadcast join. After this many, the table is written whole again.
-_MAX_PARTIAL_CHANGES = 8
-
-_RUN_NOTE = "run.json"
-_RUN_NOTE_DDL = "ended_at STRING, job STRING, site STRING, outcome STRING, version INT, has_backup BOOLEAN, run STRING"
-
-Tables = dict[str, DataFrame]
-
-
-class VerificationError(RuntimeError):
-    """What a job read back differs from what it meant to write."""
-
-
-class ConcurrentChangeError(RuntimeError):
-    """Another job published its tables while this one was running."""
-
 
 @dataclass(frozen=True)
 class Workspace:
@@ -66,31 +38,6 @@ class Workspace:
 Source = Workspace | str | os.PathLike
 
 
-@dataclass(frozen=True)
-class Change:
-    """Written rows that take the place of part of a table.
-
-    That part is the environment ``env`` of the sites listed in the folder ``sites``. None stands for all.
-    """
-
-    folders: list[str]
-    env: str | None = None
-    sites: str | None = None
-
-    def covers(self, env: str | None) -> bool:
-        """Whether nothing older is left of this environment."""
-        return self.sites is None and self.env in (None, env)
-
-    def touches(self, env: str | None) -> bool:
-        """Whether a reader of this environment has to take the change into account."""
-        return env is None or self.env in (None, env)
-
-
-def of_sites(tables: Mapping[str, DataFrame], sites: Lookup | None) -> Tables:
-    """Each table's rows of the given sites, or all of them for None."""
-    return {name: rows if sites is None else sites.keep(rows, TABLES[name].key) for name, rows in tables.items()}
-
-
 class Fleet:
     """The tables of a workspace, for all sites or for one ``site``.
 
@@ -103,13 +50,7 @@ class Fleet:
         self.spark, self.site = spark, site
         self.workspace = source if isinstance(source, Workspace) else Workspace(os.fspath(source))
         self.settings = self.workspace.settings
-        published = storage.find(spark, f"{self.work_dir}/versions/*.json") if self.workspace.work_dir else []
-        latest = max((int(PurePosixPath(path).stem) for path in published), default=0)
-        self.version = latest if version is None else version
-        if not 0 <= self.version <= latest:
-            raise ValueError(f"there is no version {version}")
-        tables = self._read_version(self.version)["tables"] if self.version else {}
-        self._changes = {name: [Change(**change) for change in changes] for name, changes in tables.items()}
+        self.version = Version.read(spark, self.workspace.work_dir, version)
         self._site_lists: dict[str, Lookup] = {}
 
     @cached_property
@@ -124,7 +65,7 @@ class Fleet:
     def table(self, name: str, env: str | None = None, every_site: bool = False) -> DataFrame:
         """The current rows of a table, of all environments or of one."""
         read = self.spark.read.schema(TABLES[name].ddl).parquet
-        changes = self.changes(name, env)
+        changes = self.version.changes(name, env)
         if changes and changes[0].covers(env):
             rows = read(*changes.pop(0).folders)
         else:
@@ -133,9 +74,10 @@ class Fleet:
             rows = self._without(change, rows, name).unionByName(read(*change.folders))
         if env is not None:
             rows = rows.where(F.col("env") == env)
-        if self.site is not None and not every_site and "site" in rows.columns:
+        if self.site is not None and not every_site and "site" in TABLES[name].columns:
             rows = rows.where(F.col("site") == self.site)
-        return rows
+        # Spark lists the columns that a folder is partitioned by last.
+        return rows.select(*TABLES[name].columns)
 
     def tables(self, names: Iterable[str], env: str | None = None) -> Tables:
         """Several tables by name."""
@@ -145,11 +87,6 @@ class Fleet:
         """The five tables that make up the installs' databases."""
         return self.tables(DATABASE_TABLES, env)
 
-    def changes(self, name: str, env: str | None = None) -> list[Change]:
-        """The published changes that still shape a table, or one environment of it, oldest first."""
-        changes = [change for change in self._changes.get(name, []) if change.touches(env)]
-        return changes[max((at for at, change in enumerate(changes) if change.covers(env)), default=0) :]
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A snapshot table as a stream that picks up the files added to it."""
         reader = self.spark.readStream.schema(TABLES[name].ddl)
@@ -160,42 +97,22 @@ class Fleet:
 
     def run(self, job: str, **options: object) -> "Run":
         """Start a run of ``job``, or resume the one that was stopped with the same input and options."""
-        identity = repr((self.workspace.data_dir, self.settings, self.site, sorted(options.items())))
-        digest = hashlib.sha256(identity.encode()).hexdigest()[:12]
-        name = f"{self.version:06d}-{job}-{self.settings.stamp}-{digest}"
-        # A run that has ended is never resumed, because rows may have been added to the snapshot since.
-        ended = storage.find(self.spark, f"{self.work_dir}/runs/{name}-*/{_RUN_NOTE}")
-        return Run(self, job, f"{name}-{len(ended) + 1:03d}")
-
-    def history(self) -> DataFrame:
-        """One row for each run that has ended in this workspace."""
-        notes = storage.find(self.spark, f"{self.work_dir}/runs/*/{_RUN_NOTE}")
-        return self.spark.read.schema(_RUN_NOTE_DDL).json(notes)
+        return Run(self, job, options)
 
-    def restore(self, version: int) -> dict[str, Change]:
+    def restore(self, version: int) -> Mapping[str, Change]:
         """Make the backup taken by the job that published ``version`` current again, and return its parts."""
-        if not 1 <= version <= self.version:
-            raise ValueError(f"there is no version {version}")
-        noted = self._read_version(version)["backup"]
-        if not noted:
-            raise ValueError(f"the job behind version {version} took no backup")
-        backup = {name: Change(**change) for name, change in noted.items()}
+        backup = Version.read(self.spark, self.work_dir, version).backup
+        if not backup:
+            raise ValueError(f"version {version} has no backup")
         self.publish(f"restore the backup of version {version}", backup)
         return backup
 
     def publish(self, reason: str, changes: Mapping[str, Change], backup: Mapping[str, Change] | None = None) -> int:
         """Make one change to each of the named tables current, all in one step, and return the new version."""
-        tables = dict(self._changes)
-        for name, change in changes.items():
-            tables[name] = [older for older in tables.get(name, []) if not change.covers(older.env)] + [change]
-        version = self.version + 1
-        note = {"version": version, "reason": reason, "tables": tables, "backup": backup or {}}
-        try:
-            storage.create_note(self.spark, self._version_file(version), json.dumps(note, indent=2, default=asdict))
-        except FileExistsError as error:
-            raise ConcurrentChangeError(f"version {version} was published by another job") from error
-        _log.info("published version %d", version)
-        return version
+        version = self.version.followed_by(reason, changes, backup or {})
+        version.write(self.spark, self.work_dir)
+        _log.info("published version %d", version.number)
+        return version.number
 
     def _without(self, change: Change, rows: DataFrame, name: str) -> DataFrame:
         if change.sites is None:
@@ -205,117 +122,3 @@ class Fleet:
             replaced = sites.withColumn("env", F.lit(change.env)) if change.env else sites
             self._site_lists[change.sites] = Lookup(replaced, replaced.columns)
         return self._site_lists[change.sites].drop(rows, TABLES[name].key)
-
-    def _read_version(self, version: int) -> dict:
-        return json.loads(storage.read_note(self.spark, self._version_file(version)))
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.work_dir}/versions/{version:06d}.json"
-
-
-class Run:
-    """One run of a job, used as a context manager.
-
-    Leaving the block publishes the staged tables. If the block fails after a backup was taken, the backup
-    is restored instead. If the process is stopped, nothing has been published: the tables are still as the
-    backup has them, and a restart reuses that backup and every other output that was finished.
-    """
-
-    def __init__(self, fleet: Fleet, job: str, name: str) -> None:
-        self.fleet, self.job, self.name = fleet, job, name
-        self.folder = f"{fleet.work_dir}/runs/{name}"
-        self._staged: dict[str, Change] = {}
-        self._backup: dict[str, Change] = {}
-        self._site_list_numbers = count(1)
-
-    def __enter__(self) -> "Run":
-        _log.info("writing to %s", self.folder)
-        return self
-
-    def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
-        if error is None:
-            self._end("finished", self.fleet.publish(self.name, self._staged, self._backup) if self._staged else None)
-        elif isinstance(error, Exception) and self._backup:
-            _log.warning("%s failed; restoring the tables as they were before it", self.name)
-            self._end("restored", self.fleet.publish(f"restore after the failure of {self.name}", self._backup))
-        elif isinstance(error, VerificationError):
-            self._end("refused", None)
-
-    def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write one output of the run and return it as read back."""
-        return self._read(storage.write_once(rows, f"{self.folder}/{name}", "parquet", *partition_by), rows)
-
-    def save_all(self, outputs: Mapping[str, DataFrame], below: str = "") -> Tables:
-        """Write independent outputs side by side and return them as read back."""
-        return {name: self._read(path, outputs[name]) for name, path in self._write(outputs, below).items()}
-
-    def save_text(self, name: str, lines: DataFrame) -> str:
-        """Write a single text column as plain files and return their folder."""
-        return storage.write_once(lines, f"{self.folder}/{name}", "text")
-
-    def back_up(self, names: Iterable[str], env: str, sites: Lookup | None = None) -> None:
-        """Write a timestamped copy of the ``sites``' rows in one environment.
-
-        If picking out those rows would take a shuffle, copying the whole environment is cheaper.
-        """
-        sites = sites if sites is not None and sites.fits_broadcast else None
-        tables = of_sites(self.fleet.tables(names, env), sites)
-        self._backup |= self._write_changes(tables, f"backup-{self.fleet.settings.stamp}/", env, self._scope(sites))
-
-    def stage(self, tables: Mapping[str, DataFrame], env: str | None = None, sites: Lookup | None = None) -> Tables:
-        """Write the rows that replace those of the ``sites`` in ``env`` when the run ends; return them as read back.
-
-        Without ``sites`` they replace the rows of all sites that the fleet was opened for. Other sites' rows
-        stay where they are, unless leaving out the replaced ones would become costly for readers.
-        """
-        if all("site" in TABLES[name].columns for name in tables):
-            sites = self._scope(sites)
-        changes = self._write_changes(tables, "tables/", env, sites)
-        if sites is not None:
-            others = {
-                name: sites.drop(self.fleet.table(name, env, every_site=True), TABLES[name].key)
-                for name in tables
-                if not sites.fits_broadcast or self._is_fragmented(name, env)
-            }
-            for name, folder in self._write(others, "unchanged/").items():
-                changes[name] = Change([*changes[name].folders, folder], env)
-        self._staged |= changes
-        return {name: self._read(changes[name].folders[0], rows) for name, rows in tables.items()}
-
-    def _end(self, outcome: str, version: int | None) -> None:
-        note = {
-            "ended_at": datetime.now(UTC).isoformat(),
-            "job": self.job,
-            "site": self.fleet.site,
-            "outcome": outcome,
-            "version": version,
-            "has_backup": outcome == "finished" and bool(self._backup),
-            "run": self.name,
-        }
-        storage.create_note(self.fleet.spark, f"{self.folder}/{_RUN_NOTE}", json.dumps(note))
-
-    def _is_fragmented(self, name: str, env: str | None) -> bool:
-        return sum(change.sites is not None for change in self.fleet.changes(name, env)) >= _MAX_PARTIAL_CHANGES
-
-    def _scope(self, sites: Lookup | None) -> Lookup | None:
-        if sites is not None or self.fleet.site is None:
-            return sites
-        only_site = self.fleet.spark.range(1, numPartitions=1).select(F.lit(self.fleet.site).alias("site"))
-        return Lookup(only_site, ["site"], size=len(self.fleet.site.encode()), bounded=True)
-
-    def _write_changes(
-        self, tables: Mapping[str, DataFrame], below: str, env: str | None, sites: Lookup | None
-    ) -> dict[str, Change]:
-        site_list = f"sites-{next(self._site_list_numbers)}"
-        listed = {} if sites is None else {site_list: sites.table.select("site")}
-        folders = self._write({**tables, **listed}, below)
-        return {name: Change([folders[name]], env, folders.get(site_list)) for name in tables}
-
-    def _write(self, outputs: Mapping[str, DataFrame], below: str) -> dict[str, str]:
-        writes = {
-            name: partial(storage.write_once, rows, f"{self.folder}/{below}{name}") for name, rows in outputs.items()
-        }
-        return storage.in_parallel(self.fleet.spark, writes)
-
-    def _read(self, path: str, like: DataFrame) -> DataFrame:
-        return self.fleet.spark.read.schema(like.schema).parquet(path)

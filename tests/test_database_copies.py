@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwright import Fleet
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.plans import databases
-from fleetwright.sources.workspace import VerificationError
+from fleetwright.sources.runs import VerificationError
 from tests.support import (
     as_dict,
     bag,

@@ -14,7 +14,7 @@ from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.plans import databases
 from fleetwright.plans.databases.exports import read_export
 from fleetwright.sources.mysql import MySqlInstall
-from fleetwright.sources.workspace import VerificationError
+from fleetwright.sources.runs import VerificationError
 from tests.support import NOW, as_dict, bag, interrupted_at, is_read_from, output_folders, serialize, session_settings
 
 CLOSING = "-- Dump completed on 2025-01-15  0:00:00\n"

@@ -64,6 +64,21 @@ def test_a_pull_takes_a_source_a_period_and_patterns(spark, listed, options, sen
     assert {row.size for row in output(spark, listed, "transfers").collect()} == sent
 
 
+def test_a_dry_run_only_lists_the_transfers(spark, listed):
+    assert as_dict(files.pull_uploads_week(spark, listed, dry_run=True), "size", "action") == {1: "new", 2: "changed"}
+    assert files.push_uploads(spark, listed, target="production", dry_run=True).first().bytes_sent == 25
+    assert files.deploy_theme(spark, listed, theme="other", dry_run=True).isEmpty()
+    assert not os.path.exists(listed.work_dir)
+
+
+def test_the_copying_tool_learns_each_host_and_whether_it_answered(spark, workspace):
+    aliases = '{"@prod": {"ssh": "kim@web1:22"}}'
+    installs = [{"aliases": aliases}, {"env": "prod", "reachable": True}, {"site": "down"}]
+    fleet = workspace(installs=installs, file_listings=[{"site": "down", "env": "prod", "path": UPLOADS + "a.jpg"}])
+    assert files.pull_uploads(spark, fleet).isEmpty()
+    assert bag(output(spark, fleet, "connections")) == bag([("shop", "kim@web1", True), ("down", "down-l", False)])
+
+
 def test_a_push_to_production_needs_confirmation(spark, listed):
     with pytest.raises(ValueError, match="confirm_production"):
         files.push_uploads(spark, listed, target="production")

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from fleetwright import Settings, Workspace
+from fleetwright import Fleet, Settings, Workspace
 from fleetwright.cli import COMMANDS
+from tests.support import bag
 
 
 @pytest.fixture
@@ -60,3 +61,13 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "post_content" not in plan and "meta_value" not in plan
     strict = plan_of("expired_transients", Settings(strict_patterns=True))
     assert "StringStartsWith(option_name,_transient_timeout_)" in strict
+
+
+def test_one_site_and_a_partitioned_environment_narrow_the_scan(spark, odd_dir, tmp_path, capsys):
+    posts = Fleet(spark, odd_dir).table("wp_posts")
+    posts.write.partitionBy("env").parquet(str(tmp_path / "wp_posts.parquet"))
+    narrowed = Fleet(spark, tmp_path, "big").table("wp_posts", "prod")
+    assert bag(narrowed) == bag(posts.where("site = 'big' AND env = 'prod'"))
+    narrowed.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .* = prod", plan) and "EqualTo(site,big)" in plan

@@ -11,7 +11,7 @@ from fleetwright import Fleet, Settings
 from fleetwright.operators.skew import site_set
 from fleetwright.plans.databases import run_history
 from fleetwright.sources import storage
-from fleetwright.sources.workspace import ConcurrentChangeError
+from fleetwright.sources.versions import ConcurrentChangeError
 from tests.support import as_dict, interrupted_at, output, output_folders, write_rows
 
 
@@ -67,7 +67,7 @@ def test_a_job_on_one_site_reads_backs_up_and_writes_only_that_site(spark, three
 
 
 def test_many_small_changes_are_folded_into_one(spark, three_sites, monkeypatch):
-    monkeypatch.setattr("fleetwright.sources.workspace._MAX_PARTIAL_CHANGES", 2)
+    monkeypatch.setattr("fleetwright.sources.runs._MAX_PARTIAL_CHANGES", 2)
     expected = dict.fromkeys(PLACES, "old")
     changed = [("a", "local"), ("b", None), ("a", "prod"), ("c", "local"), (None, "prod"), ("b", "prod"), ("c", None)]
     for number, (site, env) in enumerate(changed):
@@ -76,7 +76,7 @@ def test_many_small_changes_are_folded_into_one(spark, three_sites, monkeypatch)
         fleet = Fleet(spark, three_sites)
         assert prefixes_by_install(fleet) == expected
         assert prefixes_by_install(fleet, "local") | prefixes_by_install(fleet, "prod") == expected
-        assert sum(change.sites is not None for change in fleet.changes("installs", "local")) <= 2
+        assert sum(change.sites is not None for change in fleet.version.changes("installs", "local")) <= 2
 
 
 def test_readers_never_have_to_shuffle_for_a_long_list_of_changed_sites(spark, three_sites, at_scale):
@@ -86,7 +86,7 @@ def test_readers_never_have_to_shuffle_for_a_long_list_of_changed_sites(spark, t
         left = changed.where("site = 'a'").withColumn("table_prefix", F.lit("new"))
         run.stage({"installs": left}, "local", site_set(changed))
     assert prefixes_by_install(fleet.reopened(), "local") == {("a", "local"): "new", ("c", "local"): "old"}
-    assert [change.sites for change in fleet.reopened().changes("installs")] == [None]
+    assert [change.sites for change in fleet.reopened().version.changes("installs")] == [None]
 
 
 def test_a_stopped_run_shows_nothing_and_resumes_with_its_finished_outputs(spark, three_installs):
