@@ -12,6 +12,7 @@ from fleetwright.functions.urls import json_escaped
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import union_all
+from fleetwright.settings import Settings
 from fleetwright.sources.schemas import INSTALL, TABLES
 
 URL_CELLS = "url_cells"
@@ -28,9 +29,10 @@ def _text_cells(table: str) -> list[Column]:
 class Replacements:
     """One literal replacement for each of ``sites``. Other sites are left out of every result."""
 
-    def __init__(self, sites: DataFrame, old: Column, new: Column) -> None:
+    def __init__(self, sites: DataFrame, old: Column, new: Column, settings: Settings = Settings()) -> None:
         self.sites = Lookup(sites.select("site", old.alias("_old"), new.alias("_new")), ["site"])
         self._old, self._new = F.col("_old"), F.col("_new")
+        self._objects = settings.serialized_objects
 
     def _attach(self, table: str, rows: DataFrame, how: str = "inner") -> DataFrame:
         return self.sites.join(rows, how, identity=TABLES[table].key)
@@ -61,13 +63,15 @@ class Replacements:
         Each row gains ``url_cells``, the number of its cells that held the old text.
         """
 
+        def replaced(column: str) -> Column:
+            if column in plain:
+                return F.replace(column, self._old, self._new)
+            return replace_safely(F.col(column), self._old, self._new, self._objects)
+
         def rewritten(table: str) -> dict[str, Column]:
             found = _how_many([cell.contains(self._old) for cell in _text_cells(table)])
-            return {URL_CELLS: found} | {
-                column: (F.replace if column in plain else replace_safely)(F.col(column), self._old, self._new)
-                for column in TABLES[table].text_columns
-                if column not in TABLES[table].key
-            }
+            columns = (column for column in TABLES[table].text_columns if column not in TABLES[table].key)
+            return {URL_CELLS: found} | {column: replaced(column) for column in columns}
 
         return {
             table: self._attach(table, rows).withColumns(rewritten(table)).select(*rows.columns, URL_CELLS)
@@ -83,7 +87,7 @@ class Replacements:
         after = F.coalesce("_repaired", F.replace(before, old, self._new), before)
         return (
             self._attach(table, rows, "left")
-            .withColumn("_repaired", replace_if_serialized(before, old, self._new))
+            .withColumn("_repaired", replace_if_serialized(before, old, self._new, self._objects))
             .withColumns({"serialized": F.col("_repaired").isNotNull(), "rewritten": holds(after != before)})
             .withColumn(column, after)
             .select(*rows.columns, "rewritten", "serialized")

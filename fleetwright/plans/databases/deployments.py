@@ -75,7 +75,7 @@ def _deploy(fleet: Fleet, candidates: DataFrame, deployment: _Deployment, **opti
     removed = extensions.installed_among(F.col("extensions"), sorted(fleet.settings.unshipped_plugins))
     with fleet.run("first_deploy", env=env, **options) as run:
         sites = run.save("sites", with_totals(candidates, ["site"], rows_per_site(local)))
-        urls = Replacements(sites, deployment.old, deployment.new)
+        urls = Replacements(sites, deployment.old, deployment.new, fleet.settings)
         incoming = urls.apply(local)
         if deployment.hidden_from_search:
             incoming["wp_options"] = hide_from_search(incoming["wp_options"], sites, local["wp_options"])

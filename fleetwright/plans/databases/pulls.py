@@ -13,11 +13,12 @@ from fleetwright.operators.rewrite import Replacements
 from fleetwright.operators.skew import membership
 from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, PROD, STAGE, remote_env
-from fleetwright.sources.schemas import DATABASE_TABLES, TABLES
+from fleetwright.sources.schemas import DATABASE_TABLES
 from fleetwright.sources.workspace import Fleet, Source
 
 PULLED = "pulled"
 _FIGURES = ("source_url", "rows_copied", "url_cells", "admin_id")
+_POST_TEXTS = ("post_title", "post_content", "guid")
 
 
 def _validate(fleet: Fleet, remote: str) -> DataFrame:
@@ -40,17 +41,16 @@ def _validate(fleet: Fleet, remote: str) -> DataFrame:
     )
 
 
-def _pull(fleet: Fleet, remote: str, update: bool = False) -> DataFrame:
-    """Carry out a pull and return its report."""
+def _pull(fleet: Fleet, remote: str, update: bool = False, plain: tuple[str, ...] = ()) -> DataFrame:
+    """Carry out a pull and return its report. The columns in ``plain`` are never taken for serialized values."""
     settings, is_pulled = fleet.settings, F.col("status") == PULLED
-    with fleet.run("pull_database", remote=remote) as run:
+    with fleet.run("pull_database", remote=remote, update=update, plain=plain) as run:
         checked = run.save("validation", _validate(fleet, remote))
         pulled = checked.where(is_pulled)
-        urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), settings.local_domain))
+        urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), settings.local_domain), settings)
         run.back_up([*DATABASE_TABLES, "installs"], LOCAL, urls.sites)
 
-        # Posts hold prose and HTML, so a pull rewrites them as plain text.
-        incoming = urls.apply(fleet.databases(remote), plain=TABLES["wp_posts"].text_columns)
+        incoming = urls.apply(fleet.databases(remote), plain)
         admins = pulled.withColumnRenamed("admin_id", "user_id")
         incoming["wp_users"] = mask_users(incoming["wp_users"], admins, settings.mask_token)
         off, on = settings.production_only_plugins, settings.development_plugins
@@ -81,9 +81,13 @@ def pull_production_db(spark: SparkSession, source: Source, *, site: str | None
 
 
 def pull_staging_db(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
-    """Pull from staging and return the local posts as written, each marked as from ``staging`` or ``kept``."""
+    """Pull from staging and return the local posts as written, each marked as from ``staging`` or ``kept``.
+
+    Unlike :func:`pull_database`, this rewrites a post's title, content and URL as plain text in every case.
+    """
     fleet = Fleet(spark, source, site)
-    pulled = membership(_pull(fleet, STAGE).where(F.col("status") == PULLED), ["site"], "pulled")
+    report = _pull(fleet, STAGE, plain=_POST_TEXTS)
+    pulled = membership(report.where(F.col("status") == PULLED), ["site"], "pulled")
     origin = F.when(F.col("pulled"), "staging").otherwise("kept").alias("origin")
     posts = pulled.join(fleet.reopened().table("wp_posts", LOCAL), "left", identity=["id"])
-    return posts.select("site", "id", origin, "post_date", "post_title", "post_content", "guid")
+    return posts.select("site", "id", origin, "post_date", *_POST_TEXTS)

@@ -63,14 +63,15 @@ def push_staging_db(
     if dry_run:
         return push_staging_preview(spark, source, site=site)
     fleet = Fleet(spark, source, site)
-    settings, name = fleet.settings, F.col("site")
-    local = fleet.databases(LOCAL)
+    settings, local = fleet.settings, fleet.databases(LOCAL)
+    local_url = site_url(F.col("site"), settings.local_domain)
+    staging_url = site_url(F.col("site"), settings.staging_domain)
     answering = fleet.table("installs", STAGE).where("reachable").select("site")
     with_options = local["wp_options"].select("site", "env").distinct()
 
     with fleet.run("push_staging_db") as run:
         pushed = run.save("sites", answering.join(with_options, "site").join(rows_per_site(local), "site"))
-        urls = Replacements(pushed, site_url(name, settings.local_domain), site_url(name, settings.staging_domain))
+        urls = Replacements(pushed, local_url, staging_url, settings)
         run.back_up([*DATABASE_TABLES, "installs"], STAGE, urls.sites)
 
         incoming = urls.apply(local)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.lists import or_empty
 from fleetwright.functions.numbers import or_zero
-from fleetwright.functions.serialized import is_well_formed, starts_like_text_or_list
+from fleetwright.functions.serialized import announces_length, is_well_formed
 from fleetwright.functions.urls import site_url
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.rewrite import Replacements, foreign_urls
@@ -24,7 +24,9 @@ _VALUE_COLUMNS = {
 
 def _production_to_local(fleet: Fleet) -> Replacements:
     local_url = site_url(F.col("site"), fleet.settings.local_domain)
-    return Replacements(site_urls(fleet.table("wp_options", PROD)), F.col("url"), local_url)
+    # The scan leaves a few rows in each of very many tasks, which would each write a file of their own.
+    urls = site_urls(fleet.table("wp_options", PROD)).hint("rebalance")
+    return Replacements(urls, F.col("url"), local_url, fleet.settings)
 
 
 def search_replace_report(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
@@ -65,7 +67,7 @@ def search_replace(
         raise ValueError("the text to search for must not be empty")
     fleet = Fleet(spark, source, site)
     sites, tables = fleet.table("installs", env).select("site"), fleet.databases(env)
-    texts = Replacements(sites, F.lit(old), F.lit(new))
+    texts = Replacements(sites, F.lit(old), F.lit(new), fleet.settings)
     if not dry_run:
         with fleet.run("search_replace", old=old, new=new, env=env) as run:
             run.back_up(DATABASE_TABLES, env, texts.sites)
@@ -82,9 +84,10 @@ def damaged_serialized_values(spark: SparkSession, source: Source, *, site: str
         fleet.table(name).select(*INSTALL, F.lit(name), *columns).toDF(*table, "row_id", "name", "value")
         for name, columns in _VALUE_COLUMNS.items()
     )
-    candidates = values.where(starts_like_text_or_list(F.col("value")))
+    value, objects = F.col("value"), fleet.settings.serialized_objects
+    candidates = values.where(announces_length(value, objects))
     with fleet.run("damaged_serialized_values") as run:
-        quarantined = run.save("quarantine", candidates.where(~is_well_formed("value")))
+        quarantined = run.save("quarantine", candidates.where(~is_well_formed(value, objects)))
     damage = quarantined.groupBy(table).agg(
         F.count("*").alias("damaged"), F.sort_array(F.collect_set("name")).alias("damaged_names")
     )

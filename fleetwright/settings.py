@@ -35,6 +35,9 @@ class Settings:
     memory_limit: str = "512M"
     max_memory_limit: str = "1024M"
 
+    # Whether rewrites and checks understand serialized objects. If not, a value that holds one is plain text.
+    serialized_objects: bool = False
+
     # Clean-up. In the patterns of its rules "_" is any one character, unless strict_patterns is set.
     stale_days: int = 7
     strict_patterns: bool = False

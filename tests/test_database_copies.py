@@ -100,6 +100,13 @@ def test_pulling_twice_gives_the_same_posts(spark, two_sites):
     assert bag(databases.pull_staging_db(spark, two_sites)) == bag(databases.pull_staging_db(spark, two_sites))
 
 
+def test_a_pull_keeps_a_serialized_post_well_formed(spark, workspace):
+    tables = database("prod", LIVE) | {"wp_posts": [{"env": "prod", "post_content": serialize({"link": LIVE})}]}
+    fleet = workspace(installs=[{"env": env, "reachable": True} for env in ("prod", "local")], **tables)
+    databases.pull_production_db(spark, fleet)
+    assert only_row(spark, fleet, "wp_posts", "local").post_content == serialize({"link": LOCAL})
+
+
 def test_a_pull_can_apply_the_pending_updates(spark, workspace):
     pending = [plugin("forms", update_state="available", update_version="2.0")]
     installs = [{"env": env, "reachable": True, "extensions": pending} for env in ("prod", "local")]
