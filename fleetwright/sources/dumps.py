@@ -157,8 +157,7 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
     lines = spark.read.text(folder, pathGlobFilter="*.sql").where(line.startswith(_TRAILER) | line.rlike(_OWN_TABLE))
     # Files are many and of very different sizes, and parsing a statement costs far more than moving it.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    statements = lines.select("_metadata.file_name", line).repartition(tasks, "file_name", line)
+    statements = lines.select("_metadata.file_name", line).repartition("file_name", line)
     described = statements.select(
         _site_of(file).alias("site"),
         file.alias("file"),

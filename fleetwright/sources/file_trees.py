@@ -110,7 +110,6 @@ def write_files(pieces: DataFrame, root: str) -> None:
 
     system, top = _open(uri)
     system.create_dir(top)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = pieces.repartition(tasks, "path").sortWithinPartitions("path", "position")
+    ordered = pieces.repartition("path").sortWithinPartitions("path", "position")
     encoded = ordered.select("path", F.col("text").cast("binary").alias("text"))
     encoded.mapInArrow(write, "path STRING").write.format("noop").mode("append").save()

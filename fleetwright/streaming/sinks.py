@@ -26,9 +26,13 @@ _STATE_ON_DISK = {
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings, unless the session has its own, to the queries started in this block."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition has a store of its own, and streams do not merge small partitions as batches do.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
