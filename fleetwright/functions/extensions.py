@@ -1,6 +1,6 @@
 """Reading and changing an install's lists of extensions, constants and aliases."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +87,22 @@ def with_plugins_switched(extensions: Column, off: Iterable[str], on: Iterable[s
     return F.transform(extensions, switch)
 
 
+def with_plugins_installed(extensions: Column, names: Collection[str], status: Column) -> Column:
+    """The list with the named plugins at ``status``. Those that it lacks are added, without a version."""
+
+    def switched(element: Column) -> Column:
+        return F.when(_is_plugin_among(element, names), element.withField("status", status)).otherwise(element)
+
+    def added(name: Column) -> Column:
+        unknown = F.lit(None).cast("string")
+        known = F.lit("plugin").alias("kind"), name.alias("name"), status.alias("status")
+        updates = F.lit("none").alias("update_state"), unknown.alias("update_version")
+        return F.struct(*known, unknown.alias("version"), *updates)
+
+    missing = F.array_except(text_list(names), plugin_names(extensions))
+    return F.concat(or_empty(F.transform(extensions, switched)), F.transform(missing, added))
+
+
 def without_plugins(extensions: Column, names: Iterable[str]) -> Column:
     """The list without the named plugins."""
     return F.filter(extensions, lambda element: ~_is_plugin_among(element, names))

@@ -14,7 +14,7 @@ from fleetwright.functions.numbers import or_zero
 from fleetwright.functions.text import any_of, ascii_lower, holds, joined, leading_whole_number
 from fleetwright.functions.times import epoch_seconds, moment
 from fleetwright.operators.skew import Lookup, membership
-from fleetwright.operators.tables import with_totals
+from fleetwright.operators.tables import Tables, with_totals
 from fleetwright.settings import Settings
 from fleetwright.sources.schemas import INSTALL, TABLES
 from fleetwright.sources.storage import in_parallel, materialize
@@ -147,43 +147,51 @@ def _count_per_post(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[s
 
 
 class Cleanup:
-    """A set of ``rules``, applied to the ``tables`` of a database.
+    """A set of ``rules``, applied to the database ``tables`` of the given ``sites``, or of all.
 
     Every rule is tested on the input, so the metadata of a draft removed now goes in the next clean-up. With
     ``shared``, the pass that matches metadata with posts is made once for both counting and cleaning.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], rules: Mapping[str, Rule], shared: bool = False) -> None:
+    def __init__(
+        self, tables: Tables, rules: Mapping[str, Rule], sites: Lookup | None = None, shared: bool = False
+    ) -> None:
+        self.sites = sites
         self._tables, self._names, self._conditions = tables, list(rules), _by_table(rules)
-        per_post = _count_per_post(tables["wp_postmeta"], tables["wp_posts"], self._conditions.get("wp_postmeta", {}))
+        conditions = self._conditions.get("wp_postmeta", {})
+        per_post = _count_per_post(self._narrowed("wp_postmeta"), self._narrowed("wp_posts"), conditions)
         self._per_post = materialize(per_post) if shared else per_post
 
     def counts(self, installs: DataFrame) -> DataFrame:
-        """``installs`` with one count per rule. All rules of a table are counted in one pass over it."""
+        """The sites' ``installs`` with one count per rule. All rules of a table are counted in one pass over it."""
 
         def count(table: str, conditions: dict[str, Column]) -> DataFrame:
             if table == "wp_postmeta":
                 return self._per_post.groupBy(*INSTALL).agg(*(F.sum(name).alias(name) for name in conditions))
             counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-            return self._tables[table].groupBy(*INSTALL).agg(*counts)
+            return self._narrowed(table).groupBy(*INSTALL).agg(*counts)
 
         counts = (count(table, conditions) for table, conditions in self._conditions.items())
         return with_totals(installs, INSTALL, *counts).select(*installs.columns, *self._names)
 
-    def cleaned(self, sites: Lookup) -> dict[str, DataFrame]:
-        """What is left of the ``sites``' rows in each table that the rules concern."""
-        steps = {table: partial(self._cleaned_table, table, sites) for table in self._conditions}
-        return in_parallel(sites.table.sparkSession, steps)
+    def cleaned(self) -> Tables:
+        """What is left of the sites' rows in each table that the rules concern."""
+        steps = {table: partial(self._cleaned_table, table) for table in self._conditions}
+        return in_parallel(self._per_post.sparkSession, steps)
 
-    def _cleaned_table(self, table: str, sites: Lookup) -> DataFrame:
+    def _narrowed(self, table: str) -> DataFrame:
+        return self._tables[table] if self.sites is None else self.sites.narrow(self._tables[table])
+
+    def _cleaned_table(self, table: str) -> DataFrame:
         stored, conditions, key = self._tables[table], self._conditions[table], TABLES[table].key
-        rows = sites.keep(stored, identity=key)
+        rows = stored if self.sites is None else self.sites.keep(stored, identity=key)
         if _ORPHANS in conditions:
             rows = mark_orphans(rows, self._per_post.where("is_orphan"), origin=stored)
         doomed = holds(any_of(conditions.values()))
         kept = rows.where(~doomed)
         if table == "wp_options":
             # An expired timeout takes the option with its value along.
-            values = stored.where(doomed).withColumn("option_name", transient_value_name(F.col("option_name")))
-            kept = Lookup(values.select(*key), key).drop(kept, identity=key, origin=stored)
+            value_name = transient_value_name(F.col("option_name")).alias("option_name")
+            values = self._narrowed(table).where(doomed).select(*INSTALL, value_name)
+            kept = Lookup(values, key).drop(kept, identity=key, origin=stored)
         return kept.select(stored.columns)

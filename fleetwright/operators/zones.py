@@ -48,21 +48,20 @@ def match_zones(installs: DataFrame, zones: DataFrame) -> DataFrame:
     zones = materialize(zones)
     typed = installs.where(F.col("live_domain") != "").select(_TYPED).distinct()
     named = zones.withColumn("live_domain", F.col("zone_name"))
-    fragments = materialize(typed.join(named, _TYPED, "left_anti"))
+    fragments = Lookup(typed.join(named, _TYPED, "left_anti"), _TYPED)
 
-    lengths = fragments.groupBy("operator_id").agg(F.collect_set(F.length("live_domain")).alias("lengths"))
+    lengths = fragments.table.groupBy("operator_id").agg(F.collect_set(F.length("live_domain")).alias("lengths"))
     name, length = F.col("zone_name"), F.col("length")
-    partial = (
+    pieces = (
         Lookup(lengths, ["operator_id"])
         .join(zones, identity=["zone_name"])
         .withColumn("length", F.explode("lengths"))
         .where(length < F.length(name))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) - length + 1)))
         .withColumn("live_domain", F.substr(name, F.col("start"), length))
-        .join(fragments, _TYPED, "left_semi")
-        .groupBy(_TYPED)
-        .agg(F.min("zone").alias("zone"), F.min_by(name, "zone").alias("zone_name"))
     )
+    first_listed = F.min("zone").alias("zone"), F.min_by(name, "zone").alias("zone_name")
+    partial = fragments.keep(pieces, identity=["zone_name"]).groupBy(_TYPED).agg(*first_listed)
 
     matches = named.unionByName(partial).select(*_TYPED, F.col("zone.id").alias("zone_id"), "zone_name")
     kind = F.when(name == F.col("live_domain"), "exact").when(name.isNotNull(), "partial").otherwise("none")

@@ -99,7 +99,7 @@ def db_optimise(
     fleet = Fleet(spark, source, site)
     installs, before = fleet.table("installs", LOCAL), fleet.tables(_CLEANED_TABLES, LOCAL)
     sites = site_set(installs)
-    cleaned = Cleanup(before, choose_rules(fleet.settings, FULL_RULES)).cleaned(sites)
+    cleaned = Cleanup(before, choose_rules(fleet.settings, FULL_RULES), sites).cleaned()
     if dry_run:
         return _before_and_after(installs, before, cleaned)
 

@@ -22,7 +22,7 @@ def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env:
     """Load the sites' SQL dumps over their databases in one environment, and report per site.
 
     A dump that is empty, cut off or malformed is refused as a whole, and that site's data stays. The
-    other sites are backed up first, and the backup is restored if the import fails.
+    sites to be replaced are backed up first, and the backup is restored if the import fails.
     """
     fleet = Fleet(spark, source)
     with fleet.run("import_sql_dumps", dump_dir=dump_dir, env=env) as run:

@@ -1,12 +1,13 @@
 """The operators' registries, operations across all registered sites, and the state of the installs."""
 
+from fleetwright.plans.fleet.agent_plugins import install_agent_plugins, remote_plugin_install_plan
 from fleetwright.plans.fleet.custom import fleet_custom_operation
 from fleetwright.plans.fleet.installs import (
     config_drift,
     fleet_health_scorecard,
     plugin_plan,
     plugin_version_spread,
-    remote_plugin_install_plan,
+    shop_update_plan,
     ssh_hosts,
 )
 from fleetwright.plans.fleet.listings import (
@@ -34,6 +35,7 @@ __all__ = [
     "fleet_report_document",
     "fleet_site_selection",
     "fleet_update",
+    "install_agent_plugins",
     "list_sites_by_transport",
     "plugin_plan",
     "plugin_version_spread",
@@ -41,6 +43,7 @@ __all__ = [
     "register_remote_sites",
     "registry_entries",
     "remote_plugin_install_plan",
+    "shop_update_plan",
     "site_from_project_path",
     "ssh_hosts",
     "unregister_dead_sites",

@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions import extensions
-from fleetwright.functions.documents import is_json_object
 from fleetwright.functions.numbers import total
-from fleetwright.functions.text import blank_to_null, holds, text_list
 from fleetwright.operators import cleanup, installs
 from fleetwright.operators.catalog import database_bytes
 from fleetwright.operators.files import uploads
 from fleetwright.operators.tables import with_totals
-from fleetwright.settings import LOCAL, PROD, STAGE, remote_env
+from fleetwright.settings import LOCAL, PROD, STAGE
 from fleetwright.sources.schemas import INSTALL
 from fleetwright.sources.workspace import Fleet, Source
 
-# The plugins that let an agent query a site, in the order of installation.
-_AGENT_PLUGINS = ("wp-system-report", "mcp-adapter")
+_SHOP_PLUGIN = "woocommerce"
 
 
 def ssh_hosts(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
@@ -26,34 +23,18 @@ def ssh_hosts(spark: SparkSession, source: Source, *, site: str | None = None) -
     return local.select("site", F.inline(hosts)).select("site", "target", "host", "from_alias")
 
 
-def remote_plugin_install_plan(
-    spark: SparkSession, source: Source, *, site: str | None = None, alias: str = PROD
-) -> DataFrame:
-    """Resolve each site's alias and plan which of the two agent plugins must be installed behind it."""
+def shop_update_plan(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
+    """List the production hosts on which the shop plugin's database update is to run, and which of them answer.
+
+    A host that does not answer is ``unreachable`` and holds up no other.
+    """
     fleet = Fleet(spark, source, site)
-    answering = fleet.table("installs", remote_env(alias.removeprefix("@"))).where("reachable")
-    remote = answering.select(
+    running = extensions.plugin_names(F.col("extensions"), *extensions.SWITCHED_ON)
+    shops = fleet.table("installs", PROD).where(F.array_contains(running, _SHOP_PLUGIN)).select("site", "reachable")
+    return shops.join(fleet.table("installs", LOCAL).select("site", "aliases"), "site", "left").select(
         "site",
-        F.array_except(text_list(_AGENT_PLUGINS), extensions.plugin_names(F.col("extensions"))).alias("to_install"),
-        holds(F.size("subsite_urls") > 0).alias("network_wide"),
-    )
-    aliases = F.col("aliases")
-    ssh, path = blank_to_null(F.col("target.ssh")), blank_to_null(F.col("target.path"))
-    status = (
-        F.when(aliases.isNull(), "no_file")
-        .when(~is_json_object(aliases), "unreadable")
-        .when(ssh.isNull(), "no_ssh")
-        .when(path.isNull(), "no_path")
-        .when(F.col("to_install").isNull(), "unreachable")
-        .otherwise("ready")
-    )
-    ready = F.col("status") == "ready"
-    return (
-        fleet.table("installs", LOCAL)
-        .withColumn("target", extensions.alias_target(aliases, alias))
-        .join(remote, "site", "left")
-        .select("site", ssh.alias("ssh"), path.alias("remote_path"), status.alias("status"), *remote.columns[1:])
-        .withColumns({name: F.when(ready, F.col(name)) for name in remote.columns[1:]})
+        installs.transfer_host(PROD)["host"].alias("host"),
+        F.when(F.col("reachable"), "ready").otherwise("unreachable").alias("status"),
     )
 
 

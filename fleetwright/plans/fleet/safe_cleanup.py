@@ -19,11 +19,8 @@ _TABLES = ("wp_options", "wp_postmeta", "wp_posts")
 _DETAILS = dict(zip(SAFE_RULES, ("transients_expired", "orphaned_postmeta", "auto_drafts", "edit_locks")))
 
 
-def _safe_cleanup(fleet: Fleet, installs: DataFrame, shared: bool) -> Cleanup:
-    """The safe rules over the local tables, narrowed to those of ``installs`` that answer."""
-    answering = site_set(installs.where("reachable"))
-    tables = {name: answering.narrow(rows) for name, rows in fleet.tables(_TABLES, LOCAL).items()}
-    return Cleanup(tables, choose_rules(fleet.settings, SAFE_RULES), shared)
+def _safe_cleanup(fleet: Fleet, sites: Lookup | None = None, shared: bool = False) -> Cleanup:
+    return Cleanup(fleet.tables(_TABLES, LOCAL), choose_rules(fleet.settings, SAFE_RULES), sites, shared)
 
 
 def _removable_rows(cleanup: Cleanup, installs: DataFrame) -> DataFrame:
@@ -33,19 +30,19 @@ def _removable_rows(cleanup: Cleanup, installs: DataFrame) -> DataFrame:
 
 
 def _operation(dry_run: bool) -> Operation:
+    """The operation, whose two steps share one clean-up of the chosen installs that answer."""
     cleanup: Cleanup
 
     def inspect(fleet: Fleet, installs: DataFrame) -> DataFrame:
         nonlocal cleanup
-        cleanup = _safe_cleanup(fleet, installs, shared=not dry_run)
+        cleanup = _safe_cleanup(fleet, site_set(installs.where("reachable")), shared=not dry_run)
         reachable = holds(F.col("reachable"))
         details = F.struct(*_DETAILS.values(), (reachable & F.lit(not dry_run)).alias("db_optimised"))
         errors = F.when(reachable, text_list()).otherwise(text_list(["database not reachable"]))
         return _removable_rows(cleanup, installs).select("site", details.alias("details"), errors.alias("errors"))
 
-    def apply(run: Run, installs: DataFrame) -> None:
-        sites = site_set(installs)
-        run.stage(cleanup.cleaned(sites), LOCAL, sites)
+    def apply(run: Run, _succeeded: DataFrame) -> None:
+        run.stage(cleanup.cleaned(), LOCAL, cleanup.sites)
 
     return Operation("wp_fleet_db_optimise", inspect, apply)
 
@@ -69,8 +66,7 @@ def fleet_db_optimise_dry_run(spark: SparkSession, source: Source, *, only: str
     """
     fleet = Fleet(spark, source)
     visits = chosen_entries(fleet, only, exclude).groupBy("operator_id", "site").agg(F.count("*").alias("entries"))
-    cleanup = Cleanup(fleet.tables(_TABLES, LOCAL), choose_rules(fleet.settings, SAFE_RULES))
-    removable = Lookup(_removable_rows(cleanup, fleet.table("installs", LOCAL)), ["site"])
+    removable = Lookup(_removable_rows(_safe_cleanup(fleet), fleet.table("installs", LOCAL)), ["site"])
     located = F.col("site").isNotNull()
     totals = (
         removable.join(visits, "left")

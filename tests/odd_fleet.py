@@ -18,7 +18,7 @@ _SITES = ["big", "a", "a-b", "Le-shop-1", "te-blog-2", "x-shop-y", "é b.c", "un
 _ENVS = ["prod", "stage", "local"]
 _PLUGINS = [
     *("query-monitor", "acf-theme-code-pro", "wp-seopress", "jetpack", "Jetpack", "akismet", "wordfence", "worker"),
-    *("mcp-adapter", "wp-system-report", "forms", "ünï", "", None),
+    *("woocommerce", "mcp-adapter", "wp-system-report", "forms", "ünï", "", None),
 ]
 _VERSIONS = ["3.9", "3.10", "3.9.0", "03.9", "1", "1234567890", "3.", "3.9\n", "2.0-beta", "٣", "", None]
 _NUMBERS = [

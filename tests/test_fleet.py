@@ -224,3 +224,16 @@ def test_setting_the_constants_ends_the_drift_and_keeps_the_others(spark, odd_wo
     assert not fleet.config_drift(spark, odd_workspace).where("changed").isEmpty()
     assert fleet.config_drift(spark, odd_workspace, dry_run=True).where("changed OR NOT is_set").isEmpty()
     assert others(odd_workspace) == others(odd_workspace.data_dir)
+
+
+def test_agent_plugins_are_installed_where_the_plan_is_ready(spark, workspace):
+    remote = {"env": "prod", "reachable": True, "subsite_urls": ["b"], "extensions": [plugin("mcp-adapter")]}
+    aliased = {"aliases": '{"@prod": {"ssh": "web1", "path": "www"}}'}
+    sites = workspace(installs=[aliased, remote, {"site": "no-alias"}, remote | {"site": "no-alias"}])
+    steps = fleet.install_agent_plugins(spark, sites, alias="prod")
+    assert as_dict(steps, "plugin", "action") == {"wp-system-report": "install", "mcp-adapter": "activate"}
+
+    installed = Fleet(spark, sites).table("installs", "prod").select("site", F.inline("extensions"))
+    assert bag(installed.select("site", "status")) == {("shop", "active-network"): 2, ("no-alias", "active"): 1}
+    assert as_dict(fleet.remote_plugin_install_plan(spark, sites), "site", "to_install")["shop"] == []
+    assert bag(fleet.install_agent_plugins(spark, sites, alias="@prod").select("action")) == {("none",): 2}
