@@ -1,11 +1,12 @@
 """Comparing, merging and totalling file listings."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions import paths
 from fleetwright.functions.numbers import or_zero, total
-from fleetwright.functions.text import starts_with_any
 from fleetwright.operators.skew import Lookup, site_set
 from fleetwright.operators.tables import upsert
 from fleetwright.sources.schemas import INSTALL, TABLES
@@ -48,9 +49,10 @@ def files_of(listing: DataFrame, sites: Lookup) -> DataFrame:
 
 def is_shipped(theme_path: Column) -> Column:
     """Whether a file, named from the top of its theme, belongs on a server."""
-    top_level_php = theme_path.endswith(".php") & ~theme_path.contains("/") & ~theme_path.startswith(".")
-    in_folder = starts_with_any(theme_path, (f"{folder}/" for folder in SHIPPED_FOLDERS))
-    return top_level_php | in_folder | theme_path.isin(*SHIPPED_FILES)
+    top_level_php = r"[^./][^/]*\.php\z"
+    folders = (f"{re.escape(folder)}/" for folder in SHIPPED_FOLDERS)
+    single_files = (rf"{re.escape(file)}\z" for file in SHIPPED_FILES)
+    return theme_path.rlike(f"^(?:{'|'.join([top_level_php, *folders, *single_files])})")
 
 
 def needs_transfer() -> Column:

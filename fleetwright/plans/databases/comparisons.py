@@ -49,14 +49,20 @@ def environment_summary(spark: SparkSession, source: Source, *, site: str | None
     )
 
 
-def _measures(fleet: Fleet, env: str, side: str) -> DataFrame:
+def _measures(fleet: Fleet, **envs: str) -> DataFrame:
+    """The metrics of the installs in these environments, in one pass, with each keyword as their ``side``."""
+
+    def table(name: str) -> DataFrame:
+        return fleet.table(name).where(F.col("env").isin(*envs.values()))
+
     measured = with_totals(
-        _with_active_plugins(fleet.table("installs", env)),
+        _with_active_plugins(table("installs")),
         INSTALL,
-        database_bytes(fleet.table("table_stats", env)),
-        fleet.table("wp_postmeta", env).groupBy(*INSTALL).agg(F.count("*").alias("postmeta_rows")),
+        database_bytes(table("table_stats")),
+        table("wp_postmeta").groupBy(*INSTALL).agg(F.count("*").alias("postmeta_rows")),
     )
-    return measured.withColumn("side", F.lit(side))
+    sides = F.array(*(F.when(F.col("env") == env, side) for side, env in envs.items()))
+    return measured.withColumn("side", F.explode(F.array_compact(sides)))
 
 
 def compare_install_metrics(
@@ -73,8 +79,12 @@ def compare_install_metrics(
     To see what a clean-up achieved, compare an environment with itself as it was in ``before_version``. A
     saving is shown only where a size or row count went down.
     """
-    earlier, later = Fleet(spark, source, site, before_version), Fleet(spark, source, site)
-    measured = _measures(earlier, before, "before").unionByName(_measures(later, after, "after"))
+    fleet = Fleet(spark, source, site)
+    if before_version is None:
+        measured = _measures(fleet, before=before, after=after)
+    else:
+        earlier = Fleet(spark, source, site, before_version)
+        measured = _measures(earlier, before=before).unionByName(_measures(fleet, after=after))
 
     def sides(metric: str) -> Column:
         return F.struct(

@@ -36,7 +36,9 @@ def per_site(function: SiteFunction, name: str | None = None) -> Operation:
             yield pa.RecordBatch.from_pylist([attempt(install) for install in batch.to_pylist()], _FINDINGS)
 
     def inspect(fleet: Fleet, installs: DataFrame) -> DataFrame:
-        return installs.mapInArrow(attempt_all, "site STRING, details STRING, errors ARRAY<STRING>")
+        # The function may cost far more than reading an install's row does.
+        spread = installs.repartition("site")
+        return spread.mapInArrow(attempt_all, "site STRING, details STRING, errors ARRAY<STRING>")
 
     return Operation(name or function.__name__, inspect)
 

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,11 @@ def test_every_command_has_help(capsys):
     assert "fleet-update" in parser.format_help()
 
 
+def test_the_readme_lists_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.COMMANDS if f"| `{name.replace('_', '-')}` " not in readme] == []
+
+
 def test_a_fleet_job_finishes_all_sites_and_then_signals_failure(run, capsys):
     assert run("fleet-update", "--json", "--as-of", "2025-02-01T10:00:00") == 1
     report = json.loads(capsys.readouterr().out)
