@@ -18,15 +18,18 @@ from fleetwright.sources.schemas import DATABASE_TABLES, DEFAULT_PREFIX, INSTALL
 from fleetwright.sources.workspace import Fleet, Source
 
 
-def import_sql_dumps(spark: SparkSession, source: Source, *, dump_dir: str, env: str = LOCAL) -> DataFrame:
+def import_sql_dumps(
+    spark: SparkSession, source: Source, *, dump_dir: str, env: str = LOCAL, prefix: str | None = None
+) -> DataFrame:
     """Load the sites' SQL dumps over their databases in one environment, and report per site.
 
     A dump that is empty, cut off or malformed is refused as a whole, and that site's data stays. The
-    sites to be replaced are backed up first, and the backup is restored if the import fails.
+    sites to be replaced are backed up first, and the backup is restored if the import fails. A table
+    ``prefix`` has to be given only if it has more than one underscore.
     """
     fleet = Fleet(spark, source)
-    with fleet.run("import_sql_dumps", dump_dir=dump_dir, env=env) as run:
-        records = run.save("records", dumps.read_dumps(spark, dump_dir), "table_name")
+    with fleet.run("import_sql_dumps", dump_dir=dump_dir, env=env, prefix=prefix) as run:
+        records = run.save("records", dumps.read_dumps(spark, dump_dir, prefix), "table_name")
         report = run.save("validation", dumps.check_dumps(dumps.dump_files(spark, dump_dir), records))
         accepted = report.where(F.col("status") == dumps.IMPORTED)
         imported = accepted.select("site", F.col("rows_imported").alias("rows_expected"))

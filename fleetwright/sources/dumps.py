@@ -5,6 +5,7 @@ A folder holds ``<site>.sql`` for each site, with the name URL-encoded. A large
 file is whole if it has the closing comment that the dump tool writes last.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -51,7 +52,8 @@ _ROW = rf"\((?:{_VALUE})(?:, ?(?:{_VALUE}))*+\)"
 _INSERT = r"^INSERT INTO `[^`]+` (?:\(([^)]*)\) )?VALUES "
 # Finds the rows of a statement one after the other. Whatever breaks that sequence comes out as an empty row.
 _NEXT_ROW = rf"(?s)\G(?:(?:{_INSERT}|, ?)({_ROW})(?:(?=,)|;\z)|.+)"
-_OWN_TABLE = rf"^INSERT INTO `[A-Za-z0-9]+_({'|'.join(MYSQL_NAMES.values())})`"
+# A prefix is taken to end at its first underscore, which leaves out a subsite's tables such as wp_2_posts.
+_USUAL_PREFIX = "[A-Za-z0-9]+_"
 _FILE_NAME = r"^((?:[^@%/]|%[0-9A-Fa-f]{2})+?)(?:@([0-9]{1,9})of([0-9]{1,9}))?\.sql\z"
 
 
@@ -139,13 +141,14 @@ def dump_files(spark: SparkSession, folder: str) -> DataFrame:
     return listed.select(file.alias("file"), _site_of(file).alias("site"), "size", parts.alias("parts"))
 
 
-def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
+def read_dumps(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
     """One record per inserted row, broken statement or closing comment of the dumps in ``folder``.
 
     A record has its ``site`` and ``file``, its ``table_name`` (null for a closing comment), the column ``names``
     if its statement lists them, and its ``values`` as text. Statements for other tables are passed over.
     """
     line = F.col("value")
+    own_table = f"^INSERT INTO `{re.escape(prefix) if prefix else _USUAL_PREFIX}({'|'.join(MYSQL_NAMES.values())})`"
     # Spark reports file names as parts of a URI, with one more layer of percent signs than they have on disk.
     file = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     known = text_map({own_name: table for table, own_name in MYSQL_NAMES.items()})
@@ -155,13 +158,13 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
         unquoted = using(F.substr(value, F.lit(2), F.length(value) - 2), lambda text: unescape(text, _ESCAPES))
         return F.when(value.startswith("'"), unquoted).when(value != "NULL", value)
 
-    lines = spark.read.text(folder, pathGlobFilter="*.sql").where(line.startswith(_TRAILER) | line.rlike(_OWN_TABLE))
+    lines = spark.read.text(folder, pathGlobFilter="*.sql").where(line.startswith(_TRAILER) | line.rlike(own_table))
     # Files are many and of very different sizes, and parsing a statement costs far more than moving it.
     statements = lines.select("_metadata.file_name", line).repartition("file_name", line)
     described = statements.select(
         _site_of(file).alias("site"),
         file.alias("file"),
-        F.try_element_at(known, F.regexp_extract(line, _OWN_TABLE, 1)).alias("table_name"),
+        F.try_element_at(known, F.regexp_extract(line, own_table, 1)).alias("table_name"),
         blank_to_null(names).alias("names"),
         F.regexp_extract_all(line, F.lit(_NEXT_ROW), 2).alias("rows"),
     )

@@ -13,6 +13,7 @@ from fleetwright import Fleet
 from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.plans import databases
 from fleetwright.plans.databases.exports import read_export
+from fleetwright.sources.dumps import read_dumps
 from fleetwright.sources.mysql import MySqlInstall
 from fleetwright.sources.runs import VerificationError
 from tests.support import NOW, as_dict, bag, interrupted_at, is_read_from, output_folders, serialize, session_settings
@@ -126,6 +127,11 @@ def test_broken_dumps_are_refused_site_by_site(spark, workspace, dump_dir):
     assert bag(imported.table("wp_users").select("site", "id", "user_registered")) == bag([("good", 4, None)])
 
 
+def test_a_prefix_picks_other_tables_of_a_dump(spark, dump_dir):
+    records = read_dumps(spark, dump_dir, prefix="x7_2_").dropna(subset=["table_name"])
+    assert bag(records.select("site", "table_name", "values")) == bag([("good", "wp_options", ["1", "of a subsite"])])
+
+
 def test_a_failed_import_restores_the_backup(spark, workspace, dump_dir):
     fleet = workspace(wp_options=[{"site": "good", "option_name": "old"}])
     with interrupted_at("tables/wp_users", OSError):

@@ -11,8 +11,9 @@ from fleetwright import Fleet, Settings
 from fleetwright.operators.skew import site_set
 from fleetwright.plans.databases import run_history
 from fleetwright.sources import storage
+from fleetwright.sources.runs import VerificationError
 from fleetwright.sources.versions import ConcurrentChangeError
-from tests.support import as_dict, interrupted_at, output, output_folders, write_rows
+from tests.support import as_dict, bag, interrupted_at, output, output_folders, write_rows
 
 
 @pytest.fixture
@@ -111,6 +112,14 @@ def test_a_failed_run_restores_its_backup_and_is_not_resumed(spark, three_instal
     assert len(output_folders(three_installs, "tables/installs")) == 2
 
 
+def test_a_run_that_fails_its_verification_publishes_nothing_and_is_not_resumed(spark, three_installs):
+    with interrupted_at("report", VerificationError):
+        set_prefix(Fleet(spark, three_installs), "local", "new")
+    assert bag(run_history(spark, three_installs).select("outcome", "version")) == bag([("refused", None)])
+    set_prefix(Fleet(spark, three_installs), "local", "new")
+    assert len(output_folders(three_installs, "tables/installs")) == 2
+
+
 def test_a_finished_run_is_not_resumed_when_more_rows_have_arrived(spark, three_installs):
     def count_installs():
         fleet = Fleet(spark, three_installs)
