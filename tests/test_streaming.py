@@ -71,6 +71,25 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_stream_with_an_interval_keeps_its_table_current_while_it_runs(spark, tmp_path):
+    folder = tmp_path / "edge_requests.parquet"
+    folder.mkdir()
+    counts = Fleet(spark, tmp_path).stream("edge_requests").groupBy("zone_name").count()
+    table = StreamTable(counts, str(tmp_path / "counts"), ["zone_name"])
+    query = table.start(interval="100 milliseconds")
+    try:
+        for number in 1, 2:
+            # A file must appear whole, or the running stream could read half of it.
+            write_rows(tmp_path / "arriving.parquet", "edge_requests", [{"zone_name": "a"}])
+            (tmp_path / "arriving.parquet").rename(folder / f"{number}.parquet")
+            # The first call may be answered by a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert as_dict(table.read(), "zone_name", "count") == {"a": number}
+    finally:
+        query.stop()
+
+
 def test_unsuccessful_settings_responses_are_quarantined_once(spark, odd_workspace):
     streaming.stream_cdn_settings_state(spark, odd_workspace)
     quarantined = spark.read.parquet(f"{odd_workspace.work_dir}/streams/cdn_settings_quarantine/batches/*/*")
