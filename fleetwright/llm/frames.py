@@ -42,12 +42,15 @@ def group_count(spark: SparkSession, records: float = 0) -> int:
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Switch Spark's clean-up of shuffle files on for this block, unless the session has made its own choice."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def saved(rows: DataFrame) -> DataFrame:

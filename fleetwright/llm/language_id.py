@@ -124,7 +124,10 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
 
 
 def _word_scores(words: _ScriptWords, weights: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Each word's log likelihood in every language, relative to its best candidate."""
+    """Each word's log likelihood in every language, relative to its best candidate.
+
+    A word in a script that no language is written in counts equally against all, and so decides nothing.
+    """
     scores = sum(np.add.reduceat(weights.take(features, axis=0), offsets[:-1]) for offsets, features in words.grams())
     script = np.zeros(len(scores), np.uint8)
     script[words.entry] = words.script
@@ -210,8 +213,7 @@ class LanguageModel:
         lift = np.divide(shares, average, out=np.ones_like(shares), where=average > 0)
         # Every letter is seen by the n-grams of each length, and should count once.
         weights = np.log((1 - _SMOOTHING) * lift + _SMOOTHING) / _LONGEST_GRAM
-        written_in = scripts >= _LEAST_SCRIPT_SHARE * scripts.sum(axis=0)
-        candidates = written_in | ~written_in.any(axis=1, keepdims=True)
+        candidates = scripts >= _LEAST_SCRIPT_SHARE * scripts.sum(axis=0)
         return cls(languages, np.ascontiguousarray(np.pad(weights, ((0, 1), (0, 0))), np.float32), candidates)
 
     def predict(self, documents: DataFrame, switch_penalty: float = 10.0) -> DataFrame:
