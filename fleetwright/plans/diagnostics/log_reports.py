@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleetwright.functions import logs
 from fleetwright.operators import diagnosis
 from fleetwright.operators.ordered import first_row
-from fleetwright.sources.log_files import read_log_lines
 from fleetwright.sources.storage import materialize
+from fleetwright.sources.text_files import read_lines
 from fleetwright.sources.workspace import Fleet, Source
 
 
@@ -16,10 +16,11 @@ def read_debug_logs(
 ) -> DataFrame:
     """Turn raw debug logs into one typed row per line, keeping the lines that do not parse.
 
-    The logs are those of the recorded trials or, with ``log_dir``, the plain files below that folder.
+    The logs are those of the recorded trials or, with ``log_dir``, all plain files below that folder.
     """
     if log_dir is not None:
-        return read_log_lines(spark, log_dir).select("*", *diagnosis.line_fields(F.col("line")))
+        lines = read_lines(spark, log_dir).select(F.col("file").alias("log_file"), "line_no", "line")
+        return lines.select("*", *diagnosis.line_fields(F.col("line")))
     trials = Fleet(spark, source, site).table("diag_trials").where(F.col("debug_log") != "")
     return diagnosis.parse_logs(trials.dropDuplicates(diagnosis.TRIAL), diagnosis.TRIAL)
 

@@ -4,6 +4,7 @@ Spark's own file sources skip empty files and names that start with a dot or an
 choose their own file names. Site folders and dump files need neither behaviour.
 """
 
+import io
 import os
 import uuid
 from collections.abc import Iterator
@@ -30,6 +31,12 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def open_file(root: str, path: str) -> io.BufferedReader:
+    """A file below the folder with the URI ``root``, decompressed if its name says that it is compressed."""
+    system, top = _open(root)
+    return io.BufferedReader(system.open_input_stream(f"{top}/{path}"))
+
+
 def _children(system: fs.FileSystem, folder: str) -> Iterator[_Entry]:
     """The folders and regular files directly in ``folder``. Symbolic links are neither."""
     if not isinstance(system, fs.LocalFileSystem):
