@@ -25,10 +25,10 @@ def is_valid_test() -> Column:
     return holds(~is_baseline() & F.col("plugin").isNotNull() & F.col("deactivated") & F.col("request_ok"))
 
 
-def distinct_trials(trials: DataFrame, repeats_within: str | None = None) -> DataFrame:
+def distinct_trials(trials: DataFrame) -> DataFrame:
     """Each trial once, with its number of ``fatal_lines``. The logs are dropped before the shuffle."""
     counted = trials.withColumn("fatal_lines", logs.count_fatal_lines(F.col("debug_log")))
-    return once(counted.drop("debug_log"), TRIAL, repeats_within)
+    return once(counted.drop("debug_log"), TRIAL)
 
 
 def _baseline_outcome() -> Column:
@@ -95,11 +95,11 @@ def line_fields(line: Column) -> list[Column]:
     ]
 
 
-def all_fatal_lines(trials: DataFrame, repeats_within: str | None = None) -> DataFrame:
+def all_fatal_lines(trials: DataFrame) -> DataFrame:
     """Every fatal line of every trial once, from a batch or a stream. Other lines are never shuffled."""
     failing = trials.where(F.col("debug_log").contains(logs.FATAL))
     quoted = failing.select(*TRIAL, "site", "started_at", logs.fatal_lines(F.col("debug_log")).alias("lines"))
-    lines = once(quoted, TRIAL, repeats_within).select("*", F.inline_outer("lines"))
+    lines = once(quoted, TRIAL).select("*", F.inline_outer("lines"))
     return lines.select(*TRIAL, "line_no", "site", "started_at", "line")
 
 

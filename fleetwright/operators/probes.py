@@ -34,7 +34,7 @@ def caching_verdicts(captures: DataFrame) -> DataFrame:
     return verdicts.withColumn("has_issue", http.has_caching_issue(F.col("page_verdict"), F.col("asset_verdict")))
 
 
-def complete_pairs(captures: DataFrame, repeats_within: str | None = None) -> DataFrame:
+def complete_pairs(captures: DataFrame) -> DataFrame:
     """One row per check and ``kind`` with both requests, and whether the second found the cache ``warmed``.
 
     Repeats are dropped before the pairing. In a stream in update mode a pair therefore appears exactly once,
@@ -43,7 +43,7 @@ def complete_pairs(captures: DataFrame, repeats_within: str | None = None) -> Da
     step, status = F.col("step"), F.col("status")
     first, second = F.col("first_status"), F.col("second_status")
     return (
-        once(probe_statuses(captures), ["check_id", "step"], repeats_within)
+        once(probe_statuses(captures), ["check_id", "step"])
         .groupBy("check_id", F.substring_index(step, "_", 1).alias("kind"))
         .agg(
             F.max(F.when(step.endswith("_1"), status)).alias("first_status"),

@@ -5,16 +5,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_ARRIVED_AT = "_arrived_at"
 
-
-def once(rows: DataFrame, keys: Sequence[str], repeats_within: str | None = None) -> DataFrame:
+def once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each value of ``keys``. Rows that agree in the keys must be copies of each other.
 
-    A stream remembers every key for good, unless ``repeats_within``, such as ``"7 days"``, promises how soon
-    after its first delivery a row can come again. That time runs from arrival, so no row is ever too late.
+    A stream remembers every key for good, so a repeat is recognised however late it comes.
     """
     keys = list(keys)
     if not rows.isStreaming:
@@ -27,8 +23,4 @@ def once(rows: DataFrame, keys: Sequence[str], repeats_within: str | None = None
             yield batch.take(firsts.combine_chunks())
 
     # Unlike a batch, a stream removes nothing before its shuffle, so a flood of copies would meet in one task.
-    thinned = rows.mapInArrow(thin_out, rows.schema)
-    if repeats_within is None:
-        return thinned.dropDuplicates(keys)
-    arrivals = thinned.withColumn(_ARRIVED_AT, F.current_timestamp()).withWatermark(_ARRIVED_AT, repeats_within)
-    return arrivals.dropDuplicatesWithinWatermark(keys).drop(_ARRIVED_AT)
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)

@@ -4,10 +4,11 @@ Each keeps its table and checkpoint in ``<work_dir>/streams/<name>``, takes in t
 since it last ran and returns the table. With an ``interval``, such as ``"1 minute"``, it keeps running.
 ``files_per_batch`` limits the size of a micro-batch.
 
-A row counts however late it comes. A repeat is recognised however old it is, unless the setting
-``repeats_within`` lets the streams forget the keys that arrived long ago.
+A row counts however late it comes, and a repeat is recognised however old it is.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from fleetwright.functions.times import hour_start
 from fleetwright.operators import diagnosis, responses
 from fleetwright.operators.probes import complete_pairs
 from fleetwright.operators.repeats import once
-from fleetwright.sources.log_files import stream_log_files
+from fleetwright.sources.text_files import report_hidden_files, stream_log_files
 from fleetwright.sources.workspace import Fleet, Source
 from fleetwright.streaming.sinks import StreamTable, maintain
 
@@ -39,12 +40,15 @@ def stream_fatal_lines(
     """Watch the arriving debug logs and append every fatal line, once, to a table.
 
     The logs are those of the recorded trials or, with ``log_dir``, the plain files that arrive below that folder.
+    Files whose name starts with a dot or an underscore count as unfinished. They are listed in a warning and in
+    ``streams/hidden_log_files``, and :func:`read_debug_logs` reads them.
     """
     fleet = Fleet(spark, source)
     if log_dir is not None:
         lines = diagnosis.parse_logs(stream_log_files(spark, log_dir, files_per_batch), ["log_file"])
-        return maintain(_table(fleet, "fatal_lines_in_files", lines.where("is_fatal")), interval=interval)
-    lines = diagnosis.all_fatal_lines(fleet.stream("diag_trials", files_per_batch), fleet.settings.repeats_within)
+        watch = partial(report_hidden_files, spark, log_dir, f"{fleet.work_dir}/streams/hidden_log_files")
+        return maintain(_table(fleet, "fatal_lines_in_files", lines.where("is_fatal")), interval=interval, watch=watch)
+    lines = diagnosis.all_fatal_lines(fleet.stream("diag_trials", files_per_batch))
     return maintain(_table(fleet, "fatal_lines", lines), interval=interval)
 
 
@@ -53,7 +57,7 @@ def stream_diagnosis_outcomes(
 ) -> DataFrame:
     """Keep each diagnosis run's baseline, culprits and verdict current while its trials arrive."""
     fleet = Fleet(spark, source)
-    trials = diagnosis.distinct_trials(fleet.stream("diag_trials", files_per_batch), fleet.settings.repeats_within)
+    trials = diagnosis.distinct_trials(fleet.stream("diag_trials", files_per_batch))
     return maintain(_table(fleet, "diagnosis_outcomes", diagnosis.run_verdicts(trials), "run_id"), interval=interval)
 
 
@@ -62,7 +66,7 @@ def stream_probe_pairs(
 ) -> DataFrame:
     """Append each pair of cache probes once both halves have arrived, showing whether the cache warmed up."""
     fleet = Fleet(spark, source)
-    pairs = complete_pairs(fleet.stream("cdn_captures", files_per_batch), fleet.settings.repeats_within)
+    pairs = complete_pairs(fleet.stream("cdn_captures", files_per_batch))
     return maintain(_table(fleet, "probe_pairs", pairs), interval=interval)
 
 
@@ -84,7 +88,7 @@ def stream_cdn_settings_state(
         .agg(F.max(F.struct("captured_at", "check_id", "value")).alias("latest"))
         .select(*setting, F.col("latest.value").alias("setting_value"), "latest.check_id", "latest.captured_at")
     )
-    refused = once(captures.where(~succeeded), ["check_id"], fleet.settings.repeats_within)
+    refused = once(captures.where(~succeeded), ["check_id"])
     return maintain(
         _table(fleet, "cdn_settings", current, *setting),
         _table(fleet, "cdn_settings_quarantine", refused),
@@ -102,7 +106,7 @@ def stream_cache_status_hourly(
         "request_id", "zone_name", hour_start(F.col("requested_at")).alias("hour_start"), status, "bytes_sent"
     )
     hours = (
-        once(requests, ["request_id"], fleet.settings.repeats_within)
+        once(requests, ["request_id"])
         .groupBy("zone_name", "hour_start")
         .agg(
             F.count("*").alias("requests"),

@@ -1,6 +1,8 @@
 """Parquet tables that a stream appends to or updates, exactly once across restarts."""
 
-from collections.abc import Iterator, Sequence
+import time
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from fleetwright.operators.ordered import first_row
 from fleetwright.sources import storage
 
 _BATCH = "_batch"
+_WATCH_SECONDS = 600
 
 # No row may be dropped for being late, so state lives long and belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -45,12 +48,15 @@ class StreamTable:
 
     Each micro-batch is written once, under its number, so a batch that is repeated after a stop adds nothing.
     Without ``keys`` the table is all batches together. With them, a key's row in a later batch replaces the
-    earlier one, and an update costs only the rows that changed. Every ``snapshot_every`` batches the
-    current rows are written out whole, which bounds what a reader has to merge.
+    earlier one, and an update costs only the rows that changed.
+
+    Every ``fan_in`` batches are merged into one folder, every ``fan_in`` of those into one again, and so on. A merge
+    rewrites only its own batches, and a reader opens fewer than ``fan_in`` folders per level: with ten, at most 54
+    for a million batches. It works out their names from the number of batches, and never lists them all.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, keys: Sequence[str] = (), snapshot_every: int = 50) -> None:
-        self._rows, self._folder, self._keys, self._snapshot_every = rows, folder, keys, snapshot_every
+    def __init__(self, rows: DataFrame, folder: str, keys: Sequence[str] = (), fan_in: int = 10) -> None:
+        self._rows, self._folder, self._keys, self._fan_in = rows, folder, keys, fan_in
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Stop when caught up or, with an ``interval``, keep looking for input."""
@@ -61,41 +67,62 @@ class StreamTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        snapshots = self._finished("snapshots")
-        base = max(snapshots, default=-1)
-        paths = [snapshots[base]] if snapshots else []
-        paths += [path for number, path in self._finished("batches").items() if number > base]
+        reach = 1
+        while self._finished(range(reach, reach + 1)):
+            reach *= self._fan_in
+        count = bisect_left(range(reach), True, key=lambda number: not self._finished(range(number, number + 1)))
+        return self._merged(self._covering(range(count), reach)).drop(_BATCH)
+
+    def _location(self, batches: range) -> str:
+        name = f"batches/{batches[0]}" if len(batches) == 1 else f"merged/{batches[0]}-{batches[-1]}"
+        return f"{self._folder}/{name}"
+
+    def _finished(self, batches: range) -> str | None:
+        return storage.finished_output(self._rows.sparkSession, self._location(batches))
+
+    def _covering(self, batches: range, size: int) -> list[str]:
+        """The fewest finished folders, of up to ``size`` batches each, that together hold ``batches``."""
+        paths = []
+        for first in range(0, len(batches), size):
+            part = batches[first : first + size]
+            finished = len(part) == size and self._finished(part)
+            if not finished and size == 1:
+                raise FileNotFoundError(self._location(part))
+            paths += [finished] if finished else self._covering(part, size // self._fan_in)
+        return paths
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType(list(self._rows.schema)).add(_BATCH, "long")
         rows = self._rows.sparkSession.read.schema(schema).parquet(*paths)
-        if self._keys and len(paths) > 1:
-            rows = first_row(rows, self._keys, [F.desc_nulls_last(_BATCH)])
-        return rows.drop(_BATCH)
-
-    def _finished(self, kind: str) -> dict[int, str]:
-        found = storage.finished_outputs(self._rows.sparkSession, f"{self._folder}/{kind}/*")
-        return {int(folder.rpartition("/")[2]): path for folder, path in found.items()}
+        return first_row(rows, self._keys, [F.desc(_BATCH)]) if self._keys and len(paths) > 1 else rows
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        folder = f"{self._folder}/batches/{number}"
-        if storage.finished_output(batch.sparkSession, folder):
+        own = range(number, number + 1)
+        if self._finished(own):
             # The rows are there already, but the stream's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            storage.write_once(batch.withColumn(_BATCH, F.lit(number).cast("long")), folder)
-        if self._keys and (number + 1) % self._snapshot_every == 0:
-            storage.write_once(self.read(), f"{self._folder}/snapshots/{number}")
+            storage.write_once(batch.withColumn(_BATCH, F.lit(number).cast("long")), self._location(own))
+        size = self._fan_in
+        while own.stop % size == 0:
+            batches = range(own.stop - size, own.stop)
+            storage.write_once(self._merged(self._covering(batches, size // self._fan_in)), self._location(batches))
+            size *= self._fan_in
 
 
-def maintain(*tables: StreamTable, interval: str | None = None) -> DataFrame:
+def maintain(*tables: StreamTable, interval: str | None = None, watch: Callable[[], None] | None = None) -> DataFrame:
     """Run the streams until they have caught up, or with an ``interval`` until stopped; read the first table.
 
-    If one stream fails, the others are stopped too.
+    If one stream fails, the others are stopped too. ``watch`` is called at the start and then every ten minutes.
     """
     with ExitStack() as running:
-        queries = []
+        queries, next_watch = [], time.monotonic()
         for table in tables:
             queries.append(table.start(interval))
             running.callback(queries[-1].stop)
         while queries:
+            if watch and time.monotonic() >= next_watch:
+                watch()
+                next_watch = time.monotonic() + _WATCH_SECONDS
             queries = [query for query in queries if not query.awaitTermination(1)]
     return tables[0].read()

@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their input is ordered, split, repeated or interrupted."""
 
 import random
+from collections import Counter
 from datetime import datetime
 from unittest.mock import patch
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from fleetwright import Fleet, Settings, Workspace, streaming
+from fleetwright import Fleet, Workspace, streaming
 from fleetwright.definitions import sql_definition
 from fleetwright.operators.repeats import once
 from fleetwright.sources import storage
@@ -50,15 +51,14 @@ def test_late_repeated_and_interrupted_input_gives_the_batch_result(spark, odd_d
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize(("repeats_within", "requests"), [("1 hour", 2), ("1 millisecond", 3)])
-def test_a_limit_on_repeats_frees_their_state_and_loses_no_late_row(spark, tmp_path, repeats_within, requests):
-    fleet = Workspace(str(tmp_path), str(tmp_path / "work"), Settings(repeats_within=repeats_within))
+def test_a_repeat_counts_once_in_a_later_run_and_no_late_row_is_lost(spark, tmp_path):
+    fleet = Workspace(str(tmp_path), str(tmp_path / "work"))
     first, very_late = {"request_id": 1}, {"request_id": 2, "requested_at": datetime(2001, 1, 1)}
     for number, row in enumerate([first, very_late, first]):
         write_rows(tmp_path / "edge_requests.parquet" / f"{number}.parquet", "edge_requests", [row])
         hours = streaming.stream_cache_status_hourly(spark, fleet)
     counts = as_dict(hours, "hour_start", "requests")
-    assert len(counts) == 2 and sum(counts.values()) == requests
+    assert len(counts) == 2 and sum(counts.values()) == 2
 
 
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
@@ -97,15 +97,22 @@ def test_unsuccessful_settings_responses_are_quarantined_once(spark, odd_workspa
     assert bag(quarantined.select("check_id")) == bag(sql_over(odd_workspace.data_dir).sql(query).fetchall())
 
 
-def test_a_reader_starts_from_the_latest_snapshot(spark, tmp_path):
-    for number, zones in enumerate(["ab", "bc", "c", "d", "ad"]):
+@pytest.mark.parametrize("keys", [(), ("zone_name",)], ids=["appended", "updated"])
+def test_a_reader_opens_few_folders_and_lists_none_of_the_others(spark, tmp_path, keys):
+    deliveries = ["ab", "bc", "c", "d", "ad", "e", "a", "f", "b", "g", "a"]
+    for number, zones in enumerate(deliveries):
         requests = [{"zone_name": zone} for zone in zones]
         write_rows(tmp_path / "edge_requests.parquet" / f"{number}.parquet", "edge_requests", requests)
-    counts = Fleet(spark, tmp_path).stream("edge_requests", files_per_batch=1).groupBy("zone_name").count()
-    table = maintain(StreamTable(counts, str(tmp_path / "counts"), ["zone_name"], snapshot_every=2))
-
-    assert as_dict(table, "zone_name", "count") == dict.fromkeys("abcd", 2)
-    assert {tuple(path.split("/")[-4:-2]) for path in table.inputFiles()} == {("snapshots", "3"), ("batches", "4")}
+    zones = Fleet(spark, tmp_path).stream("edge_requests", files_per_batch=1).select("zone_name")
+    table = StreamTable(zones.groupBy(*keys).count() if keys else zones, str(tmp_path / "table"), keys, fan_in=3)
+    maintain(table)
+    with patch.object(storage, "find", wraps=storage.find) as find:
+        rows = table.read()
+
+    counts = Counter("".join(deliveries))
+    assert bag(rows) == bag(counts.items() if keys else zip(counts.elements()))
+    assert {"/".join(path.split("/")[-4:-2]) for path in rows.inputFiles()} == {"merged/0-8", "batches/9", "batches/10"}
+    assert not any("*/attempt" in call.args[1] for call in find.call_args_list)
 
 
 def test_a_stream_without_files_gives_an_empty_table_and_leaves_the_session_as_it_was(spark, tmp_path):
