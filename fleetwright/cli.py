@@ -6,7 +6,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 from types import UnionType
 from typing import Union, get_args, get_origin
 
@@ -39,6 +39,7 @@ _OPTION_HELP = {
     "dry_run": "show what would happen and change nothing",
     "only": "glob pattern for the registered sites to include",
     "exclude": "glob pattern for the registered sites to leave out",
+    "exclude_lists": "Parquet folder with each site and its array of exclude patterns",
     "json": "give one JSON report per operator",
     "interval": 'keep running and look for new files this often, such as "1 minute"',
     "files_per_batch": "most files to take in at a time",
@@ -98,8 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    now = datetime.now(UTC).replace(microsecond=0)
-    settings = Settings.from_file(arguments.settings, as_of=now) if arguments.settings else Settings(as_of=now)
+    settings = Settings.from_file(arguments.settings) if arguments.settings else Settings()
     return replace(settings, as_of=arguments.as_of) if arguments.as_of else settings
 
 

@@ -23,8 +23,6 @@ _DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_BYTES: 48 * 1024**2}
 PIECE = "_piece"
 PIECES = "_pieces"
 
-# The bound on the list of hot keys. A key beyond it holds under 1/10,000 of the rows and stays in one piece.
-_MAX_HOT_KEYS = 10_000
 _PIECES_PER_PARTITION = 4
 # A key that is just hot shows up this often in the sample, which puts its count within about a tenth.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -51,9 +49,10 @@ class HotKeys:
         share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         sample = rows.select(*keys).sample(share, seed=0).groupBy(self._fingerprint.alias(_FINGERPRINT))
         counted = sample.agg(F.floor(F.count("*") / share).alias("rows")).where(F.col("rows") > limit)
-        counts = dict(counted.orderBy(F.desc("rows"), _FINGERPRINT).limit(_MAX_HOT_KEYS).collect())
-        # More pieces than a few per shuffle partition would not spread the rows any better.
+        # More pieces than a few per shuffle partition would not spread the rows any better. This also bounds
+        # the list: a key that is not among that many of the largest is too small to be split.
         useful_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = dict(counted.orderBy(F.desc("rows"), _FINGERPRINT).limit(useful_pieces).collect())
         self.rows_per_piece = max(limit, sum(counts.values()) // useful_pieces)
         self._pieces = {
             key: math.ceil(count / self.rows_per_piece) for key, count in counts.items() if count > self.rows_per_piece
@@ -97,7 +96,7 @@ class Lookup:
     the session has broadcast joins switched off, unless the number of rows is ``bounded`` whatever the data.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], size: int | None = None, bounded: bool = False) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: float | None = None, bounded: bool = False) -> None:
         if size is None:
             table, measured = materialize_measured(table, size=total(row_bytes(table)))
             size = measured["size"]
@@ -105,6 +104,16 @@ class Lookup:
         self.table, self.keys = table, list(keys)
         self.fits_broadcast = size <= _setting(table, BROADCAST_BYTES) and (bounded or not switched_off)
 
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """A lookup of a table that is stored already, which is measured where it lies and not copied."""
+        return cls(table, keys, table.agg(total(row_bytes(table))).first()[0])
+
+    @classmethod
+    def of_large(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """A lookup of a table that grows with the rows themselves, which goes straight to the salted join."""
+        return cls(table, keys, math.inf)
+
     def join(
         self, rows: DataFrame, how: str = "inner", identity: Sequence[str] = (), origin: DataFrame | None = None
     ) -> DataFrame:

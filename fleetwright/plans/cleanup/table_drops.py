@@ -39,7 +39,7 @@ def table_safety_listing(spark: SparkSession, source: Source, *, site: str | Non
 
 
 def drop_tables_preview(
-    spark: SparkSession, source: Source, *, selection: str = "1, 3,3,5,99", site: str | None = None
+    spark: SparkSession, source: Source, *, selection: str = catalog.ALL_SAFE, site: str | None = None
 ) -> DataFrame:
     """Summarise a selection of local tables before dropping it: how many per safety level, and their size."""
     fleet = Fleet(spark, source, site)

@@ -1,5 +1,7 @@
 """Listing and choosing the sites in the operators' registries."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,19 +32,15 @@ def registry_entries(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fleet_site_selection(
-    spark: SparkSession,
-    source: Source,
-    *,
-    only: tuple[str, ...] = ("", "*-shop-*", "wordpress-*-blog-*", "", "?e*"),
-    exclude: tuple[str, ...] = ("", "", "*-live", "*-?", "*.*"),
+    spark: SparkSession, source: Source, *, only: tuple[str, ...] = (), exclude: tuple[str, ...] = ()
 ) -> DataFrame:
     """Try out selections: list the entries that each pair of ``only`` and ``exclude`` patterns chooses.
 
-    In a pattern ``*`` is any run of characters and ``?`` exactly one. An empty pattern does not restrict.
+    In a pattern ``*`` is any run of characters and ``?`` exactly one. An empty or missing one does not restrict.
     """
     numbers = (
         F.when(registry.is_selected(F.col("name"), *patterns), number)
-        for number, patterns in enumerate(zip(only, exclude, strict=True), 1)
+        for number, patterns in enumerate(zip_longest(only or [""], exclude, fillvalue=""), 1)
     )
     chosen_by = F.explode(F.array_compact(F.array(*numbers))).alias("selection_no")
     return registry.entries(Fleet(spark, source).table("registries")).select(chosen_by, *registry.ENTRY)

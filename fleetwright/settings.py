@@ -1,13 +1,16 @@
 """The conventions of a fleet: its clock, domains, plugin lists and exclude patterns."""
 
+import os
 import tomllib
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from datetime import UTC, datetime, timedelta
 
 PROD = "prod"
 STAGE = "stage"
 LOCAL = "local"
 
+AS_OF_VARIABLE = "FLEETWRIGHT_AS_OF"
+
 _REMOTE_NAMES = {"prod": PROD, "production": PROD, "stage": STAGE, "staging": STAGE}
 
 
@@ -18,15 +21,20 @@ def remote_env(name: str) -> str:
     return _REMOTE_NAMES[name]
 
 
+def _default_moment() -> datetime:
+    given = os.environ.get(AS_OF_VARIABLE)
+    return datetime.fromisoformat(given) if given else datetime.now(UTC).replace(microsecond=0)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Values shared by all jobs.
 
-    ``as_of`` is the moment, in UTC, at which the tables were taken. Jobs measure ages against it and never
-    against the wall clock, so that a repeated run gives the same result.
+    ``as_of`` is the moment, in UTC, at which the tables were taken. Jobs measure ages against it, so that a
+    repeated run gives the same result. Unless given, it is that of the variable ``FLEETWRIGHT_AS_OF``, or else now.
     """
 
-    as_of: datetime = datetime(2025, 1, 15)
+    as_of: datetime = field(default_factory=_default_moment)
 
     sites_root: str = "/srv/sites"
     local_domain: str = "localhost"
@@ -34,8 +42,10 @@ class Settings:
     mask_token: str = "masked"
     memory_limit: str = "512M"
     max_memory_limit: str = "1024M"
+    cache_ruleset_name: str = "Fleet cache standard"
 
-    # Whether rewrites and checks understand serialized objects. If not, a value that holds one is plain text.
+    # Whether pushes, the metadata rewrite and the damage check understand serialized objects, as all other
+    # rewrites do. If not, a value that holds one is plain text to them.
     serialized_objects: bool = False
 
     # Clean-up. In the patterns of its rules "_" is any one character, unless strict_patterns is set.
@@ -44,10 +54,6 @@ class Settings:
     ignore_case: bool = False
     disabled_rules: tuple[str, ...] = ()
 
-    # Streams. Without a limit, such as "7 days", on how long after its first delivery a row can come again,
-    # they remember every key for good.
-    repeats_within: str | None = None
-
     # File names that pulls leave behind, and path segments that deployments leave behind.
     upload_excludes: tuple[str, ...] = ("*.pdf", "*.docx", "*.zip")
     deploy_excludes: tuple[str, ...] = (".git", "node_modules", ".DS_Store")
@@ -95,7 +101,7 @@ class Settings:
         """Read a TOML file whose keys are field names; what it leaves out comes from ``defaults``."""
         with open(path, "rb") as file:
             given = tomllib.load(file)
-        unknown = given.keys() - {field.name for field in fields(cls)}
+        unknown = given.keys() - {known.name for known in fields(cls)}
         if unknown:
             raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
         values = {key: tuple(value) if isinstance(value, list) else value for key, value in given.items()}

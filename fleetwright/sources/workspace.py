@@ -3,7 +3,7 @@
 import logging
 import os
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ class Workspace:
 
     data_dir: str
     work_dir: str | None = None
-    settings: Settings = Settings()
+    settings: Settings = field(default_factory=Settings)
 
 
 # Every job takes a workspace, or just the snapshot's folder.
@@ -120,5 +120,5 @@ class Fleet:
         if change.sites not in self._site_lists:
             sites = self.spark.read.schema("site STRING").parquet(change.sites)
             replaced = sites.withColumn("env", F.lit(change.env)) if change.env else sites
-            self._site_lists[change.sites] = Lookup(replaced, replaced.columns)
+            self._site_lists[change.sites] = Lookup.of_stored(replaced, replaced.columns)
         return self._site_lists[change.sites].drop(rows, TABLES[name].key)

@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 from fleetwright import Settings, Workspace
 from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.session import build_session
+from fleetwright.settings import AS_OF_VARIABLE
 from tests.odd_fleet import odd_fleet
-from tests.support import session_settings, write_snapshot
+from tests.support import NOW, session_settings, write_snapshot
+
+os.environ[AS_OF_VARIABLE] = NOW.isoformat()
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +36,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A snapshot of a few hundred installs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

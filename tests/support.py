@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,11 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetwright import Settings, Workspace
+from fleetwright import Workspace
 from fleetwright.sources import storage
 from fleetwright.sources.schemas import MAINTAINED_TABLES, TABLES
 
-NOW = Settings().as_of
+# The moment at which the sample tables were taken, and the options that the SQL statements of two reports assume.
+NOW = datetime(2025, 1, 15)
+SAMPLE_OPTIONS = {
+    "drop_tables_preview": {"selection": "1, 3,3,5,99"},
+    "fleet_site_selection": {
+        "only": ("", "*-shop-*", "wordpress-*-blog-*", "", "?e*"),
+        "exclude": ("", "", "*-live", "*-?", "*.*"),
+    },
+}
 SNAPSHOT_TABLES = [name for name in TABLES if name not in MAINTAINED_TABLES]
 
 # Values for the columns that are never null. The password hash is made up for the tests.

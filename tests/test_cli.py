@@ -55,8 +55,14 @@ def test_a_settings_file_applies(run, tmp_path, capsys):
     assert "https://shop.preview.test" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("words", [("push-uploads", "--target", "prod"), ("restore-backup",), ("no-such-command",)])
+@pytest.mark.parametrize("words", [("push-uploads", "--target", "prod"), ("search-replace",), ("no-such-command",)])
 def test_wrong_use_ends_with_a_message(run, capsys, words):
     with pytest.raises(SystemExit, match="2"):
         run(*words)
     assert "error:" in capsys.readouterr().err
+
+
+def test_sites_can_be_selected_without_any_exclude_pattern(run, capsys):
+    assert run("fleet-site-selection", "--only", "s*") == 0
+    printed = capsys.readouterr().out
+    assert "wordpress-shop" in printed and "wordpress-down" not in printed

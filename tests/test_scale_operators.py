@@ -134,3 +134,11 @@ def test_descendants_hang_from_the_nearest_root(spark, at_scale):
     posts = spark.createDataFrame(rows, "site STRING, node LONG, target LONG, top BOOLEAN")
     found = descendants(posts, ["site"], "top")
     assert bag(found) == bag(end for end in ends if end[2] in roots)
+
+
+def test_the_number_of_split_keys_follows_the_partitions(spark):
+    rows = spark.range(48_000).select((F.col("id") % 12_000).alias("key"))
+    settings = {HOT_KEY_ROWS: "2", "spark.sql.shuffle.partitions": "6000"}
+    with session_settings(spark, settings | {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4"}):
+        hot = HotKeys(rows, ["key"])
+    assert hot.replicate(rows.distinct()).count() == 24_000

@@ -1,6 +1,6 @@
 """Publishing, resuming and restoring, and the settings."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetwright import Fleet, Settings
 from fleetwright.operators.skew import site_set
 from fleetwright.plans.databases import run_history
+from fleetwright.settings import AS_OF_VARIABLE
 from fleetwright.sources import storage
 from fleetwright.sources.runs import VerificationError
 from fleetwright.sources.versions import ConcurrentChangeError
@@ -197,3 +198,10 @@ def test_settings_come_from_a_file(tmp_path):
     file.write_text("stale_dais = 3\n")
     with pytest.raises(ValueError, match="stale_dais"):
         Settings.from_file(file)
+
+
+def test_the_moment_of_the_snapshot_is_now_unless_it_is_given(monkeypatch):
+    monkeypatch.setenv(AS_OF_VARIABLE, "2030-05-01T02:00:00+02:00")
+    assert Settings().as_of == datetime(2030, 5, 1)
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    assert abs((datetime.now(UTC) - Settings().as_of.replace(tzinfo=UTC)).total_seconds()) < 60
