@@ -73,16 +73,27 @@ def version_numbers(version: Column) -> Column:
     return F.when(numeric, F.split(version, r"\.").try_cast("array<int>"))
 
 
+def _switched(element: Column, starts: Column, stops: Column) -> Column:
+    return element.withField("status", F.when(starts, "active").when(stops, "inactive").otherwise(element["status"]))
+
+
 def with_plugins_switched(extensions: Column, off: Iterable[str], on: Iterable[str] = ()) -> Column:
     """The list with the installed plugins in ``off`` inactive, and those in ``on`` active unless already on."""
 
     def switch(element: Column) -> Column:
         starts = _is_plugin_among(element, on) & ~holds(element["status"].isin(*SWITCHED_ON))
-        return (
-            F.when(starts, element.withField("status", F.lit("active")))
-            .when(_is_plugin_among(element, off), element.withField("status", F.lit("inactive")))
-            .otherwise(element)
-        )
+        return _switched(element, starts, _is_plugin_among(element, off))
+
+    return F.transform(extensions, switch)
+
+
+def with_planned_switches(extensions: Column, off: Iterable[str], on: Iterable[str]) -> Column:
+    """The list after just the changes of a plugin plan, which stops only what is on and starts only what is not."""
+    running = plugin_names(extensions, *SWITCHED_ON)
+
+    def switch(element: Column) -> Column:
+        starts = _is_plugin_among(element, on) & ~F.array_contains(running, element["name"])
+        return _switched(element, starts, _is_plugin_among(element, off) & element["status"].isin(*SWITCHED_ON))
 
     return F.transform(extensions, switch)
 

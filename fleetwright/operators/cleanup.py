@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.numbers import or_zero
+from fleetwright.functions.numbers import or_zero, total
 from fleetwright.functions.text import any_of, ascii_lower, holds, joined, leading_whole_number
 from fleetwright.functions.times import epoch_seconds, moment
-from fleetwright.operators.skew import Lookup, membership
-from fleetwright.operators.tables import Tables, with_totals
+from fleetwright.operators.skew import Lookup, membership, row_bytes
+from fleetwright.operators.tables import Tables, row_counts, with_totals
 from fleetwright.settings import Settings
 from fleetwright.sources.schemas import INSTALL, TABLES
-from fleetwright.sources.storage import in_parallel, materialize
+from fleetwright.sources.storage import in_parallel, materialize_measured
 
 # How cache items, editor marks and plugin leftovers are named.
 TRANSIENT = "_transient_"
@@ -101,18 +101,19 @@ def post_keys(posts: DataFrame) -> DataFrame:
     return posts.select(*INSTALL, F.col("id").alias("post_id"))
 
 
-def missing_posts(postmeta: DataFrame, posts: DataFrame) -> DataFrame:
-    """The posts that metadata rows name and that their install does not have."""
-    return postmeta.select(*POST).distinct().join(post_keys(posts), list(POST), "left_anti")
+def missing_posts(postmeta: DataFrame, posts: DataFrame) -> Lookup:
+    """The posts that metadata rows name and that their install does not have, with ``is_orphan`` true."""
+    missing = postmeta.select(*POST).distinct().join(post_keys(posts), list(POST), "left_anti")
+    return membership(missing, POST, "is_orphan")
 
 
-def mark_orphans(postmeta: DataFrame, missing: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+def mark_orphans(postmeta: DataFrame, missing: Lookup, origin: DataFrame | None = None) -> DataFrame:
     """Add ``is_orphan``: whether a row's ``post_id`` is null or names one of the ``missing`` posts.
 
     Missing posts are found on the key columns alone. They are far fewer than the posts that exist, so the
     metadata values can stay where they are long after a list of all posts has outgrown a broadcast.
     """
-    marked = membership(missing, POST, "is_orphan").join(postmeta, "left", identity=["meta_id"], origin=origin)
+    marked = missing.join(postmeta, "left", identity=["meta_id"], origin=origin)
     return marked.withColumn("is_orphan", F.col("post_id").isNull() | holds(F.col("is_orphan")))
 
 
@@ -131,8 +132,8 @@ def transient_value_name(timeout_name: Column) -> Column:
     return joined(TRANSIENT, transient_key(timeout_name))
 
 
-def _count_per_post(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """For each post that metadata names, ``is_orphan`` and the rows that meet each condition.
+def _count_metadata(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """The metadata rows, in all and for each condition: per missing post, and per install for all other posts.
 
     The rows are counted before they meet the posts, so only one row per post is shuffled.
     """
@@ -143,6 +144,8 @@ def _count_per_post(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[s
         .join(post_keys(posts).withColumn("is_orphan", F.lit(False)), list(POST), "left")
         .fillna({"is_orphan": True})
         .withColumn(_ORPHANS, or_zero(F.when(conditions.get(_ORPHANS, F.lit(False)), F.col("_rows"))))
+        .groupBy(*INSTALL, F.when(F.col("is_orphan"), F.col("post_id")).alias("post_id"), "is_orphan")
+        .agg(*(F.sum(name).alias(name) for name in ("_rows", *conditions)))
     )
 
 
@@ -159,15 +162,25 @@ class Cleanup:
         self.sites = sites
         self._tables, self._names, self._conditions = tables, list(rules), _by_table(rules)
         conditions = self._conditions.get("wp_postmeta", {})
-        per_post = _count_per_post(self._narrowed("wp_postmeta"), self._narrowed("wp_posts"), conditions)
-        self._per_post = materialize(per_post) if shared else per_post
+        self._metadata = _count_metadata(self._narrowed("wp_postmeta"), self._narrowed("wp_posts"), conditions)
+        self._missing_bytes = None
+        if shared:
+            size = total(F.when(F.col("is_orphan"), row_bytes(self._metadata.select(*POST, "is_orphan"))))
+            self._metadata, measured = materialize_measured(self._metadata, size=size)
+            self._missing_bytes = measured["size"]
+
+    def rows_before(self) -> DataFrame:
+        """``rows_before`` per site and ``table_name``. The metadata is not read again for this."""
+        others = {name: rows for name, rows in self._tables.items() if name != "wp_postmeta"}
+        metadata = self._metadata.groupBy("site", F.lit("wp_postmeta")).agg(F.sum("_rows"))
+        return row_counts(others, ["site"], "rows_before").union(metadata)
 
     def counts(self, installs: DataFrame) -> DataFrame:
         """The sites' ``installs`` with one count per rule. All rules of a table are counted in one pass over it."""
 
         def count(table: str, conditions: dict[str, Column]) -> DataFrame:
             if table == "wp_postmeta":
-                return self._per_post.groupBy(*INSTALL).agg(*(F.sum(name).alias(name) for name in conditions))
+                return self._metadata.groupBy(*INSTALL).agg(*(F.sum(name).alias(name) for name in conditions))
             counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
             return self._narrowed(table).groupBy(*INSTALL).agg(*counts)
 
@@ -177,7 +190,7 @@ class Cleanup:
     def cleaned(self) -> Tables:
         """What is left of the sites' rows in each table that the rules concern."""
         steps = {table: partial(self._cleaned_table, table) for table in self._conditions}
-        return in_parallel(self._per_post.sparkSession, steps)
+        return in_parallel(self._metadata.sparkSession, steps)
 
     def _narrowed(self, table: str) -> DataFrame:
         return self._tables[table] if self.sites is None else self.sites.narrow(self._tables[table])
@@ -186,7 +199,8 @@ class Cleanup:
         stored, conditions, key = self._tables[table], self._conditions[table], TABLES[table].key
         rows = stored if self.sites is None else self.sites.keep(stored, identity=key)
         if _ORPHANS in conditions:
-            rows = mark_orphans(rows, self._per_post.where("is_orphan"), origin=stored)
+            missing = self._metadata.where("is_orphan").select(*POST, "is_orphan")
+            rows = mark_orphans(rows, Lookup(missing, POST, self._missing_bytes), origin=stored)
         doomed = holds(any_of(conditions.values()))
         kept = rows.where(~doomed)
         if table == "wp_options":

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.extensions import with_constants, with_plugins_switched
+from fleetwright.functions.extensions import with_constants, with_planned_switches
 from fleetwright.operators import catalog
 from fleetwright.operators.cleanup import FULL_RULES, Cleanup, choose_rules
 from fleetwright.operators.installs import constant_drift, development_constants, plugin_changes
@@ -57,12 +57,12 @@ def cleanup_rule_counts(spark: SparkSession, source: Source, *, site: str | None
     return Cleanup(fleet.databases(), choose_rules(fleet.settings, FULL_RULES)).counts(installs)
 
 
-def _before_and_after(installs: DataFrame, before: Tables, after: Tables) -> DataFrame:
+def _before_and_after(installs: DataFrame, cleanup: Cleanup, after: Tables) -> DataFrame:
     counted = with_totals(
-        for_each_table(installs.select("site"), before),
+        for_each_table(installs.select("site"), _CLEANED_TABLES),
         ["site", "table_name"],
-        row_counts(before, ["site"], "rows_before"),
-        row_counts({name: after[name] for name in before}, ["site"], "rows_after"),
+        cleanup.rows_before(),
+        row_counts({name: after[name] for name in _CLEANED_TABLES}, ["site"], "rows_after"),
     )
     saved = F.col("rows_before") - F.col("rows_after")
     return counted.withColumn("rows_saved", F.when(saved > 0, saved))
@@ -78,7 +78,7 @@ def _set_up_for_development(run: Run, sites: Lookup, skip_plugins: bool) -> tupl
     accounts = {"constants": constant_drift(installs, constants)}
     if not skip_plugins:
         switched = settings.heavy_plugins, settings.profiling_plugins
-        changes["extensions"] = with_plugins_switched(F.col("extensions"), *switched)
+        changes["extensions"] = with_planned_switches(F.col("extensions"), *switched)
         accounts["plugin_changes"] = plugin_changes(installs, *switched)
     tables = {
         "table_stats": catalog.after_truncation(sites.keep(stats, identity=["table_name"]), truncated),
@@ -99,13 +99,14 @@ def db_optimise(
     fleet = Fleet(spark, source, site)
     installs, before = fleet.table("installs", LOCAL), fleet.tables(_CLEANED_TABLES, LOCAL)
     sites = site_set(installs)
-    cleaned = Cleanup(before, choose_rules(fleet.settings, FULL_RULES), sites).cleaned()
+    cleanup = Cleanup(before, choose_rules(fleet.settings, FULL_RULES), sites, shared=True)
+    cleaned = cleanup.cleaned()
     if dry_run:
-        return _before_and_after(installs, before, cleaned)
+        return _before_and_after(installs, cleanup, cleaned)
 
     with fleet.run("db_optimise", skip_plugins=skip_plugins) as run:
         adjusted, accounts = _set_up_for_development(run, sites, skip_plugins)
         written = run.stage(cleaned | adjusted, LOCAL, sites)
         accounts["largest_tables"] = catalog.largest(written["table_stats"], _TABLES_REPORTED)
-        accounts["report"] = _before_and_after(installs, before, written)
+        accounts["report"] = _before_and_after(installs, cleanup, written)
         return run.save_all(accounts)["report"]

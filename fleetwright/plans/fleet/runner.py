@@ -47,7 +47,7 @@ def _installs_of(fleet: Fleet, rows: DataFrame) -> DataFrame:
     return fleet.table("installs", LOCAL).join(rows.select("site").distinct(), "site", "left_semi")
 
 
-def entry_results(entries: DataFrame, findings: DataFrame, dry_run: bool) -> DataFrame:
+def entry_results(entries: DataFrame, findings: Lookup, dry_run: bool) -> DataFrame:
     """Give each entry the ``status``, ``details`` and ``errors`` of its site.
 
     Skipping comes first, also in a dry run. A dry run attempts nothing, so it has no failures.
@@ -62,7 +62,7 @@ def entry_results(entries: DataFrame, findings: DataFrame, dry_run: bool) -> Dat
         "status": F.when(skipped, reports.SKIPPED).otherwise(status),
         "errors": F.when(skipped, F.array("skip_reason")).otherwise(errors),
     }
-    return Lookup(findings, ["site"]).join(entries, "left", identity=registry.ENTRY).withColumns(outcome)
+    return findings.join(entries, "left", identity=registry.ENTRY).withColumns(outcome)
 
 
 def _report_documents(fleet: Fleet, results: DataFrame, name: str, dry_run: bool, finished: datetime) -> DataFrame:
@@ -95,7 +95,8 @@ def run_operation(
     entries = chosen_entries(fleet, only, exclude)
     if dry_run:
         entries = materialize(entries)
-        results = entry_results(entries, operation.inspect(fleet, _installs_of(fleet, entries)), dry_run)
+        findings = operation.inspect(fleet, _installs_of(fleet, entries))
+        results = entry_results(entries, Lookup(findings, ["site"]), dry_run)
         documents = _report_documents(fleet, results, operation.name, dry_run, fleet.settings.as_of)
         return results, reports.with_overview(documents)
 
@@ -105,7 +106,7 @@ def run_operation(
         findings = run.save("findings", operation.inspect(fleet, _installs_of(fleet, entries)))
         if operation.apply:
             operation.apply(run, _installs_of(fleet, findings.where(F.size("errors") == 0)))
-        results = entry_results(entries, findings, dry_run)
+        results = entry_results(entries, Lookup.of_stored(findings, ["site"]), dry_run)
         finished = fleet.settings.as_of + timedelta(seconds=time.monotonic() - started)
         return results, write_reports(run, _report_documents(fleet, results, operation.name, dry_run, finished))
 

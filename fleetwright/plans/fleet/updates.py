@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions import extensions
 from fleetwright.functions.text import text_list
 from fleetwright.operators import registry, reports
-from fleetwright.operators.skew import site_set
+from fleetwright.operators.skew import Lookup, site_set
 from fleetwright.plans.fleet.runner import Operation, chosen_entries, entry_results, run_operation, write_reports
 from fleetwright.settings import LOCAL
 from fleetwright.sources.runs import Run
@@ -59,5 +59,5 @@ def fleet_failure_summary(spark: SparkSession, source: Source, *, only: str = ""
     """Summarise how a real update goes for each operator: totals by status and one line per failed site."""
     fleet = Fleet(spark, source)
     findings = _pending_updates(fleet, fleet.table("installs", LOCAL)).drop("details")
-    results = entry_results(chosen_entries(fleet, only, exclude), findings, dry_run=False)
+    results = entry_results(chosen_entries(fleet, only, exclude), Lookup(findings, ["site"]), dry_run=False)
     return reports.summarise(results, fleet.table("registries"))

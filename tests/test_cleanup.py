@@ -2,11 +2,14 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from fleetwright import Fleet, Settings
+from fleetwright.operators.cleanup import SAFE_RULES, Cleanup, choose_rules
 from fleetwright.plans import cleanup, databases, fleet
+from fleetwright.sources import storage
 from tests.support import NOW, as_dict, bag, interrupted_at, output, plugin
 
 LONG_AGO = NOW - timedelta(days=30)
@@ -152,3 +155,23 @@ def test_emptied_tables_stay_listed(spark, three_installs):
     emptied = in_shop(spark, three_installs, "table_stats").where("table_rows + data_length + index_length = 0")
     assert [row.table_name for row in emptied.collect()] == ["wp_ewwwio_images"]
     assert Fleet(spark, three_installs).table("table_stats").count() == 12
+
+
+def test_the_full_clean_up_switches_exactly_the_plugins_of_the_plan(spark, workspace):
+    before = [("jetpack", "active-network"), ("akismet", "must-use"), ("query-monitor", "inactive")]
+    twice = [plugin("query-monitor", "inactive"), plugin("query-monitor")]
+    installs = [{"extensions": [plugin(*item) for item in before]}, {"site": "twice", "extensions": twice}]
+    sites = workspace(installs=installs)
+    planned = as_dict(fleet.plugin_plan(spark, sites), "plugin", "action")
+    assert planned == {"jetpack": "deactivate", "query-monitor": "activate"}
+    cleanup.db_optimise(spark, sites)
+    stored = as_dict(Fleet(spark, sites).table("installs"), "site", "extensions.status")
+    assert stored == {"shop": ["inactive", "must-use", "active"], "twice": ["inactive", "active"]}
+
+
+def test_a_shared_clean_up_stores_no_row_for_a_post_that_exists(spark, workspace):
+    sites = workspace(wp_posts=[{}] * 50, wp_postmeta=[{"post_id": number} for number in range(1, 53)])
+    rules = choose_rules(sites.settings, SAFE_RULES)
+    with patch("fleetwright.sources.storage.materialize", wraps=storage.materialize) as materialize:
+        Cleanup(Fleet(spark, sites).databases(), rules, shared=True)
+    assert [call.args[0].count() for call in materialize.call_args_list] == [3]
