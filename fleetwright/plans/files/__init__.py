@@ -1,10 +1,12 @@
 """Moving uploads and themes between environments, and taking stock of the files."""
 
 from fleetwright.plans.files.inventory import (
+    deploy_exclusions,
     folder_listing,
     folder_sizes,
     junk_file_sweep,
     missing_upload_files,
+    unused_upload_files,
     upload_size_percentiles,
 )
 from fleetwright.plans.files.transfers import (
@@ -17,6 +19,7 @@ from fleetwright.plans.files.transfers import (
 )
 
 __all__ = [
+    "deploy_exclusions",
     "deploy_theme",
     "file_sync_plan",
     "folder_listing",
@@ -27,5 +30,6 @@ __all__ = [
     "pull_uploads_latest",
     "pull_uploads_week",
     "push_uploads",
+    "unused_upload_files",
     "upload_size_percentiles",
 ]

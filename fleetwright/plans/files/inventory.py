@@ -1,4 +1,4 @@
-"""Taking stock of files: sizes, junk, and attachments without a file."""
+"""Taking stock of files: sizes, junk, exclusions, and attachments and uploads that lack each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from fleetwright.functions.numbers import total
 from fleetwright.functions.text import holds, joined
 from fleetwright.operators import files
 from fleetwright.operators.cleanup import POST, post_keys
+from fleetwright.operators.exclusions import ExcludeLists, exclude_matchers, excluded_by
 from fleetwright.operators.skew import Lookup
-from fleetwright.settings import PROD
+from fleetwright.settings import LOCAL, PROD
 from fleetwright.sources.file_trees import list_files
 from fleetwright.sources.schemas import INSTALL
 from fleetwright.sources.workspace import Fleet, Source
@@ -17,6 +18,9 @@ from fleetwright.sources.workspace import Fleet, Source
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimated percentile is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 2000
+_FILE = [*INSTALL, "path"]
+# What the name of a resized copy has before its last dot.
+_SIZE_SUFFIX = r"-[0-9]+x[0-9]+(?=\.[^./]*\z)"
 
 
 def folder_listing(spark: SparkSession, source: Source, *, folder: str, site: str, env: str) -> DataFrame:
@@ -55,6 +59,29 @@ def junk_file_sweep(
     )
 
 
+def deploy_exclusions(
+    spark: SparkSession, source: Source, *, exclude_lists: ExcludeLists, site: str | None = None
+) -> DataFrame:
+    """Show for each local content file of the listed sites which of its site's patterns, if any, holds it back.
+
+    ``exclude_lists`` has each ``site`` with its array of ``patterns``; both first deployments take the same lists.
+    """
+    content = Fleet(spark, source, site).table("file_listings", LOCAL).where(F.col("path").startswith(paths.CONTENT))
+    listed = exclude_matchers(spark, exclude_lists).join(content.distinct(), identity=["path"], origin=content)
+    return listed.select("site", "path", "size", excluded_by(F.col("path")).alias("excluded_by"))
+
+
+def _claims(fleet: Fleet) -> DataFrame:
+    """The metadata rows that name an upload, with its ``path``."""
+    named = fleet.table("wp_postmeta").where((F.col("meta_key") == "_wp_attached_file") & (F.col("meta_value") != ""))
+    return named.select(*INSTALL, "meta_id", "post_id", joined(paths.UPLOADS, F.col("meta_value")).alias("path"))
+
+
+def _attachments(fleet: Fleet) -> Lookup:
+    attachments = post_keys(fleet.table("wp_posts").where(F.col("post_type") == "attachment"))
+    return Lookup.of_large(attachments.withColumn("owned", F.lit(True)), POST)
+
+
 def missing_upload_files(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
     """Find attachments whose file is missing from their install.
 
@@ -62,12 +89,7 @@ def missing_upload_files(spark: SparkSession, source: Source, *, site: str | Non
     pulls skip its type, and else ``lost``.
     """
     fleet = Fleet(spark, source, site)
-    named = (
-        fleet.table("wp_postmeta")
-        .where((F.col("meta_key") == "_wp_attached_file") & (F.col("meta_value") != ""))
-        .select(*INSTALL, "meta_id", "post_id", joined(paths.UPLOADS, F.col("meta_value")).alias("path"))
-    )
-    attached = Lookup(post_keys(fleet.table("wp_posts").where(F.col("post_type") == "attachment")), POST).keep(named)
+    claims = _claims(fleet)
     uploads = files.uploads(fleet.table("file_listings"))
     holders = uploads.groupBy("site", "path").agg(F.collect_set("env").alias("holders"))
     remedy = (
@@ -75,11 +97,31 @@ def missing_upload_files(spark: SparkSession, source: Source, *, site: str | Non
         .when(paths.name_matches_any(F.col("path"), fleet.settings.upload_excludes), "excluded")
         .otherwise("pull")
     )
+    wanted = claims.select(_FILE).distinct().join(holders, ["site", "path"], "left")
+    missing = wanted.where(~holds(F.array_contains("holders", F.col("env")))).select(*_FILE, remedy.alias("remedy"))
+    return _attachments(fleet).keep(Lookup(missing, _FILE).join(claims), ["meta_id"], origin=claims)
+
+
+def unused_upload_files(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
+    """Find the uploads, resized copies included, that no attachment of their install owns. Nothing is deleted.
+
+    The ``reason`` is ``attachment_gone`` if metadata still names the file or its original, and else ``unclaimed``.
+    A link in a post's text does not count as a use.
+    """
+    fleet = Fleet(spark, source, site)
+    claims = _claims(fleet)
+    owned = F.bool_or(holds(F.col("owned"))).alias("owned")
+    by_file = _attachments(fleet).join(claims, "left", ["meta_id"]).groupBy(*INSTALL, F.col("path").alias("name"))
+    names = F.array_distinct(F.array("path", F.regexp_replace("path", _SIZE_SUFFIX, "")))
+    uploads = files.uploads(fleet.table("file_listings")).withColumn("name", F.explode(names))
+    reason = F.when(F.col("used").isNull(), "unclaimed").otherwise("attachment_gone").alias("reason")
     return (
-        Lookup(holders, ["site", "path"])
-        .join(attached, "left", origin=named)
-        .where(~holds(F.array_contains("holders", F.col("env"))))
-        .select(*named.columns, remedy.alias("remedy"))
+        Lookup.of_large(by_file.agg(owned), [*INSTALL, "name"])
+        .join(uploads, "left", ["path"])
+        .groupBy(*_FILE, "size", "mtime")
+        .agg(F.bool_or("owned").alias("used"))
+        .where(~holds(F.col("used")))
+        .select(*_FILE, reason, "size", "mtime")
     )
 
 

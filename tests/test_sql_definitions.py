@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from fleetwright import Fleet
 from fleetwright.cli import COMMANDS
 from fleetwright.definitions import has_sql_definition, sql_definition
-from tests.support import bag, sql_over, write_snapshot
+from tests.support import SAMPLE_OPTIONS, bag, sql_over, write_snapshot
 
 STATED = [name for name in COMMANDS if has_sql_definition(name)]
 
@@ -30,6 +30,7 @@ WITH_HOT_KEY_HANDLING = [
     "register_local_sites",
     "resolve_zone",
     "table_safety_listing",
+    "unused_upload_files",
     "zone_rule_evaluation",
 ]
 WITH_LOOPS_OR_STATE = ["cleanup_cascade", "fleet_update", "heavy_meta_keys", "redirect_chains", "stream_fatal_lines"]
@@ -37,7 +38,7 @@ WITH_LOOPS_OR_STATE = ["cleanup_cascade", "fleet_update", "heavy_meta_keys", "re
 
 def compare_with_sql(spark, data_dir, name):
     expected = sql_over(data_dir).sql(sql_definition(name))
-    result = COMMANDS[name](spark, data_dir)
+    result = COMMANDS[name](spark, data_dir, **SAMPLE_OPTIONS.get(name, {}))
     assert result.columns == expected.columns
     rows = bag(result)
     assert rows == bag(expected.fetchall())
