@@ -1,20 +1,24 @@
-"""Searching for each site's own URL in every text cell of its database, and replacing it."""
+"""Searching for a text, usually each site's own URL, in every text cell of a database, and replacing it."""
 
-from collections.abc import Collection, Mapping
+import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions.paths import base_name
-from fleetwright.functions.serialized import replace_if_serialized, replace_safely
+from fleetwright.functions.serialized import holds_object, may_be_serialized, replace_if_serialized
 from fleetwright.functions.text import any_of, holds, occurrences
 from fleetwright.functions.urls import json_escaped
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.skew import Lookup
 from fleetwright.operators.tables import union_all
-from fleetwright.settings import Settings
 from fleetwright.sources.schemas import INSTALL, TABLES
 
+_log = logging.getLogger(__name__)
+
+ACCOUNT = "account"
+CHANGES = "changes"
 URL_CELLS = "url_cells"
 
 
@@ -26,13 +30,85 @@ def _text_cells(table: str) -> list[Column]:
     return [F.col(column) for column in TABLES[table].text_columns]
 
 
+def _account(url_cells: Column, plain_objects: Column) -> Column:
+    figures = {"rows_copied": F.lit(1), URL_CELLS: url_cells, "plain_objects": plain_objects}
+    return F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()))
+
+
+def copied_as_is(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``account`` of a copy in which nothing was replaced."""
+    return rows.withColumn(ACCOUNT, _account(F.lit(0), F.lit(0)))
+
+
+def warn_of_plain_objects(cells: int | None) -> None:
+    """Say so if any cells that hold serialized objects were rewritten as plain text."""
+    if cells:
+        _log.warning("%d cells with serialized objects were rewritten as plain text; set serialized_objects", cells)
+
+
+def _without_clashes(options: DataFrame) -> DataFrame:
+    """Keep one option of each name: the one that had the name before, else that with the first old name.
+
+    It takes over the ``account`` and the ``changes`` of the others.
+    """
+    name, old_name, account = F.col("option_name"), F.col("_old_name"), F.col(ACCOUNT)
+    rivals = Window.partitionBy(*INSTALL, name)
+    figures = options.schema[ACCOUNT].dataType.names
+    settled = {
+        ACCOUNT: F.struct(*(F.sum(account[figure]).over(rivals).alias(figure) for figure in figures)),
+        CHANGES: F.flatten(F.collect_list(CHANGES).over(rivals)),
+        "_place": F.row_number().over(rivals.orderBy(old_name != name, old_name)),
+    }
+    return options.withColumns(settled).where(F.col("_place") == 1)
+
+
+def replace_in_table(
+    table: str, rows: DataFrame, old: Column, new: Column, objects: bool = True, keep_names: bool = False
+) -> DataFrame:
+    """The rows with ``old`` replaced in every text cell, and serialized values, with ``objects`` too, kept whole.
+
+    Option names change as well, unless ``keep_names`` is set, and stay unique within an install. Each row gains an
+    ``account`` (``rows_copied``, the ``url_cells`` that held the old text and the ``plain_objects`` among them) and
+    ``changes``: for each changed cell its ``column_name``, ``replacements`` and the CRC-32 of its new text.
+    """
+    columns = [column for column in TABLES[table].text_columns if not (keep_names and column == "option_name")]
+    found = _how_many([cell.contains(old) for cell in _text_cells(table)])
+    broken = F.lit(0) if objects else _how_many([F.col(c).contains(old) & holds_object(F.col(c)) for c in columns])
+
+    def plainly(column: str) -> Column:
+        return F.struct(F.replace(column, old, new).alias("text"), occurrences(F.col(column), old).alias("hits"))
+
+    def rewritten(part: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+        def change(column: str, result: Column) -> Column:
+            figures = result["hits"].alias("replacements"), F.crc32(result["text"].cast("binary")).alias("checksum")
+            return F.when(result["text"] != F.col(column), F.struct(F.lit(column).alias("column_name"), *figures))
+
+        changes = F.array_compact(F.array(*(change(column, result) for column, result in results.items())))
+        texts = {column: result["text"] for column, result in results.items()}
+        return part.withColumns(texts | {ACCOUNT: _account(found, broken), CHANGES: changes})
+
+    # Only the few rows with a serialized cell to rewrite go to Python. Options that may clash go with them.
+    renames = "option_name" in columns
+    needs_care = any_of(may_be_serialized(F.col(column)) & F.col(column).contains(old) for column in columns)
+    if renames:
+        needs_care |= F.col("option_name").contains(old) | F.col("option_name").contains(new)
+    parsed = {f"_{column}": replace_if_serialized(F.col(column), old, new, objects) for column in columns}
+    careful = rows.where(holds(needs_care)).withColumns(parsed | {"_old_name": F.col(TABLES[table].key[-1])})
+    careful = rewritten(careful, {column: F.coalesce(f"_{column}", plainly(column)) for column in columns})
+    plain = rewritten(rows.where(~holds(needs_care)), {column: plainly(column) for column in columns})
+    parts = plain, _without_clashes(careful) if renames else careful
+    return union_all(part.select(*TABLES[table].columns, ACCOUNT, CHANGES) for part in parts)
+
+
 class Replacements:
-    """One literal replacement for each of ``sites``. Other sites are left out of every result."""
+    """One literal replacement for each of ``sites``. Other sites are left out of every result.
+
+    Without ``objects``, a serialized value that holds an object counts as plain text.
+    """
 
-    def __init__(self, sites: DataFrame, old: Column, new: Column, settings: Settings = Settings()) -> None:
+    def __init__(self, sites: DataFrame, old: Column, new: Column, objects: bool = True) -> None:
         self.sites = Lookup(sites.select("site", old.alias("_old"), new.alias("_new")), ["site"])
-        self._old, self._new = F.col("_old"), F.col("_new")
-        self._objects = settings.serialized_objects
+        self._old, self._new, self._objects = F.col("_old"), F.col("_new"), objects
 
     def _attach(self, table: str, rows: DataFrame, how: str = "inner") -> DataFrame:
         return self.sites.join(rows, how, identity=TABLES[table].key)
@@ -56,25 +132,11 @@ class Replacements:
         )
         return totals.where(F.col("cells") > 0)
 
-    def apply(self, tables: Mapping[str, DataFrame], plain: Collection[str] = ()) -> dict[str, DataFrame]:
-        """The tables with the text replaced and serialized values kept well-formed.
-
-        Columns named in ``plain`` are always treated as plain text. Columns that identify a row never change.
-        Each row gains ``url_cells``, the number of its cells that held the old text.
-        """
-
-        def replaced(column: str) -> Column:
-            if column in plain:
-                return F.replace(column, self._old, self._new)
-            return replace_safely(F.col(column), self._old, self._new, self._objects)
-
-        def rewritten(table: str) -> dict[str, Column]:
-            found = _how_many([cell.contains(self._old) for cell in _text_cells(table)])
-            columns = (column for column in TABLES[table].text_columns if column not in TABLES[table].key)
-            return {URL_CELLS: found} | {column: replaced(column) for column in columns}
-
+    def apply(self, tables: Mapping[str, DataFrame], keep_names: bool = False) -> dict[str, DataFrame]:
+        """The tables after :func:`replace_in_table`, each row with its ``account``."""
+        replacement = self._old, self._new, self._objects, keep_names
         return {
-            table: self._attach(table, rows).withColumns(rewritten(table)).select(*rows.columns, URL_CELLS)
+            table: replace_in_table(table, self._attach(table, rows), *replacement).drop(CHANGES)
             for table, rows in tables.items()
         }
 
@@ -87,7 +149,7 @@ class Replacements:
         after = F.coalesce("_repaired", F.replace(before, old, self._new), before)
         return (
             self._attach(table, rows, "left")
-            .withColumn("_repaired", replace_if_serialized(before, old, self._new, self._objects))
+            .withColumn("_repaired", replace_if_serialized(before, old, self._new, self._objects)["text"])
             .withColumns({"serialized": F.col("_repaired").isNotNull(), "rewritten": holds(after != before)})
             .withColumn(column, after)
             .select(*rows.columns, "rewritten", "serialized")

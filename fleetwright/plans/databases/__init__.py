@@ -1,6 +1,7 @@
 """Copying, exporting, importing and comparing site databases."""
 
 from fleetwright.plans.databases.admins import reset_admin_password
+from fleetwright.plans.databases.backups import audit_sql_dumps, restore_backup
 from fleetwright.plans.databases.comparisons import (
     compare_install_metrics,
     environment_post_drift,
@@ -9,7 +10,7 @@ from fleetwright.plans.databases.comparisons import (
 )
 from fleetwright.plans.databases.deployments import first_deploy_production, first_deploy_staging
 from fleetwright.plans.databases.exports import export_production_db, export_sql_dumps
-from fleetwright.plans.databases.history import restore_backup, run_history
+from fleetwright.plans.databases.history import run_history
 from fleetwright.plans.databases.imports import import_mysql_database, import_sql_dumps
 from fleetwright.plans.databases.pulls import pull_database, pull_production_db, pull_staging_db
 from fleetwright.plans.databases.pushes import push_staging_db, push_staging_preview
@@ -22,6 +23,7 @@ from fleetwright.plans.databases.urls import (
 )
 
 __all__ = [
+    "audit_sql_dumps",
     "compare_install_metrics",
     "damaged_serialized_values",
     "environment_post_drift",

@@ -10,12 +10,13 @@ from fleetwright.functions import extensions, paths
 from fleetwright.functions.numbers import total
 from fleetwright.functions.text import after_prefix, blank_to_null, holds, joined, starts_with_any
 from fleetwright.functions.urls import site_host, site_url
+from fleetwright.operators.exclusions import ExcludeLists, exclude_matchers, excluded_by
 from fleetwright.operators.files import after_transfers, files_of
 from fleetwright.operators.installs import with_connection
 from fleetwright.operators.options import hide_from_search
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.operators.tables import with_totals
-from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
+from fleetwright.plans.databases.replacement import UNVERIFIED, replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, PROD, STAGE
 from fleetwright.sources.schemas import TABLES
 from fleetwright.sources.workspace import Fleet, Source
@@ -35,13 +36,17 @@ _FIGURES = ("rows_copied", "url_cells", "files_copied", "bytes_copied", "plugins
 
 @dataclass(frozen=True)
 class _Deployment:
-    """How a first deployment to one environment goes. The URL columns refer to a row of the local install."""
+    """How a first deployment to one environment goes. The URL columns refer to a row of the local install.
+
+    It copies ``folders``, and the fleet-wide exclusions spare those among them that are ``whole_folders``.
+    """
 
     env: str
     old: Column
     new: Column
     url: Column
-    copies_file: Column
+    folders: tuple[str, ...]
+    whole_folders: tuple[str, ...]
     constants: Mapping[str, str]
     hidden_from_search: bool
 
@@ -68,14 +73,29 @@ def _without_unshipped_plugins(fleet: Fleet, files: DataFrame) -> DataFrame:
     return files.where(~holds(plugin.isin(list(fleet.settings.unshipped_plugins))))
 
 
-def _deploy(fleet: Fleet, candidates: DataFrame, deployment: _Deployment, **options: str | None) -> DataFrame:
+def _files_to_ship(fleet: Fleet, deployment: _Deployment, lists: ExcludeLists | None) -> tuple[DataFrame, int | None]:
+    """The local files to copy, and a fingerprint of the lists. A site's own list replaces the fleet-wide one."""
+    path = F.col("path")
+    listed = fleet.table("file_listings", LOCAL).where(starts_with_any(path, deployment.folders))
+    ships = starts_with_any(path, deployment.whole_folders) | ~paths.has_segment(path, fleet.settings.deploy_excludes)
+    if lists is None:
+        return listed.where(ships), None
+    own = exclude_matchers(fleet.spark, lists)
+    ships = F.when(F.col("matchers").isNull(), ships).otherwise(excluded_by(path).isNull())
+    fingerprint = own.table.agg(F.bit_xor(F.xxhash64("site", "matchers"))).first()[0]
+    return own.join(listed, "left", ["path"]).where(ships).drop("matchers"), fingerprint
+
+
+def _deploy(
+    fleet: Fleet, candidates: DataFrame, deployment: _Deployment, lists: ExcludeLists | None, **options: str | None
+) -> DataFrame:
     """Deploy the local installs in ``candidates`` and return the figures of each."""
     env, local = deployment.env, fleet.databases(LOCAL)
-    wanted = fleet.table("file_listings", LOCAL).where(deployment.copies_file)
+    wanted, exclusions = _files_to_ship(fleet, deployment, lists)
     removed = extensions.installed_among(F.col("extensions"), sorted(fleet.settings.unshipped_plugins))
-    with fleet.run("first_deploy", env=env, **options) as run:
+    with fleet.run("first_deploy", env=env, exclusions=exclusions, **options) as run:
         sites = run.save("sites", with_totals(candidates, ["site"], rows_per_site(local)))
-        urls = Replacements(sites, deployment.old, deployment.new, fleet.settings)
+        urls = Replacements(sites, deployment.old, deployment.new)
         incoming = urls.apply(local)
         if deployment.hidden_from_search:
             incoming["wp_options"] = hide_from_search(incoming["wp_options"], sites, local["wp_options"])
@@ -96,55 +116,68 @@ def _for_one_site(name: str, value: str | None, site: str | None) -> None:
 
 
 def first_deploy_staging(
-    spark: SparkSession, source: Source, *, site: str | None = None, subdomain: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    site: str | None = None,
+    subdomain: str | None = None,
+    exclude_lists: ExcludeLists | None = None,
 ) -> DataFrame:
     """Create the first staging copy of each site that lacks one, and report what was copied.
 
     The copy gets the local database with its host rewritten, the uploads, themes and plugins, and staging
     constants. It is hidden from search engines, and development plugins are removed from it after copying.
     Its host is the site's name below the staging domain, unless one ``site`` is given another ``subdomain``.
+    A site in ``exclude_lists`` leaves out what :func:`deploy_exclusions` shows, instead of the fleet-wide segments.
     """
     _for_one_site("subdomain", subdomain, site)
     fleet = Fleet(spark, source, site)
-    settings, path = fleet.settings, F.col("path")
+    settings = fleet.settings
     name = F.lit(subdomain) if subdomain else F.col("site")
-    is_code = starts_with_any(path, (paths.THEMES, paths.MUST_USE_PLUGINS, paths.PLUGINS))
     deployment = _Deployment(
         env=STAGE,
         old=site_host(F.col("site"), settings.local_domain),
         new=site_host(name, settings.staging_domain),
         url=site_url(name, settings.staging_domain),
-        copies_file=path.startswith(paths.UPLOADS) | (is_code & ~paths.has_segment(path, settings.deploy_excludes)),
+        folders=(paths.UPLOADS, paths.THEMES, paths.MUST_USE_PLUGINS, paths.PLUGINS),
+        whole_folders=(paths.UPLOADS,),
         constants=_STAGING_CONSTANTS,
         hidden_from_search=True,
     )
-    report = _deploy(fleet, _without_install(fleet, STAGE), deployment, subdomain=subdomain)
-    return report.select("site", deployment.new.alias("target_host"), *_FIGURES)
+    report = _deploy(fleet, _without_install(fleet, STAGE), deployment, exclude_lists, subdomain=subdomain)
+    return report.where("verified").select("site", deployment.new.alias("target_host"), *_FIGURES)
 
 
 def first_deploy_production(
-    spark: SparkSession, source: Source, *, site: str | None = None, domain: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    site: str | None = None,
+    domain: str | None = None,
+    exclude_lists: ExcludeLists | None = None,
 ) -> DataFrame:
     """Create the first production copy of each site that lacks one, under its live domain.
 
     The copy gets the local database with its URL rewritten, the whole content folder and production
     constants. A site without a live domain is reported as ``no_domain`` and left alone. For one ``site``, a
     ``domain`` takes the place of the recorded one.
+    A site in ``exclude_lists`` leaves out what :func:`deploy_exclusions` shows, instead of the fleet-wide segments.
     """
     _for_one_site("domain", domain, site)
     fleet = Fleet(spark, source, site)
-    path = F.col("path")
     live_url = joined("https://", blank_to_null(F.col("live_domain")))
     deployment = _Deployment(
         env=PROD,
         old=site_url(F.col("site"), fleet.settings.local_domain),
         new=live_url,
         url=live_url,
-        copies_file=path.startswith(paths.CONTENT) & ~paths.has_segment(path, fleet.settings.deploy_excludes),
+        folders=(paths.CONTENT,),
+        whole_folders=(),
         constants=_SERVER_CONSTANTS,
         hidden_from_search=False,
     )
     candidates = _without_install(fleet, PROD).withColumn("live_domain", F.coalesce(F.lit(domain), "live_domain"))
-    report = _deploy(fleet, candidates.where(live_url.isNotNull()), deployment, domain=domain)
-    status = F.when(live_url.isNull(), "no_domain").otherwise("deployed").alias("status")
-    return candidates.join(report, "site", "left").select("site", status, live_url.alias("live_url"), *_FIGURES)
+    report = _deploy(fleet, candidates.where(live_url.isNotNull()), deployment, exclude_lists, domain=domain)
+    status = F.when(live_url.isNull(), "no_domain").when(F.col("verified"), "deployed").otherwise(UNVERIFIED)
+    reported = candidates.join(report.where("verified"), "site", "left")
+    return reported.select("site", status.alias("status"), live_url.alias("live_url"), *_FIGURES)

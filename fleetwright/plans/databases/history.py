@@ -1,28 +1,12 @@
-"""Looking back at the jobs that have run, and undoing one."""
+"""Looking back at the jobs that have run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.operators.tables import union_all
 from fleetwright.sources.runs import ended_runs
-from fleetwright.sources.schemas import TABLES
 from fleetwright.sources.workspace import Fleet, Source
 
 
 def run_history(spark: SparkSession, source: Source) -> DataFrame:
     """List the workspace's ended runs, newest first, with the version each published and whether it has a backup."""
     return ended_runs(spark, Fleet(spark, source).work_dir).orderBy(F.desc("ended_at"))
-
-
-def restore_backup(spark: SparkSession, source: Source, *, version: int) -> DataFrame:
-    """Undo a pull, push, import, replacement or table drop by putting back the backup that it took.
-
-    ``version`` is the version that the job published; :func:`run_history` lists it. Later changes to the same
-    tables of the backed-up installs are undone with it.
-    """
-    return union_all(
-        spark.read.schema(TABLES[name].ddl)
-        .parquet(*part.folders)
-        .select(F.lit(name).alias("table_name"), F.lit(part.env).alias("env"), F.count("*").alias("rows_restored"))
-        for name, part in Fleet(spark, source).restore(version).items()
-    )

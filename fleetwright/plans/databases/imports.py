@@ -6,40 +6,59 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.operators.rewrite import URL_CELLS
+from fleetwright.operators.dump_contents import OTHER_FIGURES, SOUND, DumpContents
+from fleetwright.operators.rewrite import copied_as_is
 from fleetwright.operators.skew import site_set
-from fleetwright.operators.tables import of_sites, row_counts
-from fleetwright.plans.databases.replacement import replace_databases
+from fleetwright.operators.tables import row_counts
+from fleetwright.plans.databases.replacement import UNVERIFIED, replace_databases
 from fleetwright.settings import LOCAL
 from fleetwright.sources import dumps
 from fleetwright.sources.mysql import MySqlInstall
 from fleetwright.sources.runs import VerificationError
 from fleetwright.sources.schemas import DATABASE_TABLES, DEFAULT_PREFIX, INSTALL
+from fleetwright.sources.storage import materialize
 from fleetwright.sources.workspace import Fleet, Source
 
+IMPORTED = "imported"
+
+
+def read_dump_folder(
+    fleet: Fleet, folder: str, env: str, prefix: str | None = None, with_rows: bool = True
+) -> DumpContents:
+    """The dumps in ``folder``, meant for ``env``. Without a ``prefix`` for all, each one's own is worked out."""
+    installs = fleet.table("installs", env).select("site", "table_prefix")
+    offered = dumps.dump_files(fleet.spark, folder).join(installs, "site", "left")
+    offered = offered.withColumns({"env": F.lit(env), "table_prefix": F.coalesce(F.lit(prefix), "table_prefix")})
+    if fleet.site is not None:
+        offered = offered.where(F.col("site") == fleet.site)
+    return DumpContents(materialize(offered), dumps.dump_lines(fleet.spark, folder), prefix is None, with_rows)
+
 
 def import_sql_dumps(
     spark: SparkSession, source: Source, *, dump_dir: str, env: str = LOCAL, prefix: str | None = None
 ) -> DataFrame:
     """Load the sites' SQL dumps over their databases in one environment, and report per site.
 
-    A dump that is empty, cut off or malformed is refused as a whole, and that site's data stays. The
-    sites to be replaced are backed up first, and the backup is restored if the import fails. A table
-    ``prefix`` has to be given only if it has more than one underscore.
+    A dump that is empty, cut off or malformed is refused as a whole, and that site's data stays. The sites to be
+    replaced are backed up first, and the backup is restored if the import fails. Tables beyond the five are not
+    loaded; the report lists them as ``other_tables``.
+
+    A dump's table prefix is the one under which it creates the most of the five tables, and among equals that of
+    its install. A dump that leaves a doubt is refused as malformed, unless ``prefix`` settles it.
     """
-    fleet = Fleet(spark, source)
+    fleet, is_sound = Fleet(spark, source), F.col("state") == SOUND
     with fleet.run("import_sql_dumps", dump_dir=dump_dir, env=env, prefix=prefix) as run:
-        records = run.save("records", dumps.read_dumps(spark, dump_dir, prefix), "table_name")
-        report = run.save("validation", dumps.check_dumps(dumps.dump_files(spark, dump_dir), records))
-        accepted = report.where(F.col("status") == dumps.IMPORTED)
-        imported = accepted.select("site", F.col("rows_imported").alias("rows_expected"))
-
-        sites = site_set(imported)
+        contents = read_dump_folder(fleet, dump_dir, env, prefix)
+        audit = contents.audit.fillna(0, DATABASE_TABLES)
+        checked = run.save("validation", audit.withColumn("rows_expected", sum(map(F.col, DATABASE_TABLES))))
+        sites = site_set(checked.where(is_sound))
         run.back_up(DATABASE_TABLES, env, sites)
-        dumped = {name: dumps.dumped_table(records, name, env) for name in DATABASE_TABLES}
-        incoming = {name: rows.withColumn(URL_CELLS, F.lit(0)) for name, rows in of_sites(dumped, sites).items()}
-        replace_databases(run, env, sites, incoming, imported)
-    return report
+        incoming = {name: copied_as_is(rows) for name, rows in contents.tables(checked.where(is_sound)).items()}
+        _, report = replace_databases(run, env, sites, incoming, checked)
+    status = F.when(~is_sound, F.col("state")).when(F.col("verified"), IMPORTED).otherwise(UNVERIFIED)
+    counts = {"rows_imported": "rows_expected"} | {name: name for name in DATABASE_TABLES}
+    loaded = (F.when(status == IMPORTED, F.col(count)).otherwise(0).alias(name) for name, count in counts.items())
+    return report.select("site", status.alias("status"), "files", "dump_bytes", *loaded, *OTHER_FIGURES)
 
 
 def import_mysql_database(

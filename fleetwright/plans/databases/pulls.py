@@ -11,7 +11,7 @@ from fleetwright.operators.installs import with_connection
 from fleetwright.operators.options import site_urls
 from fleetwright.operators.rewrite import Replacements
 from fleetwright.operators.skew import membership
-from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
+from fleetwright.plans.databases.replacement import UNVERIFIED, replace_databases, rows_per_site
 from fleetwright.settings import LOCAL, PROD, STAGE, remote_env
 from fleetwright.sources.schemas import DATABASE_TABLES
 from fleetwright.sources.workspace import Fleet, Source
@@ -41,16 +41,16 @@ def _validate(fleet: Fleet, remote: str) -> DataFrame:
     )
 
 
-def _pull(fleet: Fleet, remote: str, update: bool = False, plain: tuple[str, ...] = ()) -> DataFrame:
-    """Carry out a pull and return its report. The columns in ``plain`` are never taken for serialized values."""
+def _pull(fleet: Fleet, remote: str, update: bool = False) -> DataFrame:
+    """Carry out a pull and return its report."""
     settings, is_pulled = fleet.settings, F.col("status") == PULLED
-    with fleet.run("pull_database", remote=remote, update=update, plain=plain) as run:
+    with fleet.run("pull_database", remote=remote, update=update) as run:
         checked = run.save("validation", _validate(fleet, remote))
         pulled = checked.where(is_pulled)
-        urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), settings.local_domain), settings)
+        urls = Replacements(pulled, F.col("source_url"), site_url(F.col("site"), settings.local_domain))
         run.back_up([*DATABASE_TABLES, "installs"], LOCAL, urls.sites)
 
-        incoming = urls.apply(fleet.databases(remote), plain)
+        incoming = urls.apply(fleet.databases(remote))
         admins = pulled.withColumnRenamed("admin_id", "user_id")
         incoming["wp_users"] = mask_users(incoming["wp_users"], admins, settings.mask_token)
         off, on = settings.production_only_plugins, settings.development_plugins
@@ -58,6 +58,7 @@ def _pull(fleet: Fleet, remote: str, update: bool = False, plain: tuple[str, ...
         switched = with_plugins_switched(listed, off, on)
         installs = urls.sites.keep(fleet.table("installs", LOCAL)).withColumn("extensions", switched)
         _, report = replace_databases(run, LOCAL, urls.sites, incoming, checked, installs=installs)
+    report = report.withColumn("status", F.when(F.col("verified"), F.col("status")).otherwise(UNVERIFIED))
     return report.select("site", "status", *(F.when(is_pulled, F.col(name)).alias(name) for name in _FIGURES))
 
 
@@ -69,8 +70,8 @@ def pull_database(
     A site is pulled only if its name, the connection, the export and its URL all pass. Otherwise the report
     names the first check that failed, and its local data stays. The job backs up the local tables, rewrites
     the remote URL to the local one, masks the first administrator's secret and switches plugins for
-    development. With ``update`` it also records the pending updates as applied. If it fails, the backup is
-    restored.
+    development. With ``update`` it also records the pending updates as applied. A site whose copy turns out
+    incomplete keeps its old rows and never holds up the others. If the job itself fails, the backup is restored.
     """
     return _pull(Fleet(spark, source, site), remote_env(remote), update)
 
@@ -81,12 +82,9 @@ def pull_production_db(spark: SparkSession, source: Source, *, site: str | None
 
 
 def pull_staging_db(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
-    """Pull from staging and return the local posts as written, each marked as from ``staging`` or ``kept``.
-
-    Unlike :func:`pull_database`, this rewrites a post's title, content and URL as plain text in every case.
-    """
+    """Pull from staging and return the local posts as written, each marked as from ``staging`` or ``kept``."""
     fleet = Fleet(spark, source, site)
-    report = _pull(fleet, STAGE, plain=_POST_TEXTS)
+    report = _pull(fleet, STAGE)
     pulled = membership(report.where(F.col("status") == PULLED), ["site"], "pulled")
     origin = F.when(F.col("pulled"), "staging").otherwise("kept").alias("origin")
     posts = pulled.join(fleet.reopened().table("wp_posts", LOCAL), "left", identity=["id"])

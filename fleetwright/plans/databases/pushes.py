@@ -58,7 +58,7 @@ def push_staging_db(
 
     A site is pushed if its staging install answers and it has local options. The job backs up the staging
     tables, rewrites the local URL to the staging one, hides the site from search engines and switches off
-    development plugins. With ``dry_run`` it returns :func:`push_staging_preview` instead.
+    development plugins. Option names stay as they are. A ``dry_run`` returns :func:`push_staging_preview`.
     """
     if dry_run:
         return push_staging_preview(spark, source, site=site)
@@ -71,10 +71,10 @@ def push_staging_db(
 
     with fleet.run("push_staging_db") as run:
         pushed = run.save("sites", answering.join(with_options, "site").join(rows_per_site(local), "site"))
-        urls = Replacements(pushed, local_url, staging_url, settings)
+        urls = Replacements(pushed, local_url, staging_url, settings.serialized_objects)
         run.back_up([*DATABASE_TABLES, "installs"], STAGE, urls.sites)
 
-        incoming = urls.apply(local)
+        incoming = urls.apply(local, keep_names=True)
         incoming["wp_options"] = hide_from_search(incoming["wp_options"], pushed, local["wp_options"])
         stopped = with_plugins_switched(F.col("extensions"), off=settings.unshipped_plugins)
         installs = urls.sites.keep(fleet.table("installs", STAGE)).withColumn("extensions", stopped)

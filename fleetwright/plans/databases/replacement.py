@@ -1,12 +1,18 @@
 """Replacing whole site databases, which pulls, pushes, imports and first deployments all end with."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.operators.rewrite import URL_CELLS
-from fleetwright.operators.skew import Lookup
-from fleetwright.operators.tables import Tables, union_all, with_totals
-from fleetwright.sources.runs import Run, VerificationError
+from fleetwright.operators.rewrite import ACCOUNT, URL_CELLS, warn_of_plain_objects
+from fleetwright.operators.skew import Lookup, site_set
+from fleetwright.operators.tables import Tables, of_sites, union_all, with_totals
+from fleetwright.sources.runs import Run
+
+_log = logging.getLogger(__name__)
+
+UNVERIFIED = "verification_failed"
 
 
 def rows_per_site(tables: Tables) -> DataFrame:
@@ -18,21 +24,27 @@ def rows_per_site(tables: Tables) -> DataFrame:
 def replace_databases(
     run: Run, env: str, sites: Lookup, incoming: Tables, expected: DataFrame, **also: DataFrame
 ) -> tuple[Tables, DataFrame]:
-    """Stage ``incoming`` as the databases of ``sites`` in ``env``, and verify what was written.
+    """Stage ``incoming`` as the databases of ``sites`` in ``env``, and verify site by site what was written.
 
-    Each copied row of ``incoming`` has ``url_cells``. That column is written along, outside the table's
-    declared schema, so that a narrow read of the files gives the figures without a second pass over all text.
-    Unless every site of ``expected`` shows its ``rows_expected`` there, the run fails and publishes nothing new.
+    Each copied row of ``incoming`` has an ``account``. That column is written along, outside the table's declared
+    schema, so that a narrow read of the files gives the figures without a second pass over all text. A site of
+    ``expected`` that does not show its ``rows_expected`` there keeps all its old rows; the others are replaced.
 
-    ``also`` holds further tables of the same installs. Returns the written tables and the run's ``report``,
-    which is ``expected`` with each site's ``rows_copied`` and ``url_cells``.
+    ``also`` holds further tables of the same installs. Returns the written tables and the run's ``report``, which
+    is ``expected`` with each site's ``rows_copied``, ``url_cells`` and whether it is ``verified``.
     """
     moved = {name: rows.withColumn("env", F.lit(env)) for name, rows in incoming.items()}
     written = run.stage(moved | also, env, sites)
 
-    copied = union_all(written[name].select("site", URL_CELLS) for name in incoming)
-    totals = copied.groupBy("site").agg(F.count(URL_CELLS).alias("rows_copied"), F.sum(URL_CELLS).alias(URL_CELLS))
-    report = run.save("report", with_totals(expected, ["site"], totals))
-    if wrong := report.where(F.col("rows_copied") != F.col("rows_expected")).first():
-        raise VerificationError(f"{wrong.site}: expected {wrong.rows_expected} rows, found {wrong.rows_copied}")
-    return {name: rows.drop(URL_CELLS) for name, rows in written.items()}, report
+    copied = union_all(written[name].select("site", f"{ACCOUNT}.*") for name in incoming)
+    figures = (F.sum(name).alias(name) for name in ("rows_copied", URL_CELLS, "plain_objects"))
+    counted = with_totals(expected, ["site"], copied.groupBy("site").agg(*figures))
+    verified = F.col("rows_copied") == F.col("rows_expected")
+    report = run.save("report", counted.withColumn("verified", verified))
+    failed, plain_objects = report.agg(F.count_if(~verified), F.sum("plain_objects")).first()
+    warn_of_plain_objects(plain_objects)
+    if failed:
+        _log.warning("%d sites failed verification and keep their old rows; see %s/report", failed, run.folder)
+        sound = site_set(sites.table.join(report.where(~verified), "site", "left_anti"))
+        written = run.stage(of_sites(written, sound), env, sound, below="verified/")
+    return {name: rows.drop(ACCOUNT) for name, rows in written.items()}, report

@@ -1,3 +1,4 @@
+-- Holds for posts whose cells are plain text. SQL cannot follow the lengths in a serialized value.
 WITH pulled AS (
     SELECT site, url, 'https://' || site || '.localhost' AS local_url
     FROM {{install_urls}}

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.lists import or_empty
 from fleetwright.functions.numbers import or_zero
-from fleetwright.functions.serialized import announces_length, is_well_formed
+from fleetwright.functions.serialized import announces_length, holds_object, is_well_formed
 from fleetwright.functions.urls import site_url
 from fleetwright.operators.options import site_urls
-from fleetwright.operators.rewrite import Replacements, foreign_urls
-from fleetwright.operators.tables import union_all, with_totals
-from fleetwright.plans.databases.replacement import replace_databases, rows_per_site
+from fleetwright.operators.rewrite import CHANGES, Replacements, foreign_urls, replace_in_table, warn_of_plain_objects
+from fleetwright.operators.tables import union_all
 from fleetwright.settings import LOCAL, PROD
 from fleetwright.sources.schemas import DATABASE_TABLES, INSTALL
 from fleetwright.sources.workspace import Fleet, Source
 
+_SITE_TABLES = (*DATABASE_TABLES, "plugin_records")
 # The tables that hold serialized values: their id, name and value columns.
 _VALUE_COLUMNS = {
     "wp_postmeta": ("meta_id", "meta_key", "meta_value"),
@@ -26,7 +26,7 @@ def _production_to_local(fleet: Fleet) -> Replacements:
     local_url = site_url(F.col("site"), fleet.settings.local_domain)
     # The scan leaves a few rows in each of very many tasks, which would each write a file of their own.
     urls = site_urls(fleet.table("wp_options", PROD)).hint("rebalance")
-    return Replacements(urls, F.col("url"), local_url, fleet.settings)
+    return Replacements(urls, F.col("url"), local_url, fleet.settings.serialized_objects)
 
 
 def search_replace_report(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
@@ -45,8 +45,10 @@ def search_replace_serialized(spark: SparkSession, source: Source, *, site: str
     urls = _production_to_local(fleet)
     rewritten = urls.apply_marked("wp_postmeta", fleet.table("wp_postmeta"), "meta_value", F.col("env") == PROD)
     with fleet.run("search_replace_serialized") as run:
-        written = run.save("wp_postmeta", rewritten)
-    return written.where("rewritten").select("site", "meta_id", "serialized", F.col("meta_value").alias("new_value"))
+        changed = run.save("wp_postmeta", rewritten).where("rewritten")
+    if not fleet.settings.serialized_objects:
+        warn_of_plain_objects(changed.where(holds_object(F.col("meta_value"))).count())
+    return changed.select("site", "meta_id", "serialized", F.col("meta_value").alias("new_value"))
 
 
 def search_replace(
@@ -57,23 +59,31 @@ def search_replace(
     new: str,
     env: str = LOCAL,
     site: str | None = None,
+    tables: tuple[str, ...] = _SITE_TABLES,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Replace any literal text in all tables of an environment's installs, keeping serialized values whole.
+    """Replace any literal text in all tables of an environment, keeping serialized values and objects whole.
 
-    The installs are backed up first. The result counts the cells and hits per site, table and column.
+    The tables are backed up first. Where two options of an install come to share a name, the one that had it
+    before stays, or else the one with the first old name. The result has, per site, table and column, the
+    changed ``cells``, the ``replacements`` in them and the sum of their new texts' CRC-32 as ``checksum``.
     """
     if not old:
         raise ValueError("the text to search for must not be empty")
+    if not tables or not set(tables) <= set(_SITE_TABLES):
+        raise ValueError(f"the tables must be some of {', '.join(_SITE_TABLES)}")
     fleet = Fleet(spark, source, site)
-    sites, tables = fleet.table("installs", env).select("site"), fleet.databases(env)
-    texts = Replacements(sites, F.lit(old), F.lit(new), fleet.settings)
+    rewritten = {name: replace_in_table(name, fleet.table(name, env), F.lit(old), F.lit(new)) for name in tables}
     if not dry_run:
-        with fleet.run("search_replace", old=old, new=new, env=env) as run:
-            run.back_up(DATABASE_TABLES, env, texts.sites)
-            expected = with_totals(sites, ["site"], rows_per_site(tables))
-            replace_databases(run, env, texts.sites, texts.apply(tables), expected)
-    return texts.report(tables)
+        with fleet.run("search_replace", old=old, new=new, env=env, tables=tables) as run:
+            run.back_up(tables, env)
+            rewritten = run.stage(rewritten, env)
+    changes = union_all(
+        rows.select("site", F.lit(name).alias("table_name"), F.inline(CHANGES)) for name, rows in rewritten.items()
+    )
+    return changes.groupBy("site", "table_name", "column_name").agg(
+        F.count("*").alias("cells"), F.sum("replacements").alias("replacements"), F.sum("checksum").alias("checksum")
+    )
 
 
 def damaged_serialized_values(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:

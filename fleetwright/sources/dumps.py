@@ -1,11 +1,9 @@
-"""SQL dumps of site databases, in the form that ``mysqldump`` writes.
+"""Folders of SQL dump files, in the form that ``mysqldump`` writes: writing them, and reading their lines.
 
 A folder holds ``<site>.sql`` for each site, with the name URL-encoded. A large site may come in parts, named
-``<site>@<n>of<total>.sql``. Every statement stands on one line, so Spark splits large files between tasks. A
-file is whole if it has the closing comment that the dump tool writes last.
+``<site>@<n>of<total>.sql``. The first part creates the tables, and each ends with the closing comment.
 """
 
-import re
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -13,47 +11,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.lists import using
-from fleetwright.functions.numbers import or_zero
-from fleetwright.functions.text import (
-    any_of,
-    ascii_lower,
-    blank_to_null,
-    escape,
-    holds,
-    joined,
-    occurrences,
-    or_default,
-    text_list,
-    text_map,
-    unescape,
-)
+from fleetwright.functions.text import escape, joined, or_default, text_list
 from fleetwright.operators.skew import PIECE, PIECES, HotKeys
 from fleetwright.operators.tables import union_all
 from fleetwright.sources.file_trees import list_files
-from fleetwright.sources.schemas import DEFAULT_PREFIX, MYSQL_NAMES, TABLES
+from fleetwright.sources.schemas import DEFAULT_PREFIX, MYSQL_COLUMNS, MYSQL_NAMES, TABLES
+from fleetwright.sources.text_files import read_lines
 
-IMPORTED, EMPTY, CUT_OFF, MALFORMED = "imported", "empty", "cut_off", "malformed"
+CLOSING_COMMENT = "-- Dump completed"
 
 _HEADER = "-- MySQL dump\n/*!40101 SET NAMES utf8mb4 */;\n"
-_TRAILER = "-- Dump completed"
 # The column types that MySQL names differently, and the longest text that it can use as a key.
 _MYSQL_TYPES = {"STRING": "LONGTEXT", "TIMESTAMP_NTZ": "DATETIME(6)"}
 _MYSQL_KEY_TEXT = "VARCHAR(191)"
-# How MySQL writes special characters inside a string, and a date that was never set.
+# The control characters that MySQL writes inside a string as a backslash and a letter.
 _CONTROL_ESCAPES = {"\n": "n", "\r": "r", "\0": "0", "\x1a": "Z"}
-_ESCAPES = {"'": "'", '"': '"', **_CONTROL_ESCAPES}
-_ZERO_DATE = "0000-00-00 00:00:00"
 # A statement takes no further row once it has this size, which keeps it well within MySQL's packet limit.
 _STATEMENT_BYTES = 1024**2
-
-_VALUE = r"'(?:[^'\\]++|\\.)*+'|NULL|[+-]?[0-9][0-9.eE+-]*+"
-_ROW = rf"\((?:{_VALUE})(?:, ?(?:{_VALUE}))*+\)"
-_INSERT = r"^INSERT INTO `[^`]+` (?:\(([^)]*)\) )?VALUES "
-# Finds the rows of a statement one after the other. Whatever breaks that sequence comes out as an empty row.
-_NEXT_ROW = rf"(?s)\G(?:(?:{_INSERT}|, ?)({_ROW})(?:(?=,)|;\z)|.+)"
-# A prefix is taken to end at its first underscore, which leaves out a subsite's tables such as wp_2_posts.
-_USUAL_PREFIX = "[A-Za-z0-9]+_"
 _FILE_NAME = r"^((?:[^@%/]|%[0-9A-Fa-f]{2})+?)(?:@([0-9]{1,9})of([0-9]{1,9}))?\.sql\z"
 
 
@@ -69,17 +43,21 @@ def _row_text(table: str) -> Column:
     return joined("(", F.concat_ws(",", *values), ")")
 
 
+def _quoted(column: str) -> str:
+    return f"`{MYSQL_COLUMNS.get(column, column)}`"
+
+
 def _statement_head(table: str) -> str:
-    names = ", ".join(f"`{name}`" for name in TABLES[table].own_columns)
+    names = ", ".join(map(_quoted, TABLES[table].own_columns))
     return f"INSERT INTO `{DEFAULT_PREFIX}{MYSQL_NAMES[table]}` ({names}) VALUES "
 
 
 def _table_definition(table: str) -> str:
-    key = TABLES[table].key[-1]
-    types = {name: _MYSQL_TYPES.get(kind, kind) for name, kind in TABLES[table].own_columns.items()}
+    key, name = TABLES[table].key[-1], f"`{DEFAULT_PREFIX}{MYSQL_NAMES[table]}`"
+    types = {column: _MYSQL_TYPES.get(kind, kind) for column, kind in TABLES[table].own_columns.items()}
     types[key] = types[key].replace(_MYSQL_TYPES["STRING"], _MYSQL_KEY_TEXT) + " PRIMARY KEY"
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    return f"CREATE TABLE IF NOT EXISTS `{DEFAULT_PREFIX}{MYSQL_NAMES[table]}` ({columns});\n"
+    columns = ",\n".join(f"  {_quoted(column)} {kind}" for column, kind in types.items())
+    return f"DROP TABLE IF EXISTS {name};\nCREATE TABLE {name} (\n{columns}\n);\n"
 
 
 def _join_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,12 +91,12 @@ def dump_pieces(tables: Mapping[str, DataFrame], sites: DataFrame) -> DataFrame:
     )
     head = F.element_at(text_list(map(_statement_head, tables)), F.col("position"))
     statements = rows.mapInArrow(_join_rows, rows.schema).withColumn("text", joined(head, F.col("text"), ";\n"))
-    header = _HEADER + "".join(map(_table_definition, tables))
+    header = F.when(F.col(PIECE) == 0, _HEADER + "".join(map(_table_definition, tables))).otherwise(_HEADER)
     frame = F.array(
-        F.struct(F.lit(0).alias("position"), F.lit(header).alias("text")),
-        F.struct(F.lit(len(tables) + 1).alias("position"), F.lit(_TRAILER + "\n").alias("text")),
+        F.struct(F.lit(0).alias("position"), header.alias("text")),
+        F.struct(F.lit(len(tables) + 1).alias("position"), F.lit(CLOSING_COMMENT + "\n").alias("text")),
     )
-    pieces = statements.unionByName(hot.replicate(sites.select("site", F.inline(frame))))
+    pieces = statements.unionByName(hot.replicate(sites.select("site")).select("*", F.inline(frame)))
     part = F.when(F.col(PIECES) > 1, F.format_string("@%dof%d", F.col(PIECE) + 1, PIECES)).otherwise("")
     return pieces.select("site", dump_file_name(F.col("site"), part).alias("path"), "position", "text")
 
@@ -133,102 +111,21 @@ def _site_of(file: Column) -> Column:
     return F.try_url_decode(F.regexp_extract(file, _FILE_NAME, 1))
 
 
-def dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each dump ``file`` in ``folder``, empty ones too, with its ``site``, ``size`` and expected ``parts``."""
-    file = F.col("path")
-    parts = or_default(F.regexp_extract(file, _FILE_NAME, 3), "1").cast("int")
-    listed = list_files(spark, folder).where(file.rlike(_FILE_NAME))
-    return listed.select(file.alias("file"), _site_of(file).alias("site"), "size", parts.alias("parts"))
-
-
-def read_dumps(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
-    """One record per inserted row, broken statement or closing comment of the dumps in ``folder``.
-
-    A record has its ``site`` and ``file``, its ``table_name`` (null for a closing comment), the column ``names``
-    if its statement lists them, and its ``values`` as text. Statements for other tables are passed over.
-    """
-    line = F.col("value")
-    own_table = f"^INSERT INTO `{re.escape(prefix) if prefix else _USUAL_PREFIX}({'|'.join(MYSQL_NAMES.values())})`"
-    # Spark reports file names as parts of a URI, with one more layer of percent signs than they have on disk.
-    file = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    known = text_map({own_name: table for table, own_name in MYSQL_NAMES.items()})
-    names = ascii_lower(F.translate(F.regexp_extract(line, _INSERT, 1), "` ", ""))
-
-    def decoded(value: Column) -> Column:
-        unquoted = using(F.substr(value, F.lit(2), F.length(value) - 2), lambda text: unescape(text, _ESCAPES))
-        return F.when(value.startswith("'"), unquoted).when(value != "NULL", value)
-
-    lines = spark.read.text(folder, pathGlobFilter="*.sql").where(line.startswith(_TRAILER) | line.rlike(own_table))
-    # Files are many and of very different sizes, and parsing a statement costs far more than moving it.
-    statements = lines.select("_metadata.file_name", line).repartition("file_name", line)
-    described = statements.select(
-        _site_of(file).alias("site"),
-        file.alias("file"),
-        F.try_element_at(known, F.regexp_extract(line, own_table, 1)).alias("table_name"),
-        blank_to_null(names).alias("names"),
-        F.regexp_extract_all(line, F.lit(_NEXT_ROW), 2).alias("rows"),
-    )
-    values = F.transform(F.regexp_extract_all("row", F.lit(f"(?s){_VALUE}"), 0), decoded)
-    return described.withColumn("row", F.explode_outer("rows")).withColumn("values", values).drop("rows", "row")
-
+def _number(file: Column, group: int) -> Column:
+    return or_default(F.regexp_extract(file, _FILE_NAME, group), "1").cast("int")
 
-def _typed_rows(records: DataFrame, table: str) -> DataFrame:
-    """The records of one table in its declared columns, and whether each is ``malformed``.
 
-    Columns are matched by name where a statement lists them, and else taken in the declared order.
-    """
-    names, columns = F.col("names"), TABLES[table].own_columns
-    fields, misfits = [], []
-    for at, (name, kind) in enumerate(columns.items()):
-        text = F.get("values", F.coalesce(F.find_in_set(F.lit(name), names) - 1, F.lit(at)))
-        value = text.try_cast(kind)
-        fields.append(value.alias(name))
-        if name in TABLES[table].key:
-            misfits.append(value.isNull())
-        elif kind != "STRING":
-            misfits.append(value.isNull() & (text != _ZERO_DATE))
-    expected = F.when(names.isNull(), len(columns)).otherwise(occurrences(names, F.lit(",")) + 1)
-    malformed = holds(any_of(misfits)) | ~F.array_size("values").eqNullSafe(expected)
-    return records.where(F.col("table_name") == table).select("site", *fields, malformed.alias("malformed"))
-
-
-def check_dumps(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Each site's ``status``, with the ``rows_imported`` that it allows, in all and per table.
-
-    A dump is ``imported`` unless it is ``empty``, ``cut_off`` or ``malformed``. It is also malformed if it
-    inserts the same key twice, which a database would refuse.
-    """
-    broken = union_all(
-        _typed_rows(records, table)
-        .groupBy("site", TABLES[table].key[-1])
-        .agg((F.bool_or("malformed") | (F.count("*") > 1)).alias("broken"))
-        .where("broken")
-        .select("site", "broken")
-        for table in MYSQL_NAMES
-    )
-    table_name = F.col("table_name")
-    counts = {"rows_imported": F.count(table_name)} | {name: F.count_if(table_name == name) for name in MYSQL_NAMES}
-    per_file = records.groupBy("site", "file").agg(
-        F.bool_or(table_name.isNull()).alias("closed"), *(count.alias(name) for name, count in counts.items())
-    )
-    content = per_file.groupBy("site").agg(
-        F.count_if("closed").alias("closed_files"), *(F.sum(name).alias(name) for name in counts)
-    )
-    offered = files.groupBy("site").agg(
-        F.count("*").alias("files"), F.max("parts").alias("parts"), F.sum("size").alias("dump_bytes")
-    )
-    status = (
-        F.when(F.col("dump_bytes") == 0, EMPTY)
-        .when(or_zero("closed_files") < F.greatest("files", "parts"), CUT_OFF)
-        .when(F.col("broken") | (F.col("files") > F.col("parts")), MALFORMED)
-        .when(F.col("rows_imported") == 0, EMPTY)
-        .otherwise(IMPORTED)
-    )
-    allowed = (F.when(status == IMPORTED, F.col(name)).otherwise(0).alias(name) for name in counts)
-    sites = offered.join(content, "site", "left").join(broken.distinct(), "site", "left")
-    return sites.select("site", status.alias("status"), "files", "dump_bytes", *allowed)
+def dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ``site`` in ``folder``: a ``dump_id``, its ``files`` and their ``dump_bytes``, and the ``parts`` due."""
+    file, files = F.col("path"), F.count("*")
+    listed = list_files(spark, folder).where(file.rlike(_FILE_NAME)).groupBy(_site_of(file).alias("site"))
+    parts = F.greatest(F.max(_number(file, 3)), files).alias("parts")
+    sites = listed.agg(files.alias("files"), F.sum("size").alias("dump_bytes"), parts)
+    return sites.withColumn("dump_id", F.xxhash64("site"))
 
 
-def dumped_table(records: DataFrame, table: str, env: str) -> DataFrame:
-    """The rows of one table among the records, as rows of the environment ``env``."""
-    return _typed_rows(records, table).withColumn("env", F.lit(env)).select(*TABLES[table].columns)
+def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of the dumps in ``folder``, with its ``dump_id``, ``part`` and ``line_no``."""
+    file = F.col("path")
+    lines = read_lines(spark, folder, ending=".sql").where(file.rlike(_FILE_NAME))
+    return lines.select(F.xxhash64(_site_of(file)).alias("dump_id"), _number(file, 2).alias("part"), "line_no", "line")

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.sources.schemas import DEFAULT_PREFIX, MYSQL_NAMES, TABLES
+from fleetwright.sources.schemas import DEFAULT_PREFIX, MYSQL_COLUMNS, MYSQL_NAMES, TABLES
 
 # The numeric column along which each table is split between tasks.
 _ID_COLUMNS = {
@@ -21,8 +21,7 @@ _ID_COLUMNS = {
     "wp_actions": "action_id",
 }
 # The columns that MySQL holds under another name or in another table. A role is a user's first capability.
-_DERIVED_COLUMNS = {
-    "scheduled_at": "scheduled_date_gmt",
+_DERIVED_COLUMNS = MYSQL_COLUMNS | {
     "user_role": (
         "(SELECT MIN(SUBSTRING_INDEX(SUBSTRING_INDEX(m.meta_value, '\"', 2), '\"', -1)) FROM {prefix}usermeta m"
         " WHERE m.user_id = t.id AND m.meta_key = '{prefix}capabilities')"

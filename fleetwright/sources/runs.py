@@ -94,30 +94,29 @@ class Run:
         return storage.write_once(lines, f"{self.folder}/{name}", "text")
 
     def back_up(self, names: Iterable[str], env: str, sites: Lookup | None = None) -> None:
-        """Write a timestamped copy of the ``sites``' rows in one environment.
-
-        If picking out those rows would take a shuffle, copying the whole environment is cheaper.
-        """
-        sites = sites if sites is not None and sites.fits_broadcast else None
+        """Write a timestamped copy of the ``sites``' rows in one environment, and the list of those sites."""
         tables = of_sites(self.fleet.tables(names, env), sites)
         self._backup |= self._write_changes(tables, f"backup-{self.fleet.settings.stamp}/", env, self._scope(sites))
 
-    def stage(self, tables: Mapping[str, DataFrame], env: str | None = None, sites: Lookup | None = None) -> Tables:
+    def stage(
+        self, tables: Mapping[str, DataFrame], env: str | None = None, sites: Lookup | None = None, below: str = ""
+    ) -> Tables:
         """Write the rows that replace those of the ``sites`` in ``env`` when the run ends; return them as read back.
 
         Without ``sites`` they replace the rows of all sites that the fleet was opened for. Other sites' rows
-        stay where they are, unless leaving out the replaced ones would become costly for readers.
+        stay where they are, unless leaving out the replaced ones would become costly for readers. Tables that
+        are staged again, ``below`` another folder, take the place of what was staged for them before.
         """
         if all("site" in TABLES[name].columns for name in tables):
             sites = self._scope(sites)
-        changes = self._write_changes(tables, "tables/", env, sites)
+        changes = self._write_changes(tables, f"{below}tables/", env, sites)
         if sites is not None:
             others = {
                 name: sites.drop(self.fleet.table(name, env, every_site=True), TABLES[name].key)
                 for name in tables
                 if not sites.fits_broadcast or self._is_fragmented(name, env)
             }
-            for name, folder in self._write(others, "unchanged/").items():
+            for name, folder in self._write(others, f"{below}unchanged/").items():
                 changes[name] = Change([*changes[name].folders, folder], env)
         self._staged |= changes
         return {name: self._read(changes[name].folders[0], rows) for name, rows in tables.items()}

@@ -90,6 +90,17 @@ TABLES = {
         attempts="INT",
         args="STRING",
     ),
+    "plugin_records": _per_install("record_id", record_id="BIGINT", record_name="STRING", record_value="STRING"),
+    "backups": _table(
+        "dump_id",
+        dump_id="BIGINT",
+        site="STRING",
+        env="STRING",
+        job="STRING",
+        taken_at="TIMESTAMP_NTZ",
+        table_prefix="STRING",
+    ),
+    "dump_lines": _table("dump_id", "line_no", dump_id="BIGINT", line_no="BIGINT", line="STRING"),
     "table_stats": _per_install(
         "table_name",
         table_name="STRING",
@@ -137,7 +148,7 @@ TABLES = {
         bytes_sent="BIGINT",
     ),
     "cdn_settings": _table(
-        "zone_name", "setting_id", zone_name="STRING", setting_id="STRING", setting_value="STRING"
+        "zone_name", "setting_id", zone_name="STRING", setting_id="STRING", setting_value="STRING", check_id="BIGINT"
     ),
     "cdn_rules": _table(
         "zone_name",
@@ -167,3 +178,14 @@ MYSQL_NAMES = {
     "wp_actions": "actionscheduler_actions",
 }
 DEFAULT_PREFIX = "wp_"
+# The columns that MySQL holds under another name.
+MYSQL_COLUMNS = {"scheduled_at": "scheduled_date_gmt"}
+
+# The columns of the database tables that are never null.
+REQUIRED_COLUMNS = {
+    "wp_posts": ("id", "post_author", "post_parent", "post_type", "post_status", "post_title", "post_content", "guid"),
+    "wp_postmeta": ("meta_id",),
+    "wp_options": ("option_id", "option_name", "autoload"),
+    "wp_users": ("id", "user_login", "user_pass", "user_email", "user_url"),
+    "wp_actions": ("action_id", "hook", "status", "attempts"),
+}

@@ -1,14 +1,15 @@
 """What pulls, pushes, first deployments and replacements leave in the tables."""
 
 from pathlib import Path
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwright import Fleet
 from fleetwright.operators.rewrite import Replacements
-from fleetwright.plans import databases
-from fleetwright.sources.runs import VerificationError
+from fleetwright.operators.skew import BROADCAST_BYTES
+from fleetwright.plans import databases, files
 from tests.support import (
     as_dict,
     bag,
@@ -19,6 +20,7 @@ from tests.support import (
     plugin,
     replaced,
     serialize,
+    session_settings,
     snapshot_rows,
 )
 
@@ -77,23 +79,76 @@ def test_a_pull_rewrites_masks_and_switches_plugins_and_can_be_undone(spark, two
     assert plugin_statuses(spark, two_sites, "local") == switched
     assert contents(spark, two_sites, None, "down") == contents(spark, two_sites.data_dir, None, "down")
 
-    assert databases.restore_backup(spark, two_sites, version=1).count() == 6
+    restored = databases.restore_backup(spark, two_sites, version=1).where("origin = 'restored'")
+    assert bag(restored.select("site", "env")) == {("shop", "local"): 7}
     assert contents(spark, two_sites, None) == contents(spark, two_sites.data_dir, None)
     assert plugin_statuses(spark, two_sites, "local")["worker"] == "active"
 
 
-def test_a_pull_that_loses_rows_fails_and_restores_the_backup(spark, two_sites, monkeypatch):
+def test_a_restore_spares_other_sites_also_when_nothing_can_be_broadcast(spark, two_sites):
+    with session_settings(spark, {BROADCAST_BYTES: "1"}):
+        databases.pull_production_db(spark, two_sites)
+    databases.reset_admin_password(spark, two_sites, site="down")
+    databases.restore_backup(spark, two_sites, version=1)
+    masked = Fleet(spark, two_sites).table("wp_users").where("user_pass = 'masked'")
+    assert bag(masked.select("site", "env")) == bag([("down", "local")])
+
+
+def test_a_pull_that_fails_restores_the_backup(spark, two_sites):
+    with interrupted_at("report", OSError):
+        databases.pull_staging_db(spark, two_sites)
+    assert contents(spark, two_sites, "local") == contents(spark, two_sites.data_dir, "local")
+    assert is_read_from(Fleet(spark, two_sites).table("wp_posts", "local"), "backup-")
+
+
+def test_a_site_that_loses_rows_keeps_its_old_ones_while_the_others_are_pulled(spark, workspace, monkeypatch):
+    places = [(site, env) for site in ("shop", "lossy") for env in ("prod", "local")]
+    installs = [{"site": site, "env": env, "reachable": True, "extensions": [plugin("worker")]} for site, env in places]
+    fleet = workspace(installs=installs, **together(*(database(env, f"//{env}", site) for site, env in places)))
     apply = Replacements.apply
 
     def losing_posts(*arguments, **options):
         tables = apply(*arguments, **options)
-        return tables | {"wp_posts": tables["wp_posts"].limit(0)}
+        return tables | {"wp_posts": tables["wp_posts"].where("site != 'lossy'")}
 
     monkeypatch.setattr(Replacements, "apply", losing_posts)
-    with pytest.raises(VerificationError, match="shop: expected 7 rows, found 6"):
-        databases.pull_staging_db(spark, two_sites)
-    assert contents(spark, two_sites, "local") == contents(spark, two_sites.data_dir, "local")
-    assert is_read_from(Fleet(spark, two_sites).table("wp_posts", "local"), "backup-")
+    report = databases.pull_production_db(spark, fleet).select("site", "status", "rows_copied")
+    assert bag(report) == bag([("shop", "pulled", 7), ("lossy", "verification_failed", None)])
+    assert only_row(spark, fleet, "wp_posts", "local").post_content == f"<a href='{LOCAL}/é'>prod</a>"
+    assert contents(spark, fleet, "local", "lossy") == contents(spark, fleet.data_dir, "local", "lossy")
+    statuses = Fleet(spark, fleet).table("installs", "local").select("site", "extensions.status")
+    assert bag(statuses) == bag([("shop", ["inactive"]), ("lossy", ["active"])])
+
+
+def holding_object(text):
+    return 'O:1:"C":1:{%s%s}' % (serialize("old-key"), serialize(text))
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "target", "old", "new"),
+    [
+        (databases.pull_production_db, "prod", "local", LIVE, LOCAL),
+        (databases.first_deploy_production, "local", "prod", LOCAL, LIVE),
+    ],
+    ids=["pull", "deployment"],
+)
+def test_a_copy_rewrites_option_names_and_objects(spark, workspace, job, source, target, old, new):
+    options = {"siteurl": old, f"a {old}": holding_object(old), f"b {old}": "renamed", f"b {new}": "had the name"}
+    fleet = workspace(
+        installs=[{"env": env, "reachable": True, "live_domain": "shop.example"} for env in {source, "local"}],
+        wp_options=[{"env": source, "option_name": name, "option_value": value} for name, value in options.items()],
+    )
+    assert bag(job(spark, fleet).select("rows_copied", "url_cells")) == bag([(4, 4)])
+    written = as_dict(Fleet(spark, fleet).table("wp_options", target), "option_name", "option_value")
+    assert written == {"siteurl": new, f"a {new}": holding_object(new), f"b {new}": "had the name"}
+
+
+def test_a_push_keeps_option_names_and_warns_of_objects_that_it_takes_for_text(spark, workspace, caplog):
+    options = [{"option_name": LOCAL, "option_value": holding_object(LOCAL)}]
+    fleet = workspace(installs=[{"env": "stage", "reachable": True}], wp_options=options)
+    pushed = as_dict(databases.push_staging_db(spark, fleet), "option_name", "option_value")
+    assert pushed == {LOCAL: holding_object(LOCAL).replace(LOCAL, STAGING), "blog_public": "0"}
+    assert "1 cells with serialized objects" in caplog.text
 
 
 def test_pulling_twice_gives_the_same_posts(spark, two_sites):
@@ -101,10 +156,11 @@ def test_pulling_twice_gives_the_same_posts(spark, two_sites):
 
 
 def test_a_pull_keeps_a_serialized_post_well_formed(spark, workspace):
-    tables = database("prod", LIVE) | {"wp_posts": [{"env": "prod", "post_content": serialize({"link": LIVE})}]}
-    fleet = workspace(installs=[{"env": env, "reachable": True} for env in ("prod", "local")], **tables)
-    databases.pull_production_db(spark, fleet)
-    assert only_row(spark, fleet, "wp_posts", "local").post_content == serialize({"link": LOCAL})
+    post = {"env": "stage", "post_title": holding_object(STAGING), "post_content": serialize({"link": STAGING})}
+    installs = [{"env": env, "reachable": True} for env in ("stage", "local")]
+    fleet = workspace(installs=installs, **database("stage", STAGING) | {"wp_posts": [post]})
+    pulled = databases.pull_staging_db(spark, fleet).select("post_title", "post_content")
+    assert bag(pulled) == bag([(holding_object(LOCAL), serialize({"link": LOCAL}))])
 
 
 def test_a_pull_can_apply_the_pending_updates(spark, workspace):
@@ -226,7 +282,59 @@ def test_resetting_the_admin_changes_one_secret_and_shows_none(spark, two_sites)
 def test_any_text_can_be_replaced_in_one_site(spark, two_sites):
     options = {"old": "/é", "new": "/longer", "env": "stage", "site": "shop"}
     expected = bag([("shop", "wp_posts", "post_content", 1, 1), ("shop", "wp_postmeta", "meta_value", 1, 1)])
-    assert bag(databases.search_replace(spark, two_sites, dry_run=True, **options)) == expected
-    assert bag(databases.search_replace(spark, two_sites, **options)) == expected
+    assert bag(databases.search_replace(spark, two_sites, dry_run=True, **options).drop("checksum")) == expected
+    assert bag(databases.search_replace(spark, two_sites, **options).drop("checksum")) == expected
     assert only_row(spark, two_sites, "wp_postmeta", "stage").meta_value == serialize({"link": f"{STAGING}/longer"})
     assert contents(spark, two_sites, "stage", "down") == contents(spark, two_sites.data_dir, "stage", "down")
+
+
+def test_a_replacement_counts_what_it_changes_and_spares_keys(spark, workspace):
+    # The third value is damaged on purpose.
+    before = [*2 * [holding_object(serialize("old old"))], 's:9:"old";', holding_object("Old"), None]
+    after = [*2 * [holding_object(serialize("oldé oldé"))], 's:9:"oldé";', *before[3:]]
+    fleet = workspace(
+        plugin_records=[{"record_id": n, "record_value": value} for n, value in enumerate(before)]
+        + [{"env": "prod", "record_id": 9, "record_value": "old"}],
+        wp_options=[{"option_name": name} for name in ("old", "oldé")],
+    )
+    report = databases.search_replace(spark, fleet, old="old", new="oldé")
+
+    def checksum(texts):
+        return sum(crc32(text.encode()) for text in texts)
+
+    assert bag(report) == bag(
+        [
+            ("shop", "plugin_records", "record_value", 3, 5, checksum(after[:3])),
+            ("shop", "wp_options", "option_name", 2, 2, checksum(["oldé", "oldéé"])),
+        ]
+    )
+    written = as_dict(Fleet(spark, fleet).table("plugin_records"), "record_id", "record_value")
+    assert written == dict(enumerate(after)) | {9: "old"}
+    assert bag(output(spark, fleet, "backup-*/plugin_records").select("record_value")) == bag(zip(before))
+
+
+def test_each_site_ships_what_its_own_exclude_list_lets_through(spark, workspace, tmp_path):
+    patterns = [None, "/cache/", "/wp-content/cache/", "*.l?g", "build/", "themes/a+(b)/src", ".*"]
+    verdicts = {
+        "cache/.a.log": "/wp-content/cache/",
+        "themes/cache/a": None,
+        "themes/a.l🙂g/b": "*.l?g",
+        "themes/a.l/g": None,
+        "themes/build/a": "build/",
+        "themes/rebuild/build": None,
+        "themes/a+(b)/src": "themes/a+(b)/src",
+        "themes/aab/src": None,
+        "themes/.git/a": ".*",
+        "themes/node_modules/a.LOG": None,
+    }
+    listed = [{"site": site, "path": f"wp-content/{path}"} for site in ("shop", "shop", "usual") for path in verdicts]
+    fleet = workspace(installs=[{"site": site} for site in ("shop", "usual")], file_listings=listed)
+    lists = str(tmp_path / "lists")
+    spark.createDataFrame([("shop", patterns)], "site string, patterns array<string>").write.parquet(lists)
+
+    shown = files.deploy_exclusions(spark, fleet, exclude_lists=lists)
+    assert bag(shown) == bag(("shop", f"wp-content/{path}", None, pattern) for path, pattern in verdicts.items())
+    deployed = databases.first_deploy_staging(spark, fleet, exclude_lists=lists)
+    assert as_dict(deployed, "site", "files_copied") == {"shop": 5, "usual": 7}
+    shipped = Fleet(spark, fleet, "shop").table("file_listings", "stage")
+    assert bag(shipped.select("path")) == bag(shown.where("excluded_by IS NULL").select("path"))

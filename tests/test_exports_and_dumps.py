@@ -1,4 +1,4 @@
-"""Exports and SQL dumps give back exactly what went in, and broken ones never replace good data."""
+"""Exports and written dumps give back exactly what went in, and MySQL tables arrive in the declared columns."""
 
 import sqlite3
 from contextlib import closing
@@ -13,12 +13,9 @@ from fleetwright import Fleet
 from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.plans import databases
 from fleetwright.plans.databases.exports import read_export
-from fleetwright.sources.dumps import read_dumps
 from fleetwright.sources.mysql import MySqlInstall
 from fleetwright.sources.runs import VerificationError
-from tests.support import NOW, as_dict, bag, interrupted_at, is_read_from, output_folders, serialize, session_settings
-
-CLOSING = "-- Dump completed on 2025-01-15  0:00:00\n"
+from tests.support import NOW, as_dict, bag, interrupted_at, output_folders, serialize, session_settings
 
 
 def test_an_export_reads_back_site_by_site_and_outlives_worse_ones(spark, odd_workspace):
@@ -69,78 +66,6 @@ def test_a_dump_has_statements_of_limited_size_and_loads_into_an_empty_database(
         assert database.execute("SELECT sum(length(meta_value)) FROM wp_postmeta").fetchall() == [(4_000_000,)]
 
 
-@pytest.fixture
-def dump_dir(tmp_path):
-    """Dumps as other tools write them. The broken ones are corrupted on purpose."""
-    option = "INSERT INTO `wp_options` VALUES (1,'name','new','yes');\n"
-    dumps = {
-        "good": (
-            "/*!40101 SET NAMES utf8mb4 */;\nCREATE TABLE `x7_options` (\n  `option_id` bigint\n);\n"
-            "INSERT INTO `x7_options` VALUES (1,'name','it\\'s (a),(b);\\n\\\\n','yes'),(2,'none',NULL,'NULL');\n"
-            "INSERT INTO `x7_2_options` VALUES (1,'of a subsite');\n"
-            "INSERT INTO `x7_users` (`user_status`, `user_registered`, `ID`) VALUES (0,'0000-00-00 00:00:00',4);\n"
-            + CLOSING
-        ),
-        "%5F%C3%A9+b%2B": option + CLOSING,
-        "zero-bytes": "",
-        "no-rows": CLOSING,
-        "no-closing": option,
-        "mid-line": option[:-9],
-        "half@1of2": option + CLOSING,
-        "open-quote": option.replace("'new'", "'new") + CLOSING,
-        "no-semicolon": option.replace(";", "") + CLOSING,
-        "comma-last": option.replace(";", ",;") + CLOSING,
-        "no-values": option.replace("VALUES", "SET") + CLOSING,
-        "too-few": option.replace(",'yes'", "") + CLOSING,
-        "wrong-type": option.replace("(1,", "('one',") + CLOSING,
-        "key-twice": option + option + CLOSING,
-    }
-    folder = tmp_path / "dumps"
-    folder.mkdir()
-    for name, text in dumps.items():
-        (folder / f"{name}.sql").write_text(text)
-    (folder / "notes.txt").write_text(option + CLOSING)
-    return str(folder)
-
-
-def test_broken_dumps_are_refused_site_by_site(spark, workspace, dump_dir):
-    fleet = workspace(wp_options=[{"site": site, "option_name": "old"} for site in ("good", "no-closing", "no-dump")])
-    report = databases.import_sql_dumps(spark, fleet, dump_dir=dump_dir)
-
-    assert as_dict(report, "site", "status") == (
-        dict.fromkeys(["good", "_é b+"], "imported")
-        | dict.fromkeys(["zero-bytes", "no-rows"], "empty")
-        | dict.fromkeys(["no-closing", "mid-line", "half"], "cut_off")
-        | dict.fromkeys(["open-quote", "too-few", "wrong-type", "key-twice"], "malformed")
-        | dict.fromkeys(["no-semicolon", "comma-last", "no-values"], "malformed")
-    )
-    imported = Fleet(spark, fleet)
-    assert bag(imported.table("wp_options").drop("env", "option_id")) == bag(
-        [
-            ("good", "name", "it's (a),(b);\n\\n", "yes"),
-            ("good", "none", None, "NULL"),
-            ("_é b+", "name", "new", "yes"),
-            ("no-closing", "old", None, "yes"),
-            ("no-dump", "old", None, "yes"),
-        ]
-    )
-    assert bag(imported.table("wp_users").select("site", "id", "user_registered")) == bag([("good", 4, None)])
-
-
-def test_a_prefix_picks_other_tables_of_a_dump(spark, dump_dir):
-    records = read_dumps(spark, dump_dir, prefix="x7_2_").dropna(subset=["table_name"])
-    assert bag(records.select("site", "table_name", "values")) == bag([("good", "wp_options", ["1", "of a subsite"])])
-
-
-def test_a_failed_import_restores_the_backup(spark, workspace, dump_dir):
-    fleet = workspace(wp_options=[{"site": "good", "option_name": "old"}])
-    with interrupted_at("tables/wp_users", OSError):
-        databases.import_sql_dumps(spark, fleet, dump_dir=dump_dir)
-    options = Fleet(spark, fleet).table("wp_options", "local")
-    assert as_dict(options, "site", "option_name") == {"good": "old"}
-    assert is_read_from(options, "backup-") and (Path(dump_dir) / "good.sql").exists()
-
-
 def test_a_mysql_table_is_read_in_ranges_and_mapped_to_the_declared_columns(spark, monkeypatch):
     """DuckDB evaluates the generated statements in place of a JDBC connection. The account is made up."""
     engine = duckdb.connect()
