@@ -20,15 +20,17 @@ def is_json_object(text: Column, flag: str | None = None) -> Column:
 
     Spark's parser stops at the end of the first value and ignores what follows. Here the text is parsed as
     the first element of a list, whose second element is reached only if nothing is missing or left over.
+    That element holds a hash of the text, so the text cannot bring a forged one along.
     """
+    seal = F.xxhash64(text)
 
     def is_whole(items: Column) -> Column:
-        whole = F.array_position(items[_END], True) == 2
+        whole = F.get(items[_END], 1) == seal
         return whole & F.get(items, 0)[flag] if flag else whole
 
-    members = ", ".join(f"{name}: BOOLEAN" for name in (_END, flag) if name)
-    listed = F.from_json(joined("[", text, f',{{"{_END}":true}}]'), f"ARRAY<STRUCT<{members}>>", _STRICT)
-    return holds(text.rlike(r"^\s*\{") & using(listed, is_whole))
+    members = f"{_END}: BIGINT, {flag}: BOOLEAN" if flag else f"{_END}: BIGINT"
+    sealed = joined("[", text, f',{{"{_END}":', seal.cast("string"), "}]")
+    return holds(text.rlike(r"^\s*\{") & using(F.from_json(sealed, f"ARRAY<STRUCT<{members}>>", _STRICT), is_whole))
 
 
 class _Verbatim(str):

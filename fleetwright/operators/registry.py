@@ -26,10 +26,11 @@ _PROXY_ARGUMENTS = ("-y", f"@automattic/{_PROXY_PACKAGE}@latest")
 _PROXY_CREDENTIALS = ("WP_API_USERNAME", "WP_API_PASSWORD")
 _PATH, _URL = "--path=", "--url="
 
-# Servers are parsed one by one, so that an oddly shaped one cannot hide the others. Of their environment
-# only the URL is declared, which keeps passwords out of every result.
+# Projects and servers are parsed one by one, so that an oddly shaped one cannot hide the others. Of a server's
+# environment only the URL is declared, which keeps passwords out of every result.
 _SERVERS = "MAP<STRING, STRING>"
-_DOCUMENT = f"mcpServers {_SERVERS}, projects MAP<STRING, STRUCT<mcpServers: {_SERVERS}>>"
+_DOCUMENT = f"mcpServers {_SERVERS}, projects MAP<STRING, STRING>"
+_PROJECT = f"mcpServers {_SERVERS}"
 _SERVER = "command STRING, args ARRAY<STRING>, type STRING, env STRUCT<WP_API_URL: STRING>"
 
 
@@ -46,13 +47,13 @@ def unreadable(registries: DataFrame) -> DataFrame:
 def scopes(registries: DataFrame) -> DataFrame:
     """One row for the top level (``folder`` null) and each project of a readable document, with its servers."""
 
+    def project(item: Column) -> Column:
+        own_servers = F.from_json(item["value"], _PROJECT)["mcpServers"]
+        return F.struct(item["key"].alias("folder"), own_servers.alias("servers"))
+
     def listed(document: Column) -> Column:
         top = F.struct(F.lit(None).cast("string").alias("folder"), document["mcpServers"].alias("servers"))
-        projects = F.transform(
-            F.map_entries(document["projects"]),
-            lambda item: F.struct(item["key"].alias("folder"), item["value"]["mcpServers"].alias("servers")),
-        )
-        return F.concat(F.array(top), or_empty(projects))
+        return F.concat(F.array(top), or_empty(F.transform(F.map_entries(document["projects"]), project)))
 
     parsed = registries.where(is_readable()).select("operator_id", F.from_json("document", _DOCUMENT).alias("parsed"))
     return parsed.select("operator_id", F.inline(listed(F.col("parsed"))))

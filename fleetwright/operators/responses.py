@@ -25,7 +25,8 @@ RESULT_SCHEMAS = {
     "rulesets": "ARRAY<STRUCT<id: STRING, phase: STRING>>",
     "rules": f"STRUCT<id: STRING, rules: ARRAY<{_RULE}>>",
 }
-_ENVELOPE = "success BOOLEAN, errors ARRAY<STRUCT<message: STRING>>, result VARIANT"
+# Errors and the result stay JSON text here, so that no odd element of either can hide another.
+_ENVELOPE = "success BOOLEAN, errors ARRAY<STRING>, result STRING"
 
 
 def checks(captures: DataFrame, step: str, *other_steps: str) -> DataFrame:
@@ -111,9 +112,10 @@ def cache_ruleset_id(body: Column) -> Column:
 def unwrap(captures: DataFrame) -> DataFrame:
     """The captured API responses with ``readable``, ``ok``, ``error_message`` and ``result_count``."""
     envelope, ok = F.col("envelope"), F.col("ok")
-    items = F.try_variant_get(envelope["result"], "$", "ARRAY<VARIANT>")
-    has_result = holds(~F.is_variant_null(envelope["result"]) & envelope["result"].isNotNull())
-    message = F.coalesce(F.get(envelope["errors"], 0)["message"], F.lit("Unknown error"))
+    items = F.from_json("body", "result ARRAY<STRING>")["result"]
+    has_result = envelope["result"].isNotNull()
+    first_error = F.from_json(F.get(envelope["errors"], 0), "message STRING")
+    message = F.coalesce(first_error["message"], F.lit("Unknown error"))
     return (
         captures.where(F.col("step").isin(*RESULT_SCHEMAS))
         .withColumn("readable", is_json_object(F.col("body")))
