@@ -4,19 +4,20 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.numbers import or_zero, total
+from fleetwright.functions.numbers import total
 from fleetwright.functions.text import text_list
-from fleetwright.sources.storage import materialize_measured
+from fleetwright.operators.ordered import running_sum
+from fleetwright.sources.storage import materialize, materialize_measured
 
 TOKENS = "tokens"
 
 _HASH_BUCKETS = 2**16
-_MAX_ITERATIONS = 25
-# Scores are rounded to this many places before they are ranked, which bounds the rows sorted in one task.
-_SCORE_PLACES = 5
+# Training stops when the loss no longer improves by this share. The limit only ends a fit that never settles.
+_TOLERANCE = 1e-5
+_MAX_ITERATIONS = 10_000
 
 
 def train(examples: DataFrame, label: str, shrinkage: float) -> PipelineModel:
@@ -40,11 +41,17 @@ def train(examples: DataFrame, label: str, shrinkage: float) -> PipelineModel:
         standardization=False,
         regParam=shrinkage / measured["examples"],
         maxIter=_MAX_ITERATIONS,
-        tol=1e-4,
+        tol=_TOLERANCE,
     )
     return PipelineModel([hashing, regression.fit(hashing.transform(weighted))])
 
 
+def convergence(model: PipelineModel) -> dict[str, int | bool]:
+    """The ``iterations`` that :func:`train` took for this model, and whether it ``converged``."""
+    iterations = model.stages[-1].summary.totalIterations
+    return {"iterations": iterations, "converged": iterations < _MAX_ITERATIONS}
+
+
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the chance of a yes, given each row's ``tokens``."""
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("chances"))[1].alias(name))
@@ -56,15 +63,15 @@ def quality(scored: DataFrame, label: str, score: str) -> DataFrame:
     The two measures are null where they are not defined, such as without examples.
     """
     outcome = F.col(label)
-    levels = scored.groupBy(F.round(score, _SCORE_PLACES).alias("level")).agg(
+    levels = scored.groupBy(F.col(score).alias("level")).agg(
         F.count_if(outcome).alias("yes"),
         F.count_if(~outcome).alias("no"),
         F.sum((F.col(score) - outcome.cast("int")) ** 2).alias("squared_error"),
     )
-    below = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
-    outranked = F.col("yes") * (or_zero(F.sum("no").over(below)) + F.col("no") / 2)
+    ranked = running_sum(materialize(levels.withColumn("all", F.lit(0))), ["all"], ["level"], "no", "no_so_far")
+    outranked = F.col("yes") * (F.col("no_so_far") - F.col("no") / 2)
     examples = total(F.col("yes") + F.col("no"))
-    return levels.withColumn("outranked", outranked).agg(
+    return ranked.withColumn("outranked", outranked).agg(
         examples.alias("examples"),
         total("yes").alias("positives"),
         F.try_divide(F.sum("squared_error"), examples).alias("mean_squared_error"),

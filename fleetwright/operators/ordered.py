@@ -71,16 +71,27 @@ class Slices:
         return earlier.withColumn(name, combined).drop(_GROUP, _SLICE, _LAST_SLICE, _EARLIER)
 
 
+def _accumulate(rows: DataFrame, slices: Slices, within: Column, whole: Column, name: str) -> DataFrame:
+    """Set ``name`` to the running figure ``within`` a slice, plus the aggregate ``whole`` of each earlier slice."""
+    if not slices:
+        return rows.withColumn(name, within)
+    before = F.sum(_EARLIER).over(_preceding(Window.partitionBy(_GROUP).orderBy(_SLICE)))
+    offsets = slices.assign_hot(rows).groupBy(_GROUP, _SLICE).agg(whole.alias(_EARLIER)).withColumn(_EARLIER, before)
+    sliced = slices.assign(rows).withColumn(name, within)
+    return slices.continued(sliced, offsets, name, or_zero(_EARLIER) + F.col(name))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers each group's rows from 1 along the ascending columns ``order``."""
     slices = Slices(rows, keys, order)
-    position = F.row_number().over(slices.window)
-    if not slices:
-        return rows.withColumn(name, position)
-    rows_before = F.sum("count").over(_preceding(Window.partitionBy(_GROUP).orderBy(_SLICE))).alias(_EARLIER)
-    offsets = slices.assign_hot(rows).groupBy(_GROUP, _SLICE).count().select(_GROUP, _SLICE, rows_before)
-    within = slices.assign(rows).withColumn(name, position)
-    return slices.continued(within, offsets, name, (or_zero(_EARLIER) + F.col(name)).cast("int"))
+    numbered = _accumulate(rows, slices, F.row_number().over(slices.window), F.count("*"), name)
+    return numbered.withColumn(name, F.col(name).cast("int"))
+
+
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``value`` over the group's rows up to this one, along ``order``."""
+    slices = Slices(rows, keys, order)
+    return _accumulate(rows, slices, F.sum(value).over(slices.window), F.sum(value), name)
 
 
 def _carry(rows: DataFrame, slices: Slices, value: str, name: str) -> DataFrame:

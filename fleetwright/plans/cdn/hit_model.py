@@ -13,10 +13,11 @@ from fleetwright.functions.text import ascii_lower, joined
 from fleetwright.functions.times import moment
 from fleetwright.operators import classifier
 from fleetwright.operators.cache_rules import winning_rule
-from fleetwright.plans.training import load_model, train_and_evaluate
+from fleetwright.plans.training import saved_model, train_and_evaluate
 from fleetwright.sources.workspace import Fleet, Source
 
 _SHRINKAGE = 5.0
+_RECENT_DAYS = 3
 
 
 def _request_tokens() -> Column:
@@ -39,7 +40,7 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     return classifier.predict(model, described, "probability").drop(classifier.TOKENS)
 
 
-def cache_hit_model(spark: SparkSession, source: Source, *, held_out_days: int = 3) -> DataFrame:
+def cache_hit_model(spark: SparkSession, source: Source, *, held_out_days: int = _RECENT_DAYS) -> DataFrame:
     """Learn cache hits from the older requests, and score those of the last days against what happened.
 
     The ``model``, for :func:`unexpected_cache_misses`, and its ``quality`` are written to the run's folder.
@@ -61,18 +62,33 @@ def cache_hit_model(spark: SparkSession, source: Source, *, held_out_days: int =
         return train_and_evaluate(run, examples, "hit", "probability", _SHRINKAGE)
 
 
-def unexpected_cache_misses(spark: SparkSession, source: Source, *, min_probability: float = 0.8) -> DataFrame:
-    """Count, per zone and path, the requests that the saved model expected to be hits and that were not.
+def unexpected_cache_misses(
+    spark: SparkSession, source: Source, *, days: int = _RECENT_DAYS, min_probability: float = 0.5
+) -> DataFrame:
+    """List the paths with cache misses in the last days, and how many of these the saved model did not expect.
 
-    :func:`cache_hit_model` must have run in the same workspace.
+    A miss is unexpected if the model gave it a chance of ``min_probability`` or more to be a hit. The paths with
+    such a miss are written as ``flagged_paths``. If no model is saved yet, :func:`cache_hit_model` is run first.
     """
-    status = F.col("cache_status")
-    missed = Fleet(spark, source).table("edge_requests").where(status.isNotNull() & ~status_is(status, "HIT"))
-    return (
-        score_requests(load_model(spark, source, "cache_hit_model"), missed)
-        .where(F.col("probability") >= min_probability)
-        .select("request_id", "zone_name", "path", "bytes_sent")
+    fleet = Fleet(spark, source)
+    status, missed, probability = F.col("cache_status"), F.col("missed"), F.col("probability")
+    is_recent = F.col("requested_at") >= moment(fleet.settings.as_of - timedelta(days=days))
+    requests = fleet.table("edge_requests").where(is_recent & status.isNotNull() & F.col("path").isNotNull())
+    paths = (
+        score_requests(saved_model(fleet, cache_hit_model), requests)
+        .withColumn("missed", ~status_is(status, "HIT"))
+        .select("request_id", "zone_name", "path", "bytes_sent", probability, missed)
         .distinct()
         .groupBy("zone_name", "path")
-        .agg(F.count("*").alias("misses"), total("bytes_sent").alias("missed_bytes"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(missed).alias("misses"),
+            total(F.when(missed, F.col("bytes_sent"))).alias("missed_bytes"),
+            F.max(F.when(missed, probability)).alias("top_probability"),
+            F.count_if(missed & (probability >= min_probability)).alias("unexpected_misses"),
+        )
     )
+    with fleet.run("unexpected_cache_misses", days=days, min_probability=min_probability) as run:
+        report = run.save("report", paths.where(F.col("misses") > 0))
+        run.save("flagged_paths", report.where(F.col("unexpected_misses") > 0))
+    return report

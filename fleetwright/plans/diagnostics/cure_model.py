@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions import logs
-from fleetwright.functions.text import joined
+from fleetwright.functions.text import holds, joined
 from fleetwright.functions.times import moment
 from fleetwright.operators import classifier, diagnosis
 from fleetwright.operators.skew import Lookup
 from fleetwright.plans.diagnostics.trials import diagnosis_candidates
-from fleetwright.plans.training import load_model, train_and_evaluate
+from fleetwright.plans.training import saved_model, train_and_evaluate
 from fleetwright.sources.workspace import Fleet, Source
 
 _SHRINKAGE = 2.0
 
 
 def _described(candidates: DataFrame, trials: DataFrame) -> DataFrame:
-    """Add ``tokens`` and ``run_started_at`` to each ``run_id`` and ``plugin`` whose baseline has a fatal line.
+    """Add ``tokens`` to each ``run_id`` and ``plugin``, and ``run_started_at`` if its baseline has a fatal line.
 
     The tokens say which plugin it is and how the baseline's log points to it: in a fatal line, only in
     other lines, or not at all.
@@ -40,7 +40,7 @@ def _described(candidates: DataFrame, trials: DataFrame) -> DataFrame:
     tokens = F.array(blame, joined("plugin:", plugin), F.when(F.array_contains("mentioned", plugin), "mentioned"))
     return (
         Lookup(baselines.distinct(), ["run_id"])
-        .join(candidates)
+        .join(candidates, "left")
         .select(*candidates.columns, "run_started_at", F.array_compact(tokens).alias(classifier.TOKENS))
     )
 
@@ -48,7 +48,7 @@ def _described(candidates: DataFrame, trials: DataFrame) -> DataFrame:
 def score_candidates(model: PipelineModel, candidates: DataFrame, trials: DataFrame) -> DataFrame:
     """Add to each ``run_id`` and ``plugin`` the ``score``, its chance of being the cure. Try the highest first.
 
-    Of ``trials`` only the runs' baselines are used. Runs without a failing baseline are left out.
+    Of ``trials`` only the runs' baselines are used. Without a failing one, the score rests on the plugin alone.
     """
     return classifier.predict(model, _described(candidates, trials), "score").select(*candidates.columns, "score")
 
@@ -63,24 +63,27 @@ def culprit_model(spark: SparkSession, source: Source, *, held_out_days: int = 1
     cured = ~logs.has_fatal(F.col("debug_log"))
     tests = trials.where(diagnosis.is_valid_test()).select(*diagnosis.TRIAL, "plugin", cured.alias("cured"))
     held_out = F.col("run_started_at") >= moment(fleet.settings.as_of - timedelta(days=held_out_days))
-    examples = _described(tests.distinct(), trials).withColumn("held_out", held_out).drop("run_started_at")
+    of_failing_runs = _described(tests.distinct(), trials).where(F.col("run_started_at").isNotNull())
+    examples = of_failing_runs.withColumn("held_out", held_out).drop("run_started_at")
     with fleet.run("culprit_model", held_out_days=held_out_days) as run:
         return train_and_evaluate(run, examples, "cured", "score", _SHRINKAGE)
 
 
 def next_diagnosis_trials(spark: SparkSession, source: Source, *, site: str | None = None) -> DataFrame:
-    """For each failing run without a culprit so far, order the plugins still to try, the likeliest cure first.
+    """For each unresolved run, order the plugins still to try, the likeliest cure first.
 
-    :func:`culprit_model` must have run in the same workspace.
+    A run is resolved once the site has answered without a fatal line, in its baseline or in a valid test. If no
+    model is saved yet, :func:`culprit_model` is run first.
     """
-    trials = Fleet(spark, source, site).table("diag_trials")
-    verdicts = diagnosis.run_verdicts(diagnosis.distinct_trials(trials))
-    runs = trials.where(diagnosis.is_baseline()).select("run_id", "site").distinct()
-    unresolved = runs.join(verdicts.where(F.col("verdict") == "unresolved"), "run_id", "left_semi")
+    fleet = Fleet(spark, source, site)
+    trials = fleet.table("diag_trials")
+    answered = diagnosis.is_valid_test() | holds(diagnosis.is_baseline() & F.col("request_ok"))
+    resolved = F.bool_or(answered & ~logs.has_fatal(F.col("debug_log"))).alias("resolved")
+    runs = trials.groupBy("run_id").agg(F.min_by("site", "trial_no").alias("site"), resolved)
     tried = trials.where(diagnosis.is_valid_test()).select("run_id", "plugin").distinct()
-    candidates = Lookup(diagnosis_candidates(spark, source, site=site), ["site"]).join(unresolved)
-    untried = candidates.join(tried, ["run_id", "plugin"], "left_anti")
+    plugins = Lookup(diagnosis_candidates(spark, source, site=site), ["site"])
+    untried = plugins.join(runs.where(~F.col("resolved")), origin=trials).join(tried, ["run_id", "plugin"], "left_anti")
     # A run's candidates come from the plugin list of one install, so each window is small.
     place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("score"), "test_order"))
-    scored = score_candidates(load_model(spark, source, "culprit_model"), untried, trials)
-    return scored.select("run_id", "site", place.alias("test_order"), "plugin", "score")
+    scored = score_candidates(saved_model(fleet, culprit_model), untried, trials)
+    return scored.select("run_id", "plugin", "site", "score", place.alias("try_order"))

@@ -1,5 +1,8 @@
 """The steps that the model jobs share: train, save, score the held-out examples and report the quality."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +12,25 @@ from fleetwright.sources import storage
 from fleetwright.sources.runs import Run
 from fleetwright.sources.workspace import Fleet, Source
 
+_CONVERGENCE = "convergence.json"
+
 
 def train_and_evaluate(run: Run, examples: DataFrame, label: str, score: str, shrinkage: float) -> DataFrame:
     """Train on the examples that are not ``held_out`` and return the others with their ``score``."""
+    spark = run.fleet.spark
 
     def train(path: str) -> None:
-        classifier.train(examples.where(~F.col("held_out")), label, shrinkage).save(path)
+        trained = classifier.train(examples.where(~F.col("held_out")), label, shrinkage)
+        trained.save(path)
+        storage.create_note(spark, f"{path}/{_CONVERGENCE}", json.dumps(classifier.convergence(trained)))
 
     # Scoring with the saved copy makes the reported quality that of the model which others will load.
-    model = PipelineModel.load(storage.produce_once(run.fleet.spark, f"{run.folder}/model", train))
-    scored = classifier.predict(model, examples.where("held_out"), score).drop("held_out", classifier.TOKENS)
-    scored = run.save("scores", scored)
-    run.save("quality", classifier.quality(scored, label, score))
+    folder = storage.produce_once(spark, f"{run.folder}/model", train)
+    scored = classifier.predict(PipelineModel.load(folder), examples.where("held_out"), score)
+    scored = run.save("scores", scored.drop("held_out", classifier.TOKENS))
+    training = json.loads(storage.read_note(spark, f"{folder}/{_CONVERGENCE}"))
+    figures = {name: F.lit(figure) for name, figure in training.items()}
+    run.save("quality", classifier.quality(scored, label, score).withColumns(figures))
     return scored
 
 
@@ -30,3 +40,13 @@ def load_model(spark: SparkSession, source: Source, job: str) -> PipelineModel:
     if not saved:
         raise FileNotFoundError(f"{job} has not saved a model in this workspace")
     return PipelineModel.load(saved[max(saved)])
+
+
+def saved_model(fleet: Fleet, job: Callable[[SparkSession, Source], DataFrame]) -> PipelineModel:
+    """The model that ``job`` saved in the fleet's work folder. If there is none, the job is run first."""
+    workspace = fleet.reopened().workspace
+    try:
+        return load_model(fleet.spark, workspace, job.__name__)
+    except FileNotFoundError:
+        job(fleet.spark, workspace)
+        return load_model(fleet.spark, workspace, job.__name__)

@@ -1,18 +1,20 @@
 """Diagnosis reports, log files, fault clusters and the model of cures."""
 
+import gzip
 from datetime import timedelta
 from statistics import mean
 
 import pytest
 
 from fleetwright import Fleet, Workspace, streaming
+from fleetwright.operators import classifier
 from fleetwright.operators.diagnosis import parse_logs
 from fleetwright.plans import diagnostics
 from fleetwright.plans.diagnostics.cure_model import score_candidates
 from fleetwright.plans.training import load_model
-from fleetwright.sources.log_files import read_log_lines, stream_log_files
+from fleetwright.sources.text_files import read_lines, stream_log_files
 from fleetwright.streaming.sinks import StreamTable, maintain
-from tests.support import NOW, as_dict, bag, output, plugin, session_settings, snapshot_rows
+from tests.support import NOW, as_dict, bag, output, output_folders, plugin, session_settings, snapshot_rows
 
 
 def fatal(message, site="shop", component="plugins/forms", line=1):
@@ -60,11 +62,26 @@ def test_a_large_log_file_is_split_between_tasks_and_numbered_throughout(spark,
     lines = [f"é {number}" * (number % 7) for number in range(3000)] + ["unended\r"]
     (tmp_path / "debug.log").write_bytes("\r\n".join(lines).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        read = read_log_lines(spark, str(tmp_path))
+        read = read_lines(spark, str(tmp_path))
     assert as_dict(read, "line_no", "line") == dict(enumerate(lines, 1))
     assert read.rdd.getNumPartitions() > 10
 
 
+def test_logs_with_hidden_names_are_read_or_reported(spark, workspace, tmp_path, caplog):
+    names, folder = ["debug.log", ".a b.log", "_old.log.gz", "_site/debug.log"], tmp_path / "logs"
+    (folder / "_site").mkdir(parents=True)
+    for name in names:
+        text = b"first\r\n\nFatal error\r"
+        (folder / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    lines = read_lines(spark, str(folder)).select("path", "line_no", "line")
+    assert bag(lines) == bag((name, *line) for name in names for line in enumerate(["first", "", "Fatal error\r"], 1))
+
+    fleet = workspace()
+    assert streaming.stream_fatal_lines(spark, fleet, log_dir=str(folder)).count() == 1
+    reported = spark.read.parquet(f"{fleet.work_dir}/streams/hidden_log_files/*/*").select("path")
+    assert bag(reported) == bag(zip(names[1:])) and "3 files below" in caplog.text
+
+
 def test_faults_ignore_site_path_and_number(spark, workspace):
     logs = {
         "a": fatal("Table 'a.x' at /var/a has 12 rows", "a") * 2 + fatal("Class A exists", "a"),
@@ -128,7 +145,8 @@ def test_the_cure_model_ranks_as_well_as_reading_the_log(spark, sample_dir, tmp_
     assert {row[:2]: row.cured for row in rows} == {trial: cured for trial, (_, cured) in by_rule.items()}
     area = area_under_roc([(row.score, row.cured) for row in rows])
     assert area >= area_under_roc(by_rule.values()) - 0.05
-    assert output(spark, fleet, "quality").first().area_under_roc == pytest.approx(area, abs=0.001)
+    quality = output(spark, fleet, "quality").first()
+    assert quality.area_under_roc == pytest.approx(area) and quality.converged and quality.iterations > 0
 
     baselines = Fleet(spark, fleet).table("diag_trials").where("trial_no = 0")
     rescored = score_candidates(load_model(spark, fleet, "culprit_model"), scored.select("run_id", "plugin"), baselines)
@@ -148,10 +166,18 @@ def test_the_plugin_that_the_baseline_blames_is_tried_next(spark, workspace):
 
     history = [trial for number in range(30) for trial in run(number, 30, "abc"[number % 3], "abc")]
     installs = [{"extensions": [plugin(name) for name in "abc"]}]
-    fleet = workspace(installs=installs, diag_trials=history + run(99, 0, blamed="c", tried="a"))
-    diagnostics.culprit_model(spark, fleet)
-    upcoming = diagnostics.next_diagnosis_trials(spark, fleet).drop("score")
-    assert bag(upcoming) == bag([(99, "shop", 1, "c"), (99, "shop", 2, "b")])
+    without_baseline = run(98, 0, blamed="c", tried="ab")[1:]
+    fleet = workspace(installs=installs, diag_trials=history + without_baseline + 2 * run(99, 0, blamed="c", tried="a"))
+    for _ in range(2):
+        upcoming = diagnostics.next_diagnosis_trials(spark, fleet).where("score BETWEEN 0 AND 1").drop("score")
+        assert bag(upcoming) == bag([(98, "c", "shop", 1), (99, "c", "shop", 1), (99, "b", "shop", 2)])
+    assert len(output_folders(fleet, "model")) == 1
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark, at_scale):
+    rows = [(0.5 + number // 2 * 1e-12, number % 3 == 0 or number > 40) for number in range(60)]
+    measured = classifier.quality(spark.createDataFrame(rows, "score double, cured boolean"), "cured", "score")
+    assert measured.first().area_under_roc == pytest.approx(area_under_roc(rows))
 
 
 def test_the_cure_model_copes_with_odd_trials(spark, odd_workspace):
