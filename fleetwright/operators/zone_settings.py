@@ -107,7 +107,7 @@ def merge_standards(checks: DataFrame, standards: Mapping[str, str] = STANDARD_S
         .otherwise("updated")
     )
     return (
-        checks.select("zone_name", responses.setting_values(F.col("settings")).alias("values"))
+        checks.select("zone_name", "check_id", responses.setting_values(F.col("settings")).alias("values"))
         .withColumn("setting_id", F.explode(F.array_union("values.setting_id", text_list(standards))))
         .withColumn("found", _setting("values", setting_id))
         .withColumn("action", chosen)
@@ -117,6 +117,7 @@ def merge_standards(checks: DataFrame, standards: Mapping[str, str] = STANDARD_S
             found["value"].alias("old_value"),
             F.when(action.isin("inserted", "updated"), target).otherwise(found["value"]).alias("new_value"),
             "action",
+            "check_id",
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.lists import or_empty
 from fleetwright.operators import probes, responses, zone_settings, zones
 from fleetwright.operators.tables import with_totals
+from fleetwright.operators.skew import Lookup
 from fleetwright.settings import PROD
 from fleetwright.sources.workspace import Fleet, Source
 
@@ -32,8 +33,11 @@ def cdn_audit(spark: SparkSession, source: Source, *, domain: str | None = None)
     ruleset only gets a warning. Actual and expected values are written as ``findings`` in the run's folder.
     """
     fleet = Fleet(spark, source)
-    checks = responses.checks(_captures(fleet, domain), "settings", "tiered", "rulesets")
-    latest = responses.latest_per_zone(checks.where(F.col("zone_name").isNotNull()))
+    captures = _captures(fleet, domain)
+    # The latest checks are picked by the narrow columns, so that the bodies of older ones need not be shuffled.
+    started = captures.where((F.col("step") == "settings") & F.col("zone_name").isNotNull())
+    chosen = Lookup(responses.latest_per_zone(started).select("check_id"), ["check_id"])
+    latest = responses.checks(chosen.keep(captures, ["step"]), "settings", "tiered", "rulesets")
     with fleet.run("cdn_audit", domain=domain) as run:
         findings = run.save("findings", zone_settings.audit(latest, with_ruleset=True))
     return zone_settings.audit_verdicts(findings)

@@ -18,8 +18,8 @@ from fleetwright.sources.runs import Run, VerificationError
 from fleetwright.sources.schemas import TABLES
 from fleetwright.sources.workspace import Fleet, Source
 
-# What a request that creates the cache ruleset says about it. An update carries only the rules.
-_NEW_RULESET = {"name": "Performance Cache Rules", "kind": "zone", "phase": responses.CACHE_PHASE}
+# What a request that creates the cache ruleset says about it, besides its name. An update carries only the rules.
+_NEW_RULESET = {"kind": "zone", "phase": responses.CACHE_PHASE}
 # The endpoints of tiered caching and of the purge, and the request that empties a zone's whole cache.
 _TIERED_PATH = "argo/tiered_caching"
 _PURGE_PATH = "purge_cache"
@@ -39,17 +39,36 @@ def _replace_zones(run: Run, table: str, rows: DataFrame) -> DataFrame:
 
 def _with_tiered_caching(merged: DataFrame) -> DataFrame:
     setting = {"setting_id": F.lit(TIERED_CACHING), "new_value": F.lit(TIERED_STANDARD), "action": F.lit("set")}
-    tiered = merged.select("zone_name").distinct().withColumns(setting)
+    tiered = merged.select("zone_name", "check_id").distinct().withColumns(setting)
     return merged.where(F.col("setting_id") != TIERED_CACHING).unionByName(tiered, allowMissingColumns=True)
 
 
+def _not_yet_made(fleet: Fleet, changes: DataFrame) -> DataFrame:
+    """``changes`` without those that an earlier run has stored, unless a later capture contradicts them.
+
+    A change follows from its check's capture, except for tiered caching, which that check may not have asked about.
+    """
+    stored = fleet.table("cdn_settings").select("zone_name", "setting_id", F.col("check_id").alias("stored_check"))
+    tiered = responses.successful(fleet.table("cdn_captures"), "tiered")
+    is_off = responses.result(F.col("tiered"), "tiered")["value"] != TIERED_STANDARD
+    is_later = F.col("check_id") != F.col("stored_check")
+    contradicted = is_later & ((F.col("setting_id") != TIERED_CACHING) | F.col("off"))
+    return (
+        changes.join(stored, ["zone_name", "setting_id"], "left")
+        .join(tiered.select("check_id", is_off.alias("off")), "check_id", "left")
+        .where(F.col("stored_check").isNull() | contradicted)
+        .select(changes.columns)
+    )
+
+
 def _setting_requests(changes: DataFrame, purge: bool) -> DataFrame:
     """The calls that make the changes, each with its ``path`` below the zone. Those of a later ``step`` go last."""
     setting_id = F.col("setting_id")
     path = F.when(setting_id == TIERED_CACHING, _TIERED_PATH).otherwise(joined("settings/", setting_id))
     body = F.element_at(text_map(request_bodies()), setting_id)
-    patches = changes.where(F.col("action") != "refused").select("zone_name", F.lit(1), F.lit("PATCH"), path, body)
-    zones = changes.where((setting_id == TIERED_CACHING) & F.lit(purge))
+    wanted = changes.where(F.col("action") != "refused")
+    patches = wanted.select("zone_name", F.lit(1), F.lit("PATCH"), path, body)
+    zones = wanted.where(F.lit(purge)).select("zone_name").distinct()
     purges = zones.select("zone_name", F.lit(2), F.lit("POST"), F.lit(_PURGE_PATH), F.lit(json.dumps(_PURGE_BODY)))
     return patches.union(purges).toDF("zone_name", "step", "method", "path", "body")
 
@@ -62,19 +81,20 @@ def cdn_optimise(
     A setting that a zone may not edit is refused without stopping the others. Tiered caching is recorded as
     on. The merged table is read back and verified, and changes and refusals go to a timestamped log. The
     calls to send are written as ``requests``; unless ``keep_cache`` is set, each zone's end with a full purge.
+    What an earlier run has stored is neither logged nor sent again, unless a later capture contradicts it.
     """
     fleet = Fleet(spark, source)
-    with fleet.run("cdn_optimise", domain=domain) as run:
+    with fleet.run("cdn_optimise", domain=domain, keep_cache=keep_cache) as run:
         report = run.save("report", merge_standards(_latest_successful(fleet, "settings", domain)))
         final = _with_tiered_caching(report)
-        wanted = final.select("zone_name", "setting_id", F.col("new_value").alias("setting_value"))
+        wanted = final.select("zone_name", "setting_id", F.col("new_value").alias("setting_value"), "check_id")
         if lost := wanted.subtract(_replace_zones(run, "cdn_settings", wanted)).first():
             raise VerificationError(f"{lost.zone_name}: {lost.setting_id} was not stored as {lost.setting_value}")
-        changes = final.where(~F.col("action").isin("untouched", "unchanged"))
-        log = changes.withColumn("changed_at", moment(fleet.settings.as_of))
-        requests = _setting_requests(changes, purge=not keep_cache)
-        run.save_all({f"change_log-{fleet.settings.stamp}": log, "requests": requests})
-    return report
+        changes = _not_yet_made(fleet, final.where(~F.col("action").isin("untouched", "unchanged"))).drop("check_id")
+        stamped = changes.withColumn("changed_at", moment(fleet.settings.as_of))
+        log = run.save(f"change_log-{fleet.settings.stamp}", stamped)
+        run.save("requests", _setting_requests(log, purge=not keep_cache))
+    return report.drop("check_id")
 
 
 def cdn_ruleset_upsert(spark: SparkSession, source: Source, *, domain: str | None = None) -> DataFrame:
@@ -85,10 +105,11 @@ def cdn_ruleset_upsert(spark: SparkSession, source: Source, *, domain: str | Non
     fleet = Fleet(spark, source)
     is_new = F.col("ruleset_id").isNull()
     rules = {"rules": [rule.as_request() for rule in STANDARD_RULES]}
+    creation = {"name": fleet.settings.cache_ruleset_name} | _NEW_RULESET | rules
     request = {
         "action": F.when(is_new, "create").otherwise("update"),
         "method": F.when(is_new, "POST").otherwise("PUT"),
-        "body": F.when(is_new, json.dumps(_NEW_RULESET | rules)).otherwise(json.dumps(rules)),
+        "body": F.when(is_new, json.dumps(creation)).otherwise(json.dumps(rules)),
     }
     rulesets = _latest_successful(fleet, "rulesets", domain).select(
         "zone_name", responses.cache_ruleset_id(F.col("rulesets")).alias("ruleset_id")

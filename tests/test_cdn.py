@@ -2,6 +2,8 @@
 
 import json
 from collections import defaultdict
+from datetime import timedelta
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -13,7 +15,19 @@ from fleetwright.operators.zone_settings import STANDARD_SETTINGS
 from fleetwright.plans import cdn
 from fleetwright.plans.cdn.hit_model import score_requests
 from fleetwright.plans.training import load_model
-from tests.support import NOW, as_dict, bag, output, session_settings, snapshot_rows, sql_over, success
+from tests.support import (
+    NOW,
+    as_dict,
+    bag,
+    interrupted_at,
+    output,
+    output_folders,
+    session_settings,
+    snapshot_rows,
+    sql_over,
+    success,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -84,6 +98,29 @@ def test_merged_settings_are_stored_zone_by_zone(spark, two_zones):
         assert (stored("a.test"), stored("b.test")) == (standard | {"ssl": "full", "own": None}, standard)
 
 
+def test_a_second_merge_asks_for_nothing_until_a_newer_capture_contradicts_it(spark, two_zones):
+    def newest(name):
+        return spark.read.parquet(output_folders(two_zones, name)[-1])
+
+    first = bag(cdn.cdn_optimise(spark, two_zones))
+    assert bag(cdn.cdn_optimise(spark, two_zones)) == first
+    assert newest("change_log-*").isEmpty() and newest("requests").isEmpty()
+
+    drifted = [{"id": name, "value": value} for name, value in (STANDARD_SETTINGS | {"http3": "off"}).items()]
+    capture = {"check_id": 3, "zone_name": "b.test", "step": "settings", "body": success(drifted)}
+    write_rows(Path(two_zones.data_dir) / "cdn_captures.parquet" / "later.parquet", "cdn_captures", [capture])
+    cdn.cdn_optimise(spark, two_zones)
+    assert as_dict(newest("requests"), "path", "zone_name") == {"settings/http3": "b.test", "purge_cache": "b.test"}
+
+
+def test_a_restart_that_keeps_the_cache_hands_over_no_purge(spark, two_zones):
+    with interrupted_at("requests"):
+        cdn.cdn_optimise(spark, two_zones)
+    cdn.cdn_optimise(spark, two_zones, keep_cache=True)
+    assert len(output_folders(two_zones, "report")) == 2
+    assert output(spark, two_zones, "requests").where("step = 2").isEmpty()
+
+
 @pytest.mark.parametrize("keep_cache", [False, True])
 def test_the_calls_to_send_leave_out_refused_settings_and_end_with_a_purge(spark, two_zones, keep_cache):
     cdn.cdn_optimise(spark, two_zones, domain="a.test", keep_cache=keep_cache)
@@ -164,10 +201,20 @@ def test_the_hit_model_beats_the_overall_rate_and_can_be_loaded(spark, sample_di
     assert all(0 < row.probability < 1 for row in unseen.collect())
 
     requests = score_requests(load_model(spark, fleet, "cache_hit_model"), Fleet(spark, fleet).table("edge_requests"))
-    likely_hits = {row for row in requests.collect() if row.probability >= 0.8}
-    missed = [row for row in likely_hits if row.cache_status is not None and row.cache_status.upper() != "HIT"]
-    reported = cdn.unexpected_cache_misses(spark, fleet).collect()
-    assert missed and {row[:2]: row.misses for row in reported} == bag((row.zone_name, row.path) for row in missed)
+    recent = {row for row in requests.collect() if row.requested_at >= NOW - timedelta(days=3) and row.path is not None}
+    missed = [row for row in recent if row.probability >= 0.5 and (row.cache_status or "HIT").upper() != "HIT"]
+    cdn.unexpected_cache_misses(spark, fleet)
+    flagged = {row[:2]: row.unexpected_misses for row in output(spark, fleet, "flagged_paths").collect()}
+    assert missed and flagged == bag((row.zone_name, row.path) for row in missed)
+
+
+def test_misses_are_totalled_per_path_by_a_model_that_is_trained_if_need_be(spark, workspace):
+    start = NOW - timedelta(days=3)
+    rows = [(1, "/a", "MISS", 5), (1, "/a", "MISS", 5), (2, "/a", "hit", 7), (3, "/a", "bypass", None)]
+    rows += [(4, "/a", None, 1), (5, "/hit", "HIT", 1), (6, None, "MISS", 1)]
+    names = "request_id", "path", "cache_status", "bytes_sent"
+    fleet = workspace(edge_requests=[dict(zip(names, row, strict=True)) | {"requested_at": start} for row in rows])
+    assert bag(cdn.unexpected_cache_misses(spark, fleet)) == bag([("shop.example", "/a", 3, 2, 5, 0.5, 2)])
 
 
 def test_the_hit_model_needs_no_training_data(spark, workspace):
