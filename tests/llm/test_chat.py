@@ -30,7 +30,8 @@ def test_each_reply_is_an_example_that_trains_on_that_reply_alone(spark):
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "\n", "<|im_end|>", ())])
 def test_any_turns_are_read_back_exactly_from_every_example(spark, template):
-    rng, pieces = random.Random(1), [*template.controls, "&", "&#38;", "&#91;INST]", "[", "<", "/s>", "INST]", "é", "\n"]
+    rng = random.Random(1)
+    pieces = [*template.controls, "&", "&#38;", "&#91;INST]", "[", "<", "/s>", "INST]", "é", "\n"]
 
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randrange(5)))

@@ -65,7 +65,7 @@ def test_each_source_is_consumed_as_its_schedule_demands(spark):
 
 
 def test_odd_plans_and_repeated_ids(spark):
-    rows = [(1, "a", "ok"), (1, "a b", "ok"), (None, "a", "ok"), (2, "a", "nan"), (3, "a", "less"), (4, "a", "unlisted")]
+    rows = [(1, "a", "ok"), (1, "a b", "ok"), (None, "a", "ok"), (2, "a", "nan"), (3, "a", "less"), (4, "a", "none")]
     plan = [("ok", 1.0, [0.0, None]), ("ok", 0.0, None), ("nan", math.nan, [1.0]), ("less", -1.0, [])]
     mix = Curriculum(table(spark, rows, DOCUMENTS), table(spark, plan, PLAN), budget=9, max_epochs=2)
     expected = [(1, 4.0, 4, [0.25, 0.75]), *((n, 0.0, 0, []) for n in (2, 3, 4))]

@@ -34,7 +34,8 @@ def model(spark):
 @given(st.lists(st.lists(st.tuples(*[st.integers(-6, 0)] * 3), max_size=5), max_size=4), st.integers(0, 7))
 def test_no_other_path_scores_higher(sequences, penalty):
     def total(rows, path):
-        return sum(row[at] for row, at in zip(rows, path, strict=True)) - penalty * sum(a != b for a, b in pairwise(path))
+        switches = sum(one != other for one, other in pairwise(path))
+        return sum(row[at] for row, at in zip(rows, path, strict=True)) - penalty * switches
 
     offsets = offsets_of(list(map(len, sequences)))
     paths = viterbi(np.array(sum(sequences, []), np.float32).reshape(-1, 3), offsets, penalty)

@@ -15,7 +15,9 @@ from tests.support import bag
 def base_findings(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
     phrases = [(template.label, template.wording.split()) for template in BASE_PHRASES]
-    hits = [(at, label) for label, phrase in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    hits = [
+        (at, label) for label, phrase in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase
+    ]
     places, labels = [at for at, _ in hits], ",".join(sorted({label for _, label in hits}))
     return len(words), len(hits), min(places, default=None), max(places, default=None), labels
 
@@ -58,7 +60,8 @@ def test_a_notice_may_vary_but_needs_its_words_in_place_and_its_key_phrases(spar
 def test_words_weigh_by_their_rarity_in_the_corpus(spark):
     template = Template("own", "usual rare key", ("key",))
     texts = {1: "other rare key", 2: "usual other key"} | dict.fromkeys(range(3, 60), "usual")
-    assert bag(scan_licenses(documents(spark, texts), [template]).where("size(notices) > 0").select("doc_id")) == {(1,): 1}
+    scanned = scan_licenses(documents(spark, texts), [template])
+    assert [row.doc_id for row in scanned.collect() if row.notices] == [1]
 
 
 def test_no_documents_give_no_rows_and_a_template_needs_words(spark):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pytest
@@ -48,7 +49,7 @@ def test_distant_intervals_are_skipped():
 
 def best_hits(vectors, query_ids, k):
     for query in query_ids:
-        scores = [(sum(a * b for a, b in zip(vectors[query], vector)), n) for n, vector in vectors.items() if n != query]
+        scores = [(sum(map(mul, vectors[query], vector)), n) for n, vector in vectors.items() if n != query]
         best = sorted(scores, key=lambda hit: (-hit[0], hit[1]))[:k]
         yield from ((query, rank, n, score) for rank, (score, n) in enumerate(best, 1))
 
