@@ -5,22 +5,28 @@ sends one row for each bucket, with the records packed into a binary value. Ever
 a key first, so that a key which is in a third of all documents reaches its bucket only once per batch.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.llm.arrays import binary_array, binary_values, records, runs, scramble
-from fleetwright.llm.frames import group_count, text_portions
+from fleetwright.llm.frames import task_records, text_portions
 
 PACKETS = "bucket long, records binary"
 # The usual length of a word with its separator, by which numbers of records are estimated from the size of texts.
 BYTES_PER_WORD = 6
 
 
+def bucket_count(spark: SparkSession, expected_records: float) -> int:
+    """The fewest buckets that each fit a task and keep all cores busy. More would only make the packets smaller."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(expected_records / task_records(spark)))
+
+
 @dataclass(frozen=True)
 class Exchange:
     """Packs records of one structured ``dtype`` into rows of the schema ``PACKETS``, and unpacks them."""
@@ -74,7 +80,7 @@ def summarise_unshared(
     are routed by their own values only, so a retried task leads to the same result however its batches fall.
     """
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = group_count(documents.sparkSession, postings_per_word * text_bytes / BYTES_PER_WORD)
+    buckets = bucket_count(documents.sparkSession, postings_per_word * text_bytes / BYTES_PER_WORD)
     place = [("doc_id", np.int64), *((name, np.int32) for name in payload)]
     outward = Exchange(np.dtype([("key", np.uint64), *place, ("shared", bool)]), buckets)
     homeward = Exchange(np.dtype(place), buckets)

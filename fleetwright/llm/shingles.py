@@ -27,8 +27,8 @@ from fleetwright.llm.arrays import (
     window_hashes,
 )
 from fleetwright.llm.components import FOREST, connected_components, spanning_forest, with_component
-from fleetwright.llm.frames import group_count, saved, text_portions
-from fleetwright.llm.postings import PACKETS, Exchange, by_key, summarise_unshared
+from fleetwright.llm.frames import saved, text_portions
+from fleetwright.llm.postings import PACKETS, Exchange, bucket_count, by_key, summarise_unshared
 from fleetwright.llm.words import LOWER_CASED, Words
 
 # How many times the length of its prefix is probed of each set, which leaves room for shingles that others have.
@@ -126,7 +126,7 @@ def with_neighbourhood(sets: DataFrame, total_shingles: int, shingling: Shinglin
     Neighbourhoods are the components of "the prefixes share a shingle", with shingles ordered by their exact
     frequency among these sets. Chunks of sets ask for the frequency of each of their shingles once.
     """
-    exchange = Exchange(_TALLY, group_count(sets.sparkSession, total_shingles))
+    exchange = Exchange(_TALLY, bucket_count(sets.sparkSession, total_shingles))
 
     def chunks() -> GroupedData:
         number = F.pmod(F.xxhash64("class_id"), F.lit(exchange.buckets))

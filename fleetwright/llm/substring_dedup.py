@@ -37,7 +37,7 @@ from fleetwright.llm.arrays import (
     window_hashes,
 )
 from fleetwright.llm.frames import group_count, one_per_id, saved, saved_with, text_column, text_portions, with_computed
-from fleetwright.llm.postings import BYTES_PER_WORD, PACKETS, Exchange, by_key, summarise_unshared
+from fleetwright.llm.postings import BYTES_PER_WORD, PACKETS, Exchange, bucket_count, by_key, summarise_unshared
 from fleetwright.llm.words import Words, phrases
 from fleetwright.operators.skew import PIECE, HotKeys, Lookup
 
@@ -144,7 +144,7 @@ def _merge_windows(windows: np.ndarray, window: int) -> pa.Table:
 
 def _passages(stretches: DataFrame, text_bytes: int, window: int) -> DataFrame:
     """The recurring passages: the ``doc_id`` and ``start`` where each first occurs, and its ``text``."""
-    buckets = group_count(stretches.sparkSession, text_bytes / BYTES_PER_WORD)
+    buckets = bucket_count(stretches.sparkSession, text_bytes / BYTES_PER_WORD)
     outward, homeward = Exchange(_WINDOW, buckets), Exchange(_RECURRING_WINDOW, buckets)
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
