@@ -56,48 +56,59 @@ def _without_clashes(options: DataFrame) -> DataFrame:
     figures = options.schema[ACCOUNT].dataType.names
     settled = {
         ACCOUNT: F.struct(*(F.sum(account[figure]).over(rivals).alias(figure) for figure in figures)),
-        CHANGES: F.flatten(F.collect_list(CHANGES).over(rivals)),
         "_place": F.row_number().over(rivals.orderBy(old_name != name, old_name)),
     }
+    if CHANGES in options.columns:
+        settled[CHANGES] = F.flatten(F.collect_list(CHANGES).over(rivals))
     return options.withColumns(settled).where(F.col("_place") == 1)
 
 
+def _change(column: str, after: Column, hits: Column) -> Column:
+    figures = hits.alias("replacements"), F.crc32(after.cast("binary")).alias("checksum")
+    return F.when(after != F.col(column), F.struct(F.lit(column).alias("column_name"), *figures))
+
+
 def replace_in_table(
-    table: str, rows: DataFrame, old: Column, new: Column, objects: bool = True, keep_names: bool = False
+    table: str,
+    rows: DataFrame,
+    old: Column,
+    new: Column,
+    objects: bool = True,
+    keep_names: bool = False,
+    itemised: bool = False,
 ) -> DataFrame:
     """The rows with ``old`` replaced in every text cell, and serialized values, with ``objects`` too, kept whole.
 
     Option names change as well, unless ``keep_names`` is set, and stay unique within an install. Each row gains an
-    ``account`` (``rows_copied``, the ``url_cells`` that held the old text and the ``plain_objects`` among them) and
-    ``changes``: for each changed cell its ``column_name``, ``replacements`` and the CRC-32 of its new text.
+    ``account``: ``rows_copied``, the ``url_cells`` that held the old text and the ``plain_objects`` among them. If
+    ``itemised``, its ``changes`` give each changed cell's ``column_name``, ``replacements`` and new CRC-32.
     """
-    columns = [column for column in TABLES[table].text_columns if not (keep_names and column == "option_name")]
-    found = _how_many([cell.contains(old) for cell in _text_cells(table)])
-    broken = F.lit(0) if objects else _how_many([F.col(c).contains(old) & holds_object(F.col(c)) for c in columns])
-
-    def plainly(column: str) -> Column:
-        return F.struct(F.replace(column, old, new).alias("text"), occurrences(F.col(column), old).alias("hits"))
-
-    def rewritten(part: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-        def change(column: str, result: Column) -> Column:
-            figures = result["hits"].alias("replacements"), F.crc32(result["text"].cast("binary")).alias("checksum")
-            return F.when(result["text"] != F.col(column), F.struct(F.lit(column).alias("column_name"), *figures))
-
-        changes = F.array_compact(F.array(*(change(column, result) for column, result in results.items())))
-        texts = {column: result["text"] for column, result in results.items()}
-        return part.withColumns(texts | {ACCOUNT: _account(found, broken), CHANGES: changes})
+    cells = {name: F.col(name) for name in TABLES[table].text_columns if not (keep_names and name == "option_name")}
+    has_old = {name: F.col(name).contains(old) for name in TABLES[table].text_columns}
+    as_text = {name: F.replace(cell, old, new) for name, cell in cells.items()}
+    broken = F.lit(0) if objects else _how_many([has_old[name] & holds_object(cell) for name, cell in cells.items()])
+    rows = rows.withColumn(ACCOUNT, _account(_how_many(list(has_old.values())), broken))
+
+    def rewritten(part: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
+        def preferred(name: str, field: str, otherwise: Column) -> Column:
+            return F.coalesce(parsed[name][field], otherwise) if parsed else otherwise
+
+        after = {name: preferred(name, "text", text) for name, text in as_text.items()}
+        if itemised:
+            hits = {name: preferred(name, "hits", occurrences(cell, old)) for name, cell in cells.items()}
+            after[CHANGES] = F.array_compact(F.array(*(_change(name, after[name], hits[name]) for name in cells)))
+        return part.withColumns(after)
 
     # Only the few rows with a serialized cell to rewrite go to Python. Options that may clash go with them.
-    renames = "option_name" in columns
-    needs_care = any_of(may_be_serialized(F.col(column)) & F.col(column).contains(old) for column in columns)
-    if renames:
-        needs_care |= F.col("option_name").contains(old) | F.col("option_name").contains(new)
-    parsed = {f"_{column}": replace_if_serialized(F.col(column), old, new, objects) for column in columns}
-    careful = rows.where(holds(needs_care)).withColumns(parsed | {"_old_name": F.col(TABLES[table].key[-1])})
-    careful = rewritten(careful, {column: F.coalesce(f"_{column}", plainly(column)) for column in columns})
-    plain = rewritten(rows.where(~holds(needs_care)), {column: plainly(column) for column in columns})
-    parts = plain, _without_clashes(careful) if renames else careful
-    return union_all(part.select(*TABLES[table].columns, ACCOUNT, CHANGES) for part in parts)
+    needs_care = any_of(may_be_serialized(cell) & has_old[name] for name, cell in cells.items())
+    parsed = {name: replace_if_serialized(cell, old, new, objects) for name, cell in cells.items()}
+    if (option_name := cells.get("option_name")) is None:
+        careful = rewritten(rows.where(needs_care), parsed)
+    else:
+        needs_care |= option_name.contains(old) | option_name.contains(new)
+        careful = _without_clashes(rewritten(rows.where(needs_care).withColumn("_old_name", option_name), parsed))
+    kept = [*TABLES[table].columns, ACCOUNT, *([CHANGES] if itemised else [])]
+    return rewritten(rows.where(~holds(needs_care)), {}).select(kept).union(careful.select(kept))
 
 
 class Replacements:
@@ -135,10 +146,7 @@ class Replacements:
     def apply(self, tables: Mapping[str, DataFrame], keep_names: bool = False) -> dict[str, DataFrame]:
         """The tables after :func:`replace_in_table`, each row with its ``account``."""
         replacement = self._old, self._new, self._objects, keep_names
-        return {
-            table: replace_in_table(table, self._attach(table, rows), *replacement).drop(CHANGES)
-            for table, rows in tables.items()
-        }
+        return {name: replace_in_table(name, self._attach(name, rows), *replacement) for name, rows in tables.items()}
 
     def apply_marked(self, table: str, rows: DataFrame, column: str, where: Column) -> DataFrame:
         """All of ``rows``, with one column rewritten in those that meet ``where``.

@@ -73,7 +73,8 @@ def search_replace(
     if not tables or not set(tables) <= set(_SITE_TABLES):
         raise ValueError(f"the tables must be some of {', '.join(_SITE_TABLES)}")
     fleet = Fleet(spark, source, site)
-    rewritten = {name: replace_in_table(name, fleet.table(name, env), F.lit(old), F.lit(new)) for name in tables}
+    texts = F.lit(old), F.lit(new)
+    rewritten = {name: replace_in_table(name, fleet.table(name, env), *texts, itemised=True) for name in tables}
     if not dry_run:
         with fleet.run("search_replace", old=old, new=new, env=env, tables=tables) as run:
             run.back_up(tables, env)

@@ -1,5 +1,6 @@
 """What pulls, pushes, first deployments and replacements leave in the tables."""
 
+import re
 from pathlib import Path
 from zlib import crc32
 
@@ -163,6 +164,22 @@ def test_a_pull_keeps_a_serialized_post_well_formed(spark, workspace):
     assert bag(pulled) == bag([(holding_object(LOCAL), serialize({"link": LOCAL}))])
 
 
+def test_pulled_posts_match_the_plain_version_with_hot_keys_and_no_broadcasts(spark, odd_dir, at_scale):
+    installs, options = (snapshot_rows(odd_dir, name) for name in ("installs", "wp_options"))
+    local = {row["site"] for row in installs if row["env"] == "local" and re.fullmatch("[A-Za-z0-9-]+", row["site"])}
+    ready = local & {row["site"] for row in installs if row["env"] == "stage" and row["reachable"]}
+    named = [row for row in options if (row["env"], row["option_name"]) == ("stage", "siteurl") and row["option_value"]]
+    urls, expected = {row["site"]: row["option_value"] for row in named if row["site"] in ready}, []
+    for row in snapshot_rows(odd_dir, "wp_posts"):
+        site, texts = row["site"], [row[name] for name in ("post_title", "post_content", "guid")]
+        if site in urls and row["env"] == "stage":
+            texts = [replaced(text, urls[site], f"https://{site}.localhost") for text in texts]
+            expected.append((site, row["id"], "staging", row["post_date"], *texts))
+        elif site not in urls and row["env"] == "local":
+            expected.append((site, row["id"], "kept", row["post_date"], *texts))
+    assert urls and bag(databases.pull_staging_db(spark, odd_dir)) == bag(expected)
+
+
 def test_a_pull_can_apply_the_pending_updates(spark, workspace):
     pending = [plugin("forms", update_state="available", update_version="2.0")]
     installs = [{"env": env, "reachable": True, "extensions": pending} for env in ("prod", "local")]
