@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.llm.jaccard import drop_near_duplicates
+from fleetwright.llm.language_id import UNDETERMINED
 from fleetwright.llm.queries import identify_languages, read_table, standard_mix, token_digests
 from fleetwright.llm.substring_dedup import RepeatedPassages
-from fleetwright.sources.storage import finished_output, fresh_folder, write_once
+from fleetwright.sources import storage
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -26,8 +27,12 @@ def _unboxed(rows: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in which no one language clearly has half of the letters."""
-    return _unboxed(identify_languages(_boxed(docs, "lang")).where(F.col("score") >= LEAST_LANGUAGE_SCORE))
+    """Drop the documents without letters, and those in which no one language clearly has half of the letters.
+
+    If no document is labelled, there is nothing to judge by, and all those with letters stay.
+    """
+    unjudged = (F.col("lang_pred") == UNDETERMINED) & F.col("text").rlike(r"\p{L}")
+    return _unboxed(identify_languages(_boxed(docs, "lang")).where((F.col("score") >= LEAST_LANGUAGE_SCORE) | unjudged))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +75,10 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     The results go to ``work_dir``, or else to a new folder below ``spark.checkpoint.dir``. A run that is given the
     ``work_dir`` of a stopped one goes on after the last stage that was finished.
     """
-    work_dir = work_dir or fresh_folder(spark, "corpus")
+    work_dir = work_dir or storage.fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = f"{work_dir}/{name}"
-        docs = spark.read.parquet(finished_output(spark, folder) or write_once(stage(spark, docs, sf_dir), folder))
+        written = storage.finished_output(spark, folder) or storage.write_once(stage(spark, docs, sf_dir), folder)
+        docs = spark.read.parquet(written)
     return docs
