@@ -52,6 +52,11 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     assert bag(tokens.select("doc_id", "decoded_sha256")) == bag(digests)
 
 
+def test_an_unlabelled_corpus_loses_only_the_documents_without_letters(spark):
+    rows = [(n, text, None, None, None) for n, text in enumerate(["é", "1", None])]
+    assert bag(corpus_pipeline.keep_identified_languages(spark, table(spark, rows, DOCUMENTS), "")) == bag(rows[:1])
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_first_of_near_duplicates, corpus_pipeline.mix_sources])
 def test_a_stage_gives_the_same_rows_when_every_reading_task_is_lost_once(spark, stage):
     def lost_once(batches):
