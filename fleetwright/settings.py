@@ -97,12 +97,12 @@ class Settings:
         return f"{self.as_of:%Y%m%d_%H%M%S}"
 
     @classmethod
-    def from_file(cls, path: str, **defaults: object) -> "Settings":
-        """Read a TOML file whose keys are field names; what it leaves out comes from ``defaults``."""
+    def from_file(cls, path: str) -> "Settings":
+        """Read a TOML file whose keys are field names."""
         with open(path, "rb") as file:
             given = tomllib.load(file)
         unknown = given.keys() - {known.name for known in fields(cls)}
         if unknown:
             raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
         values = {key: tuple(value) if isinstance(value, list) else value for key, value in given.items()}
-        return cls(**(defaults | values))
+        return cls(**values)
