@@ -20,7 +20,11 @@ _DEFAULT_TASK_RECORDS = 500_000
 # How much text is worked on at a time, whatever the size of the batches that Spark sends.
 PORTION_BYTES = 2 * 1024**2
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is saved, shuffle files go as soon as it is written, and Python gets its rows in small batches.
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * PORTION_BYTES),
+}
 _GROUPS_PER_PARTITION = 4
 _SALT = "_salt"
 
@@ -41,28 +45,28 @@ def group_count(spark: SparkSession, records: float = 0) -> int:
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Switch Spark's clean-up of shuffle files on for this block, unless the session has made its own choice."""
-    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-    if is_unset:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _saving(spark: SparkSession) -> Iterator[None]:
+    """Apply, for this block, those settings for saving on which the session has made no choice of its own."""
+    unset = [key for key in _WHILE_SAVING if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _WHILE_SAVING[key])
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def saved(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and let Spark drop the shuffle files that led to them at once."""
-    # A plan reads that setting when it is made, so it is made anew here.
-    with _dropping_shuffle_files(rows.sparkSession):
+    # A plan reads the settings when it is made, so it is made anew here.
+    with _saving(rows.sparkSession):
         return materialize(rows.select("*"))
 
 
 def saved_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`saved`, also returning numeric aggregates over all rows, which are 0 if there are none."""
-    with _dropping_shuffle_files(rows.sparkSession):
+    with _saving(rows.sparkSession):
         rows, measured = materialize_measured(rows, **figures)
     return rows, {name: measured.get(name) or 0 for name in figures}
 
@@ -115,6 +119,8 @@ def text_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES)
     for batch in batches:
         for portion in portions(np.diff(byte_layout(batch["text"])[0]), limit):
             yield batch[portion]
+    # The worker outlives this task, and Arrow would keep for it all the memory that the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_column() -> Column:

@@ -41,7 +41,7 @@ _LEAST_SCRIPT_SHARE = 0.01
 _MOST_EVIDENCE = 8.0
 _RULED_OUT = 1000.0
 # The bytes of text labelled at a time, multiplied by the number of languages, stay within this.
-_LATTICE_BYTES = 16 * 1024**2
+_LATTICE_BYTES = 8 * 1024**2
 _UTF32 = "utf-32-le"
 _PREDICTION = "lang_pred string, score double, spans array<struct<start: long, stop: long, lang: string>>"
 
@@ -190,7 +190,7 @@ class LanguageModel:
 
         def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             script_of = np.repeat(*script_ranges)
-            for batch in text_portions(batches, 2 * PORTION_BYTES):
+            for batch in text_portions(batches):
                 numbers = batch["language"].to_numpy()
                 for number in set(numbers):
                     counts = _count_features(_ScriptWords(batch["text"].filter(numbers == number), script_of))
@@ -229,7 +229,7 @@ class LanguageModel:
             return documents.withColumns({name: nothing[name] for name in ("lang_pred", "score", "spans")})
         tables = documents.sparkSession.sparkContext.broadcast((self.weights, self.candidates))
         names, script_ranges = [*self.languages, UNDETERMINED], _script_ranges()
-        portion = min(2 * PORTION_BYTES, _LATTICE_BYTES // len(self.languages))
+        portion = min(PORTION_BYTES, _LATTICE_BYTES // len(self.languages))
 
         def label_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
             script_of = np.repeat(*script_ranges)
