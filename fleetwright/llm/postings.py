@@ -2,11 +2,12 @@
 
 A Spark row for each would cost several times its size. Instead a task sorts its records into hash buckets and
 sends one row for each bucket, with the records packed into a binary value. Every sender combines the records of
-a key first, so that a key which is in a third of all documents reaches its bucket only once per batch.
+a key first, so that a key which is in a third of all documents reaches its bucket only once per batch. The bucket
+combines them again as they arrive, so its memory follows its distinct keys and not the number of batches.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,9 @@ PACKETS = "bucket long, records binary"
 # The usual length of a word with its separator, by which numbers of records are estimated from the size of texts.
 BYTES_PER_WORD = 6
 
+# Leaves one record for each key, and gives the same result if it was applied to some of the records before.
+Combine = Callable[[np.ndarray], np.ndarray]
+
 
 def bucket_count(spark: SparkSession, expected_records: float) -> int:
     """The fewest buckets that each fit a task and keep all cores busy. More would only make the packets smaller."""
@@ -42,15 +46,42 @@ class Exchange:
         packed = binary_array(offsets, items.take(order))
         return pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int64), "records": packed})
 
-    def to_documents(self, items: np.ndarray) -> pa.Table:
+    def to_documents(self, items: np.ndarray) -> pa.RecordBatch:
         """Pack the fields of ``items`` that this exchange carries, routed by their ``doc_id``."""
         narrowed = records(self.dtype, **{name: items[name] for name in self.dtype.names})
-        return pa.table(self.pack(narrowed, scramble(items["doc_id"])))
+        return self.pack(narrowed, scramble(items["doc_id"]))
 
     def unpack(self, packets: pa.Table) -> np.ndarray:
         """All records of these rows."""
         return binary_values(packets["records"].combine_chunks(), self.dtype)[1]
 
+    def fold(self, packets: Iterable[pa.RecordBatch], combine: Combine, expected_keys: int) -> np.ndarray:
+        """One record for each key of these rows. About twice as many are held at a time, however often keys repeat."""
+        held, room = [], 2 * expected_keys
+        for batch in packets:
+            if sum(map(len, held)) > room:
+                held = [combine(np.concatenate(held))]
+                room = max(room, 2 * len(held[0]))
+            held.append(binary_values(batch["records"], self.dtype)[1])
+        return combine(np.concatenate(held))
+
+
+def settle_keys(
+    sent: DataFrame,
+    outward: Exchange,
+    combine: Combine,
+    is_wanted: Callable[[np.ndarray], np.ndarray],
+    homeward: Exchange,
+) -> DataFrame:
+    """Combine the records of each key in the packets ``sent``, and pack the wanted results for their documents."""
+    expected_keys = task_records(sent.sparkSession)
+
+    def settle_bucket(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled = outward.fold(packets, combine, expected_keys)
+        yield homeward.to_documents(settled.compress(is_wanted(settled)))
+
+    return sent.groupBy("bucket").applyInArrow(settle_bucket, PACKETS)
+
 
 def by_key(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Records sorted by their ``key``, and the offsets of the runs with equal keys."""
@@ -90,14 +121,10 @@ def summarise_unshared(
             postings = _collapse(records(outward.dtype, **post(batch)))
             yield outward.pack(postings, postings["key"])
 
-    def return_unshared(packets: pa.Table) -> pa.Table:
-        postings = _collapse(outward.unpack(packets))
-        return homeward.to_documents(postings.compress(~postings["shared"]))
-
     def summarise_documents(packets: pa.Table) -> pa.Table:
         postings = homeward.unpack(packets)
         return summarise(postings.take(np.argsort(postings["doc_id"])))
 
     sent = documents.select("doc_id", "text").mapInArrow(send_postings, PACKETS)
-    returned = sent.groupBy("bucket").applyInArrow(return_unshared, PACKETS)
+    returned = settle_keys(sent, outward, _collapse, lambda postings: ~postings["shared"], homeward)
     return returned.groupBy("bucket").applyInArrow(summarise_documents, schema)

@@ -37,7 +37,15 @@ from fleetwright.llm.arrays import (
     window_hashes,
 )
 from fleetwright.llm.frames import group_count, one_per_id, saved, saved_with, text_column, text_portions, with_computed
-from fleetwright.llm.postings import BYTES_PER_WORD, PACKETS, Exchange, bucket_count, by_key, summarise_unshared
+from fleetwright.llm.postings import (
+    BYTES_PER_WORD,
+    PACKETS,
+    Exchange,
+    bucket_count,
+    by_key,
+    settle_keys,
+    summarise_unshared,
+)
 from fleetwright.llm.words import Words, phrases
 from fleetwright.operators.skew import PIECE, HotKeys, Lookup
 
@@ -157,10 +165,6 @@ def _passages(stretches: DataFrame, text_bytes: int, window: int) -> DataFrame:
             windows = _combine(records(_WINDOW, key=key, count=1, before=before, **place))
             yield outward.pack(windows, windows["key"])
 
-    def confirm_windows(packets: pa.Table) -> pa.Table:
-        windows = _combine(outward.unpack(packets))
-        return homeward.to_documents(windows.compress(windows["recurs"]))
-
     def merge_windows(packets: pa.Table) -> pa.Table:
         return _merge_windows(homeward.unpack(packets), window)
 
@@ -172,7 +176,8 @@ def _passages(stretches: DataFrame, text_bytes: int, window: int) -> DataFrame:
             start = batch["start"].to_numpy()[stretch] + start
             yield pa.record_batch({"doc_id": batch["doc_id"].take(stretch), "start": start, "text": text})
 
-    confirmed = stretches.mapInArrow(send_windows, PACKETS).groupBy("bucket").applyInArrow(confirm_windows, PACKETS)
+    sent = stretches.mapInArrow(send_windows, PACKETS)
+    confirmed = settle_keys(sent, outward, _combine, itemgetter("recurs"), homeward)
     spans = saved(confirmed.groupBy("bucket").applyInArrow(merge_windows, f"doc_id long, start int, {_SPANS}"))
     return stretches.join(spans.hint("shuffle_hash"), ["doc_id", "start"]).mapInArrow(cut_passages, _EXCERPTS)
 
