@@ -179,8 +179,9 @@ class LanguageModel:
         """Learn from the whole ``text`` and the ``lang`` of labelled documents.
 
         A language with more than ``documents_per_language`` rows is sampled down to about as many, by a hash of
-        the text. Rows without a language or without letters teach nothing, and repeated rows count each time.
-        More than 256 languages are an error. Without any, the model calls every text undetermined.
+        the text. Copies of a text count once, so a large group of them can neither exceed that bound nor drown the
+        rest of its language. Rows without a language or without letters teach nothing. More than 256 languages are
+        an error. Without any, the model calls every text undetermined.
         """
         labelled = documents.select(F.col("lang").cast("string"), text_column()).dropna(subset="lang")
         sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
@@ -199,7 +200,8 @@ class LanguageModel:
 
         number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).alias("language")
         size = F.get(F.lit(list(sizes.values())).cast("array<long>"), F.col("language").cast("int"))
-        sample = labelled.select(number, "text").where(F.pmod(F.xxhash64("text"), size) < documents_per_language)
+        is_drawn = F.pmod(F.xxhash64("text"), size) < documents_per_language
+        sample = labelled.select(number, "text").where(is_drawn).distinct()
         cells = sample.mapInArrow(count_features, "cell long, count long").groupBy("cell").sum("count").toArrow()
         counts = np.zeros((_FEATURES + _SCRIPT_CODES, len(languages)))
         counts.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()

@@ -84,3 +84,9 @@ def test_a_small_sample_of_each_language_is_enough(spark, sample_dir):
     sample = read_table(spark, sample_dir, "documents")
     predicted = LanguageModel.fit(sample, documents_per_language=20).predict(sample)
     assert predicted.where("lang = lang_pred").count() > 0.95 * sample.count()
+
+
+def test_a_large_group_of_copies_teaches_no_more_than_one_of_them(spark):
+    rows = [*SENTENCES.items(), ("en", "click here")]
+    once, flooded = (LanguageModel.fit(table(spark, rows + copies * rows[-1:], LABELLED)) for copies in (0, 3000))
+    assert np.array_equal(once.weights, flooded.weights) and np.array_equal(once.candidates, flooded.candidates)
