@@ -40,11 +40,11 @@ def _project(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
 
 def _principal_axes(vectors: DataFrame, count: int, width: int, dimensions: int, sample_rows: int) -> np.ndarray:
     """Orthonormal axes, as columns, along which a sample of at most ``sample_rows`` directions varies most."""
-    drawn = vectors.where(F.pmod(F.xxhash64("class_id"), F.lit(count)) < sample_rows).limit(sample_rows)
+    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < sample_rows).limit(sample_rows)
     sample = _scaled(drawn.select("embedding").toArrow()[0].combine_chunks(), width)
     if not len(sample):
         return np.eye(width, min(width, dimensions))
-    units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    units = np.unique(sample / np.linalg.norm(sample, axis=1, keepdims=True), axis=0)
     return np.linalg.svd(units - units.mean(axis=0), full_matrices=False)[2][:dimensions].T
 
 
@@ -52,16 +52,25 @@ def _interval(sequence: Column, number: Column) -> Column:
     return F.struct(sequence.alias("sequence"), number.alias("number"))
 
 
-def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int) -> DataFrame:
-    """Add each vector's ``point`` on the axes, its ``place`` in its sequence and the ``block`` that this is in."""
+def _with_point(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Add each vector's ``point`` on the axes, which costs less to compute again than to store and shuffle."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         for batch in batches:
             points = _project(_scaled(batch["embedding"]), axes).ravel()
-            offsets, cells = np.arange(len(batch) + 1) * axes.shape[1], np.floor(points / epsilon).astype(np.int32)
-            yield struct_array(point=list_array(offsets, points), cell=list_array(offsets, cells))
+            yield struct_array(point=list_array(np.arange(len(batch) + 1) * axes.shape[1], points))
 
-    gridded = saved(with_computed(vectors, [F.col("embedding")], project, "point array<double>, cell array<int>"))
+    return with_computed(vectors, [F.col("embedding")], project, "point array<double>")
+
+
+def _with_cell(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
+    # With the room for rounding, even the finest grid has under 2 ** 15 cells on either side of the origin.
+    cell = F.transform("point", lambda x: F.floor(x / epsilon).cast("short"))
+    return _with_point(vectors, axes).withColumn("cell", cell).drop("point")
+
+
+def _in_grid_order(gridded: DataFrame, block_rows: int) -> DataFrame:
+    """Replace each vector's ``cell`` by its ``place`` in its sequence and the ``block`` that this is in."""
     numbered = number_rows(gridded, ["sequence"], ["cell", "class_id"], "place").drop("cell")
     return numbered.withColumn("block", _interval(F.col("sequence"), F.floor((F.col("place") - 1) / block_rows)))
 
@@ -155,23 +164,26 @@ def near_duplicate_vectors(
     takes_part = F.col("label").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
     vectors = one_per_id(named, "vec_id", "embedding", "label").withColumn("digest", F.when(takes_part, digest))
-    vectors = saved(vectors.withColumn("sequence", F.struct("label", F.array_size("embedding").alias("length"))))
+    length = F.array_size("embedding").alias("length")
+    members = vectors.select("vec_id", "digest", length)
+    longest = F.max(F.when(F.col("digest").isNotNull(), F.col("length")))
+    members, measured = saved_with(members, count=F.count("digest"), width=longest)
+    count, width = max(measured["count"], 1), max(measured["width"], 1)
+    axes = _principal_axes(vectors.where(takes_part), count, width, grid_dimensions, sample_rows)
 
-    copies = vectors.where(F.col("digest").isNotNull()).groupBy("digest", "sequence")
+    copies = vectors.where(takes_part).groupBy("digest", F.struct("label", length).alias("sequence"))
     distinct = copies.agg(
         F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
-    classes, measured = saved_with(distinct, count=F.count("*"), width=F.max("sequence.length"))
-    count, width = max(measured["count"], 1), max(measured["width"], 1)
-    axes = _principal_axes(classes, count, width, grid_dimensions, sample_rows)
+    classes = saved(_with_cell(distinct, axes, epsilon))
     block_rows = math.ceil(task_records(embeddings.sparkSession) / width / 2)
-    ordered = saved(_in_grid_order(classes.drop("digest"), axes, epsilon, block_rows))
+    ordered = saved(_in_grid_order(classes.drop("digest"), block_rows))
 
     def join_blocks(rows: pa.RecordBatch, split: int) -> pa.Table:
         return _join_blocks(rows, split, axes, epsilon, threshold)
 
-    tiles = _near_blocks(ordered, axes.shape[1], epsilon)
-    linked = saved(map_tiles(ordered.drop("sequence", "point"), tiles, join_blocks, _LINKED, "place"))
+    tiles = _near_blocks(_with_point(ordered, axes), axes.shape[1], epsilon)
+    linked = saved(map_tiles(ordered.drop("sequence"), tiles, join_blocks, _LINKED, "place"))
     components = connected_components(linked.select("class_id", "component"))
     partners = linked.groupBy("class_id").agg(F.sum("partners").alias("partners"))
     per_class = with_component(classes.join(partners, "class_id", "left"), "class_id", components, "component_id")
@@ -179,7 +191,7 @@ def near_duplicate_vectors(
     per_class = per_class.select("digest", n_links.alias("n_links"), "component_id")
 
     component = F.coalesce("component_id", "vec_id")
-    return spread_join(vectors.select("vec_id", "digest"), per_class, "digest", "vec_id", "left").select(
+    return spread_join(members.drop("length"), per_class, "digest", "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
