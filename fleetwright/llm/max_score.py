@@ -30,6 +30,15 @@ def quantized(vector: str, scale: int = 1024) -> Column:
     return F.when(is_finite(vector, 2.0**63 / scale), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def _traverse(queries: np.ndarray, postings: np.ndarray, is_essential: np.ndarray) -> np.ndarray:
+    """What each query's essential terms add to every vector's score. No other postings are read."""
+    partial = np.zeros((len(queries), postings.shape[1]), queries.dtype)
+    for query in np.flatnonzero(is_essential.any(axis=1)):
+        terms = np.flatnonzero(is_essential[query])
+        partial[query] = queries[query, terms] @ postings[terms]
+    return partial
+
+
 def competitive(queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
     """The query, the vector and the score of all pairs that reach their query's threshold.
 
@@ -42,7 +51,7 @@ def competitive(queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarra
     non_essential = (headroom[:, 1:] < thresholds[:, None]).sum(axis=1)
     is_essential = np.argsort(terms, axis=1) >= non_essential[:, None]
 
-    partial = np.where(is_essential, queries, 0) @ postings
+    partial = _traverse(queries, postings, is_essential)
     at_most = partial + headroom[np.arange(len(queries)), non_essential][:, None]
     query, vector = np.nonzero(at_most >= thresholds[:, None])
     score, unprobed, scored = partial[query, vector], non_essential[query], []
@@ -73,7 +82,8 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, posting
         rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         kept, last = order[rank < k], order[rank == k - 1]
         best, start = (query[kept], vector[kept], score[kept]), stop
-        thresholds[query[last]] = score[last]
+        # Later vectors have larger ids and lose every tie, so copies of a hit are pruned like any weaker vector.
+        thresholds[query[last]] = score[last] + 1
     limits = np.iinfo(np.int64)
     scores = np.clip(best[2], limits.min, limits.max).astype(np.int64)
     return pa.table({"query_id": query_ids[best[0]], "vec_id": ids[best[1]], "score": scores})

@@ -73,6 +73,12 @@ def test_few_rows_odd_rows_and_scores_beyond_doubles(spark):
     assert bag(search(spark, rows, [1, 5], 10)) == bag(best_hits(vectors, [1], 10))
 
 
+@pytest.mark.parametrize("scale", [1, 2**55])
+def test_a_late_vector_wins_by_one_point_and_never_by_a_tie(spark, scale):
+    vectors = {0: [1, 1], **dict.fromkeys(range(1, 200), [scale, 0]), 200: [scale, 1]}
+    assert bag(search(spark, vectors.items(), [0], 3)) == bag(best_hits(vectors, [0], 3))
+
+
 def test_only_the_pairs_that_reach_the_threshold_are_scored_in_full():
     rng = np.random.default_rng(3)
     weights, postings = (rng.integers(-50, 50, shape).astype(float) for shape in ((20, 16), (16, 300)))
