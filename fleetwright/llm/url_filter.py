@@ -153,7 +153,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSett
 
     # The pages travel as one struct, so that none of their columns can clash with those of the join.
     route = _route(F.col("host"), F.col("path")).alias("route")
-    routed = parsed.select(F.struct("*").alias("page"), route, F.xxhash64("url").alias("identity"))
+    # A hot route is split by the whole page, because many pages may have the same URL, or none.
+    identity = F.xxhash64(F.col("page").cast("string"))
+    routed = parsed.select(F.struct("*").alias("page"), route).withColumn("identity", identity)
     joined = Lookup(learned, ["route"]).join(routed, identity=["identity"])
     rule = _longest_rule(rules, F.col("page.host"), F.col("page.path"))
     page = (

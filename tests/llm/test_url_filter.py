@@ -1,11 +1,12 @@
 """URL rules and learned path templates. All hosts and labels are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwright.llm.queries import URL_RULES, url_verdicts
 from fleetwright.llm.url_filter import Rule, filter_urls
 from tests.llm.support import table, with_clashing_columns
-from tests.support import as_dict, bag
+from tests.support import as_dict, bag, session_settings
 
 PAGES = "url string, is_bad boolean"
 
@@ -56,6 +57,15 @@ def test_templates_are_generalised_merged_and_judged_per_host(spark, any_plan):
     assert purity["a.test", "/{similar}/{n}.html"] == pytest.approx((3 + 4 * 36 / 109) / (60 + 4))
 
 
+def test_the_pages_of_one_url_are_shared_between_tasks(spark, at_scale):
+    rows = [(n, "https://a.test/home", None, {"kind": "copy"}) for n in range(400)]
+    pages = table(spark, rows, f"page_id long, {PAGES}, headers map<string, string>")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = [row.task for row in filter_urls(pages).withColumn("task", F.spark_partition_id()).collect()]
+    assert len(tasks) == len(rows)
+    assert max(map(tasks.count, set(tasks))) < 0.7 * len(rows)
+
+
 def test_a_page_has_the_label_of_the_document_that_it_shows(spark, tmp_path):
     urls = {n: f"https://a.test/{'spam' if n < 10 else 'fine'}/{n + 100}.html?page=2" for n in range(30)} | {30: None}
     labels = [(n + 100, 0 if n < 4 else 1, int(4 <= n < 9)) for n in range(30) if n != 9]
