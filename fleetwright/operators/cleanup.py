@@ -133,7 +133,7 @@ def transient_value_name(timeout_name: Column) -> Column:
 
 
 def _count_metadata(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """The metadata rows, in all and for each condition: per missing post, and per install for all other posts.
+    """For each post that metadata names, ``is_orphan`` and its rows, in all and for each condition.
 
     The rows are counted before they meet the posts, so only one row per post is shuffled.
     """
@@ -144,11 +144,16 @@ def _count_metadata(postmeta: DataFrame, posts: DataFrame, conditions: Mapping[s
         .join(post_keys(posts).withColumn("is_orphan", F.lit(False)), list(POST), "left")
         .fillna({"is_orphan": True})
         .withColumn(_ORPHANS, or_zero(F.when(conditions.get(_ORPHANS, F.lit(False)), F.col("_rows"))))
-        .groupBy(*INSTALL, F.when(F.col("is_orphan"), F.col("post_id")).alias("post_id"), "is_orphan")
-        .agg(*(F.sum(name).alias(name) for name in ("_rows", *conditions)))
     )
 
 
+def _condensed(counted: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """The same counts in few enough rows to store: one per missing post, and one per install for all other posts."""
+    missing_post = F.when(F.col("is_orphan"), F.col("post_id")).alias("post_id")
+    totals = (F.sum(name).alias(name) for name in ("_rows", *conditions))
+    return counted.groupBy(*INSTALL, missing_post, "is_orphan").agg(*totals)
+
+
 class Cleanup:
     """A set of ``rules``, applied to the database ``tables`` of the given ``sites``, or of all.
 
@@ -166,7 +171,7 @@ class Cleanup:
         self._missing_bytes = None
         if shared:
             size = total(F.when(F.col("is_orphan"), row_bytes(self._metadata.select(*POST, "is_orphan"))))
-            self._metadata, measured = materialize_measured(self._metadata, size=size)
+            self._metadata, measured = materialize_measured(_condensed(self._metadata, conditions), size=size)
             self._missing_bytes = measured["size"]
 
     def rows_before(self) -> DataFrame:
