@@ -35,6 +35,7 @@ OTHER_FIGURES = ("other_tables", "other_rows")
 _ESCAPED = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
 _ZERO_DATE = "'0000-00-00 00:00:00'"
 _NULL = "NULL"
+_SPACE = " \t\n\v\f\r"
 
 _NAME = r"`([^`\n]*+)`"
 _WITHOUT_EFFECT = r"^(?:DROP|LOCK|UNLOCK|SET|/\*!)"
@@ -71,7 +72,7 @@ def _typed(literal: Column, kind: str) -> Column:
         return F.when(literal.startswith("'"), _decoded(literal))
     if kind == "TIMESTAMP_NTZ":
         return F.when(literal.rlike(_TIME), F.btrim(literal, F.lit("'"))).try_cast(kind)
-    return literal.try_cast(kind)
+    return F.when(literal != _NULL, literal).try_cast(kind)
 
 
 def _misfits(table: str) -> Column:
@@ -91,14 +92,44 @@ def _row_key(table: str) -> Column:
     return _typed(F.col("cells")[list(columns).index(key)], columns[key]).cast("string")
 
 
+def _typed_row(table: str) -> Column:
+    columns = enumerate(TABLES[table].own_columns.items())
+    return F.struct(*(_typed(F.col("cells")[at], kind).alias(column) for at, (column, kind) in columns))
+
+
 def _by_table(build: Callable[[str], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("table_name") == table, build(table)) for table in MYSQL_NAMES))
 
 
+def gathered_lines(blocks: DataFrame) -> DataFrame:
+    """Lines for :class:`DumpContents` from the ``text`` of blocks of whole lines, placed by their ``start`` in bytes.
+
+    What a block holds of one statement becomes a single line, and of its comments only a final one is kept. A line
+    ``is_statement`` if it is known to be a whole one, which leaves two lines a block at most to be brought together.
+    """
+    position, line, last = F.col("position"), F.col("line"), F.try_element_at("lines", F.lit(-1))
+    lines = F.array_remove(F.transform(F.split("text", "\n"), lambda text: F.btrim(text, F.lit(_SPACE))), "")
+    content = F.filter("lines", lambda text: ~text.startswith("--"))
+    # No blank line is left, so one can mark where a statement ends.
+    marked = F.transform(content, lambda text: F.when(text.endswith(";"), joined(text, "\n\n")).otherwise(text))
+    pieces = F.array_append(F.split(F.array_join(marked, "\n"), "\n\n+"), F.when(last.startswith("--"), last))
+    gathered = blocks.withColumn("lines", lines).select(
+        *_FILE, "start", F.posexplode(F.filter(pieces, lambda text: text != "")).alias("position", "line")
+    )
+    line_no = F.col("start") + position
+    is_statement = ((position > 0) | (line_no == 0)) & line.endswith(";") & ~line.startswith("--")
+    numbered = gathered.select(*_FILE, line_no.alias("line_no"), line, is_statement.alias("is_statement"))
+    return materialize(numbered, as_table=True)
+
+
 def _statements(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``text`` and ``place`` of every ended statement, and per dump its ``whole_parts`` and ``content_lines``."""
     text, line_no, is_content = F.col("text"), F.col("line_no"), F.col("is_content")
-    trimmed = lines.select(*_FILE, line_no, F.btrim("line", F.lit(" \t\n\v\f\r")).alias("text")).where(text != "")
+    is_statement = F.col("is_statement")
+    if "is_statement" not in lines.columns:
+        lines = lines.withColumn("is_statement", F.lit(False))
+    bare = F.when(is_statement, F.col("line")).otherwise(F.btrim("line", F.lit(_SPACE)))
+    trimmed = lines.select(*_FILE, line_no, is_statement, bare.alias("text")).where(text != "")
     trimmed = trimmed.withColumn("is_content", ~text.startswith("--"))
     end = F.when(is_content & text.endswith(";"), line_no).alias("end")
     marks = materialize(trimmed.select("*", end, text.startswith(CLOSING_COMMENT).alias("closes")).drop("text"))
@@ -110,13 +141,16 @@ def _statements(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
     # Lines find the end of their statement by their numbers alone, so that the text is shuffled only once.
-    backwards = marks.where(is_content).withColumn("backwards", F.bitwise_not(line_no))
+    backwards = marks.where(is_content & ~is_statement).withColumn("backwards", F.bitwise_not(line_no))
     continued = carry_forward(backwards, _FILE, ["backwards"], "end", "next_end").where(F.col("end").isNull())
     ends = Lookup(continued.select(*_FILE, line_no, "next_end"), [*_FILE, "line_no"])
     place = F.struct("part", F.coalesce(end, "next_end").alias("end")).alias("place")
-    placed = ends.join(trimmed.where(is_content), "left", origin=marks).select("dump_id", place, line_no, text)
+    loose = trimmed.where(is_content & ~is_statement)
+    placed = ends.join(loose, "left", origin=marks).select("dump_id", place, line_no, text)
     whole = F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["text"], "\n").alias("text")
-    return placed.where(F.col("place.end").isNotNull()).groupBy("dump_id", "place").agg(whole), endings
+    assembled = placed.where(F.col("place.end").isNotNull()).groupBy("dump_id", "place").agg(whole)
+    ready = trimmed.where(is_statement).select("dump_id", F.struct("part", end).alias("place"), text)
+    return assembled.unionByName(ready), endings
 
 
 def _parsed(statements: DataFrame) -> DataFrame:
@@ -139,7 +173,7 @@ def _parsed(statements: DataFrame) -> DataFrame:
             tuples.alias("tuples"),
         )
         .withColumn("names", F.regexp_extract_all("names", F.lit(_NAME)))
-        .withColumn("is_garbled", holds(F.array_contains("tuples", "")))
+        .withColumns({"is_garbled": holds(F.array_contains("tuples", "")), "tuple_count": F.array_size("tuples")})
     )
 
 
@@ -176,13 +210,18 @@ def _definitions(statements: DataFrame, dumps: DataFrame, find_prefixes: bool) -
 
 
 def _tuples(statements: DataFrame, definitions: Lookup) -> DataFrame:
-    """One row per tuple, with its literals as ``cells`` in the declared order, and whether it ``is_wrong``."""
+    """One row per tuple, and whether it ``is_wrong``.
+
+    Its typed values stand in the column named after its table, so that each table is read without the others.
+    """
     names, declared = F.col("names"), F.col("definition.names")
     columns = F.when(F.size(names) > 0, names).otherwise(declared)
     wanted = _by_table(lambda table: text_list(MYSQL_COLUMNS.get(name, name) for name in TABLES[table].own_columns))
     is_known = (F.col("definition.place") < F.col("place")) & (F.array_intersect(names, declared) == names)
     data = statements.where(F.col("verb") != "CREATE")
-    described = definitions.join(data, "left", identity=["place"]).select(
+    # A large table comes in few statements, so it is their tuples that make it hot.
+    weighted = data.select("dump_id", "table", F.explode(F.array_repeat(F.lit(True), F.col("tuple_count"))))
+    described = definitions.join(data, "left", identity=["place"], origin=weighted).select(
         "dump_id",
         "place",
         "verb",
@@ -203,7 +242,24 @@ def _tuples(statements: DataFrame, definitions: Lookup) -> DataFrame:
     is_wrong = F.col("is_wrong") | holds(F.size("values") != F.col("width")) | holds(_by_table(_misfits))
     order = F.struct("place", "position").alias("order")
     row_key = _by_table(_row_key).alias("row_key")
-    return arranged.select("dump_id", "table_name", row_key, "verb", order, is_wrong.alias("is_wrong"), "cells")
+    rows = (F.when(F.col("table_name") == table, _typed_row(table)).alias(table) for table in MYSQL_NAMES)
+    return arranged.select("dump_id", "table_name", row_key, "verb", order, is_wrong.alias("is_wrong"), *rows)
+
+
+def _repeated_keys(tuples: DataFrame) -> DataFrame:
+    """The row keys with ``surplus`` tuples: the order of the one left ``standing``, and whether one ``inserts_again``.
+
+    Keys are first counted by fingerprint, so only tuples that may repeat one are compared and put in order.
+    """
+    verb, order = F.col("verb"), F.col("order")
+    keyed = tuples.where(F.col("row_key").isNotNull()).select(*_ROW, verb, order, F.xxhash64(*_ROW).alias("mark"))
+    suspects = Lookup(keyed.groupBy("mark").count().where(F.col("count") > 1).drop("count"), ["mark"])
+    keys = suspects.keep(keyed, identity=["order"]).groupBy(_ROW)
+    return keys.agg(
+        (F.count("*") - 1).alias("surplus"),
+        F.coalesce(F.max(F.when(verb == "REPLACE", order)), F.min(order)).alias("standing"),
+        holds(F.max(F.when(verb == "INSERT", order)) > F.min(order)).alias("inserts_again"),
+    ).where(F.col("surplus") > 0)
 
 
 class DumpContents:
@@ -212,6 +268,7 @@ class DumpContents:
     A line has ``dump_id``, ``part``, ``line_no`` and ``line``; those of unlisted dumps are ignored. Each part of a
     dump must be whole. With ``find_prefixes`` the listed prefix is only what is expected, and each dump's own is
     worked out from its tables. Without ``with_rows`` only :attr:`audit` is available, and no value is stored.
+    Lines that :func:`gathered_lines` has marked as whole statements are parsed where they lie, without a shuffle.
 
     ``audit`` has the columns of ``dumps`` and the ``state``. For a sound dump it also has the rows that it loads into
     each of the five tables, its ``other_tables`` and the ``other_rows`` in those.
@@ -222,20 +279,16 @@ class DumpContents:
         statements = materialize(_parsed(statements), as_table=True)
         definitions = Lookup(_definitions(statements, dumps, find_prefixes), ["dump_id", "table"])
         tuples = _tuples(statements, definitions)
-        self._tuples = materialize(tuples if with_rows else tuples.drop("cells"), as_table=True)
-
-        verb, order, table_name = F.col("verb"), F.col("order"), F.col("table_name")
-        inserts_again = F.max(F.when(verb == "INSERT", order)) > F.min(order)
-        self._keys = self._tuples.groupBy(_ROW).agg(
-            F.count("*").alias("tuples"),
-            F.coalesce(F.max(F.when(verb == "REPLACE", order)), F.min(order)).alias("standing"),
-            (F.bool_or("is_wrong") | holds(table_name.isNotNull() & inserts_again)).alias("is_wrong"),
-        )
-        counts = {name: F.count_if(table_name == name) for name in MYSQL_NAMES}
-        counts["other_rows"] = total(F.when(table_name.isNull(), F.col("tuples")))
-        rows = self._keys.groupBy("dump_id").agg(
-            F.count_if("is_wrong").alias("faults"), *(count.alias(name) for name, count in counts.items())
+        self._tuples = materialize(tuples if with_rows else tuples.drop(*MYSQL_NAMES), as_table=True)
+        self._repeated = Lookup(_repeated_keys(self._tuples), _ROW)
+
+        table_name = F.col("table_name")
+        tallies = self._tuples.select("dump_id", table_name, F.lit(1).alias("rows"), "is_wrong").union(
+            self._repeated.table.select("dump_id", table_name, -F.col("surplus"), "inserts_again")
         )
+        kinds = {name: table_name == name for name in MYSQL_NAMES} | {"other_rows": table_name.isNull()}
+        counts = (total(F.when(is_kind, F.col("rows"))).alias(name) for name, is_kind in kinds.items())
+        rows = tallies.groupBy("dump_id").agg(F.count_if("is_wrong").alias("faults"), *counts)
         tables = definitions.table.groupBy("dump_id").agg(
             ((F.count(table_name) > 0) & (F.max("times") == 1)).alias("is_defined"),
             F.sort_array(F.collect_list(F.when(table_name.isNull(), F.col("table")))).alias("other_tables"),
@@ -253,14 +306,10 @@ class DumpContents:
     def tables(self, targets: DataFrame) -> Tables:
         """The five tables of the sound dumps in ``targets``, each loaded into the ``site`` and ``env`` named there."""
         installs = Lookup(targets.select("dump_id", *INSTALL), ["dump_id"])
-        repeated = self._keys.where((F.col("tuples") > 1) & F.col("row_key").isNotNull())
-        contested = Lookup(repeated.select(*_ROW, "standing"), _ROW)
 
         def table(name: str) -> DataFrame:
-            own = self._tuples.where(F.col("table_name") == name)
-            rows = contested.join(installs.join(own, identity=["order"]), "left", identity=["order"], origin=own)
-            columns = enumerate(TABLES[name].own_columns.items())
-            typed = (_typed(F.col("cells")[at], kind).alias(column) for at, (column, kind) in columns)
-            return rows.where(~holds(F.col("order") != F.col("standing"))).select(*INSTALL, *typed)
+            own = self._tuples.where(F.col("table_name") == name).select(*_ROW, "order", name)
+            rows = self._repeated.join(installs.join(own, identity=["order"]), "left", identity=["order"], origin=own)
+            return rows.where(~holds(F.col("order") != F.col("standing"))).select(*INSTALL, f"{name}.*")
 
         return {name: table(name) for name in MYSQL_NAMES}

@@ -81,5 +81,5 @@ def export_sql_dumps(spark: SparkSession, source: Source, *, env: str = PROD, si
         sites = plan.groupBy("site", "status").agg(F.sum("rows_expected").alias("rows_dumped"))
         pieces = dumps.dump_pieces(tables, sites.where(F.col("status") == EXPORTED))
         folder = storage.produce_once(spark, f"{run.folder}/dumps", lambda path: write_files(pieces, path))
-        sizes = dumps.dump_files(spark, folder).select("site", "files", "dump_bytes")
+        sizes = dumps.dump_files(dumps.list_dumps(spark, folder)).select("site", "files", "dump_bytes")
         return run.save("manifest", with_totals(sites, ["site"], sizes))

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.operators.dump_contents import OTHER_FIGURES, SOUND, DumpContents
+from fleetwright.operators.dump_contents import OTHER_FIGURES, SOUND, DumpContents, gathered_lines
 from fleetwright.operators.rewrite import copied_as_is
 from fleetwright.operators.skew import site_set
 from fleetwright.operators.tables import row_counts
@@ -27,11 +27,11 @@ def read_dump_folder(
 ) -> DumpContents:
     """The dumps in ``folder``, meant for ``env``. Without a ``prefix`` for all, each one's own is worked out."""
     installs = fleet.table("installs", env).select("site", "table_prefix")
-    offered = dumps.dump_files(fleet.spark, folder).join(installs, "site", "left")
+    listed = dumps.list_dumps(fleet.spark, folder, fleet.site)
+    offered = dumps.dump_files(listed).join(installs, "site", "left")
     offered = offered.withColumns({"env": F.lit(env), "table_prefix": F.coalesce(F.lit(prefix), "table_prefix")})
-    if fleet.site is not None:
-        offered = offered.where(F.col("site") == fleet.site)
-    return DumpContents(materialize(offered), dumps.dump_lines(fleet.spark, folder), prefix is None, with_rows)
+    lines = gathered_lines(dumps.dump_blocks(listed, folder))
+    return DumpContents(materialize(offered), lines, prefix is None, with_rows)
 
 
 def import_sql_dumps(

@@ -1,4 +1,4 @@
-"""Folders of SQL dump files, in the form that ``mysqldump`` writes: writing them, and reading their lines.
+"""Folders of SQL dump files, in the form that ``mysqldump`` writes: writing them, and reading their text.
 
 A folder holds ``<site>.sql`` for each site, with the name URL-encoded. A large site may come in parts, named
 ``<site>@<n>of<total>.sql``. The first part creates the tables, and each ends with the closing comment.
@@ -16,7 +16,7 @@ from fleetwright.operators.skew import PIECE, PIECES, HotKeys
 from fleetwright.operators.tables import union_all
 from fleetwright.sources.file_trees import list_files
 from fleetwright.sources.schemas import DEFAULT_PREFIX, MYSQL_COLUMNS, MYSQL_NAMES, TABLES
-from fleetwright.sources.text_files import read_lines
+from fleetwright.sources.text_files import read_blocks
 
 CLOSING_COMMENT = "-- Dump completed"
 
@@ -115,17 +115,23 @@ def _number(file: Column, group: int) -> Column:
     return or_default(F.regexp_extract(file, _FILE_NAME, group), "1").cast("int")
 
 
-def dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ``site`` in ``folder``: a ``dump_id``, its ``files`` and their ``dump_bytes``, and the ``parts`` due."""
+def list_dumps(spark: SparkSession, folder: str, site: str | None = None) -> DataFrame:
+    """The ``path`` and ``size`` of the dump files in ``folder``, of all sites or of one."""
+    file = F.col("path")
+    listed = list_files(spark, folder).where(file.rlike(_FILE_NAME)).select(file, "size")
+    return listed if site is None else listed.where(_site_of(file) == site)
+
+
+def dump_files(listed: DataFrame) -> DataFrame:
+    """Per ``site`` of these files: a ``dump_id``, its ``files`` and their ``dump_bytes``, and the ``parts`` due."""
     file, files = F.col("path"), F.count("*")
-    listed = list_files(spark, folder).where(file.rlike(_FILE_NAME)).groupBy(_site_of(file).alias("site"))
+    by_site = listed.groupBy(_site_of(file).alias("site"))
     parts = F.greatest(F.max(_number(file, 3)), files).alias("parts")
-    sites = listed.agg(files.alias("files"), F.sum("size").alias("dump_bytes"), parts)
+    sites = by_site.agg(files.alias("files"), F.sum("size").alias("dump_bytes"), parts)
     return sites.withColumn("dump_id", F.xxhash64("site"))
 
 
-def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` of the dumps in ``folder``, with its ``dump_id``, ``part`` and ``line_no``."""
-    file = F.col("path")
-    lines = read_lines(spark, folder, ending=".sql").where(file.rlike(_FILE_NAME))
-    return lines.select(F.xxhash64(_site_of(file)).alias("dump_id"), _number(file, 2).alias("part"), "line_no", "line")
+def dump_blocks(listed: DataFrame, folder: str) -> DataFrame:
+    """The ``text`` of these files in blocks of whole lines, each with its ``dump_id``, ``part`` and ``start``."""
+    file, blocks = F.col("path"), read_blocks(listed, folder)
+    return blocks.select(F.xxhash64(_site_of(file)).alias("dump_id"), _number(file, 2).alias("part"), "start", "text")

@@ -7,7 +7,7 @@ choose their own file names. Site folders and dump files need neither behaviour.
 import io
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -37,6 +37,12 @@ def open_file(root: str, path: str) -> io.BufferedReader:
     return io.BufferedReader(system.open_input_stream(f"{top}/{path}"))
 
 
+def seekable_opener(root: str) -> Callable[[str], io.BufferedReader]:
+    """Opens files below the folder with the URI ``root`` as they are stored, to be read from any place."""
+    system, top = _open(root)
+    return lambda path: io.BufferedReader(system.open_input_file(f"{top}/{path}"))
+
+
 def _children(system: fs.FileSystem, folder: str) -> Iterator[_Entry]:
     """The folders and regular files directly in ``folder``. Symbolic links are neither."""
     if not isinstance(system, fs.LocalFileSystem):

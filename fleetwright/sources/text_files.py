@@ -4,25 +4,32 @@ Spark's file sources pass over every file or folder whose name starts with a dot
 are read apart, or, for a stream, reported.
 """
 
+import codecs
 import logging
 from collections.abc import Iterator
 from itertools import islice
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetwright.functions.numbers import total
 from fleetwright.functions.text import after_prefix
 from fleetwright.operators.skew import Lookup
 from fleetwright.sources import storage
-from fleetwright.sources.file_trees import list_files, open_file
+from fleetwright.sources.file_trees import list_files, open_file, seekable_opener
 
 _log = logging.getLogger(__name__)
 
 _BLOCK = ["file", "block_start"]
 _LINES = "file STRING, line_no BIGINT, line STRING"
 _LINES_PER_BATCH = 256
+# The size of a block of lines, the bytes that one task reads, and what opening a file counts for among those.
+_BLOCK_BYTES = 1024**2
+_TASK_BYTES = 32 * 1024**2
+_OPENING_BYTES = 4 * 1024
 # The names that Spark passes over, and the checksum files that Hadoop keeps beside what it writes.
 _HIDDEN = r"(?:^|/)(?:\.|_[^/=]*(?:/|\z))|\._COPYING_\z"
 _CHECKSUM = r"(?:^|/)\.[^/]*\.crc\z"
@@ -91,6 +98,49 @@ def read_lines(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
     return lines.withColumn("path", after_prefix(unescaped, f"{root}/"))
 
 
+def _lines_starting_in(stream: BinaryIO, start: int, end: int) -> bytes:
+    """The whole lines whose first byte lies from ``start`` to just before ``end``."""
+    if start:
+        stream.seek(start - 1)
+        stream.readline(end - start + 1)
+    text = stream.read(end - stream.tell())
+    if text and not text.endswith(b"\n"):
+        text += stream.readline()
+    return text if start else text.removeprefix(codecs.BOM_UTF8)
+
+
+def read_blocks(files: DataFrame, folder: str) -> DataFrame:
+    """The ``text`` of the uncompressed ``files`` (``path`` below ``folder``, ``size``) in blocks of whole lines.
+
+    A block has its file's ``path`` and holds the lines that begin between its ``start`` and the next one's, counted
+    in bytes. Tasks follow the bytes and not the files: thousands of small files share one, and a large file is split.
+    """
+    spark = files.sparkSession
+    root = storage.qualified(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = seekable_opener(root)
+        for batch in batches:
+            texts, held = [], 0
+            for done, block in enumerate(batch.to_pylist(), 1):
+                with opened(block["path"]) as stream:
+                    texts.append(_lines_starting_in(stream, block["start"], block["end"]))
+                held += len(texts[-1])
+                if held >= _BLOCK_BYTES or done == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch[done - len(texts) : done].columns, pa.array(texts)], [*batch.schema.names, "text"]
+                    )
+                    texts, held = [], 0
+
+    size, start = F.col("size"), F.col("start")
+    weight = files.agg(total(size + _OPENING_BYTES)).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, weight // _TASK_BYTES + 1)
+    starts = files.where(size > 0).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(_BLOCK_BYTES))))
+    ranges = starts.select("path", start, F.least(start + _BLOCK_BYTES, size).alias("end"))
+    blocks = ranges.repartition(tasks, "path", "start").mapInArrow(read, f"{ranges.schema.toDDL()}, text BINARY")
+    return blocks.select("path", start, F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
+
+
 def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Each rotated log that arrives below ``folder``, with its URI as ``log_file`` and its ``debug_log``.
 

@@ -9,6 +9,7 @@ import pytest
 
 from fleetwright import Fleet, Workspace
 from fleetwright.plans import databases
+from fleetwright.sources import text_files
 from fleetwright.sources.schemas import DATABASE_TABLES
 from tests.plain_dumps import read_dump
 from tests.support import NOW, as_dict, bag, interrupted_at, is_read_from, output, snapshot_rows
@@ -120,6 +121,44 @@ def test_a_prefix_picks_other_tables_and_a_failed_import_restores_the_backup(spa
     assert is_read_from(options, "backup-") and (Path(dump_dir) / "good.sql").exists()
 
 
+def test_many_small_dumps_share_few_tasks(spark, workspace, tmp_path):
+    context, folder = spark.sparkContext, tmp_path / "many"
+    folder.mkdir()
+    sites = [f"site-{n}" for n in range(160 * context.defaultParallelism)]
+    for site in sites:
+        (folder / f"{site}.sql").write_text(OPTIONS + option() + CLOSING)
+
+    context.setLocalProperty("spark.jobGroup.id", "many-dumps")
+    try:
+        audit = as_dict(databases.audit_sql_dumps(spark, workspace(), dump_dir=str(folder)), "site", "options")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert audit == dict.fromkeys(sites, 1)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many-dumps"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+
+
+@pytest.mark.parametrize("block_bytes", [1, 150])
+def test_a_dump_loads_the_same_wherever_its_blocks_are_cut(spark, workspace, dump_dir, monkeypatch, block_bytes):
+    monkeypatch.setattr(text_files, "_BLOCK_BYTES", block_bytes)
+    encoded = ("\N{BOM}" + OPTIONS + option(value="größer?") + CLOSING.strip()).encode().replace(b"?", b"\xff")
+    (Path(dump_dir) / "encoded.sql").write_bytes(encoded)
+    fleet = workspace()
+    report = databases.import_sql_dumps(spark, fleet, dump_dir=dump_dir)
+
+    statuses = {site: state.replace("sound", "imported") for site, (state, _) in DUMPS.items()}
+    statuses |= dict.fromkeys(["_é b+", "_hidden", "encoded"], "imported")
+    assert as_dict(report, "site", "status") == statuses | {"half": "cut_off", "two-prefixes": "malformed"}
+    assert report.where("site = 'good'").first()[4:] == (3, 1, 0, 2, 0, 0, ["bak_options", "wp_ab_2_options"], 3)
+    imported = Fleet(spark, fleet)
+    assert bag(imported.table("wp_options").select("site", "option_value")) == bag(
+        [("good", "REPLACE"), ("good", None), ("_é b+", "new"), ("_hidden", "new"), ("encoded", "größer\ufffd")]
+    )
+    assert as_dict(imported.table("wp_posts"), "site", "post_content") == {"good": "it's (a),(b);\n\\n"}
+
+
 def recorded(*backups):
     """The tables ``backups`` and ``dump_lines`` for pairs of a backup's columns and its text."""
     rows = [{"dump_id": n, "job": "pull", "taken_at": NOW} | columns for n, (columns, _) in enumerate(backups)]
