Shuffle each install once in folder_sizes

Symptom: folder_sizes wrote and read 113 MB of shuffle for a 7 MB listing of 560,607 rows.
Evidence: Three shuffles on different keys moved 26, 23 and 64 MB. The first two scattered each install over all tasks, so its parent folders hardly combined and 1,394,424 rows were sent for 688,250 results.
Fix: Partition the listing by install once, then drop repeats and total the folders in place. Installs too large for one task are found with HotKeys and stay spread over all tasks as before.
Effect: at 1 GB of input CPU 300 -> 229 s, shuffle 1.30 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 352 -> 109 MB; at 6 GB of input CPU 1005 -> 602 s, shuffle 8.22 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.88 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 273 -> 254 s, shuffle 1.29 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 352 -> 109 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions import paths
 from fleetwright.functions.numbers import or_zero, total
-from fleetwright.operators.skew import Lookup, site_set
+from fleetwright.operators.ordered import first_row
+from fleetwright.operators.skew import PIECES, HotKeys, Lookup, site_set
 from fleetwright.operators.tables import upsert
 from fleetwright.sources.schemas import INSTALL, TABLES
 
@@ -102,23 +103,55 @@ def after_transfers(listing: DataFrame, transfers: DataFrame, env: str) -> DataF
     return upsert(listing, arrived, TABLES["file_listings"].key)
 
 
-def folder_totals(listing: DataFrame) -> DataFrame:
-    """Files and bytes below every folder of every install, at any depth.
+def _rolled_up(counted: DataFrame) -> DataFrame:
+    """Add each row's figures to every folder along its ``path``, which may name a file or a folder."""
+    path = F.col("path")
+    return (
+        counted.withColumn("depth", F.explode(F.sequence(F.lit(0), paths.depth(path))))
+        .groupBy(*INSTALL, paths.folder_at(path, F.col("depth")).alias("folder"), "depth")
+        .agg(*(F.sum(name).alias(name) for name in ("files", "total_bytes", "unknown_sizes")))
+    )
+
+
+def _gathered_totals(listing: DataFrame) -> DataFrame:
+    """Folder totals of installs that fit a task. One shuffle by install serves every step."""
+    # A task holds its folders twice, as partial and as final sums, so it gets half the usual share of the rows.
+    partitions = 2 * int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One sort finds the repeats, where distinct() would build two more hash tables in the same task.
+    each_once = first_row(listing.repartition(partitions, *INSTALL), listing.columns, ["path"])
+    counted = each_once.select(
+        *INSTALL,
+        "path",
+        F.lit(1).alias("files"),
+        or_zero("size").alias("total_bytes"),
+        F.col("size").isNull().cast("int").alias("unknown_sizes"),
+    )
+    return _rolled_up(counted)
+
+
+def _spread_totals(listing: DataFrame) -> DataFrame:
+    """Folder totals of installs of any size, each shared between all tasks.
 
     Files are totalled in their own folder first, so only folders are repeated for their ancestors.
     """
-    path, own_folder = F.col("path"), F.col("own_folder")
+    path = F.col("path")
     direct = (
         listing.distinct()
-        .groupBy(*INSTALL, paths.folder_at(path, paths.depth(path)).alias("own_folder"))
+        .groupBy(*INSTALL, paths.folder_at(path, paths.depth(path)).alias("path"))
         .agg(
             F.count("*").alias("files"),
             total("size").alias("total_bytes"),
             F.count_if(F.col("size").isNull()).alias("unknown_sizes"),
         )
     )
-    return (
-        direct.withColumn("depth", F.explode(F.sequence(F.lit(0), paths.depth(own_folder))))
-        .groupBy(*INSTALL, paths.folder_at(own_folder, F.col("depth")).alias("folder"), "depth")
-        .agg(*(F.sum(name).alias(name) for name in ("files", "total_bytes", "unknown_sizes")))
-    )
+    return _rolled_up(direct)
+
+
+def folder_totals(listing: DataFrame) -> DataFrame:
+    """Files and bytes below every folder of every install, at any depth. Repeated rows count once.
+
+    An install is totalled within one task, so its folders are never shuffled, unless it has too many rows for that.
+    """
+    marked, is_hot = HotKeys(listing, INSTALL).mark(listing), F.col(PIECES) > 1
+    ordinary, hot = marked.where(~is_hot).drop(PIECES), marked.where(is_hot).drop(PIECES)
+    return _gathered_totals(ordinary).unionByName(_spread_totals(hot))

@@ -1,15 +1,17 @@
 """Transfers, sweeps, size estimates and listings of real folders."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwright import Fleet
+from fleetwright.operators.skew import HOT_KEY_ROWS
 from fleetwright.plans import files
 from fleetwright.sources.file_trees import list_files, write_files
-from tests.support import NOW, as_dict, bag, interrupted_at, output, output_folders, snapshot_rows
+from tests.support import NOW, as_dict, bag, interrupted_at, output, output_folders, session_settings, snapshot_rows
 
 UPLOADS = "wp-content/uploads/"
 
@@ -104,6 +106,49 @@ def test_a_sweep_splits_the_listing_and_a_second_removes_nothing(spark, odd_work
     assert files.junk_file_sweep(spark, odd_workspace).where("files_removed > 0").isEmpty()
 
 
+@pytest.mark.parametrize("hot_key_rows", ["1", "6", "100"], ids=["all hot", "one hot", "none hot"])
+def test_folder_sizes_of_odd_rows(spark, workspace, hot_key_rows):
+    # Deliberately broken rows, made up for the test: one path with several sizes and times, and null keys.
+    rows = [
+        {"path": "a/b", "size": 1},
+        {"path": "a/b", "size": 1, "mtime": NOW},
+        {"path": "a/b", "size": 2},
+        {"path": "a//", "size": None},
+        {"path": "/É", "size": 8},
+        {"path": "", "size": 16},
+        {"path": None, "size": 32},
+        {"site": None, "path": "a/b", "size": 64},
+        {"env": None, "path": "c", "size": None},
+        {"site": "no-paths", "path": None, "size": 128},
+    ]
+    with session_settings(spark, {HOT_KEY_ROWS: hot_key_rows}):
+        totals = files.folder_sizes(spark, workspace(file_listings=2 * rows))
+    expected = [
+        ("shop", "local", "", 0, 6, 28, 1),
+        ("shop", "local", "/", 1, 1, 8, 0),
+        ("shop", "local", "a/", 1, 4, 4, 1),
+        ("shop", "local", "a//", 2, 1, 0, 1),
+        (None, "local", "", 0, 1, 64, 0),
+        (None, "local", "a/", 1, 1, 64, 0),
+        ("shop", None, "", 0, 1, 0, 1),
+    ]
+    assert bag(totals) == bag(expected)
+
+
+def test_an_empty_listing_has_no_folders(spark, workspace):
+    assert files.folder_sizes(spark, workspace()).isEmpty()
+
+
+def test_only_a_hot_install_is_totalled_by_several_tasks(spark, workspace):
+    counts = {"big": 150, "small": 20}
+    rows = [{"site": site, "path": f"{n}/a", "size": 1} for site, count in counts.items() for n in range(count)]
+    with session_settings(spark, {HOT_KEY_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = files.folder_sizes(spark, workspace(file_listings=rows))
+        placed = bag(totals.select("site", F.spark_partition_id()))
+    tasks = Counter(site for site, _ in placed)
+    assert tasks["small"] == 1 and tasks["big"] > 1
+
+
 def assert_close_percentiles(spark, data_dir):
     groups = defaultdict(list)
     for _, env, path, size, _ in bag(snapshot_rows(data_dir, "file_listings")):

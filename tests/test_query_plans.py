@@ -35,6 +35,7 @@ def operators(plan):
         ("cdn_audit_settings", 1),
         ("cache_header_test", 1),
         ("first_fatal_lines", 1),
+        ("folder_sizes", 1),
     ],
 )
 def test_shuffles(plan_of, name, shuffles):

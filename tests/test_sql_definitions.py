@@ -23,6 +23,7 @@ WITH_HOT_KEY_HANDLING = [
     "first_deploy_staging",
     "fleet_db_optimise",
     "fleet_db_optimise_dry_run",
+    "folder_sizes",
     "foreign_url_leftovers",
     "missing_upload_files",
     "pull_production_db",
